@@ -1,0 +1,47 @@
+"""Put recorded CSV files into a landing folder, byte for byte, as the shop would deliver them."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.files import Folder
+
+
+def land_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to ``<folder>/<file_id>.csv`` from the executors.
+
+    Spark's text writer would add a line end, so the tasks write through Arrow's file systems. A file gets
+    its name only once it is complete: a reader never sees half of one, and a retried task does no harm.
+    """
+    spark = files.sparkSession
+    target = _arrow_uri(Folder(spark, folder).create().uri)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(target)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                draft = f"{path}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, f"{path}/{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    landed = files.select("file_id", "content").mapInArrow(write, "file_id bigint")
+    landed.write.format("noop").mode("append").save()
+
+
+def file_id_of(path: str) -> Column:
+    """The ``file_id`` that a landed file is named after, from a column with its path."""
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).try_cast("bigint")
+
+
+def _arrow_uri(hadoop_uri: str) -> str:
+    """Arrow takes local folders as plain paths and has its own scheme for S3."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", hadoop_uri))
