@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.names import address
 from tillhouse.operators.components import link_by_shared, with_clusters
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
-    """Group the ids in ``records`` that chains of shared addresses link, however long or wide the chains are.
-
-    An address is an ``email`` with an ``@``, in lower case and without outer spaces.
-    """
+    """Group the ids in ``records`` that chains of shared addresses link, however long or wide the chains are."""
     known = records.where("customer_id IS NOT NULL")
-    addresses = known.where("email LIKE '%@%'").select("customer_id", F.lower(F.trim("email")).alias("address"))
+    addresses = known.select("customer_id", address(F.col("email")).alias("address")).where("address IS NOT NULL")
     links = link_by_shared(addresses, "customer_id", ["address"])
     return with_clusters(known.select("customer_id").distinct(), "customer_id", links)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.ranking import with_running_total
-from tillhouse.operators.skew import HotKeys, spread
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import sales, valid_orders
 from tillhouse.session import run_together, small_frame, stage
 
@@ -94,20 +94,15 @@ def also_bought(orders: DataFrame, bestsellers: int = 20, companions: int = 10)
     spark = orders.sparkSession
     bought = stage(purchases(orders))
     most_buyers = bought.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    best, customer_count, hot = run_together(
-        spark,
-        lambda: most_buyers.take(bestsellers),
-        lambda: bought.select("customer_id").distinct().count(),
-        lambda: HotKeys.find(bought, ["customer_id"]),
-    )
+    customers = bought.select("customer_id").distinct()
+    best, customer_count = run_together(spark, lambda: most_buyers.take(bestsellers), lambda: customers.count())
     bits = F.broadcast(
         small_frame(spark, [(bit, *row) for bit, row in enumerate(best)], "bit int, product_id string, buyers bigint")
     )
     masks = bought.join(bits, "product_id").groupBy("customer_id").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-    salted, masks, same_customer = spread(bought, masks, hot)
     shared = F.expr(f"array({', '.join(f'sum(getbit(mask, {bit}))' for bit in range(bestsellers))})")
     candidates = (
-        salted.join(masks, same_customer, "left")
+        join_lookup(bought, masks, ["customer_id"])
         .groupBy(F.col("product_id").alias("other_product_id"))
         .agg(F.count("*").alias("other_buyers"), shared.alias("shared"))
         .selectExpr("other_product_id", "other_buyers", "posexplode(shared) AS (bit, shared_buyers)")

@@ -81,12 +81,17 @@ def spread(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame
     return facts.withColumn(SALT, salt), lookup.withColumn(SALT, every_salt), [*hot.keys, SALT]
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+) -> DataFrame:
     """Join facts, however skewed, to a table of any size that has few rows per key.
 
-    ``how`` is a join that is driven by the facts: left, inner, semi or anti.
+    ``how`` is a join that is driven by the facts: left, inner, semi or anti. Hot keys are looked for in
+    ``sized_by``, if that has the keys of the facts and is cheaper to read.
     """
-    facts, lookup, on = spread(facts, lookup, HotKeys.find(facts, keys))
+    if _is_broadcast_anyway(lookup):
+        return facts.join(lookup, list(keys), how)
+    facts, lookup, on = spread(facts, lookup, HotKeys.find(facts if sized_by is None else sized_by, keys))
     return facts.join(lookup, on, how).drop(SALT)
 
 
@@ -102,3 +107,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _is_broadcast_anyway(lookup: DataFrame) -> bool:
+    """Whether Spark finds the table under its own size limit for broadcasts, so that facts are not shuffled."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

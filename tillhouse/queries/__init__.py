@@ -4,3 +4,25 @@
 does so in a new private warehouse in the shared folder. Next to a query stands the DuckDB SQL that states its
 result in the plainest way, where SQL can; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries in this package's modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if entry.name.endswith(".inputs"):
+            continue
+        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+            takes_a_data_set = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+            if takes_a_data_set and function.__module__ == entry.name and not name.startswith("_"):
+                found[name] = function
+    return found
