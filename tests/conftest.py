@@ -9,6 +9,15 @@ from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
+# These make small data take the paths of large data: hot keys, many partitions and no automatic broadcast.
+CLUSTER_LIKE_SETTINGS = {
+    HOT_ROWS_SETTING: 8,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.files.maxPartitionBytes": 16_384,
+    "spark.sql.shuffle.partitions": 4,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -54,7 +63,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small data take the paths of large data: hot keys, many partitions and no automatic broadcast."""
-    configure(HOT_ROWS_SETTING, 3)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in CLUSTER_LIKE_SETTINGS.items():
+        configure(key, value)

@@ -7,18 +7,26 @@ by itself, and a merge that stopped after some of them can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import cached, estimated_bytes, shuffle_partitions
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 
 PART = "_part"
 
-# Up to this many changed rows, the 8-byte hashes of their keys are broadcast.
+# The 8-byte hashes of a batch's keys are broadcast only if it has at most this many rows, and the stored rows
+# take up at least this many bytes for each of them.
 MOST_BROADCAST_KEYS = 1_000_000
+STORED_BYTES_PER_KEY = 200
+
+# A task may write to this many partitions before its files get too small.
+FEW_PARTITIONS = 8
+
+Combine = Callable[[DataFrame], DataFrame]
 
 # Ids that differ only in this many final characters share a bucket.
 SERIAL_DIGITS = 6
@@ -43,16 +51,22 @@ def bucket_part(table: Table, key: str) -> Column:
     return F.pmod(F.hash(serial_block), F.lit(table.properties["buckets"]))
 
 
-def cluster_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Bring each partition's rows together, to write few files, while letting Spark split a large partition."""
-    return rows.hint("rebalance", *partition_by)
+def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Bring each partition's rows together, to write few files, while letting Spark split a large partition.
 
+    The shuffle is left out if the number of ``partitions`` is known to be small.
+    """
+    is_few = partitions is not None and partitions <= FEW_PARTITIONS
+    return rows if is_few else rows.hint("rebalance", *partition_by)
 
-def split_by_keys(stored: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the stored rows whose key may be in ``few``, and those whose key is not.
 
-    The caller must have counted that ``few`` has at most ``MOST_BROADCAST_KEYS`` rows.
-    """
+def is_small_batch(row_count: int, stored: DataFrame) -> bool:
+    """Whether a batch is small enough for ``split_by_keys``, and leaves enough stored rows alone to be worth it."""
+    return row_count <= MOST_BROADCAST_KEYS and row_count * STORED_BYTES_PER_KEY <= estimated_bytes(stored)
+
+
+def split_by_keys(stored: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the stored rows whose key may be in a small batch, and those whose key is not."""
     hashes = F.broadcast(few.select(F.xxhash64(*keys).alias("_hash")))
     matches = F.xxhash64(*keys) == F.col("_hash")
     return stored.join(hashes, matches, "semi"), stored.join(hashes, matches, "anti")
@@ -69,20 +83,16 @@ class MergedTable:
     table: Table
     keys: tuple[str, ...]
     part: Column
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Combine
 
     @classmethod
-    def by_month(
-        cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
+    def by_month(cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Combine) -> MergedTable:
         """Open or create a table that is partitioned by the month of its first key, a date."""
         table.ensure(f"{schema}, {BATCH} bigint, {PART} int", comment, [PART])
         return cls(table, tuple(keys), month_part(keys[0]), combine)
 
     @classmethod
-    def by_id(
-        cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> MergedTable:
+    def by_id(cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Combine) -> MergedTable:
         """Open or create a table that is partitioned by buckets of its first key.
 
         It keeps as many buckets as the session that created it had shuffle partitions.
@@ -94,26 +104,23 @@ class MergedTable:
     def read(self) -> DataFrame:
         return without_bookkeeping(self.table.read())
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, cache: bool = True) -> None:
         """Merge ``rows`` into the table. They are null in the columns that they lack.
 
-        Give ascending batch ids if combining a row twice would change the result, as with sums. Partitions
-        then remember the last batch that they took in, and skip it when it is replayed.
+        Give ascending batch ids if combining a row twice would change the result, as with sums. Partitions then
+        remember the last batch that they took in, and skip it when it is replayed. The keys of ``rows`` are read
+        ahead of the rest; turn ``cache`` off if they are a plain scan, which is cheaper to repeat than to keep.
         """
         batch = F.lit(batch_id).cast("bigint")
         rows = self.table.conform(rows.withColumn(BATCH, batch)).drop(PART)
         if not self.table.partitions():
-            self._write(self.combine(rows), batch)
+            self._write(self.combine(rows), batch, self.table.properties.get("buckets"))
             return
-        rows.persist()
-        try:
-            sizes = self._pending_partitions(rows, batch_id)
-            if sizes:
+        with cached(rows) if cache else nullcontext():
+            if sizes := self._pending_partitions(rows, batch_id):
                 stored = self.table.read().where(F.col(PART).isin(*sizes)).drop(PART)
                 pending = rows.where(self.part.isin(*sizes))
-                self._write(self._merged(stored, pending, sum(sizes.values())), batch)
-        finally:
-            rows.unpersist()
+                self._write(self._merged(stored, pending, sum(sizes.values())), batch, len(sizes))
 
     def _pending_partitions(self, rows: DataFrame, batch_id: int | None) -> dict[int, int]:
         """The number of new rows in each partition that has not taken this batch in yet."""
@@ -125,12 +132,12 @@ class MergedTable:
         return {part: size for part, size, done in sizes if not done}
 
     def _merged(self, stored: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
-        if row_count > MOST_BROADCAST_KEYS:
+        if not is_small_batch(row_count, stored):
             return self.combine(stored.unionByName(rows))
-        # A small batch leaves most keys alone, and their rows are copied without being combined again.
+        # Most keys have not changed, and their rows are copied without being combined again.
         touched, untouched = split_by_keys(stored, rows, self.keys)
         return untouched.unionByName(self.combine(touched.unionByName(rows)), allowMissingColumns=True)
 
-    def _write(self, rows: DataFrame, batch: Column) -> None:
+    def _write(self, rows: DataFrame, batch: Column, partitions: int | None) -> None:
         rows = rows.withColumns({PART: self.part, BATCH: batch})
-        self.table.replace_partitions(cluster_for_writing(rows, PART))
+        self.table.replace_partitions(cluster_for_writing(rows, [PART], partitions))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import is_broadcast_anyway, shuffle_partitions
 
 # A key is hot if it has more rows than this session setting says.
 HOT_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
@@ -89,7 +89,7 @@ def join_lookup(
     ``how`` is a join that is driven by the facts: left, inner, semi or anti. Hot keys are looked for in
     ``sized_by``, if that has the keys of the facts and is cheaper to read.
     """
-    if _is_broadcast_anyway(lookup):
+    if is_broadcast_anyway(lookup):
         return facts.join(lookup, list(keys), how)
     facts, lookup, on = spread(facts, lookup, HotKeys.find(facts if sized_by is None else sized_by, keys))
     return facts.join(lookup, on, how).drop(SALT)
@@ -107,9 +107,3 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def _is_broadcast_anyway(lookup: DataFrame) -> bool:
-    """Whether Spark finds the table under its own size limit for broadcasts, so that facts are not shuffled."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

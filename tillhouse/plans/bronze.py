@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
+from tillhouse.session import cached, run_together
 from tillhouse.sources.csv_lines import FILES_PER_BATCH, SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import catch_up
@@ -38,29 +41,29 @@ def ingest(
     added = []
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        batch = CsvBatch(lines)
-        headers, names = batch.headers(), list(feed.columns)
-        try:
+        batch, names = CsvBatch(lines), list(feed.columns)
+        headers = batch.headers()
+        with cached(headers) if evolve else nullcontext():
             if evolve:
-                found = _log_headers(header_log(warehouse, feed), headers.persist(), batch_id)
-                names += sorted(set(found) - set(names))
+                names += sorted(set(_log_headers(header_log(warehouse, feed), headers, batch_id)) - set(names))
                 _widen(table, names)
-            if names:
-                records = batch.records(headers, names, [stored_name(name) for name in names])
-                added.append(_append(table, records, batch_id))
-        finally:
-            headers.unpersist()
+            added.append(_append(table, batch.records(headers, names, list(map(stored_name, names))), batch_id))
         on_written()
 
     catch_up(stream_lines(warehouse.spark, folder, files_per_batch), table.progress_folder("files"), store)
     return sum(added)
 
 
-def store_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> Table:
-    """Append records that did not come as files to a bronze table of their own columns."""
-    table = warehouse.table(feed.bronze_table).ensure(records.schema, f"Records of the {feed.name} feed")
-    table.append(records)
-    return table
+def deliver_records(warehouse: Warehouse, feed: Feed, deliveries: Sequence[DataFrame]) -> Iterator[Table]:
+    """Replay recorded deliveries into the feed's bronze table, and yield the table after each has arrived.
+
+    All deliveries are written at the same time, out of sight, and are then let in one by one.
+    """
+    table = warehouse.table(feed.bronze_table)
+    table.ensure(f"{deliveries[0].schema.toDDL()}, {BATCH} bigint", f"Records of the {feed.name} feed", [BATCH])
+    for prepared in run_together(warehouse.spark, *(partial(table.prepare_batch, rows) for rows in deliveries)):
+        table.admit_batch(prepared)
+        yield table
 
 
 def header_log(warehouse: Warehouse, feed: Feed) -> Table:

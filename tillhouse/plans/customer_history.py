@@ -109,7 +109,7 @@ class StoredHistory:
         """Merge events, however late or often they come, and log how many lacked an id or a time."""
         run_together(
             self.warehouse.spark,
-            lambda: self._timeline.merge(usable(events)),
+            lambda: self._timeline.merge(usable(events), cache=False),
             lambda: log_rule_counts(self.warehouse, "customer_events", count_rules(events, EVENT_RULES)),
         )
 
@@ -152,7 +152,7 @@ class StoredHistory:
         rows = join_lookup(stored.where(F.col(PART).isin(parts)), due.drop(PART), ["customer_id"])
         blanked = {name: F.when(F.isnull("_due"), F.col(name)) for name in PERSONAL_COLUMNS}
         rows = rows.withColumns({**blanked, "redacted": F.coalesce("_due", "redacted")})
-        self.table.replace_partitions(cluster_for_writing(rows, PART))
+        self.table.replace_partitions(cluster_for_writing(rows, [PART], len(parts)))
 
 
 def update_current_customers(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -164,5 +164,5 @@ def update_current_customers(warehouse: Warehouse, events: DataFrame) -> DataFra
     comment = "The last event of every customer, deletes included"
     last_events = MergedTable.by_id(table, EVENT_SCHEMA, comment, CUSTOMER_CHANGES.keys, CUSTOMER_CHANGES.latest)
     table.expose(CURRENT_TABLE, CUSTOMER_CHANGES.is_upsert, "The latest values of every live customer")
-    last_events.merge(usable(events))
+    last_events.merge(usable(events), cache=False)
     return warehouse.read(CURRENT_TABLE)

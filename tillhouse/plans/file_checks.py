@@ -15,7 +15,7 @@ from tillhouse.functions.csv_fields import field_value
 from tillhouse.functions.parsing import kind_of
 from tillhouse.operators.keyed import sum_per_key, union_all
 from tillhouse.plans.bronze import MOST_COLUMNS, stored_name
-from tillhouse.session import run_together
+from tillhouse.session import cached
 from tillhouse.sources.csv_lines import SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import catch_up
@@ -71,20 +71,12 @@ def quarantine_bad_lines(warehouse: Warehouse, landing: Mapping[Feed, str]) -> T
 
     def store(lines: DataFrame, batch_id: int) -> None:
         batch = CsvBatch(lines)
-        widths = batch.headers().withColumn("expected_fields", F.size("header")).drop("header").persist()
-        measured = batch.data_lines(widths).withColumn("found_fields", F.size("fields"))
-        is_bad = F.expr("found_fields != expected_fields")
-        per_feed = measured.groupBy("feed").agg(
-            F.count_if(~is_bad).alias("good_lines"), F.count_if(is_bad).alias("bad_lines")
-        )
-        try:
-            run_together(
-                warehouse.spark,
-                lambda: quarantine.append_batch(batch.with_line_numbers(measured.where(is_bad)), batch_id),
-                lambda: counts.append_batch(per_feed, batch_id),
-            )
-        finally:
-            widths.unpersist()
+        with cached(batch.splits()) as splits:
+            widths = batch.headers(splits).withColumn("expected_fields", F.size("header")).drop("header")
+            measured = batch.data_lines(widths).withColumn("found_fields", F.size("fields"))
+            bad = measured.where("found_fields != expected_fields")
+            quarantine.append_batch(batch.with_line_numbers(bad, splits), batch_id)
+            counts.append_batch(_count_lines(splits, quarantine.read().where(F.col(BATCH) == batch_id)), batch_id)
 
     catch_up(_all_lines(warehouse.spark, landing), quarantine.progress_folder("files"), store)
     return quarantine
@@ -96,6 +88,13 @@ def _all_lines(spark: SparkSession, landing: Mapping[Feed, str]) -> DataFrame:
     return union_all(stream_lines(spark, landing[feed]).withColumn("feed", F.lit(feed.name)) for feed in feeds)
 
 
+def _count_lines(splits: DataFrame, bad_lines: DataFrame) -> DataFrame:
+    """A file's good lines are those that are not blank, its header, or bad."""
+    files = splits.groupBy("feed", SOURCE_FILE).agg(F.expr("greatest(sum(filled_lines) - 1, 0) AS good_lines"))
+    bad = bad_lines.selectExpr("feed", "-1 AS good_lines", "1 AS bad_lines")
+    return sum_per_key(union_all([files, bad]), ["feed"], ["good_lines", "bad_lines"]).fillna(0)
+
+
 def _count_kinds(batch: CsvBatch) -> DataFrame:
     headers = batch.headers()
     files = headers.selectExpr("feed", "explode(array_distinct(header)) AS column_name", "1 AS file_count")

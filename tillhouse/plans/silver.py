@@ -49,13 +49,12 @@ FULFILLED_STATUSES = ("completed", "shipped")
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Type raw orders and derive amount, year and month. Every row and every other column stays as it is."""
-    typed = {
-        "quantity": to_quantity("quantity"),
-        "unit_price": to_price("unit_price"),
-        "order_date": to_date("order_date"),
-    }
-    return raw.withColumns(typed).selectExpr(
-        "*",
+    typed = {"quantity": to_quantity, "unit_price": to_price, "order_date": to_date}
+    # From a plain projection, Spark would copy the parsing into every later filter and run it again there. It
+    # cannot look into a generator, and still pushes filters on the other columns down to the scan.
+    parsed_once = F.inline(F.array(F.struct(*(parse(name).alias(name) for name, parse in typed.items()))))
+    return raw.select(*(name for name in raw.columns if name not in typed), parsed_once).selectExpr(
+        *raw.columns,
         "quantity * unit_price AS total_amount",
         "year(order_date) AS order_year",
         "month(order_date) AS order_month",

@@ -52,7 +52,7 @@ def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFra
     set_aside.ensure(f"{schema}, {BATCH} bigint", "Order rows that came without an order id", [BATCH])
     run_together(
         warehouse.spark,
-        lambda: latest.merge(orders.where("order_id IS NOT NULL")),
+        lambda: latest.merge(orders.where("order_id IS NOT NULL"), cache=False),
         lambda: set_aside.append_batch(orders.where("order_id IS NULL"), load_id),
     )
     return latest.read()
@@ -60,7 +60,7 @@ def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFra
 
 def publish_orders_by_month(warehouse: Warehouse, raw: DataFrame) -> Table:
     """Store all typed orders with one partition per year and month, so that months can be rebuilt alone."""
-    orders = cluster_for_writing(silver.clean_orders(raw).select(*silver.ORDER_COLUMNS), *ORDER_MONTH)
+    orders = cluster_for_writing(silver.clean_orders(raw).select(*silver.ORDER_COLUMNS), ORDER_MONTH)
     return warehouse.table(MONTHLY_ORDERS_TABLE).replace(orders, silver.ORDERS_COMMENT, ORDER_MONTH)
 
 
@@ -73,7 +73,7 @@ def backfill_months(warehouse: Warehouse, raw: DataFrame, months: Sequence[tuple
     written_in_month = " OR ".join(f"order_date LIKE '{year:04}-{month:02}-%'" for year, month in months)
     orders = silver.clean_orders(raw.where(written_in_month or "false")).where("order_date IS NOT NULL")
     table = warehouse.table(MONTHLY_ORDERS_TABLE)
-    table.replace_partitions(cluster_for_writing(orders.select(*silver.ORDER_COLUMNS), *ORDER_MONTH))
+    table.replace_partitions(cluster_for_writing(orders.select(*silver.ORDER_COLUMNS), ORDER_MONTH, len(months)))
     return table
 
 

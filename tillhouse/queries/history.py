@@ -56,8 +56,9 @@ def customer_history_incremental(spark: SparkSession, data_dir: str) -> DataFram
     stored = StoredHistory(warehouse)
     snapshot = landed_before(read_records(spark, data_dir, CUSTOMERS), MID_YEAR)
     stored.load_snapshot_once(silver.clean_customers(snapshot))
-    for changes in deliveries(read_records(spark, data_dir, CHANGES), MID_YEAR, LAST_QUARTER):
-        stored.follow(bronze.store_records(warehouse, CHANGES, changes))
+    changes = deliveries(read_records(spark, data_dir, CHANGES), MID_YEAR, LAST_QUARTER)
+    for grown_table in bronze.deliver_records(warehouse, CHANGES, changes):
+        stored.follow(grown_table)
     return stored.read().versions
 
 

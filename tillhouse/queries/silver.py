@@ -78,9 +78,10 @@ def silver_customers_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop silver customers, rebuild the table from its grown bronze table, and read it by SQL."""
     warehouse = Warehouse.private(spark)
     customers = warehouse.table(silver.CUSTOMERS_TABLE)
-    for records in deliveries(read_records(spark, data_dir, CUSTOMERS), MID_YEAR):
+    snapshots = deliveries(read_records(spark, data_dir, CUSTOMERS), MID_YEAR)
+    for grown_table in bronze.deliver_records(warehouse, CUSTOMERS, snapshots):
         customers.drop()
-        silver.publish_customers(warehouse, bronze.store_records(warehouse, CUSTOMERS, records).read(), legacy=True)
+        silver.publish_customers(warehouse, grown_table.read(), legacy=True)
     return spark.sql(f"SELECT * FROM {customers.name}")
 
 

@@ -12,11 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CHANGES, ORDERS, Feed
-from tillhouse.plans.bronze import store_records
+from tillhouse.plans.bronze import deliver_records
 from tillhouse.queries.gold import GOLD_DAILY_REVENUE_SQL
 from tillhouse.queries.inputs import HISTORY_SQL, LAST_QUARTER, MID_YEAR, TYPED_ORDERS_SQL, instant_sql, publish_history
 from tillhouse.queries.silver import BROKEN_ORDER_RULES_SQL
-from tillhouse.session import run_together
 from tillhouse.sources.dataset import deliveries, read_records
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, orders, revenue
@@ -24,11 +23,10 @@ from tillhouse.streaming import customers, orders, revenue
 
 def replay(warehouse: Warehouse, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:
     """Run ``job`` on the feeds' bronze tables after each delivery, and return its last result."""
-    spark = warehouse.spark
-    parts = [deliveries(read_records(spark, data_dir, feed), MID_YEAR, LAST_QUARTER) for feed in feeds]
-    for delivery in zip(*parts):
-        arrivals = [partial(store_records, warehouse, feed, records) for feed, records in zip(feeds, delivery)]
-        result = job(*run_together(spark, *arrivals))
+    recorded = {feed: read_records(warehouse.spark, data_dir, feed) for feed in feeds}
+    arrivals = [deliver_records(warehouse, feed, deliveries(recorded[feed], MID_YEAR, LAST_QUARTER)) for feed in feeds]
+    for tables in zip(*arrivals):
+        result = job(*tables)
     return result
 
 

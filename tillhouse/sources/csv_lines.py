@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import field_value, split_fields, unquote
+from tillhouse.session import estimated_bytes
 
 SOURCE_FILE = "_source_file"
 
 # The most files in one micro-batch. It bounds the per-file tables that are broadcast below.
 FILES_PER_BATCH = 20_000
 
+# Small files are read together until a task has about this much, so that they do not become small table files.
+BYTES_PER_TASK = 128 << 20
+
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -45,14 +49,26 @@ class CsvBatch:
 
     def __init__(self, lines: DataFrame) -> None:
         self._file = [name for name in lines.columns if name not in ("split_start", "line")]
-        self._lines = lines.withColumn("position", F.monotonically_increasing_id())
-        self._filled = self._lines.where("line != ''")
-
-    def headers(self) -> DataFrame:
-        """One row per file that is not empty, with the array of its column names as ``header``."""
-        first = self._filled.groupBy(*self._file).agg(
-            F.min(F.struct("split_start", "position", "line")).alias("first")
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, estimated_bytes(lines) // BYTES_PER_TASK)
+        self._lines = lines.withColumn("position", F.monotonically_increasing_id()).coalesce(min(tasks, 2**31 - 1))
+
+    def splits(self) -> DataFrame:
+        """Per split of a file: its ``lines`` and ``filled_lines``, its ``last_position`` and first filled line."""
+        first = F.min(F.when(F.col("line") != "", F.struct("position", "line")))
+        return self._lines.groupBy(*self._file, "split_start").agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("line") != "").alias("filled_lines"),
+            F.max("position").alias("last_position"),
+            *(first[name].alias(name) for name in ("position", "line")),
         )
+
+    def headers(self, splits: DataFrame | None = None) -> DataFrame:
+        """One row per file that is not empty, with the array of its column names as ``header``.
+
+        Given the batch's ``splits``, the files are not read again.
+        """
+        filled = (self._lines if splits is None else splits).where("line != ''")
+        first = filled.groupBy(*self._file).agg(F.min(F.struct("split_start", "position", "line")).alias("first"))
         return first.select(*self._file, "first.*").select(
             *self._file,
             F.col("position").alias("header_position"),
@@ -62,8 +78,8 @@ class CsvBatch:
     def data_lines(self, headers: DataFrame) -> DataFrame:
         """The lines below the headers, without blank ones, with their ``fields`` and the columns of ``headers``."""
         return (
-            self._filled.join(F.broadcast(headers), self._file)
-            .where("position != header_position")
+            self._lines.join(F.broadcast(headers), self._file)
+            .where("line != '' AND position != header_position")
             .withColumn("fields", split_fields("line"))
         )
 
@@ -76,10 +92,9 @@ class CsvBatch:
             {name: field_value(F.col(name)) for name in stored_as}
         )
 
-    def with_line_numbers(self, lines: DataFrame) -> DataFrame:
+    def with_line_numbers(self, lines: DataFrame, splits: DataFrame) -> DataFrame:
         """Add ``line_no`` to data lines: their place in the file from 1, counting header and blank lines."""
         split = [*self._file, "split_start"]
-        splits = self._lines.groupBy(*split).agg(F.max("position").alias("last"), F.count("*").alias("lines"))
         lines_so_far = F.sum("lines").over(Window.partitionBy(*self._file).orderBy("split_start"))
-        shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
+        shifts = splits.select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
         return lines.join(shifts, split).withColumn("line_no", F.expr("position + shift")).drop("shift")

@@ -50,6 +50,11 @@ class Folder:
         options[0] = rename.OVERWRITE
         self._context.rename(draft, self._path(relative), options)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self._system.exists(self._path(target)) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}")
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern."""
         matches = self._system.globStatus(self._path(pattern)) or []

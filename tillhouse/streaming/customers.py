@@ -7,6 +7,7 @@ it is partitioned and can be inspected, and not in the stream's state store.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.timeline import Runs, over_preceding
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import CUSTOMER_CHANGES, change_events, usable
-from tillhouse.session import run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources.warehouse import BATCH, Table
 from tillhouse.streaming.runner import catch_up
 
@@ -52,30 +53,24 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
     )
     values = warehouse.table(RUNNING_VALUES_TABLE).ensure(
         f"""customer_id string, first_landing timestamp_ntz, first_value decimal(38,2),
-            last_value decimal(38,2), {BATCH} bigint""",
-        "A customer's running value after its first and its last landing in each batch",
+            last_landing timestamp_ntz, last_value decimal(38,2), {BATCH} bigint""",
+        "A customer's running value after its first and last landing in a batch, up to the highest segment",
         [BATCH],
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        steps = _value_steps(batch, values.read().where(F.col(BATCH) < batch_id)).persist()
-        bounds = F.array(*(F.struct(F.lit(segment.label), F.lit(segment.above)) for segment in PAYING_SEGMENTS))
-        crossed = steps.select("*", F.inline(bounds).alias("customer_segment", "bound")).where(
-            "value_before <= bound AND bound < running_value"
-        )
-        reached = steps.groupBy("customer_id").agg(
-            F.min("reached_at").alias("first_landing"),
-            F.min("running_value").alias("first_value"),
-            F.max("running_value").alias("last_value"),
-        )
-        try:
+        with cached(_value_steps(batch, values.read().where(F.col(BATCH) < batch_id))) as steps:
+            reached = steps.groupBy("customer_id").agg(
+                F.min("reached_at").alias("first_landing"),
+                F.min("running_value").alias("first_value"),
+                F.max("reached_at").alias("last_landing"),
+                F.max("running_value").alias("last_value"),
+            )
             run_together(
                 warehouse.spark,
-                lambda: events.append_batch(crossed, batch_id),
+                lambda: events.append_batch(_crossings(steps), batch_id),
                 lambda: values.append_batch(reached, batch_id),
             )
-        finally:
-            steps.unpersist()
 
     valid = silver.valid_orders(silver.clean_orders(orders.read_stream())).where("customer_id IS NOT NULL")
     amounts = valid.selectExpr("customer_id", f"{LANDED_AT} AS reached_at", "total_amount AS amount")
@@ -92,20 +87,29 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
 
 
 def _value_steps(amounts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A customer's value before and after each of its landings in a batch."""
-    landings = sum_per_key(amounts, ["customer_id", "reached_at"], ["amount"])
+    """A customer's value before and after each of its landings in a batch, until it has passed every bound."""
+    so_far = earlier.groupBy("customer_id").agg(
+        F.max("last_landing").alias("reached_at"), F.max("last_value").alias("amount")
+    )
+    rows = union_all([so_far, amounts.withColumn("gain", F.col("amount"))])
+    landings = sum_per_key(rows, ["customer_id", "reached_at"], ["amount", "gain"])
     hot = HotKeys.find(amounts, ["customer_id"])
-    opening = earlier.groupBy("customer_id").agg(F.max("last_value").alias("amount"))
-    # The value so far has no landing time, which sorts it before the customer's landings.
-    steps = over_preceding(union_all([landings, opening]), hot, "value_before", F.sum, F.col("amount"), "reached_at")
-    return steps.where("reached_at IS NOT NULL").selectExpr(
-        "customer_id",
-        "reached_at",
-        "coalesce(value_before, 0) AS value_before",
-        "coalesce(value_before, 0) + amount AS running_value",
+    return (
+        over_preceding(landings, hot, "earlier", F.sum, F.col("amount"), "reached_at")
+        .withColumn("earlier", F.coalesce("earlier", F.lit(0)))
+        .where(f"gain IS NOT NULL AND earlier <= {max(segment.above for segment in PAYING_SEGMENTS)}")
+        .withColumn("running_value", F.expr("earlier + amount"))
+        .selectExpr("customer_id", "reached_at", "running_value", "running_value - gain AS value_before")
     )
 
 
+def _crossings(steps: DataFrame) -> DataFrame:
+    """One row per step and segment whose bound the step passes."""
+    bounds = F.array(*(F.struct(F.lit(segment.label), F.lit(segment.above)) for segment in PAYING_SEGMENTS))
+    with_bounds = steps.select("*", F.inline(bounds).alias("customer_segment", "bound"))
+    return with_bounds.where("value_before <= bound AND bound < running_value")
+
+
 def detect_change_bursts(changes: Table) -> DataFrame:
     """Keep the bursts of rapid edits to one customer up to date, and return them.
 
@@ -128,7 +132,7 @@ def detect_change_bursts(changes: Table) -> DataFrame:
         "1 AS change_rows",
         f"IF({CUSTOMER_CHANGES.deletes}, 1, 0) AS delete_rows",
     )
-    catch_up(single_changes, runs.table.progress_folder("changes"), runs.merge)
+    catch_up(single_changes, runs.table.progress_folder("changes"), partial(runs.merge, cache=False))
     return warehouse.read(BURSTS_TABLE)
 
 

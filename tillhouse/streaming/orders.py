@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.operators.history import History
 from tillhouse.operators.keyed import greatest_per_key, union_all
-from tillhouse.operators.merge import MOST_BROADCAST_KEYS, PART, MergedTable, bucket_part, cluster_for_writing, split_by_keys
+from tillhouse.operators.merge import PART, MergedTable, bucket_part, cluster_for_writing, is_small_batch, split_by_keys
 from tillhouse.operators.quality import rule_report
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import silver
@@ -29,27 +29,31 @@ def drop_redeliveries(orders: Table) -> DataFrame:
 
     Rows of one order that differ in any column all stay, and so do all rows without an order id. The table
     itself is the memory of what was seen, so the stream keeps no state that would grow with it. A batch
-    reads only the stored digests, and only in the buckets of its own order ids.
+    reads only the 128-bit hashes of the stored rows, and only in the buckets of its own order ids.
     """
     schema = ", ".join(f"{name} string" for name in ORDERS.columns)
     table = orders.warehouse.table(DISTINCT_ORDERS_TABLE).ensure(
-        f"{schema}, _digest binary, {PART} int, {BATCH} bigint",
+        f"{schema}, _hash_a bigint, _hash_b bigint, {PART} int, {BATCH} bigint",
         "Raw order rows without redelivered copies",
         [PART, BATCH],
         buckets=shuffle_partitions(orders.spark),
     )
-    digest = F.unhex(F.sha2(F.to_json(F.array(*ORDERS.columns)), 256))
+    # A hash skips nulls, so which columns are null is hashed too.
+    content = [*ORDERS.columns, *map(F.isnull, ORDERS.columns)]
+    hashes = {name: F.xxhash64(F.lit(name), *content) for name in ("_hash_a", "_hash_b")}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("order_id IS NOT NULL").distinct().withColumn("_digest", digest)
+        rows = batch.where("order_id IS NOT NULL").withColumns(hashes)
         if table.partitions():
             sizes = dict(batch.groupBy(PART).count().collect())
             seen = table.read().where((F.col(BATCH) < batch_id) & F.col(PART).isin(*sizes))
-            if sum(sizes.values()) <= MOST_BROADCAST_KEYS:
-                seen, _ = split_by_keys(seen, batch, ["order_id"])
-            fresh = fresh.join(seen.select("_digest"), "_digest", "anti")
+            if is_small_batch(sum(sizes.values()), seen):
+                seen, _ = split_by_keys(seen, rows, list(hashes))
+            rows = union_all([seen.select(*hashes, BATCH), rows])
+        # Only a stored row has a batch number, so it wins over its copies and is then left out itself.
+        fresh = greatest_per_key(table.conform(rows), list(hashes), [BATCH]).where(F.isnull(BATCH))
         kept = union_all([fresh, batch.where("order_id IS NULL")])
-        table.append_batch(cluster_for_writing(kept, PART), batch_id)
+        table.append_batch(cluster_for_writing(kept, [PART], table.properties["buckets"]), batch_id)
 
     stream = orders.read_stream().select(*ORDERS.columns, bucket_part(table, "order_id").alias(PART))
     catch_up(stream, table.progress_folder("orders"), store)
@@ -58,19 +62,21 @@ def drop_redeliveries(orders: Table) -> DataFrame:
 
 def enrich_orders(orders: Table, history: History) -> DataFrame:
     """Append every valid order with its customer's current tier and city, and return the table."""
-    valid = silver.valid_orders(silver.clean_orders(orders.read_stream()))
-    valid = valid.select("order_id", "customer_id", "order_date", "total_amount")
     table = orders.warehouse.table(ENRICHED_ORDERS_TABLE).ensure(
-        f"{valid.schema.toDDL()}, tier string, city string, customer_found boolean, {BATCH} bigint",
+        f"""order_id string, customer_id string, order_date date, total_amount decimal(23,2),
+            tier string, city string, customer_found boolean, {BATCH} bigint""",
         "Valid orders with the tier and city that their customer had when they were taken in",
         [BATCH],
     )
     customers = history.current().selectExpr("customer_id", "tier", "city", "true AS customer_found")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append_batch(join_lookup(batch, customers, ["customer_id"]).fillna(False, "customer_found"), batch_id)
+        valid = silver.valid_orders(silver.clean_orders(batch)).drop("quantity", "unit_price")
+        enriched = join_lookup(valid, customers, ["customer_id"], sized_by=batch)
+        table.append_batch(enriched.fillna(False, "customer_found"), batch_id)
 
-    catch_up(valid, table.progress_folder("orders"), store)
+    stream = orders.read_stream().select("order_id", "customer_id", "order_date", "quantity", "unit_price")
+    catch_up(stream, table.progress_folder("orders"), store)
     return without_bookkeeping(table.read())
 
 

@@ -12,7 +12,7 @@ from tillhouse.feeds import LANDED_AT
 from tillhouse.operators.keyed import greatest_per_key, sum_per_key, top_per_key, union_all
 from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing, month_part, next_month_part
 from tillhouse.plans import gold, silver
-from tillhouse.session import run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 from tillhouse.streaming.runner import catch_up
 
@@ -108,12 +108,10 @@ def update_trending_products(orders: Table) -> DataFrame:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _, months = run_together(
-            warehouse.spark,
-            lambda: days.merge(sum_per_key(batch, keys, measures), batch_id),
-            lambda: _months_of_touched_periods(batch),
-        )
-        ranking.replace_partitions(cluster_for_writing(_rank_periods(days.table.read(), months), PART))
+        with cached(sum_per_key(batch, keys, measures)) as gains:
+            months = _months_of_touched_periods(gains)
+            days.merge(gains, batch_id, cache=False)
+        ranking.replace_partitions(cluster_for_writing(_rank_periods(days.table.read(), months), [PART]))
 
     sales = silver.sales(silver.clean_orders(orders.read_stream())).dropna(subset=keys)
     sales = sales.selectExpr(*keys, "total_amount AS revenue", "quantity AS items_sold")
