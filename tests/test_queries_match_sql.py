@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives DuckDB's result, on recorded, odd and empty data."""
+"""Every query that has SQL beside it gives DuckDB's result, on recorded, odd and empty data."""
 
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,7 @@ from tests.conftest import CLUSTER_LIKE_SETTINGS
 from tillhouse.queries import find_queries
 
 QUERIES = find_queries()
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     name: sql
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
@@ -32,7 +32,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
             session.conf.set(key, value)
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](session, data_dir), REFERENCE_SQL[name], data_dir)
+        assert_matches_sql(QUERIES[name](session, data_dir), EXPECTED_SQL[name], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -40,6 +40,6 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", REFERENCE_SQL)
+@pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,10 +158,10 @@ def lateness(arrivals: DataFrame) -> DataFrame:
     keys = ["feed", "customer_id"]
     hot = HotKeys.find(arrivals, keys)
     counted = arrivals.withColumn("rows", F.lit(1))
-    counted = hot.shrink(counted, lambda rows: sum_per_key(rows, [*keys, LANDED_AT, "happened_at"], ["rows"]))
+    count_copies = partial(sum_per_key, keys=[*keys, LANDED_AT, "happened_at"], measures=["rows"])
     # Rows that landed together are ordered by their own time, so none of them can overtake another.
     happened = F.col("happened_at")
-    seen = over_preceding(counted, hot, "latest_seen", F.max, happened, LANDED_AT, ties=[happened])
+    seen = over_preceding(counted, hot, "latest_seen", F.max, happened, LANDED_AT, [happened], shrink=count_copies)
     delays = seen.groupBy("feed", F.datediff(F.to_date(LANDED_AT), F.to_date(happened)).alias("delay_days")).agg(
         F.expr("sum(rows) AS row_count"),
         F.expr("sum(IF(customer_id IS NOT NULL AND latest_seen > happened_at, rows, 0)) AS out_of_order_rows"),

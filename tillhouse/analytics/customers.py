@@ -12,7 +12,7 @@ from tillhouse.functions.segments import NO_PURCHASES, PAYING_SEGMENTS
 from tillhouse.operators.keyed import sum_per_key, union_all
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.plans.silver import sales, valid_orders
-from tillhouse.session import stage
+from tillhouse.scratch import stage
 
 GRADES = 5
 

@@ -10,7 +10,8 @@ from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import sales, valid_orders
-from tillhouse.session import run_together, small_frame, stage
+from tillhouse.scratch import stage
+from tillhouse.session import run_together, small_frame
 
 ORDER_STATUSES = ("completed", "shipped", "pending", "cancelled", "returned")
 

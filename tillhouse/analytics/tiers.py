@@ -14,7 +14,8 @@ from tillhouse.operators.history import END, START, History, in_force_at
 from tillhouse.operators.keyed import sum_per_key, union_all
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import sales
-from tillhouse.session import small_frame, stage
+from tillhouse.scratch import stage
+from tillhouse.session import small_frame
 
 # The attributes in which a change of case alone is no change.
 CASELESS_ATTRIBUTES = ("tier", "city", "is_active")

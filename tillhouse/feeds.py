@@ -20,6 +20,11 @@ class Feed:
     def bronze_table(self) -> str:
         return f"bronze.{self.raw_table}"
 
+    @property
+    def record_schema(self) -> str:
+        """A delivered record: its columns as raw text, and when its file arrived."""
+        return ", ".join([*(f"{name} string" for name in self.columns), f"{LANDED_AT} timestamp_ntz"])
+
 
 ORDERS = Feed(
     name="orders",

@@ -22,7 +22,8 @@ from tillhouse.functions.names import address, mailbox, plain_name, plain_words
 from tillhouse.operators.components import link_by_shared, with_clusters
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.skew import join_lookup
-from tillhouse.session import small_frame, stage
+from tillhouse.scratch import stage
+from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 MASTERS_TABLE = "ml.customer_masters"

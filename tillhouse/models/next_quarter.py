@@ -15,7 +15,8 @@ from tillhouse.analytics.customers import customer_orders
 from tillhouse.functions.calendar import add_months
 from tillhouse.models.evaluation import area_under_roc, entropy, log_loss, record_metrics
 from tillhouse.models.linear import LinearModel
-from tillhouse.session import run_together, stage
+from tillhouse.scratch import stage
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 REPURCHASE_MODEL = "ml.repurchase_model"

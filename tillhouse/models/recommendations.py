@@ -25,7 +25,8 @@ from tillhouse.models.evaluation import record_metrics
 from tillhouse.operators.keyed import sum_per_key, top_per_key, union_all
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.skew import join_lookup
-from tillhouse.session import run_together, small_frame, stage
+from tillhouse.scratch import stage
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS_TABLE = "ml.product_recommendations"

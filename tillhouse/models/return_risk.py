@@ -16,7 +16,7 @@ from tillhouse.models.evaluation import log_loss, record_metrics
 from tillhouse.models.linear import LinearModel
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import valid_orders
-from tillhouse.session import stage
+from tillhouse.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 TRAITS = ("product_id", "customer_id", "payment_method")

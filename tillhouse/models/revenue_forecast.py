@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import city_days
 from tillhouse.models.evaluation import record_metrics
-from tillhouse.session import stage
+from tillhouse.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 FORECAST_TABLE = "ml.revenue_forecast"

@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint, run_together, small_frame
+from tillhouse.scratch import checkpoint
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 # The three coordinates of a customer, before each is scaled to mean 0 and variance 1.

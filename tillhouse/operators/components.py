@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import join_lookup
-from tillhouse.session import stage
+from tillhouse.scratch import stage
 
 # The most edges that a task holds in memory at a time.
 BLOCK_EDGES = 1_000_000

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,10 +46,11 @@ class ChangeRules:
         """
         hot = HotKeys.find(events, self.keys) if hot is None else hot
         ties = [F.expr(text) for text in self.precedence]
-        # The ties of a hot key are settled first, in case most of its events share an instant.
-        events = hot.shrink(events, lambda rows: greatest_per_key(rows, [*self.keys, START], ties))
+        settle_ties = partial(greatest_per_key, keys=[*self.keys, START], by=ties)
         # A loser is followed by an event of its own instant, so a single sort finds both winners and ends.
-        ended = over_preceding(events, hot, END, F.min, F.col(START), START, ties, newest_first=True)
+        ended = over_preceding(
+            events, hot, END, F.min, F.col(START), START, ties, newest_first=True, shrink=settle_ties
+        )
         return ended.where(f"{END} IS DISTINCT FROM {START}")
 
     def history(self, events: DataFrame) -> History:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached, estimated_bytes, shuffle_partitions
+from tillhouse.scratch import cached
+from tillhouse.session import estimated_bytes, shuffle_partitions
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 
 PART = "_part"

@@ -12,7 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint, small_frame
+from tillhouse.scratch import checkpoint
+from tillhouse.session import small_frame
 
 RANGE = "_range"
 

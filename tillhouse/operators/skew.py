@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import is_broadcast_anyway, shuffle_partitions
 
-# A key is hot if it has more rows than this session setting says.
+# A key is hot if it has more rows than this session setting says, and fills half of an average shuffle partition.
 HOT_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
 
@@ -39,12 +39,13 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        spark = rows.sparkSession
-        limit = _hot_rows(spark)
-        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-        largest = sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-        most_tasks = 4 * shuffle_partitions(spark)
-        return cls(tuple(keys), {key: min(math.ceil(size / limit), most_tasks) for key, size in largest})
+        """Count the rows of every key now, in one pass."""
+        limit, partitions = _hot_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+        large = rows.rollup(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > limit)
+        sizes = dict(large.orderBy(F.desc("count"), "hash").take(MOST_HOT_KEYS + 1))
+        total = sizes.pop(None, 0)
+        hot = {key: size for key, size in sizes.items() if 2 * size * partitions > total}
+        return cls(tuple(keys), {key: min(math.ceil(size / limit), 4 * partitions) for key, size in hot.items()})
 
     def __bool__(self) -> bool:
         return bool(self.tasks)

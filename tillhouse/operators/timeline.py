@@ -26,11 +26,13 @@ def over_preceding(
     time: str,
     ties: Sequence[Column] = (),
     newest_first: bool = False,
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name``: the aggregate of ``value`` over the key's rows that precede this one, null for the first.
 
     Rows are ordered by the instant ``time`` and then by ``ties``. ``aggregate`` must accept its own results
-    as input, as ``F.sum``, ``F.min`` and ``F.max`` do.
+    as input, as ``F.sum``, ``F.min`` and ``F.max`` do. If a hot key can have very many rows at one instant,
+    give a ``shrink`` that combines them without changing their aggregate.
     """
 
     def preceding(partition: Sequence[str], lead: Sequence[Column], order: Sequence[Column]) -> Column:
@@ -38,13 +40,14 @@ def over_preceding(
         window = Window.partitionBy(*partition).orderBy(*lead, *directed)
         return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    rows, order = rows.withColumn(name, value), [F.col(time), *ties]
+    order = [F.col(time), *ties]
     if not hot:
-        return rows.withColumn(name, preceding(hot.keys, [], order))
+        return rows.withColumn(name, value).withColumn(name, preceding(hot.keys, [], order))
 
     # Each hour of a hot key gets one extra row in front, which carries in the aggregate of the hours before.
-    rows = rows.withColumn("_hour", F.when(hot.is_hot, hour_number(time)))
-    hours = rows.where(hot.is_hot).groupBy(*hot.keys, "_hour").agg(aggregate(name).alias(name))
+    added = {name: value, "_hour": F.when(hot.is_hot, hour_number(time))}
+    hours = rows.where(hot.is_hot).withColumns(added).groupBy(*hot.keys, "_hour").agg(aggregate(name).alias(name))
+    rows = (hot.shrink(rows, shrink) if shrink else rows).withColumns(added)
     carried = hours.withColumns({name: preceding(hot.keys, [], [F.col("_hour")]), "_carried": F.lit(True)})
     return (
         rows.unionByName(carried, allowMissingColumns=True)

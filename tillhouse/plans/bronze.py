@@ -1,18 +1,17 @@
-"""Bronze: every record of every landed CSV file, once, as text."""
+"""Bronze: every record of every landed CSV file, once, as text, with its file and the time that it landed."""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from contextlib import nullcontext
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import Feed
-from tillhouse.session import cached, run_together
+from tillhouse.feeds import LANDED_AT, Feed
+from tillhouse.scratch import cached
 from tillhouse.sources.csv_lines import FILES_PER_BATCH, SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import catch_up
@@ -25,6 +24,7 @@ def ingest(
     warehouse: Warehouse,
     feed: Feed,
     folder: str,
+    *,
     evolve: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     on_written: Callable[[], None] = lambda: None,
@@ -35,7 +35,7 @@ def ingest(
     table; without, it is left out. ``on_written`` is called when a batch's records are stored but its files
     are not yet noted as ingested. If the job stops there, the batch is written again in the same place.
     """
-    schema = ", ".join([*(f"{name} string" for name in (*feed.columns, SOURCE_FILE)), f"{BATCH} bigint"])
+    schema = f"{feed.record_schema}, {SOURCE_FILE} string, {BATCH} bigint"
     table = warehouse.table(feed.bronze_table)
     table.ensure(schema, f"Records of the {feed.name} feed, as text and as they landed", [BATCH])
     added = []
@@ -54,18 +54,6 @@ def ingest(
     return sum(added)
 
 
-def deliver_records(warehouse: Warehouse, feed: Feed, deliveries: Sequence[DataFrame]) -> Iterator[Table]:
-    """Replay recorded deliveries into the feed's bronze table, and yield the table after each has arrived.
-
-    All deliveries are written at the same time, out of sight, and are then let in one by one.
-    """
-    table = warehouse.table(feed.bronze_table)
-    table.ensure(f"{deliveries[0].schema.toDDL()}, {BATCH} bigint", f"Records of the {feed.name} feed", [BATCH])
-    for prepared in run_together(warehouse.spark, *(partial(table.prepare_batch, rows) for rows in deliveries)):
-        table.admit_batch(prepared)
-        yield table
-
-
 def header_log(warehouse: Warehouse, feed: Feed) -> Table:
     """Which file named which column, kept for a feed that is ingested with ``evolve``."""
     schema = f"{SOURCE_FILE} string, column_name string, {BATCH} bigint"
@@ -88,9 +76,9 @@ def stored_name(header_name: str) -> str:
     """The table column for a header name.
 
     Headers match exactly, but the catalog ignores case and rejects many characters. Any name that is not
-    plain lower case is therefore simplified, and kept apart from similar ones by a digest.
+    plain lower case, or that the table uses itself, is therefore simplified and kept apart by a digest.
     """
-    if re.fullmatch(r"[a-z][a-z0-9_]*", header_name):
+    if re.fullmatch(r"[a-z][a-z0-9_]*", header_name) and header_name != LANDED_AT:
         return header_name
     words = re.findall(r"[a-z0-9]+", header_name.lower())
     return "_".join(["column", *words, hashlib.sha256(header_name.encode()).hexdigest()[:12]])

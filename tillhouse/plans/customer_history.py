@@ -14,7 +14,8 @@ from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing
 from tillhouse.operators.quality import Action, Rule, count_rules, is_kept
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import as_initial_changes, log_rule_counts
-from tillhouse.session import run_together, stage
+from tillhouse.scratch import stage
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.runner import catch_up
 

@@ -15,7 +15,7 @@ from tillhouse.functions.csv_fields import field_value
 from tillhouse.functions.parsing import kind_of
 from tillhouse.operators.keyed import sum_per_key, union_all
 from tillhouse.plans.bronze import MOST_COLUMNS, stored_name
-from tillhouse.session import cached
+from tillhouse.scratch import cached
 from tillhouse.sources.csv_lines import SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import catch_up

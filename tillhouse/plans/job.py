@@ -6,26 +6,22 @@ a first run, for a run after new files have landed, and for a restart after a fa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS, Feed
-from tillhouse.operators.keyed import union_all
 from tillhouse.operators.quality import RuleViolation
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.plans.customer_history import HISTORY_TABLE, StoredHistory
-from tillhouse.session import run_together, small_frame
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.plans.customer_history import HISTORY_TABLE, TIMELINE_TABLE, StoredHistory
+from tillhouse.session import run_together
+from tillhouse.sources.warehouse import Warehouse
 
 CHANGES_RECEIVED = "received customer changes"
 
-# The column that holds a table's money, in lower case.
-MONEY_COLUMNS = ("total_amount", "total_revenue", "lifetime_value")
-
 
 def wrote(feed: Feed) -> str:
     """The step at which a batch of a feed is stored, but its files are not yet noted as ingested."""
@@ -44,7 +40,7 @@ def landing_folders(root: str) -> dict[Feed, str]:
 
 @dataclass
 class RunReport:
-    """What a run did: records added per bronze table, tables brought up to date, and a rule that failed."""
+    """What a run did: records added per bronze table, tables that are up to date, and a rule that failed."""
 
     ingested: dict[str, int] = field(default_factory=dict)
     published: list[str] = field(default_factory=list)
@@ -52,83 +48,95 @@ class RunReport:
 
 
 def run(
-    landing: dict[Feed, str],
+    landing: Mapping[Feed, str],
     warehouse: Warehouse,
     run_date: date | None = None,
+    *,
     legacy: bool = False,
     evolve: bool = False,
     on_step: Callable[[str], None] = lambda step: None,
 ) -> RunReport:
-    """Ingest the files that are new, and bring all nine tables up to date.
+    """Ingest the files that are new, and bring all nine tables up to date. The run date defaults to today.
 
     A customer without an id stops silver customers, history and the customer report, which keep what they
     had. The other tables go ahead, and the violation is returned. In ``legacy`` mode all rules only warn and
     the legacy gold reports are published. ``evolve`` keeps undeclared CSV columns in bronze. ``on_step`` is
-    told of every step, possibly from several threads: orders and customers are worked on side by side.
+    told of every step, possibly from several threads: the tables of a layer are worked on side by side.
     """
-    report = RunReport()
-
-    def finish(name: str) -> None:
-        report.published.append(name)
-        on_step(published(name))
-
-    def ingest(feed: Feed) -> Table:
-        report.ingested[feed.bronze_table] = bronze.ingest(
-            warehouse, feed, landing[feed], evolve, on_written=lambda: on_step(wrote(feed))
-        )
-        finish(feed.bronze_table)
-        return warehouse.table(feed.bronze_table)
-
-    def publish_gold(name: str, rows: DataFrame) -> None:
-        gold.publish(warehouse, name, rows)
-        finish(name)
-
-    def refresh_orders() -> DataFrame:
-        orders = silver.extend_orders(warehouse, ingest(ORDERS), legacy).read()
-        finish(silver.ORDERS_TABLE)
-        publish_gold(gold.DAILY_REVENUE_TABLE, gold.daily_revenue(orders))
-        publish_gold(gold.TOP_PRODUCTS_TABLE, (gold.legacy_top_products if legacy else gold.top_products)(orders))
-        return orders
-
-    def refresh_snapshot() -> StoredHistory | None:
+    spark, steps = warehouse.spark, _Steps(warehouse, legacy, on_step)
+    run_together(spark, *(partial(steps.ingest, feed, landing[feed], evolve) for feed in FEEDS))
+    run_together(spark, steps.clean_orders, steps.clean_customers_and_keep_history)
+    run_together(spark, steps.report_revenue, steps.report_products)
+    if not steps.report.violation:
+        steps.report_customers(run_date or spark.sql("SELECT current_date()").first()[0])
+    return steps.report
+
+
+@dataclass
+class _Steps:
+    """The steps of one run. Each reads only stored tables."""
+
+    warehouse: Warehouse
+    legacy: bool
+    on_step: Callable[[str], None]
+    report: RunReport = field(default_factory=RunReport)
+    bronze_states: dict[Feed, str] = field(default_factory=dict)
+
+    def ingest(self, feed: Feed, folder: str, evolve: bool) -> None:
+        name, on_written = feed.bronze_table, partial(self.on_step, wrote(feed))
+        self.report.ingested[name] = bronze.ingest(self.warehouse, feed, folder, evolve=evolve, on_written=on_written)
+        table = self.warehouse.table(name)
+        self.bronze_states[feed] = f"{table.location} through batch {table.last_batch()}"
+        self._finish(name)
+
+    def clean_orders(self) -> None:
+        silver.extend_orders(self.warehouse, self.warehouse.table(ORDERS.bronze_table), self.legacy)
+        self._finish(silver.ORDERS_TABLE)
+
+    def clean_customers_and_keep_history(self) -> None:
+        raw = self.warehouse.read(CUSTOMERS.bronze_table)
+        publish = partial(silver.publish_customers, self.warehouse, raw, self.legacy)
         try:
-            customers = silver.publish_customers(warehouse, ingest(CUSTOMERS).read(), legacy)
+            self._refresh(silver.CUSTOMERS_TABLE, publish, self.bronze_states[CUSTOMERS])
         except RuleViolation as violation:
-            report.violation = violation
-            return None
-        finish(silver.CUSTOMERS_TABLE)
-        history = StoredHistory(warehouse)
-        history.load_snapshot_once(customers.read())
-        return history
-
-    def refresh_customers() -> None:
-        history, changes = run_together(warehouse.spark, refresh_snapshot, lambda: ingest(CHANGES))
-        if history:
-            history.follow(changes, on_received=lambda: on_step(CHANGES_RECEIVED))
-            finish(HISTORY_TABLE)
-
-    orders, _ = run_together(warehouse.spark, refresh_orders, refresh_customers)
-    if legacy:
-        versions = warehouse.read(HISTORY_TABLE)
-        publish_gold(gold.CUSTOMER_360_TABLE, gold.legacy_customer_360(orders, versions, run_date))
-    elif not report.violation:
-        customers = warehouse.read(silver.CUSTOMERS_TABLE)
-        publish_gold(gold.CUSTOMER_360_TABLE, gold.customer_360(orders, customers, run_date))
-    return report
-
-
-def table_totals(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """The stored ``row_count`` of each table, and the sum of its money column, if any, as ``amount_total``."""
-    parts = [small_frame(warehouse.spark, [(name, 0) for name in names], "table_name string, rows int")]
-    for name in names:
-        table = warehouse.read(name)
-        money = next((column for column in table.columns if column.lower() in MONEY_COLUMNS), "NULL")
-        amount = "NULL" if name.startswith("bronze.") else money
-        parts.append(
-            table.selectExpr(f"'{name}' AS table_name", "1 AS rows", f"CAST({amount} AS decimal(38,2)) AS amount")
-        )
-    return (
-        union_all(parts)
-        .groupBy("table_name")
-        .agg(F.sum("rows").alias("row_count"), F.sum("amount").cast("double").alias("amount_total"))
-    )
+            self.report.violation = violation
+            return
+        history = StoredHistory(self.warehouse)
+        history.load_snapshot_once(self.warehouse.read(silver.CUSTOMERS_TABLE))
+        history.follow(self.warehouse.table(CHANGES.bronze_table), partial(self.on_step, CHANGES_RECEIVED))
+        self._finish(HISTORY_TABLE)
+
+    def report_revenue(self) -> None:
+        self._report(gold.DAILY_REVENUE_TABLE, gold.daily_revenue)
+
+    def report_products(self) -> None:
+        self._report(gold.TOP_PRODUCTS_TABLE, gold.legacy_top_products if self.legacy else gold.top_products)
+
+    def report_customers(self, run_date: date) -> None:
+        if self.legacy:
+            build = partial(gold.legacy_customer_360, versions=self.warehouse.read(HISTORY_TABLE))
+            inputs = [self.warehouse.table(TIMELINE_TABLE).location, self.bronze_states[CHANGES]]
+        else:
+            build = partial(gold.customer_360, customers=self.warehouse.read(silver.CUSTOMERS_TABLE))
+            inputs = [self.bronze_states[CUSTOMERS]]
+        self._report(gold.CUSTOMER_360_TABLE, partial(build, run_date=run_date), *inputs, str(run_date))
+
+    def _report(self, name: str, build: Callable[[DataFrame], DataFrame], *more_inputs: str) -> None:
+        """Refresh a gold table with what ``build`` makes of silver orders."""
+
+        def publish() -> None:
+            gold.publish(self.warehouse, name, build(self.warehouse.read(silver.ORDERS_TABLE)))
+
+        self._refresh(name, publish, self.bronze_states[ORDERS], *more_inputs)
+
+    def _refresh(self, name: str, publish: Callable[[], object], *inputs: str) -> None:
+        """Publish a table anew, unless it was last published from the same inputs and in the same mode."""
+        table, made_from = self.warehouse.table(name), {"inputs": list(inputs), "legacy": self.legacy}
+        if table.properties.get("made_from") != made_from:
+            publish()
+            table.set_properties(made_from=made_from)
+        self._finish(name)
+
+    def _finish(self, name: str) -> None:
+        self.report.published.append(name)
+        self.on_step(published(name))

@@ -1,13 +1,40 @@
-"""Three SQL questions to put to the published tables after a run."""
+"""Questions to put to the published tables after a run."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.keyed import union_all
 from tillhouse.plans.customer_history import HISTORY_TABLE
-from tillhouse.plans.gold import CUSTOMER_360_TABLE, DAILY_REVENUE_TABLE
+from tillhouse.plans.gold import CUSTOMER_360_TABLE, DAILY_REVENUE_TABLE, TOP_PRODUCTS_TABLE
+from tillhouse.plans.silver import ORDERS_TABLE
+from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
+MONEY_COLUMNS = {
+    ORDERS_TABLE: "total_amount",
+    DAILY_REVENUE_TABLE: "Total_Revenue",
+    CUSTOMER_360_TABLE: "lifetime_value",
+    TOP_PRODUCTS_TABLE: "total_revenue",
+}
+
+
+def table_totals(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """The stored ``row_count`` of each table, and the sum of its money column, if any, as ``amount_total``."""
+    # These weigh nothing, and give an empty table its row.
+    parts = [small_frame(warehouse.spark, [(name, 0) for name in names], "table_name string, rows int")]
+    for name in names:
+        amount = f"CAST({MONEY_COLUMNS.get(name, 'NULL')} AS decimal(38,2)) AS amount"
+        parts.append(warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS rows", amount))
+    return (
+        union_all(parts)
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("row_count"), F.sum("amount").cast("double").alias("amount_total"))
+    )
+
 
 def versions_of(warehouse: Warehouse, customer_id: str) -> DataFrame:
     """One customer's versions, oldest first."""

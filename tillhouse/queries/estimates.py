@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import sketches
 from tillhouse.feeds import ORDERS
 from tillhouse.queries.inputs import LAST_QUARTER, typed_orders
-from tillhouse.sources.dataset import deliveries, read_records
+from tillhouse.sources.dataset import read_records
+from tillhouse.sources.replay import deliveries
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -19,11 +19,11 @@ from tillhouse.queries.inputs import (
     land_all_feeds,
     new_landing,
 )
-from tillhouse.session import scratch_folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.csv_export import csv_writer, read_csv
 from tillhouse.sources.csv_lines import SOURCE_FILE
-from tillhouse.sources.dataset import deliveries, landed_before, read_files, read_records
-from tillhouse.sources.landing import file_id_of, land_files
+from tillhouse.sources.dataset import read_files, read_records
+from tillhouse.sources.replay import deliveries, file_id_of, land_files, landed_before
 from tillhouse.sources.warehouse import Warehouse
 
 

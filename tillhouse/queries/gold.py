@@ -16,7 +16,7 @@ from tillhouse.queries.inputs import (
     typed_customers,
     typed_orders,
 )
-from tillhouse.sources.dataset import deliveries
+from tillhouse.sources.replay import deliveries
 from tillhouse.sources.warehouse import Table, Warehouse
 
 

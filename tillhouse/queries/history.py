@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES, CUSTOMERS
 from tillhouse.operators.history import END, START
-from tillhouse.plans import bronze, silver, validation
+from tillhouse.plans import silver, validation
 from tillhouse.plans.customer_history import StoredHistory, customer_events, update_current_customers
 from tillhouse.queries.inputs import (
     HISTORY_SQL,
@@ -22,7 +22,8 @@ from tillhouse.queries.inputs import (
     publish_history,
     typed_orders,
 )
-from tillhouse.sources.dataset import deliveries, landed_before, read_records
+from tillhouse.sources.dataset import read_records
+from tillhouse.sources.replay import deliver_records, deliveries, landed_before
 from tillhouse.sources.warehouse import Warehouse
 
 NEW_YEAR = date(2026, 1, 1)
@@ -57,7 +58,7 @@ def customer_history_incremental(spark: SparkSession, data_dir: str) -> DataFram
     snapshot = landed_before(read_records(spark, data_dir, CUSTOMERS), MID_YEAR)
     stored.load_snapshot_once(silver.clean_customers(snapshot))
     changes = deliveries(read_records(spark, data_dir, CHANGES), MID_YEAR, LAST_QUARTER)
-    for grown_table in bronze.deliver_records(warehouse, CHANGES, changes):
+    for grown_table in deliver_records(warehouse, CHANGES, changes):
         stored.follow(grown_table)
     return stored.read().versions
 

@@ -13,9 +13,10 @@ from tillhouse.operators.history import History
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import StoredHistory, customer_events, customer_history
 from tillhouse.plans.job import landing_folders
-from tillhouse.session import run_together, scratch_folder
+from tillhouse.scratch import scratch_folder
+from tillhouse.session import run_together
 from tillhouse.sources.dataset import read_files, read_records
-from tillhouse.sources.landing import land_files
+from tillhouse.sources.replay import land_files
 from tillhouse.sources.warehouse import Warehouse
 
 # The recorded feeds cover 2025. They are replayed in deliveries that end on these days, and reported on as of

@@ -18,7 +18,7 @@ from tillhouse.models.revenue_forecast import forecast_revenue
 from tillhouse.models.value_clusters import ValueClusters
 from tillhouse.operators.keyed import union_all
 from tillhouse.queries.inputs import LAST_QUARTER, RUN_DATE, typed_orders
-from tillhouse.session import stage
+from tillhouse.scratch import stage
 from tillhouse.sources.dataset import read_records
 from tillhouse.sources.warehouse import Warehouse
 

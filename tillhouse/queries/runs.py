@@ -8,7 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import FEEDS, ORDERS
-from tillhouse.plans import gold, job
+from tillhouse.plans import gold, job, validation
 from tillhouse.queries.gold import (
     GOLD_CUSTOMER_360_SQL,
     GOLD_TOP_PRODUCTS_AS_CODED_SQL,
@@ -26,7 +26,7 @@ from tillhouse.queries.inputs import (
     new_landing,
 )
 from tillhouse.session import small_frame
-from tillhouse.sources.dataset import deliveries
+from tillhouse.sources.replay import deliveries
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -34,14 +34,14 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job in legacy mode, where rules only warn, and total its nine tables."""
     warehouse = Warehouse.private(spark)
     report = job.run(land_all_feeds(spark, data_dir), warehouse, RUN_DATE, legacy=True)
-    return job.table_totals(warehouse, report.published)
+    return validation.table_totals(warehouse, report.published)
 
 
 def medallion_run_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job with its rules enforced, and total the tables that it could publish."""
     warehouse = Warehouse.private(spark)
     report = job.run(land_all_feeds(spark, data_dir), warehouse, RUN_DATE)
-    return job.table_totals(warehouse, report.published)
+    return validation.table_totals(warehouse, report.published)
 
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int) -> None:
         report = job.run(landing, warehouse, RUN_DATE, legacy=True)
-        for table in job.table_totals(warehouse, report.published).collect():
+        for table in validation.table_totals(warehouse, report.published).collect():
             totals.append((run_no, *table, report.ingested.get(table.table_name)))
 
     land_all_feeds(spark, data_dir, landing, lambda files: deliveries(files, LAST_QUARTER)[0])
@@ -62,6 +62,10 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, totals, schema)
 
 
+# During ingestion, during the update of history, and between two gold tables.
+DRILL_STOPS = (job.wrote(ORDERS), job.CHANGES_RECEIVED, job.published(gold.DAILY_REVENUE_TABLE))
+
+
 class Stopped(Exception):
     """A restart drill stopped the job on purpose."""
 
@@ -82,7 +86,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Every start opens the warehouse folder anew under new catalog names, so it knows only what is stored.
     """
     landing, warehouse = land_all_feeds(spark, data_dir), Warehouse.private(spark)
-    for step in (job.wrote(ORDERS), job.CHANGES_RECEIVED, job.published(gold.DAILY_REVENUE_TABLE)):
+    for step in DRILL_STOPS:
         with suppress(Stopped):
             job.run(landing, warehouse, RUN_DATE, legacy=True, on_step=stop_at(step))
         warehouse = Warehouse.private(spark, warehouse.folder.uri)

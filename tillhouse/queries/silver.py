@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.quality import RuleViolation, rule_report
-from tillhouse.plans import bronze, silver, upkeep
+from tillhouse.plans import silver, upkeep
 from tillhouse.queries.inputs import (
     LAST_QUARTER,
     MID_YEAR,
@@ -20,7 +20,8 @@ from tillhouse.queries.inputs import (
     typed_orders,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.dataset import deliveries, landed_before, read_records
+from tillhouse.sources.dataset import read_records
+from tillhouse.sources.replay import deliver_records, deliveries, landed_before
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def silver_customers_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.private(spark)
     customers = warehouse.table(silver.CUSTOMERS_TABLE)
     snapshots = deliveries(read_records(spark, data_dir, CUSTOMERS), MID_YEAR)
-    for grown_table in bronze.deliver_records(warehouse, CUSTOMERS, snapshots):
+    for grown_table in deliver_records(warehouse, CUSTOMERS, snapshots):
         customers.drop()
         silver.publish_customers(warehouse, grown_table.read(), legacy=True)
     return spark.sql(f"SELECT * FROM {customers.name}")

@@ -1,38 +1,46 @@
 """Queries that replay the feeds through the streaming jobs.
 
 A feed's records reach its bronze table in three deliveries. After each, the job is started, catches up from its
-stored progress, and stops.
+stored progress, and stops. Every record is delivered, but only with the columns that the job reads.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CHANGES, ORDERS, Feed
-from tillhouse.plans.bronze import deliver_records
 from tillhouse.queries.gold import GOLD_DAILY_REVENUE_SQL
 from tillhouse.queries.inputs import HISTORY_SQL, LAST_QUARTER, MID_YEAR, TYPED_ORDERS_SQL, instant_sql, publish_history
 from tillhouse.queries.silver import BROKEN_ORDER_RULES_SQL
-from tillhouse.sources.dataset import deliveries, read_records
+from tillhouse.sources.dataset import read_records
+from tillhouse.sources.replay import deliver_records, deliveries
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, orders, revenue
 
 
-def replay(warehouse: Warehouse, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:
+def _replay(warehouse: Warehouse, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:
     """Run ``job`` on the feeds' bronze tables after each delivery, and return its last result."""
     recorded = {feed: read_records(warehouse.spark, data_dir, feed) for feed in feeds}
     arrivals = [deliver_records(warehouse, feed, deliveries(recorded[feed], MID_YEAR, LAST_QUARTER)) for feed in feeds]
-    for tables in zip(*arrivals):
+    for tables in zip(*arrivals, strict=True):
         result = job(*tables)
     return result
 
 
+def _orders_with(*columns: str) -> Feed:
+    return dataclasses.replace(ORDERS, columns=(*columns, "quantity", "unit_price", "order_date"))
+
+
+CHANGE_TIMES = dataclasses.replace(CHANGES, columns=("cdc_timestamp", "operation", "customer_id"))
+
+
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue up to date from the order stream, however late orders arrive."""
-    return replay(Warehouse.private(spark), data_dir, revenue.update_daily_revenue, ORDERS)
+    feed = _orders_with("order_id", "order_status", "shipping_city", "payment_method")
+    return _replay(Warehouse.private(spark), data_dir, revenue.update_daily_revenue, feed)
 
 
 STREAM_DAILY_REVENUE_SQL = GOLD_DAILY_REVENUE_SQL
@@ -40,7 +48,7 @@ STREAM_DAILY_REVENUE_SQL = GOLD_DAILY_REVENUE_SQL
 
 def stream_revenue_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each day's revenue three days after it ends, and count later sales apart."""
-    return replay(Warehouse.private(spark), data_dir, revenue.close_days, ORDERS)
+    return _replay(Warehouse.private(spark), data_dir, revenue.close_days, ORDERS)
 
 
 STREAM_REVENUE_DAY_CLOSE_SQL = f"""
@@ -55,7 +63,8 @@ WHERE order_date IS NOT NULL GROUP BY order_date"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a top ten of products by revenue for every sliding seven-day period."""
-    return replay(Warehouse.private(spark), data_dir, revenue.update_trending_products, ORDERS)
+    feed = _orders_with("product_id", "order_status")
+    return _replay(Warehouse.private(spark), data_dir, revenue.update_trending_products, feed)
 
 
 STREAM_TRENDING_PRODUCTS_SQL = f"""
@@ -69,7 +78,7 @@ WHERE period_start IS NOT NULL AND product_id IS NOT NULL GROUP BY period_start,
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered order rows from the stream, while keeping real updates of an order."""
-    return replay(Warehouse.private(spark), data_dir, orders.drop_redeliveries, ORDERS)
+    return _replay(Warehouse.private(spark), data_dir, orders.drop_redeliveries, ORDERS)
 
 
 STREAM_ORDER_DEDUP_SQL = """
@@ -80,7 +89,7 @@ SELECT * EXCLUDE (landed_at) FROM orders_raw WHERE order_id IS NULL"""
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the order rules per landing day, and raise an alert when failures jump."""
-    return replay(Warehouse.private(spark), data_dir, orders.monitor_quality, ORDERS)
+    return _replay(Warehouse.private(spark), data_dir, orders.monitor_quality, _orders_with("order_id"))
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""
@@ -96,8 +105,8 @@ GROUP BY landing_date, rule"""
 def stream_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the customer's current tier and city to each valid order as it streams in."""
     warehouse = Warehouse.private(spark)
-    history = publish_history(warehouse, data_dir).read()
-    return replay(warehouse, data_dir, partial(orders.enrich_orders, history=history), ORDERS)
+    publish_history(warehouse, data_dir)
+    return _replay(warehouse, data_dir, orders.enrich_orders, _orders_with("order_id", "customer_id"))
 
 
 STREAM_ORDERS_ENRICHED_SQL = f"""
@@ -108,7 +117,7 @@ FROM valid_orders LEFT JOIN (FROM history WHERE __END_AT IS NULL) USING (custome
 
 def stream_segment_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event the moment that a customer's running value enters a higher segment."""
-    return replay(Warehouse.private(spark), data_dir, customers.emit_segment_upgrades, ORDERS)
+    return _replay(Warehouse.private(spark), data_dir, customers.emit_segment_upgrades, _orders_with("customer_id"))
 
 
 STREAM_SEGMENT_UPGRADES_SQL = f"""
@@ -123,7 +132,7 @@ FROM running JOIN segments ON worth > bound GROUP BY 1, 2"""
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of rapid edits to one customer, a sign of a faulty source or a hijacked account."""
-    return replay(Warehouse.private(spark), data_dir, customers.detect_change_bursts, CHANGES)
+    return _replay(Warehouse.private(spark), data_dir, customers.detect_change_bursts, CHANGE_TIMES)
 
 
 TIMED_CHANGES_SQL = f"""
@@ -144,7 +153,8 @@ FROM numbered GROUP BY customer_id, burst HAVING count(*) >= 3"""
 
 def stream_orders_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the order and change streams to find orders placed in the week after their customer was deleted."""
-    return replay(Warehouse.private(spark), data_dir, customers.match_orders_after_delete, ORDERS, CHANGES)
+    feeds = _orders_with("customer_id"), CHANGE_TIMES
+    return _replay(Warehouse.private(spark), data_dir, customers.match_orders_after_delete, *feeds)
 
 
 STREAM_ORDERS_AFTER_DELETE_SQL = f"""

@@ -1,12 +1,9 @@
-"""The Spark session, the cluster's shared scratch space, and ways to cut lineage that survive executor loss."""
+"""The Spark session, and a few things to ask of it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,66 +22,18 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let a stream reuse the generated code of earlier streams instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The library also works in any other session."""
+    """Start a session with the recommended settings. The library also works in any other classic session."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def unique_id() -> str:
-    """A fresh name part that is valid in paths and in SQL identifiers."""
-    return uuid.uuid4().hex[:12]
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the shared folder."""
-    return f"{shared_folder(spark)}/tillhouse/{purpose}-{unique_id()}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder.
-
-    Unlike after a checkpoint, the planner then knows their true size and reads only the columns it needs.
-    """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, to rebuild what is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's idea of the size of ``rows``, at no cost. For a scan it is the size of the files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import LANDED_AT
 from tillhouse.functions.csv_fields import field_value, split_fields, unquote
 from tillhouse.session import estimated_bytes
 
@@ -35,6 +36,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.text(folder, lineSep="\n").selectExpr(
         f"_metadata.file_path AS {SOURCE_FILE}",
+        "_metadata.file_modification_time AS written_at",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
@@ -84,11 +86,15 @@ class CsvBatch:
         )
 
     def records(self, headers: DataFrame, names: Sequence[str], stored_as: Sequence[str]) -> DataFrame:
-        """One text column per header name, and the source file. A value that a line lacks is null."""
+        """One text column per header name, null where a line lacks the value, and the file with its landing time.
+
+        A file landed when it was last written, by the clock of the session's time zone.
+        """
         places = F.array(*(F.array_position("header", name).cast("int") for name in names))
-        lines = self.data_lines(headers.withColumn("places", places).drop("header"))
+        per_file = {"places": places, LANDED_AT: F.col("written_at").cast("timestamp_ntz")}
+        lines = self.data_lines(headers.withColumns(per_file).drop("header"))
         fields = [f"get(fields, places[{index}] - 1) AS `{name}`" for index, name in enumerate(stored_as)]
-        return lines.selectExpr(*fields, SOURCE_FILE).withColumns(
+        return lines.selectExpr(*fields, LANDED_AT, SOURCE_FILE).withColumns(
             {name: field_value(F.col(name)) for name in stored_as}
         )
 

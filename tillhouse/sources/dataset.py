@@ -6,36 +6,17 @@ For each feed the folder has ``<raw_table>.parquet`` with one text row per deliv
 
 from __future__ import annotations
 
-from datetime import date
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, Feed
-from tillhouse.functions.calendar import instant
 
 
 def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's records: its columns as raw text, and ``landed_at``."""
-    schema = ", ".join([*(f"{name} string" for name in feed.columns), f"{LANDED_AT} timestamp_ntz"])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{feed.raw_table}.parquet")
+    return spark.read.schema(feed.record_schema).parquet(f"{data_dir}/{feed.raw_table}.parquet")
 
 
 def read_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's CSV files: ``file_id``, ``landed_at`` and the whole text as ``content``."""
     schema = f"file_id bigint, {LANDED_AT} timestamp_ntz, content string"
     return spark.read.schema(schema).parquet(f"{data_dir}/{feed.file_table}.parquet")
-
-
-def landed_before(rows: DataFrame, cutoff: date) -> DataFrame:
-    return rows.where(F.col(LANDED_AT) < instant(cutoff))
-
-
-def deliveries(rows: DataFrame, *cutoffs: date) -> list[DataFrame]:
-    """Divide all rows by landing time at the ascending cut-offs, which gives one more part than cut-offs."""
-    parts = []
-    for since, until in pairwise([None, *cutoffs, None]):
-        part = landed_before(rows, until) if until else rows
-        parts.append(part.where(F.col(LANDED_AT) >= instant(since)) if since else part)
-    return parts

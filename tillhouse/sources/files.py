@@ -1,7 +1,8 @@
-"""Small text files on any file system that Spark can reach."""
+"""Folders and small text files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,15 +13,11 @@ class Folder:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path_class = self._hadoop.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path_class(path).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path_class(path).getFileSystem(self._settings)
         self._root = self._system.makeQualified(self._path_class(path))
-        self._context = self._hadoop.FileContext.getFileContext(self._root.toUri(), settings)
         self.uri: str = self._root.toString()
 
-    def _path(self, relative: str):
-        return self._path_class(self._root, relative)
-
     def create(self, relative: str = ".") -> Folder:
         """Make the folder, or a subfolder, if it is missing."""
         self._system.mkdirs(self._path(relative))
@@ -48,7 +45,8 @@ class Folder:
         rename = self._hadoop.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._context.rename(draft, self._path(relative), options)
+        context = self._hadoop.FileContext.getFileContext(self._root.toUri(), self._settings)
+        context.rename(draft, self._path(relative), options)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
@@ -60,21 +58,27 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches)
 
-    def make_own(self, relative: str) -> OwnFolder:
-        """Make a subfolder that did not exist, and return the only handle that can remove it again."""
+    def make_own(self, relative: str = ".") -> OwnFolder:
+        """Make the folder, or a subfolder, which must be new, and return the only handle that can remove it."""
         path = self._path(relative)
         if self._system.exists(path):
             raise FileExistsError(path.toString())
         self._system.mkdirs(path)
         return OwnFolder(self._system, path)
 
+    def _path(self, relative: str) -> JavaObject:
+        return self._path_class(self._root, relative)
+
 
 class OwnFolder:
     """A folder that this process made."""
 
-    def __init__(self, system, path) -> None:
+    def __init__(self, system: JavaObject, path: JavaObject) -> None:
         self._system = system
         self._path = path
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

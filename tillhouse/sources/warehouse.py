@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import scratch_folder, unique_id
+from tillhouse.scratch import scratch_folder, unique_id
 from tillhouse.sources.files import Folder, OwnFolder
 
 # The number of the load or micro-batch that wrote a row.
@@ -182,18 +182,6 @@ class Table:
         """Add one batch to a table partitioned by ``BATCH``. A replay takes the place of the first attempt."""
         self.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
 
-    def prepare_batch(self, rows: DataFrame) -> str:
-        """Write a batch where no reader of the table looks, and return that folder for ``admit_batch``."""
-        folder = self._storage(self._definition, f"prepared/{unique_id()}")
-        self.conform(rows).drop(BATCH).write.parquet(folder)
-        return folder
-
-    def admit_batch(self, prepared: str) -> None:
-        """Make a prepared folder the next batch of a table that is partitioned by ``BATCH``."""
-        partition = f"{BATCH}={self.last_batch() + 1}"
-        self.warehouse.folder.move(prepared, f"{self.location}/{partition}")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({partition})")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and no others. ``rows`` may read this table."""
         self._insert(rows, overwrite=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT
+from tillhouse.functions.parsing import to_instant
 from tillhouse.functions.segments import PAYING_SEGMENTS
 from tillhouse.operators.history import START
 from tillhouse.operators.keyed import sum_per_key, union_all
@@ -20,8 +21,9 @@ from tillhouse.operators.merge import MergedTable
 from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.timeline import Runs, over_preceding
 from tillhouse.plans import silver
-from tillhouse.plans.customer_history import CUSTOMER_CHANGES, change_events, usable
-from tillhouse.session import cached, run_together
+from tillhouse.plans.customer_history import CUSTOMER_CHANGES, usable
+from tillhouse.scratch import cached
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import BATCH, Table
 from tillhouse.streaming.runner import catch_up
 
@@ -125,7 +127,7 @@ def detect_change_bursts(changes: Table) -> DataFrame:
         lambda rows: BURSTS.merge(rows, HotKeys.find(rows, ["customer_id"])),
     )
     runs.table.expose(BURSTS_TABLE, f"change_rows >= {SMALLEST_BURST}", "Bursts of rapid edits to one customer")
-    single_changes = usable(change_events(changes.read_stream())).selectExpr(
+    single_changes = _timed(changes).selectExpr(
         "customer_id",
         f"{START} AS burst_start",
         f"{START} AS burst_end",
@@ -136,6 +138,11 @@ def detect_change_bursts(changes: Table) -> DataFrame:
     return warehouse.read(BURSTS_TABLE)
 
 
+def _timed(changes: Table) -> DataFrame:
+    """The stream of the changes that have a customer and a readable time."""
+    return usable(changes.read_stream().withColumn(START, to_instant("cdc_timestamp")))
+
+
 def match_orders_after_delete(orders: Table, changes: Table) -> DataFrame:
     """Match orders to deletions of their customer in the seven days before, and return totals per deletion.
 
@@ -160,7 +167,7 @@ def match_orders_after_delete(orders: Table, changes: Table) -> DataFrame:
     ordered = silver.clean_orders(orders.read_stream()).selectExpr(
         "'order' AS side", "customer_id", "order_date AS day", "1 AS order_rows", "total_amount AS amount_total"
     )
-    deleted = change_events(changes.read_stream()).where(CUSTOMER_CHANGES.deletes)
+    deleted = _timed(changes).where(CUSTOMER_CHANGES.deletes)
     deleted = deleted.selectExpr("'delete' AS side", "customer_id", f"to_date({START}) AS day")
     both = union_all([ordered, deleted]).where("customer_id IS NOT NULL AND day IS NOT NULL")
     catch_up(both, matches.progress_folder("orders_and_changes"), store)

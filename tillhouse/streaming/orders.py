@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
-from tillhouse.operators.history import History
 from tillhouse.operators.keyed import greatest_per_key, union_all
 from tillhouse.operators.merge import PART, MergedTable, bucket_part, cluster_for_writing, is_small_batch, split_by_keys
 from tillhouse.operators.quality import rule_report
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import silver
+from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 from tillhouse.streaming.runner import catch_up
@@ -60,15 +60,16 @@ def drop_redeliveries(orders: Table) -> DataFrame:
     return without_bookkeeping(table.read())
 
 
-def enrich_orders(orders: Table, history: History) -> DataFrame:
-    """Append every valid order with its customer's current tier and city, and return the table."""
+def enrich_orders(orders: Table) -> DataFrame:
+    """Append every valid order with its customer's current tier and city in the stored history; return the table."""
     table = orders.warehouse.table(ENRICHED_ORDERS_TABLE).ensure(
         f"""order_id string, customer_id string, order_date date, total_amount decimal(23,2),
             tier string, city string, customer_found boolean, {BATCH} bigint""",
         "Valid orders with the tier and city that their customer had when they were taken in",
         [BATCH],
     )
-    customers = history.current().selectExpr("customer_id", "tier", "city", "true AS customer_found")
+    current = StoredHistory(orders.warehouse).read().current()
+    customers = current.selectExpr("customer_id", "tier", "city", "true AS customer_found")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         valid = silver.valid_orders(silver.clean_orders(batch)).drop("quantity", "unit_price")

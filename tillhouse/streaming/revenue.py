@@ -12,7 +12,8 @@ from tillhouse.feeds import LANDED_AT
 from tillhouse.operators.keyed import greatest_per_key, sum_per_key, top_per_key, union_all
 from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing, month_part, next_month_part
 from tillhouse.plans import gold, silver
-from tillhouse.session import cached, run_together
+from tillhouse.scratch import cached
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 from tillhouse.streaming.runner import catch_up
 
