@@ -33,6 +33,14 @@ PLAIN_RECORD = {
 }
 
 
+class Interrupted(Exception):
+    """A test stopped a job on purpose."""
+
+
+def interrupt() -> None:
+    raise Interrupted
+
+
 def record_table(feed: Feed, records: Sequence[dict]) -> pa.Table:
     """A feed's records. Each dict says only how its record differs from a plain one."""
     schema = pa.schema([*((name, pa.string()) for name in feed.columns), ("landed_at", pa.timestamp("us"))])
@@ -40,8 +48,7 @@ def record_table(feed: Feed, records: Sequence[dict]) -> pa.Table:
 
 
 def raw(spark: SparkSession, feed: Feed, *records: dict) -> DataFrame:
-    schema = ", ".join([*(f"{name} string" for name in feed.columns), "landed_at timestamp_ntz"])
-    return spark.createDataFrame(record_table(feed, records), schema)
+    return spark.createDataFrame(record_table(feed, records), feed.record_schema)
 
 
 def csv_text(columns: Sequence[str], records: Sequence[dict]) -> str:

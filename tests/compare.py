@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's."""
+"""Bring results into forms that can be compared, and compare them with DuckDB's."""
 
 from pathlib import Path
 
@@ -41,3 +41,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small result as tuples in ascending order, nulls first."""
     picked = frame.select(*columns) if columns else frame
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def data_files(folder: Path | str, pattern: str = "*.parquet") -> set[tuple[Path, int]]:
+    """The data files under a local folder, each with the time at which it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(str(folder).removeprefix("file:")).rglob(pattern)}

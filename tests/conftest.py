@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import OddShop, write_data_set
 from tillhouse.operators.skew import HOT_ROWS_SETTING
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
+DATA_SETS = ("recorded", "odd", "empty")
+
 # These make small data take the paths of large data: hot keys, many partitions and no automatic broadcast.
 CLUSTER_LIKE_SETTINGS = {
     HOT_ROWS_SETTING: 8,
@@ -41,6 +44,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def recorded_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return OddShop().write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_set(tmp_path_factory.mktemp("empty"), {}, {})
+
+
+@pytest.fixture(params=DATA_SETS)
+def any_data(request) -> str:
+    return request.getfixturevalue(f"{request.param}_data")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.private(spark, str(tmp_path / "warehouse"))
@@ -56,7 +79,7 @@ def configure(spark):
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

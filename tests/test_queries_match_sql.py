@@ -5,9 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import OddShop, write_data_set
 from tests.compare import assert_matches_sql
-from tests.conftest import CLUSTER_LIKE_SETTINGS
+from tests.conftest import CLUSTER_LIKE_SETTINGS, DATA_SETS
 from tillhouse.queries import find_queries
 
 QUERIES = find_queries()
@@ -18,16 +17,11 @@ EXPECTED_SQL = {
 }
 
 
-@pytest.fixture(scope="module", params=["recorded", "odd", "empty"])
-def comparisons(request, spark, data_root, tmp_path_factory):
+@pytest.fixture(scope="module", params=DATA_SETS)
+def comparisons(request, spark):
     """Start the selected comparisons on one data set. They run a few at a time, as small jobs mostly wait."""
-    session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
-    if request.param == "recorded":
-        data_dir = str(data_root / "sf0.01")
-    elif request.param == "empty":
-        data_dir = write_data_set(folder, {}, {})
-    else:
-        data_dir = OddShop().write(folder)
+    session, data_dir = spark.newSession(), request.getfixturevalue(f"{request.param}_data")
+    if request.param == "odd":
         for key, value in CLUSTER_LIKE_SETTINGS.items():
             session.conf.set(key, value)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,41 +10,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.functions.calendar import month_start
+from tillhouse.functions.fingerprints import fingerprint
 from tillhouse.operators.history import START
 from tillhouse.operators.keyed import sum_per_key, union_all
-from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.operators.timeline import over_preceding
 from tillhouse.plans.customer_history import CUSTOMER_CHANGES, change_events, snapshot_events, usable
 from tillhouse.plans.silver import clean_orders, is_fulfilled, is_valid, valid_orders
-from tillhouse.session import small_frame
+from tillhouse.scratch import stage
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, padded and distinct values, greatest length and most frequent value of every text column. All exact."""
-    spark = next(iter(tables.values())).sparkSession
-    column = ["table_name", "column_name"]
+    columns = [(table_name, name) for table_name, table in tables.items() for name in table.columns]
+    # Cells carry their column's number, which is cheaper to hash, shuffle and sort than two names.
+    cells = []
+    for table_name, table in tables.items():
+        first = columns.index((table_name, table.columns[0]))
+        numbered = table.select(F.posexplode(F.array(*table.columns)).alias("number", "value"))
+        cells.append(numbered.selectExpr(f"number + {first} AS number", "value", "1 AS rows"))
     # These weigh nothing, and give the columns of an empty table their rows.
-    every_column = small_frame(
-        spark,
-        [(name, column_name, 0) for name, table in tables.items() for column_name in table.columns],
-        "table_name string, column_name string, rows int",
-    )
-    cells = [
-        table.unpivot([], table.columns, "column_name", "value").withColumns(
-            {"table_name": F.lit(name), "rows": F.lit(1)}
-        )
-        for name, table in tables.items()
-    ]
-    values = sum_per_key(union_all([*cells, every_column]), [*column, "value"], ["rows"])
+    cells.append(cells[0].sparkSession.range(len(columns)).selectExpr("int(id) AS number", "0 AS rows"))
+    names = F.array(*(F.lit(list(column)) for column in columns))[F.col("number")]
     most_frequent = F.expr("min(struct(-rows AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
-    return values.groupBy(*column).agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(IF(value IS NULL, rows, 0)) AS null_count"),
-        F.expr("sum(IF(value LIKE ' %' OR value LIKE '% ', rows, 0)) AS padded_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("max(length(value)) AS max_length"),
-        most_frequent["value"].alias("top_value"),
-        F.expr("max(IF(value IS NULL, 0, rows)) AS top_count"),
+    return (
+        sum_per_key(union_all(cells), ["number", "value"], ["rows"])
+        .groupBy("number")
+        .agg(
+            names[0].alias("table_name"),
+            names[1].alias("column_name"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(IF(value IS NULL, rows, 0)) AS null_count"),
+            F.expr("sum(IF(value LIKE ' %' OR value LIKE '% ', rows, 0)) AS padded_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("max(length(value)) AS max_length"),
+            most_frequent["value"].alias("top_value"),
+            F.expr("max(IF(value IS NULL, 0, rows)) AS top_count"),
+        )
+        .drop("number")
     )
 
 
@@ -97,6 +100,39 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_files(records: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
+    """The files whose records, in any order, are those of another file, with the least such file as ``original``.
+
+    Bronze takes every file once by its name, so the same export sent again under a new name counts twice.
+    """
+    hashes = fingerprint(columns)
+    totals = [F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in hashes.items()]
+    files = stage(records.groupBy(file).agg(F.count("*").alias("record_count"), *totals))
+    content = ["record_count", *hashes]
+    originals = files.groupBy(*content).agg(F.min(file).alias("original"))
+    copies = join_lookup(files, originals, content).where(F.col(file) != F.col("original"))
+    return copies.select(file, "original", "record_count")
+
+
+def status_changes(raw: DataFrame) -> DataFrame:
+    """How often a re-sent order went from one status to another, and how many hours that took on average.
+
+    An order's rows count in landing order, and those that landed together in the order of their statuses.
+    """
+    seen = raw.select("order_id", LANDED_AT, "order_status").dropna()
+    hot, status = HotKeys.find(seen, ["order_id"]), F.col("order_status")
+    sighting = F.struct(LANDED_AT, status)
+    steps = over_preceding(seen, hot, "before", F.max, sighting, LANDED_AT, [status], shrink=lambda r: r.distinct())
+    return (
+        steps.where("before.order_status != order_status")
+        .groupBy(F.col("before.order_status").alias("from_status"), status.alias("to_status"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.expr(f"avg(({LANDED_AT} - before.{LANDED_AT}) div INTERVAL '1' SECOND) / 3600 AS mean_hours"),
+        )
+    )
+
+
 def orders_without_customer(orders: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Valid orders per customer id that the snapshot lacks, and whether the change feed knows the id."""
     mentions = [

@@ -45,6 +45,30 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def buyer_growth(orders: DataFrame) -> DataFrame:
+    """Split each month's buyers into new, retained and returning ones, and count last month's who stayed away.
+
+    A month's buyers are last month's, plus the new and returning ones, less the lapsed ones.
+    """
+    months = sales(orders).select("customer_id", month_start("order_date").alias("month")).dropna().distinct()
+    previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    pauses = months.withColumn("previous", previous).groupBy("month", months_from("previous", "month").alias("pause"))
+    # A month's buyers are booked once in that month, and once as expected in the next.
+    booked = "stack(2, month, count, 0L, add_months(month, 1), 0L, count) AS (month_start, buying, expected)"
+    return (
+        pauses.count()
+        .selectExpr("pause", booked)
+        .groupBy("month_start")
+        .agg(
+            F.expr("sum(buying) AS buyers"),
+            F.expr("sum(IF(pause IS NULL, buying, 0)) AS new_buyers"),
+            F.expr("sum(IF(pause = 1, buying, 0)) AS retained_buyers"),
+            F.expr("sum(IF(pause > 1, buying, 0)) AS returning_buyers"),
+            F.expr("sum(expected - IF(pause = 1, buying, 0)) AS lapsed_buyers"),
+        )
+    )
+
+
 def customer_orders(orders: DataFrame) -> DataFrame:
     """The valid orders that have both a customer and a date."""
     return valid_orders(orders).where("customer_id IS NOT NULL AND order_date IS NOT NULL")

@@ -1,4 +1,4 @@
-"""The command line: run the job, put SQL to a warehouse, or try a ready-made query on a recorded data set."""
+"""Run the job or a stream, put SQL to a warehouse, or try a ready-made query on a recorded data set."""
 
 from __future__ import annotations
 
@@ -9,10 +9,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.feeds import CHANGES, ORDERS
 from tillhouse.plans import job
 from tillhouse.queries import find_queries
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import customers, orders, revenue
+
+# Each streaming job, and the feeds whose bronze tables it follows.
+STREAMS = {
+    "daily-revenue": (revenue.update_daily_revenue, ORDERS),
+    "day-close": (revenue.close_days, ORDERS),
+    "trending-products": (revenue.update_trending_products, ORDERS),
+    "order-dedup": (orders.drop_redeliveries, ORDERS),
+    "orders-enriched": (orders.enrich_orders, ORDERS),
+    "quality-monitor": (orders.monitor_quality, ORDERS),
+    "segment-upgrades": (customers.emit_segment_upgrades, ORDERS),
+    "change-bursts": (customers.detect_change_bursts, CHANGES),
+    "orders-after-delete": (customers.match_orders_after_delete, ORDERS, CHANGES),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,6 +52,12 @@ def _run(options: argparse.Namespace) -> int:
     return 1 if report.violation else 0
 
 
+def _stream(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    update, *feeds = STREAMS[options.name]
+    _output(update(*(warehouse.table(feed.bronze_table) for feed in feeds)), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     warehouse.attach_all()
@@ -85,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--evolve", action="store_true", help="keep CSV columns that a feed does not declare")
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", parents=[stored, result], help="let a streaming job catch up with bronze")
+    stream.add_argument("name", choices=STREAMS)
+    stream.set_defaults(command=_stream)
+
     sql = commands.add_parser("sql", parents=[stored, result], help="run a SQL statement on the stored tables")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)

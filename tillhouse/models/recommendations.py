@@ -26,7 +26,7 @@ from tillhouse.operators.keyed import sum_per_key, top_per_key, union_all
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.skew import join_lookup
 from tillhouse.scratch import stage
-from tillhouse.session import run_together, small_frame
+from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS_TABLE = "ml.product_recommendations"
@@ -137,12 +137,9 @@ def recommend_products(
     table.replace(offers(Tastes.learn(baskets, buyers).with_favourites(baskets)), "New products for every buyer")
     later = purchases(orders.where(F.col("order_date") >= cutoff))
     most_popular = offers(baskets.withColumn("favourites", F.expr(f"sequence(0L, {modelled - 1}L)")))
-    hits, plain_hits = run_together(
-        warehouse.spark,
-        lambda: table.read().join(later, later.columns).count(),
-        lambda: most_popular.join(later, later.columns).count(),
-    )
-    record_metrics(warehouse, "recommendations", hits={"model": hits, "most_popular": plain_hits})
+    both = union_all([table.read().withColumn("by_model", F.lit(True)), most_popular]).join(later, later.columns)
+    hits = both.selectExpr("count(by_model) AS model", "count_if(by_model IS NULL) AS most_popular")
+    record_metrics(warehouse, "recommendations", hits=hits.first().asDict())
     return table.read()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,6 +95,22 @@ class History:
         paired = over_preceding(versions, self.hot, "previous", F.max, F.struct(END, *columns), START)
         return paired.where(f"previous.{END} = {START}")
 
+    def integrity(self) -> DataFrame:
+        """Count the versions by how they fit to the earlier ones of their key. Sound history has no ``is_fault``."""
+        end = F.coalesce(END, instant(datetime.max))
+        reached = over_preceding(self.versions, self.hot, "reach", F.max, end, START, [end])
+        finding = F.expr(
+            f"""CASE WHEN {END} <= {START} THEN 'never_in_force'
+                     WHEN reach > {START} THEN 'overlaps_earlier'
+                     WHEN reach = {START} THEN 'follows_directly'
+                     WHEN reach < {START} THEN 'follows_a_gap'
+                     ELSE 'first'
+                END AS finding"""
+        )
+        counts = F.count("*").alias("version_count"), F.count_distinct(*self.keys).alias("key_count")
+        is_fault = F.col("finding").isin("never_in_force", "overlaps_earlier")
+        return reached.groupBy(finding).agg(*counts).withColumn("is_fault", is_fault)
+
     def spells(self, name: str, value: Column) -> DataFrame:
         """One row per unbroken run of versions with the same ``value``, with its ``version_count``."""
         periods = self.versions.withColumns({name: value, "version_count": F.lit(1)})

@@ -38,11 +38,6 @@ def month_part(day: Column | str) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def next_month_part(part: int) -> int:
-    year, month = divmod(part, 100)
-    return (year + 1) * 100 + 1 if month == 12 else part + 1
-
-
 def bucket_part(table: Table, key: str) -> Column:
     """A partition number per hash bucket of an id.
 

@@ -67,6 +67,20 @@ FROM (SELECT *, IF(is_valid AND is_fulfilled, total_amount, NULL) AS sale FROM t
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
 
 
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statuses re-sent orders move between, and how long after the row before."""
+    return audits.status_changes(read_records(spark, data_dir, ORDERS))
+
+
+ORDER_STATUS_CHANGES_SQL = """
+SELECT from_status, to_status, count(*) AS change_count, avg(seconds) / 3600 AS mean_hours
+FROM (SELECT lag(order_status) OVER w AS from_status, order_status AS to_status,
+             date_sub('second', lag(landed_at) OVER w, landed_at) AS seconds
+      FROM orders_raw WHERE order_id IS NOT NULL AND order_status IS NOT NULL
+      WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, order_status))
+WHERE from_status != to_status GROUP BY ALL"""
+
+
 def orders_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the customer report leaves out because the snapshot lacks their customer."""
     customers, changes = (read_records(spark, data_dir, feed) for feed in (CUSTOMERS, CHANGES))

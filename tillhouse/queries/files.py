@@ -7,6 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.audits import redelivered_files
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, LANDED_AT, ORDERS, Feed
 from tillhouse.plans import bronze, file_checks
 from tillhouse.queries.inputs import (
@@ -128,6 +129,21 @@ SELECT feed, file_id, line_no::INT AS line_no, len(header)::INT AS expected_fiel
 FROM ({ALL_LINES_SQL}) WHERE len(fields) != len(header)"""
 
 
+def redelivered_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the order files, and find those that repeat another file's records under a new name."""
+    warehouse, folder = Warehouse.private(spark), new_landing(spark)[ORDERS]
+    land_files(read_files(spark, data_dir, ORDERS), folder)
+    bronze.ingest(warehouse, ORDERS, folder)
+    records = warehouse.read(ORDERS.bronze_table).withColumn("file_id", file_id_of(SOURCE_FILE))
+    return redelivered_files(records, "file_id", ORDERS.columns).withColumnRenamed("original", "original_file_id")
+
+
+REDELIVERED_ORDER_FILES_SQL = f"""
+SELECT file_id, min(file_id) OVER (PARTITION BY records) AS original_file_id, len(records) AS record_count
+FROM (SELECT file_id, list_sort(list([{", ".join(ORDERS.columns)}])) AS records FROM ({BRONZE_ORDERS_SQL}) GROUP BY 1)
+QUALIFY file_id != original_file_id"""
+
+
 def customers_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mid-year customer snapshot to a new CSV folder, replace it with the whole one, and read it back."""
     customers, folder = read_records(spark, data_dir, CUSTOMERS), scratch_folder(spark, "export")

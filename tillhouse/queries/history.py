@@ -74,6 +74,20 @@ def customer_history_lookup(spark: SparkSession, data_dir: str, customer_id: str
 CUSTOMER_HISTORY_LOOKUP_SQL = f"{SILVER_CUSTOMER_HISTORY_SQL} WHERE customer_id = 'CUST-0001' ORDER BY __START_AT"
 
 
+def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the published history for overlapping or empty versions, and count its gaps."""
+    return publish_history(Warehouse.private(spark), data_dir).read().integrity()
+
+
+HISTORY_INTEGRITY_AUDIT_SQL = f"""
+WITH {HISTORY_SQL}
+SELECT CASE WHEN last_end = __START_AT THEN 'follows_directly' WHEN last_end < __START_AT THEN 'follows_a_gap'
+            ELSE 'first' END AS finding,
+       count(*) AS version_count, count(DISTINCT customer_id) AS key_count, false AS is_fault
+FROM (SELECT *, lag(__END_AT) OVER (PARTITION BY customer_id ORDER BY __START_AT) AS last_end FROM history)
+GROUP BY finding"""
+
+
 def customer_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current customers only, through three deliveries of snapshot records and changes."""
     warehouse = Warehouse.private(spark)

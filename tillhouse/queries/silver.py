@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.quality import RuleViolation, rule_report
-from tillhouse.plans import silver, upkeep
+from tillhouse.plans import repair, silver, upkeep
 from tillhouse.queries.inputs import (
     LAST_QUARTER,
     MID_YEAR,
@@ -135,6 +135,37 @@ SELECT raw.*, array_to_string({BROKEN_ORDER_RULES_SQL}, ',') AS failed_rules, NO
 FROM typed_orders WHERE failed_rules != ''"""
 
 
+def order_repair_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store repairs of misspelled order values, and report the sales, revenue and dates that they would recover."""
+    repairs = repair.publish_repairs(Warehouse.private(spark), read_records(spark, data_dir, ORDERS))
+    return repair.repair_gains(repairs.read())
+
+
+ORDER_REPAIR_GAINS_SQL = rf"""
+WITH mended AS (
+    SELECT * REPLACE (
+        upper(trim(customer_id, ' ')) AS customer_id, upper(trim(product_id, ' ')) AS product_id,
+        lower(trim(order_status, ' ')) AS order_status,
+        coalesce(list_position({list(repair.NUMBER_WORDS)}, lower(trim(quantity, ' ')))::TEXT, quantity) AS quantity,
+        unit_price.regexp_replace('\p{{Sc}}', '', 'g').regexp_replace('^(\d+),(\d\d?)$', '\1.\2') AS unit_price,
+        order_date.regexp_replace('^(\d\d?)/(\d\d?)/(\d{{4}})$', '\3-\2-\1')
+                  .regexp_replace('^(\d{{4}})-(\d)-', '\1-0\2-')
+                  .regexp_replace('^(\d{{4}}-\d\d)-(\d)$', '\1-0\2') AS order_date), was
+    FROM orders_raw was),
+repairs AS (
+    SELECT *, concat_ws(',', {", ".join(f"IF({c} != was.{c}, '{c}', NULL)" for c in ORDERS.columns)})
+           AS repaired_columns
+    FROM mended WHERE repaired_columns != '')
+FROM (WITH orders_raw AS (SELECT * EXCLUDE (was), 1 AS sign FROM repairs
+                          UNION ALL SELECT was.*, repaired_columns, -1 FROM repairs),
+      {TYPED_ORDERS_SQL}
+      SELECT repaired_columns, count(*) // 2 AS order_rows,
+             sum(IF(is_valid AND is_fulfilled, sign, 0))::BIGINT AS sales_gained,
+             sum(IF(is_valid AND is_fulfilled, sign * total_amount, 0))::DOUBLE AS revenue_gained,
+             sum(IF(order_date IS NULL, 0, sign))::BIGINT AS dates_gained
+      FROM typed_orders GROUP BY 1)"""
+
+
 def orders_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per order by upserting three deliveries into a stored table."""
     warehouse = Warehouse.private(spark)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LANDED_AT
 from tillhouse.functions.csv_fields import field_value, split_fields, unquote
 from tillhouse.session import estimated_bytes
+from tillhouse.sources.files import Folder
 
 SOURCE_FILE = "_source_file"
 
@@ -24,11 +25,16 @@ FILES_PER_BATCH = 20_000
 # Small files are read together until a task has about this much, so that they do not become small table files.
 BYTES_PER_TASK = 128 << 20
 
+# One file with a wildcard character in its name makes Spark's file source read all files of its batch twice.
+NAMES_WITH_WILDCARDS = r"*[\{\}\[\]\*\?\\]*"
+
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the files that land in ``folder``. Give each micro-batch of it to ``CsvBatch``."""
+    if misnamed := Folder(spark, folder).glob(NAMES_WITH_WILDCARDS):
+        raise ValueError(f"Rename {misnamed[0]!r} in {folder}: file names must not have wildcard characters.")
     if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
         # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
         spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)

@@ -61,7 +61,8 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_value_steps(batch, values.read().where(F.col(BATCH) < batch_id))) as steps:
+        earlier = values.read().where(F.col(BATCH) < batch_id)
+        with cached(_landings(batch, earlier)) as landings, cached(_value_steps(landings)) as steps:
             reached = steps.groupBy("customer_id").agg(
                 F.min("reached_at").alias("first_landing"),
                 F.min("running_value").alias("first_value"),
@@ -88,14 +89,18 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
     )
 
 
-def _value_steps(amounts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A customer's value before and after each of its landings in a batch, until it has passed every bound."""
+def _landings(amounts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's ``gain`` per customer and landing. ``amount`` adds the value so far, at the last landing so far."""
     so_far = earlier.groupBy("customer_id").agg(
         F.max("last_landing").alias("reached_at"), F.max("last_value").alias("amount")
     )
     rows = union_all([so_far, amounts.withColumn("gain", F.col("amount"))])
-    landings = sum_per_key(rows, ["customer_id", "reached_at"], ["amount", "gain"])
-    hot = HotKeys.find(amounts, ["customer_id"])
+    return sum_per_key(rows, ["customer_id", "reached_at"], ["amount", "gain"])
+
+
+def _value_steps(landings: DataFrame) -> DataFrame:
+    """A customer's value before and after each of its landings in a batch, until it has passed every bound."""
+    hot = HotKeys.find(landings, ["customer_id"])
     return (
         over_preceding(landings, hot, "earlier", F.sum, F.col("amount"), "reached_at")
         .withColumn("earlier", F.coalesce("earlier", F.lit(0)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
+from tillhouse.functions.fingerprints import fingerprint
 from tillhouse.operators.keyed import greatest_per_key, union_all
 from tillhouse.operators.merge import PART, MergedTable, bucket_part, cluster_for_writing, is_small_batch, split_by_keys
 from tillhouse.operators.quality import rule_report
@@ -38,9 +39,7 @@ def drop_redeliveries(orders: Table) -> DataFrame:
         [PART, BATCH],
         buckets=shuffle_partitions(orders.spark),
     )
-    # A hash skips nulls, so which columns are null is hashed too.
-    content = [*ORDERS.columns, *map(F.isnull, ORDERS.columns)]
-    hashes = {name: F.xxhash64(F.lit(name), *content) for name in ("_hash_a", "_hash_b")}
+    hashes = fingerprint(ORDERS.columns)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("order_id IS NOT NULL").withColumns(hashes)

@@ -5,16 +5,15 @@ Orders can land months late and still count, so no stream here has a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT
 from tillhouse.operators.keyed import greatest_per_key, sum_per_key, top_per_key, union_all
-from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing, month_part, next_month_part
+from tillhouse.operators.merge import MergedTable
 from tillhouse.plans import gold, silver
-from tillhouse.scratch import cached
 from tillhouse.session import run_together
-from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
+from tillhouse.sources.warehouse import BATCH, Table
 from tillhouse.streaming.runner import catch_up
 
 LIVE_REVENUE_TABLE = "gold.daily_revenue_live"
@@ -28,6 +27,7 @@ GRACE_DAYS = 3
 
 TRENDING_DAYS = 7
 TRENDING_PLACES = 10
+TRENDING_MEASURES = ("revenue", "items_sold")
 
 
 def update_daily_revenue(orders: Table) -> DataFrame:
@@ -91,51 +91,54 @@ def close_days(orders: Table) -> DataFrame:
 def update_trending_products(orders: Table) -> DataFrame:
     """Keep the ten products with the most revenue in every sliding seven-day period, and return them.
 
-    Late sales can lift any product into any period, so every product's daily totals are stored. A batch adds
-    to them and ranks again the months in which a period that it touched starts.
+    Late sales can lift any product into any period, so every product's daily totals are stored. Totals only
+    grow, so a period's new top ten is among its old top ten and the products that the batch sold in it.
     """
-    warehouse, keys, measures = orders.warehouse, ["order_date", "product_id"], ["revenue", "items_sold"]
-    days = MergedTable.by_month(
-        warehouse.table(PRODUCT_DAYS_TABLE),
-        "order_date date, product_id string, revenue decimal(38,2), items_sold bigint",
-        "Revenue and items per product and day",
-        keys,
-        lambda rows: sum_per_key(rows, keys, measures),
+    warehouse, keys = orders.warehouse, ["order_date", "product_id"]
+    totals = "product_id string, revenue decimal(38,2), items_sold bigint"
+    days = warehouse.table(PRODUCT_DAYS_TABLE).ensure(
+        f"order_date date, {totals}, {BATCH} bigint", "Revenue and items per product, day and batch", [BATCH]
     )
-    ranking = warehouse.table(TRENDING_TABLE).ensure(
-        f"period_start date, place int, product_id string, revenue double, items_sold bigint, {PART} int",
+    ranking = MergedTable.by_month(
+        warehouse.table(TRENDING_TABLE),
+        f"period_start date, place int, {totals}",
         "The products with the most revenue in every sliding seven-day period",
-        [PART],
+        ["period_start"],
+        lambda rows: _best_per_period(greatest_per_key(rows, ["period_start", "product_id"], ["revenue"])),
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(sum_per_key(batch, keys, measures)) as gains:
-            months = _months_of_touched_periods(gains)
-            days.merge(gains, batch_id, cache=False)
-        ranking.replace_partitions(cluster_for_writing(_rank_periods(days.table.read(), months), [PART]))
+        days.append_batch(sum_per_key(batch, keys, TRENDING_MEASURES), batch_id)
+        ranking.merge(_best_per_period(_changed_period_totals(days.read(), batch_id)))
 
     sales = silver.sales(silver.clean_orders(orders.read_stream())).dropna(subset=keys)
     sales = sales.selectExpr(*keys, "total_amount AS revenue", "quantity AS items_sold")
-    catch_up(sales, days.table.progress_folder("orders"), store)
-    return without_bookkeeping(ranking.read())
+    catch_up(sales, ranking.table.progress_folder("orders"), store)
+    return ranking.read().withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def _months_of_touched_periods(sales: DataFrame) -> set[int]:
-    first_and_last = F.array(month_part(F.date_sub("order_date", TRENDING_DAYS - 1)), month_part("order_date"))
-    return {month for (month,) in sales.select(F.explode(first_and_last)).distinct().collect()}
+def _changed_period_totals(days: DataFrame, batch_id: int) -> DataFrame:
+    """The whole totals of each product in the periods in which the batch sold it."""
 
+    def block(shift: int = 0) -> Column:
+        return F.floor((F.unix_date("order_date") + shift) / TRENDING_DAYS)
 
-def _rank_periods(days: DataFrame, starts: set[int]) -> DataFrame:
-    """The ranking of the periods that start in the given month partitions, from the stored daily totals."""
-    ends = set(map(next_month_part, starts))
+    reach = TRENDING_DAYS - 1
+    new, earlier = days.where(F.col(BATCH) == batch_id), days.where(F.col(BATCH) < batch_id)
+    nearby = new.select("product_id", F.explode(F.sequence(block(-reach), block(reach))).alias("block")).distinct()
+    neighbours = earlier.withColumn("block", block()).join(nearby, nearby.columns, "semi")
     # Shuffled by product first, a day's totals are copied into its seven periods without another shuffle.
-    periods = (
-        days.where(F.col(PART).isin(*starts | ends))
+    return (
+        union_all([new, neighbours])
         .repartition("product_id")
-        .withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(TRENDING_DAYS - 1))))
-        .withColumn("period_start", F.date_sub("order_date", "days_in"))
-        .where(month_part("period_start").isin(*starts))
+        .withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .groupBy(F.date_sub("order_date", "days_in").alias("period_start"), "product_id")
+        .agg(*(F.sum(name).alias(name) for name in TRENDING_MEASURES), F.max(BATCH).alias(BATCH))
+        .where(F.col(BATCH) == batch_id)
     )
-    totals = sum_per_key(periods, ["period_start", "product_id"], ["revenue", "items_sold"])
-    best = top_per_key(totals, ["period_start"], [F.desc("revenue"), F.asc("product_id")], TRENDING_PLACES)
-    return best.withColumn(PART, month_part("period_start"))
+
+
+def _best_per_period(totals: DataFrame) -> DataFrame:
+    # Doubles sort much faster than wide decimals, which then only have to settle what the doubles leave tied.
+    best_first = [F.col("revenue").cast("double").desc(), F.desc("revenue"), F.asc("product_id")]
+    return top_per_key(totals, ["period_start"], best_first, TRENDING_PLACES)
