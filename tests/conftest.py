@@ -27,8 +27,9 @@ def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler, and in small pages of memory.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

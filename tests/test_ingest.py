@@ -71,6 +71,8 @@ def test_a_batch_that_was_written_but_not_noted_is_not_doubled(warehouse, folder
     with pytest.raises(Interrupted):
         bronze.ingest(warehouse, FEED, folder, files_per_batch=1, on_written=interrupt)
     assert len(stored(warehouse)) == 1
+    with pytest.raises(RuntimeError, match="interrupted"):
+        warehouse.table(FEED.bronze_table).read_stream()
     bronze.ingest(warehouse, FEED, folder, files_per_batch=1)
     assert stored(warehouse, "id") == [("1",), ("2",)]
 
@@ -86,6 +88,16 @@ def test_a_large_file_is_read_in_splits_that_keep_header_and_line_numbers(wareho
     assert rows(warehouse.read(file_checks.LINE_COUNTS_TABLE), "good_lines", "bad_lines") == [(1_995, 4)]
 
 
+def test_the_largest_files_go_to_different_tasks_and_the_session_keeps_its_settings(spark, warehouse, folder):
+    for number in range(32):
+        land(folder, f"{number}.csv", "id,name\n" + "1,a part with a long name\n" * (20_000 if number < 4 else 1))
+    settings = spark.conf.getAll
+    total = bronze.ingest(warehouse, FEED, folder)
+    rows_per_task = rows(warehouse.read(FEED.bronze_table).groupBy("_metadata.file_path").count(), "count")
+    assert max(rows_per_task)[0] <= 1.5 * total / min(spark.sparkContext.defaultParallelism, 4)
+    assert spark.conf.getAll == settings
+
+
 def test_new_columns_widen_the_table(warehouse, folder):
     land(folder, "a.csv", "id,name\n1,bolt\n")
     bronze.ingest(warehouse, FEED, folder, evolve=True)

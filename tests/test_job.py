@@ -100,7 +100,12 @@ def test_the_command_line(spark, warehouse, landing, tmp_path, data_root, monkey
 
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     stored = ["--warehouse", warehouse.folder.uri, "--schema-prefix", warehouse.schema_prefix]
-    assert "2 new records in bronze.orders_raw" in command("run", *stored, "--landing", str(tmp_path / "landing"))
+    landed = [*stored, "--landing", str(tmp_path / "landing")]
+    assert "2 new records in bronze.orders_raw" in command("run", *landed)
+    assert "timestamp" in command("check", "schemas", *landed, "--show", "30")
+    assert "PLUS" in command("report", "tier_spells", *stored)
+    assert f"{HISTORY_TABLE}: Type 2 history" in command("tables", *stored)
+    command("redact", *stored)
     assert "low_value" in command("sql", *stored, f"FROM {warehouse.qualify(gold.CUSTOMER_360_TABLE)} SELECT *")
     assert "low_value" in command("stream", "segment-upgrades", *stored)
     command("drop", gold.TOP_PRODUCTS_TABLE, *stored)

@@ -1,61 +1,25 @@
-"""Audits that account for what the feeds delivered and for what became of it."""
+"""Audits that account for what became of the delivered orders and changes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.functions.calendar import month_start
-from tillhouse.functions.fingerprints import fingerprint
 from tillhouse.operators.history import START
-from tillhouse.operators.keyed import sum_per_key, union_all
+from tillhouse.operators.keyed import greatest_per_key, sum_per_key, union_all
 from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.operators.timeline import over_preceding
 from tillhouse.plans.customer_history import CUSTOMER_CHANGES, change_events, snapshot_events, usable
-from tillhouse.plans.silver import clean_orders, is_fulfilled, is_valid, valid_orders
+from tillhouse.plans.silver import IS_FULFILLED, IS_VALID, valid_orders
 from tillhouse.scratch import stage
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, padded and distinct values, greatest length and most frequent value of every text column. All exact."""
-    columns = [(table_name, name) for table_name, table in tables.items() for name in table.columns]
-    # Cells carry their column's number, which is cheaper to hash, shuffle and sort than two names.
-    cells = []
-    for table_name, table in tables.items():
-        first = columns.index((table_name, table.columns[0]))
-        numbered = table.select(F.posexplode(F.array(*table.columns)).alias("number", "value"))
-        cells.append(numbered.selectExpr(f"number + {first} AS number", "value", "1 AS rows"))
-    # These weigh nothing, and give the columns of an empty table their rows.
-    cells.append(cells[0].sparkSession.range(len(columns)).selectExpr("int(id) AS number", "0 AS rows"))
-    names = F.array(*(F.lit(list(column)) for column in columns))[F.col("number")]
-    most_frequent = F.expr("min(struct(-rows AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
-    return (
-        sum_per_key(union_all(cells), ["number", "value"], ["rows"])
-        .groupBy("number")
-        .agg(
-            names[0].alias("table_name"),
-            names[1].alias("column_name"),
-            F.expr("sum(rows) AS row_count"),
-            F.expr("sum(IF(value IS NULL, rows, 0)) AS null_count"),
-            F.expr("sum(IF(value LIKE ' %' OR value LIKE '% ', rows, 0)) AS padded_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("max(length(value)) AS max_length"),
-            most_frequent["value"].alias("top_value"),
-            F.expr("max(IF(value IS NULL, 0, rows)) AS top_count"),
-        )
-        .drop("number")
-    )
-
-
 def reconcile_layers(orders: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     """Per month, where all typed orders and their amounts went, next to the revenue that gold reports."""
     month = month_start("order_date").alias("month_start")
-    valid, fulfilled = is_valid().eqNullSafe(True), is_fulfilled().eqNullSafe(True)
-    classified = orders.select(month, valid.alias("valid"), fulfilled.alias("fulfilled"), "total_amount")
+    classes = F.expr(f"({IS_VALID}) IS TRUE AS valid"), F.expr(f"({IS_FULFILLED}) IS TRUE AS fulfilled")
+    classified = orders.select(month, *classes, "total_amount")
     reported = daily_revenue.select(month, F.col("Total_Revenue").cast("decimal(38,2)").alias("reported"))
 
     def money(amount: str, name: str) -> Column:
@@ -77,62 +41,6 @@ def reconcile_layers(orders: DataFrame, daily_revenue: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_orders(raw: DataFrame) -> DataFrame:
-    """Order ids that came more than once, in how many variants, and the revenue counted more than once for them."""
-    variants = (
-        raw.where("order_id IS NOT NULL")
-        .groupBy(*ORDERS.columns)
-        .agg(F.count("*").alias("copies"), F.min(LANDED_AT).alias("first"), F.max(LANDED_AT).alias("last"))
-    )
-    return (
-        clean_orders(variants)
-        .withColumn("sale", F.when(is_fulfilled() & is_valid(), F.col("total_amount")))
-        .groupBy("order_id")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS variant_count"),
-            F.expr("min(first) AS first_landed_at"),
-            F.expr("max(last) AS last_landed_at"),
-            F.expr("sum(IF(sale IS NULL, 0, copies)) AS sales_rows"),
-            F.expr("double(coalesce(sum(sale * copies) - max(sale), 0)) AS overcounted_revenue"),
-        )
-        .where("row_count > 1")
-    )
-
-
-def redelivered_files(records: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
-    """The files whose records, in any order, are those of another file, with the least such file as ``original``.
-
-    Bronze takes every file once by its name, so the same export sent again under a new name counts twice.
-    """
-    hashes = fingerprint(columns)
-    totals = [F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in hashes.items()]
-    files = stage(records.groupBy(file).agg(F.count("*").alias("record_count"), *totals))
-    content = ["record_count", *hashes]
-    originals = files.groupBy(*content).agg(F.min(file).alias("original"))
-    copies = join_lookup(files, originals, content).where(F.col(file) != F.col("original"))
-    return copies.select(file, "original", "record_count")
-
-
-def status_changes(raw: DataFrame) -> DataFrame:
-    """How often a re-sent order went from one status to another, and how many hours that took on average.
-
-    An order's rows count in landing order, and those that landed together in the order of their statuses.
-    """
-    seen = raw.select("order_id", LANDED_AT, "order_status").dropna()
-    hot, status = HotKeys.find(seen, ["order_id"]), F.col("order_status")
-    sighting = F.struct(LANDED_AT, status)
-    steps = over_preceding(seen, hot, "before", F.max, sighting, LANDED_AT, [status], shrink=lambda r: r.distinct())
-    return (
-        steps.where("before.order_status != order_status")
-        .groupBy(F.col("before.order_status").alias("from_status"), status.alias("to_status"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.expr(f"avg(({LANDED_AT} - before.{LANDED_AT}) div INTERVAL '1' SECOND) / 3600 AS mean_hours"),
-        )
-    )
-
-
 def orders_without_customer(orders: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Valid orders per customer id that the snapshot lacks, and whether the change feed knows the id."""
     mentions = [
@@ -155,6 +63,19 @@ def orders_without_customer(orders: DataFrame, customers: DataFrame, changes: Da
     )
 
 
+def price_outliers(orders: DataFrame, factor: int = 3) -> DataFrame:
+    """The valid orders whose unit price is off their product's ``usual_price`` by more than ``factor``.
+
+    The usual price is the one that most orders of the product have; of several, the highest.
+    """
+    priced = valid_orders(orders).where("product_id IS NOT NULL")
+    prices = priced.groupBy("product_id", F.col("unit_price").alias("usual_price")).count()
+    usual = stage(greatest_per_key(prices, ["product_id"], ["count", "usual_price"]).drop("count"))
+    facts = priced.select("product_id", "order_id", "order_date", "quantity", "unit_price")
+    is_off = f"unit_price > {factor} * usual_price OR {factor} * unit_price < usual_price"
+    return join_lookup(facts, usual, ["product_id"], "inner").where(is_off)
+
+
 def change_outcomes(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """What became of every raw change: unusable, lost in a tie, at odds with the customer's state, or applied."""
     feed = change_events(changes)
@@ -184,25 +105,3 @@ def change_outcomes(customers: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("outcome", "operation")
         .agg(F.sum("rows").alias("change_rows"), F.count("customer_id").alias("customer_count"))
     )
-
-
-def lateness(arrivals: DataFrame) -> DataFrame:
-    """How many days late rows land, and how many were overtaken by a later event of the same customer.
-
-    ``arrivals`` has ``feed``, ``customer_id``, ``landed_at`` and the instant ``happened_at``, null if unreadable.
-    """
-    keys = ["feed", "customer_id"]
-    hot = HotKeys.find(arrivals, keys)
-    counted = arrivals.withColumn("rows", F.lit(1))
-    count_copies = partial(sum_per_key, keys=[*keys, LANDED_AT, "happened_at"], measures=["rows"])
-    # Rows that landed together are ordered by their own time, so none of them can overtake another.
-    happened = F.col("happened_at")
-    seen = over_preceding(counted, hot, "latest_seen", F.max, happened, LANDED_AT, [happened], shrink=count_copies)
-    delays = seen.groupBy("feed", F.datediff(F.to_date(LANDED_AT), F.to_date(happened)).alias("delay_days")).agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(IF(customer_id IS NOT NULL AND latest_seen > happened_at, rows, 0)) AS out_of_order_rows"),
-    )
-    with_delay = F.sum(F.expr("IF(delay_days IS NULL, NULL, row_count)"))
-    feed = Window.partitionBy("feed")
-    share = with_delay.over(feed.orderBy("delay_days")) / with_delay.over(feed)
-    return delays.select("feed", "delay_days", "row_count", share.alias("share_within"), "out_of_order_rows")

@@ -12,7 +12,7 @@ from tillhouse.feeds import CUSTOMER_ATTRIBUTES
 from tillhouse.functions.calendar import add_months, instant, month_start
 from tillhouse.operators.history import END, START, History, in_force_at
 from tillhouse.operators.keyed import sum_per_key, union_all
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.plans.silver import sales
 from tillhouse.scratch import stage
 from tillhouse.session import small_frame
@@ -26,7 +26,7 @@ SMALL_MODEL_MOVES = 10_000
 
 def tier_spells(history: History) -> DataFrame:
     """One row per unbroken stay of a customer in a tier."""
-    return history.spells("tier", F.upper("tier")).selectExpr(
+    return history.spells({"tier": F.upper("tier")}).selectExpr(
         "customer_id", "tier", f"{START} AS spell_start", f"{END} AS spell_end", "version_count"
     )
 
@@ -89,11 +89,11 @@ def daily_headcount(history: History, first_day: date, last_day: date) -> DataFr
     )
 
 
-def revenue_by_tier(orders: DataFrame, history: History) -> DataFrame:
+def revenue_by_tier(orders: DataFrame, history: History, hot: HotKeys | None = None) -> DataFrame:
     """Monthly sales by the tier that the customer held on the order date and the tier that it holds now."""
     dated = sales(orders).where("order_date IS NOT NULL").select("customer_id", "order_date", "total_amount")
     return (
-        history.attach_to(dated, "order_date", ["tier"])
+        history.attach_to(dated, "order_date", ["tier"], hot)
         .groupBy(
             month_start("order_date").alias("month_start"),
             F.upper("then.tier").alias("tier_then"),

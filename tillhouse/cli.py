@@ -1,4 +1,4 @@
-"""Run the job or a stream, put SQL to a warehouse, or try a ready-made query on a recorded data set."""
+"""Run the job, a stream or a report on a warehouse, look into it, or try a query on a recorded data set."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import CHANGES, ORDERS
-from tillhouse.plans import job
+from tillhouse.plans import file_checks, job
+from tillhouse.plans.customer_history import StoredHistory
+from tillhouse.publishing import REPORTS, publish_report
 from tillhouse.queries import find_queries
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
@@ -29,6 +31,8 @@ STREAMS = {
     "orders-after-delete": (customers.match_orders_after_delete, ORDERS, CHANGES),
 }
 
+FILE_CHECKS = {"schemas": file_checks.infer_schemas, "bad-lines": file_checks.quarantine_bad_lines}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a quality rule stopped part of the job."""
@@ -58,6 +62,26 @@ def _stream(options: argparse.Namespace) -> None:
     _output(update(*(warehouse.table(feed.bronze_table) for feed in feeds)), options)
 
 
+def _report(options: argparse.Namespace) -> None:
+    _output(publish_report(_warehouse(options), options.name, options.run_date).read(), options)
+
+
+def _check(options: argparse.Namespace) -> None:
+    _output(FILE_CHECKS[options.name](_warehouse(options), job.landing_folders(options.landing)).read(), options)
+
+
+def _redact(options: argparse.Namespace) -> None:
+    StoredHistory(_warehouse(options)).redact_deleted()
+
+
+def _tables(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    for schema in sorted({table.name.partition(".")[0] for table in warehouse.attach_all()}):
+        for table in warehouse.spark.catalog.listTables(schema):
+            if not table.isTemporary:
+                print(f"{schema}.{table.name}: {table.description}")
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     warehouse.attach_all()
@@ -92,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the root folder of the tables")
     stored.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
+    landed = argparse.ArgumentParser(add_help=False, parents=[stored])
+    landed.add_argument("--landing", required=True, help="the folder that holds orders, customers and customer_cdc")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", type=date.fromisoformat, help="the day to look back from; today by default")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--show", type=int, default=20, help="how many rows to print")
     result.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
@@ -99,9 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[stored], help="ingest new files and bring all tables up to date")
-    run.add_argument("--landing", required=True, help="the folder that holds orders, customers and customer_cdc")
-    run.add_argument("--run-date", type=date.fromisoformat, help="the day that recency counts to; today by default")
+    run = commands.add_parser("run", parents=[landed, dated], help="ingest new files and bring all tables up to date")
     run.add_argument("--legacy", action="store_true", help="let rules only warn, and publish the legacy reports")
     run.add_argument("--evolve", action="store_true", help="keep CSV columns that a feed does not declare")
     run.set_defaults(command=_run)
@@ -110,6 +136,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.set_defaults(command=_stream)
 
+    report = commands.add_parser("report", parents=[stored, dated, result], help="publish a report or train a model")
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.set_defaults(command=_report)
+
+    check = commands.add_parser("check", parents=[landed, result], help="check the landed files themselves")
+    check.add_argument("name", choices=FILE_CHECKS)
+    check.set_defaults(command=_check)
+
+    redact = commands.add_parser("redact", parents=[stored], help="blank deleted customers' personal data in history")
+    redact.set_defaults(command=_redact)
+
+    commands.add_parser("tables", parents=[stored], help="list the stored tables").set_defaults(command=_tables)
+
     sql = commands.add_parser("sql", parents=[stored, result], help="run a SQL statement on the stored tables")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import checkpoint
+from tillhouse.analytics.customers import rfm_measures
+from tillhouse.scratch import checkpoint, stage
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
@@ -60,6 +62,12 @@ class ValueClusters:
         return customers.withColumn("distances", distances).withColumn("cluster_id", nearest).drop("distances")
 
 
+def cluster_customers(warehouse: Warehouse, orders: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Learn and store the clusters from typed orders, and assign every customer who has a dated valid one."""
+    customers = stage(rfm_measures(orders, run_date).withColumn("lifetime_value", F.expr("double(lifetime_value)")))
+    return ValueClusters(warehouse).fit(customers).assign(customers)
+
+
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:
     return [(F.expr(x) - mean) / deviation for x, mean, deviation in zip(COORDINATES, means, deviations)]
 

@@ -6,7 +6,7 @@ The history depends only on the set of events, not on their arrival order, batch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -69,6 +69,27 @@ def in_force_at(moment: date) -> Column:
     return (F.col(START) <= at) & (F.col(END).isNull() | (F.col(END) > at))
 
 
+def changes_between(
+    rows: DataFrame, keys: Sequence[str], is_old: Column, is_new: Column, columns: Sequence[str]
+) -> DataFrame:
+    """The ``operation`` per key that turns the old rows into the new ones. Each state has a key at most once.
+
+    ``columns`` hold the new values, or the old ones for a DELETE.
+    """
+    image = F.struct(*columns)
+    states = (
+        rows.where(is_old | is_new)
+        .groupBy(*keys)
+        .agg(F.max(F.when(is_old, image)).alias("old"), F.max(F.when(is_new, image)).alias("new"))
+    )
+    operation = "CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END"
+    return (
+        states.where("old IS DISTINCT FROM new")
+        .withColumns({"operation": F.expr(operation), "image": F.coalesce("new", "old")})
+        .select(*keys, "operation", "image.*")
+    )
+
+
 class History:
     """Versions that never overlap within a key. Pass ``hot`` if the hot keys are known, to save a pass."""
 
@@ -111,32 +132,22 @@ class History:
         is_fault = F.col("finding").isin("never_in_force", "overlaps_earlier")
         return reached.groupBy(finding).agg(*counts).withColumn("is_fault", is_fault)
 
-    def spells(self, name: str, value: Column) -> DataFrame:
-        """One row per unbroken run of versions with the same ``value``, with its ``version_count``."""
-        periods = self.versions.withColumns({name: value, "version_count": F.lit(1)})
-        return Runs(START, END, sums=("version_count",), by=(name,), disjoint=True).merge(periods, self.hot)
+    def spells(self, values: Mapping[str, Column]) -> DataFrame:
+        """One row per unbroken run of versions with the same named ``values``, with its ``version_count``."""
+        periods = self.versions.withColumns({**values, "version_count": F.lit(1)})
+        return Runs(START, END, sums=("version_count",), by=tuple(values), disjoint=True).merge(periods, self.hot)
 
     def net_changes(self, old: date, new: date, columns: Sequence[str]) -> DataFrame:
         """The INSERT, UPDATE or DELETE per key that turns the state at ``old`` into the state at ``new``."""
-        was, now, image = in_force_at(old), in_force_at(new), F.struct(*columns)
-        states = (
-            self.versions.where(was | now)
-            .groupBy(*self.keys)
-            .agg(F.max(F.when(was, image)).alias("old"), F.max(F.when(now, image)).alias("new"))
-        )
-        operation = "CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE' ELSE 'UPDATE' END"
-        return (
-            states.where("old IS DISTINCT FROM new")
-            .withColumns({"operation": F.expr(operation), "image": F.coalesce("new", "old")})
-            .select(*self.keys, "operation", "image.*")
-        )
+        return changes_between(self.versions, self.keys, in_force_at(old), in_force_at(new), columns)
 
-    def attach_to(self, facts: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
+    def attach_to(self, facts: DataFrame, day: str, columns: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
         """An as-of join that keeps every fact once and adds two structs of the version ``columns``.
 
         ``then`` is the version in force at the end of the date ``day``, and ``now`` the one without an end.
         Facts and versions are sorted together instead of joined, so no fact meets more than one version. Only
         versions that see the end of a day take part, so a hot key repeats at most one per day for each salt.
+        Pass the ``hot`` keys of the facts if there is a cheaper place to find them in.
         """
         outlast_a_day = self.versions.where(f"{END} IS NULL OR to_date({END}) > to_date({START})")
         marks = outlast_a_day.select(
@@ -144,7 +155,7 @@ class History:
             F.to_date(START).alias(day),
             F.struct(F.to_date(END).alias("until"), F.struct(*columns).alias("image")).alias("_mark"),
         )
-        salted, marks, together = spread(facts, marks, HotKeys.find(facts, self.keys))
+        salted, marks, together = spread(facts, marks, HotKeys.find(facts, self.keys) if hot is None else hot)
         in_order = Window.partitionBy(*together).orderBy(day, F.isnull("_mark"))
 
         def last_mark(up_to: int) -> Column:

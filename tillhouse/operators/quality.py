@@ -57,10 +57,9 @@ def warn_only(rules: Sequence[Rule]) -> tuple[Rule, ...]:
     return tuple(replace(rule, action=Action.WARN) for rule in rules)
 
 
-def is_kept(rules: Sequence[Rule]) -> Column:
-    """True for rows that meet every dropping rule; false or null for the others."""
-    conditions = [f"({rule.condition})" for rule in rules if rule.action == Action.DROP]
-    return F.expr(" AND ".join(conditions) or "true")
+def keep_condition(rules: Sequence[Rule]) -> str:
+    """SQL that is true for rows that meet every dropping rule, and false or null for the others."""
+    return " AND ".join(f"({rule.condition})" for rule in rules if rule.action == Action.DROP) or "true"
 
 
 def broken_rule_names(rules: Sequence[Rule]) -> Column:
@@ -96,10 +95,10 @@ def write_checked(
     if any(rule.action == Action.FAIL for rule in rules):
         counts = count_rules(rows, rules)
         if not any(count.is_fatal for count in counts):
-            write(rows.where(is_kept(rules)))
+            write(rows.where(keep_condition(rules)))
         return counts
     observation = Observation()
-    write(rows.observe(observation, *_counters(rules)).where(is_kept(rules)))
+    write(rows.observe(observation, *_counters(rules)).where(keep_condition(rules)))
     return _to_counts(rules, observation.get)
 
 

@@ -1,9 +1,9 @@
 """Find keys that hold too many rows for one task, and spread them over many.
 
 A guest account or a placeholder address can hold a large share of a table. Aggregates cope by themselves,
-since they combine rows before the shuffle; joins and windows do not. Operators here first count rows per
-key, which reads only the key columns. If no key is hot they run the plain plan, and otherwise only the hot
-keys pay for being split. The result is the same either way.
+since they combine rows before the shuffle; joins and windows do not. Operators here first count all rows by
+a hash of their key, which reads only the key columns. If no key is hot they run the plain plan, and otherwise
+only the hot keys pay for being split. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -24,50 +24,56 @@ DEFAULT_HOT_ROWS = 25_000
 # Only the largest keys are split. Any other holds less than a thousandth of the rows and needs no splitting.
 MOST_HOT_KEYS = 1_000
 
+# Rows are counted in this many hash slots per shuffle partition, so the count stays small however many keys exist.
+SLOTS_PER_PARTITION = 1_024
+
+# A hot key is cut into pieces of which about this many fill an average shuffle partition.
+PIECES_PER_PARTITION = 16
+
 SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the ``keys`` columns, as a map from a value's hash to the tasks that it needs.
+    """The hot values of the ``keys`` columns. ``slot`` is SQL for a row's hash slot.
 
-    A key that merely shares a hot key's hash is split too, which does no harm.
+    ``tasks`` maps each hot slot to the tasks that it needs. A key that merely shares a hot key's slot is split
+    too, which does no harm.
     """
 
     keys: tuple[str, ...]
+    slot: str
     tasks: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows of every key now, in one pass."""
+        """Count the rows of every slot now, in one pass."""
         limit, partitions = _hot_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-        large = rows.rollup(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > limit)
-        sizes = dict(large.orderBy(F.desc("count"), "hash").take(MOST_HOT_KEYS + 1))
-        total = sizes.pop(None, 0)
-        hot = {key: size for key, size in sizes.items() if 2 * size * partitions > total}
-        return cls(tuple(keys), {key: min(math.ceil(size / limit), 4 * partitions) for key, size in hot.items()})
+        slot = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {SLOTS_PER_PARTITION * partitions})"
+        large = rows.rollup(F.expr(slot).alias("slot")).count().where(F.col("count") > limit)
+        sizes = dict(large.orderBy(F.desc("count"), "slot").take(MOST_HOT_KEYS + 1))
+        average = sizes.pop(None, 0) / partitions
+        piece = max(limit, average / PIECES_PER_PARTITION)
+        tasks = {number: math.ceil(size / piece) for number, size in sizes.items() if size > average / 2}
+        return cls(tuple(keys), slot, tasks)
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
     @property
     def is_hot(self) -> Column:
-        return F.expr(f"{self._hash} IN ({', '.join(map(str, self.tasks))})" if self else "false")
+        return F.expr(f"{self.slot} IN ({', '.join(map(str, self.tasks))})" if self else "false")
 
     @property
     def task_count(self) -> Column:
         """Over how many tasks a row's key is spread."""
-        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.tasks.items())
-        return F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+        entries = ", ".join(f"{number}L, {tasks}" for number, tasks in self.tasks.items())
+        return F.when(self.is_hot, F.expr(f"map({entries})[{self.slot}]")).otherwise(1)
 
     def shrink(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``combine`` to the rows of hot keys only, so that the other rows are spared its shuffle."""
         return rows.where(~self.is_hot).unionByName(combine(rows.where(self.is_hot))) if self else rows
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-
 
 def spread(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the hot keys of ``facts``, and repeat their ``lookup`` rows once per salt.

@@ -50,7 +50,8 @@ def ingest(
             added.append(_append(table, batch.records(headers, names, list(map(stored_name, names))), batch_id))
         on_written()
 
-    catch_up(stream_lines(warehouse.spark, folder, files_per_batch), table.progress_folder("files"), store)
+    catch_up(stream_lines(warehouse.spark, {feed: folder}, files_per_batch), table.progress_folder("files"), store)
+    table.seal(table.last_batch())
     return sum(added)
 
 

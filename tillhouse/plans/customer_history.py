@@ -11,7 +11,7 @@ from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES
 from tillhouse.functions.parsing import to_instant
 from tillhouse.operators.history import END, START, ChangeRules, History
 from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing
-from tillhouse.operators.quality import Action, Rule, count_rules, is_kept
+from tillhouse.operators.quality import Action, Rule, count_rules, keep_condition
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import as_initial_changes, log_rule_counts
 from tillhouse.scratch import stage
@@ -75,7 +75,7 @@ def customer_events(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 def usable(events: DataFrame) -> DataFrame:
     """The events that say whom they are about and when they happened."""
-    return events.where(is_kept(EVENT_RULES))
+    return events.where(keep_condition(EVENT_RULES))
 
 
 def customer_history(customers: DataFrame, changes: DataFrame) -> History:

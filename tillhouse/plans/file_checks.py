@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
@@ -41,7 +41,7 @@ def infer_schemas(warehouse: Warehouse, landing: Mapping[Feed, str]) -> Table:
     def store(lines: DataFrame, batch_id: int) -> None:
         kinds.append_batch(_count_kinds(CsvBatch(lines)), batch_id)
 
-    catch_up(_all_lines(warehouse.spark, landing), kinds.progress_folder("files"), store)
+    catch_up(stream_lines(warehouse.spark, landing), kinds.progress_folder("files"), store)
     comment = "The columns of every feed and their inferred types"
     return warehouse.table(SCHEMAS_TABLE).replace(_choose_types(kinds.read()), comment)
 
@@ -78,16 +78,10 @@ def quarantine_bad_lines(warehouse: Warehouse, landing: Mapping[Feed, str]) -> T
             quarantine.append_batch(batch.with_line_numbers(bad, splits), batch_id)
             counts.append_batch(_count_lines(splits, quarantine.read().where(F.col(BATCH) == batch_id)), batch_id)
 
-    catch_up(_all_lines(warehouse.spark, landing), quarantine.progress_folder("files"), store)
+    catch_up(stream_lines(warehouse.spark, landing), quarantine.progress_folder("files"), store)
     return quarantine
 
 
-def _all_lines(spark: SparkSession, landing: Mapping[Feed, str]) -> DataFrame:
-    # A checkpoint knows its sources by position, so their order must not depend on the caller's.
-    feeds = sorted(landing, key=lambda feed: feed.name)
-    return union_all(stream_lines(spark, landing[feed]).withColumn("feed", F.lit(feed.name)) for feed in feeds)
-
-
 def _count_lines(splits: DataFrame, bad_lines: DataFrame) -> DataFrame:
     """A file's good lines are those that are not blank, its header, or bad."""
     files = splits.groupBy("feed", SOURCE_FILE).agg(F.expr("greatest(sum(filled_lines) - 1, 0) AS good_lines"))

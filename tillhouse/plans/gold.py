@@ -1,22 +1,25 @@
 """Gold: daily revenue, customer value and product ranking, from typed orders.
 
-Money is summed as exact decimals, and becomes a double only in the published column. The ``legacy_`` reports
-keep the figures of the first-generation reports, flaws included, for users who must match them.
+A report is made in two steps: exact totals, which can be stored and added to, and the published figures. Money
+is summed as decimals, and becomes a double only in the second step. The ``legacy_`` reports keep the figures
+of the first-generation reports, flaws included, for users who must match them.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import days_before
 from tillhouse.functions.segments import segment_of
+from tillhouse.operators.increments import Totals
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.skew import repeat_rows
-from tillhouse.plans.silver import is_fulfilled, sales, valid_orders
+from tillhouse.plans.silver import IS_FULFILLED, IS_VALID, sales
 from tillhouse.sources.warehouse import Table, Warehouse
 
 DAILY_REVENUE_TABLE = "gold.daily_revenue"
@@ -33,28 +36,38 @@ REVENUE_KEYS = ("order_date", "shipping_city", "payment_method")
 DAILY_REVENUE_SCHEMA = """order_date date, shipping_city string, payment_method string, Total_Revenue double,
     order_count bigint, total_items_sold bigint, average_order_value double"""
 
+# An order row counts if it has an id, however often that id occurs.
+ONE_PER_ORDER = "IF(order_id IS NULL, 0, 1)"
+
+REVENUE_TOTALS = Totals(
+    keys=REVENUE_KEYS,
+    condition=IS_FULFILLED,
+    sums={"_revenue": "total_amount", "order_count": ONE_PER_ORDER, "total_items_sold": "quantity"},
+)
+CUSTOMER_TOTALS = Totals(
+    keys=("customer_id",),
+    condition=IS_VALID,
+    sums={"value": "total_amount", "orders": ONE_PER_ORDER},
+    maxima={"last_order_date": "order_date"},
+)
+LEGACY_CUSTOMER_TOTALS = dataclasses.replace(CUSTOMER_TOTALS, condition="true")
+LEGACY_PRODUCT_TOTALS = Totals(
+    keys=("product_id",), condition=IS_FULFILLED, sums={"total_revenue": "total_amount * quantity"}
+)
+
 
 def publish(warehouse: Warehouse, name: str, report: DataFrame) -> Table:
     """Replace one of the three gold tables."""
     return warehouse.table(name).replace(report, COMMENTS[name])
 
 
-def revenue_totals(orders: DataFrame, *more: Column) -> DataFrame:
-    """The exact, additive totals behind daily revenue, and any ``more`` aggregates. ``orders`` may be a stream."""
-    return (
-        orders.where(is_fulfilled())
-        .groupBy(*REVENUE_KEYS)
-        .agg(
-            F.sum("total_amount").alias("_revenue"),
-            F.count("order_id").alias("order_count"),
-            F.sum("quantity").alias("total_items_sold"),
-            *more,
-        )
-    )
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue, orders, items and average order value of fulfilled orders per day, city and payment method."""
+    return revenue_figures(REVENUE_TOTALS.of(orders))
 
 
-def with_revenue_figures(totals: DataFrame, *keep: str) -> DataFrame:
-    """Turn ``revenue_totals`` into the published columns, followed by ``keep``."""
+def revenue_figures(totals: DataFrame, *keep: str) -> DataFrame:
+    """``daily_revenue`` from ``REVENUE_TOTALS``, followed by the columns to ``keep``."""
     return totals.selectExpr(
         *REVENUE_KEYS,
         "double(_revenue) AS Total_Revenue",
@@ -65,19 +78,18 @@ def with_revenue_figures(totals: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Revenue, orders, items and average order value of fulfilled orders per day, city and payment method."""
-    return with_revenue_figures(revenue_totals(orders))
-
-
 def customer_360(orders: DataFrame, customers: DataFrame, run_date: date | None = None) -> DataFrame:
     """One row per customer, buyer or not, valued by valid orders in any status. The run date defaults to today."""
-    totals = _customer_totals(valid_orders(orders), customers).where("listings > 0")
-    value = F.coalesce("value", F.lit(0))
-    return totals.select(
+    return customer_figures(CUSTOMER_TOTALS.terms(orders), customers, run_date)
+
+
+def customer_figures(totals: DataFrame, customers: DataFrame, run_date: date | None = None) -> DataFrame:
+    """``customer_360`` from ``CUSTOMER_TOTALS`` or their terms."""
+    listed, value = _with_listings(totals, customers).where("listings > 0"), F.coalesce("value", F.lit(0))
+    return listed.select(
         "customer_id",
         days_before(run_date, "last_order_date").alias("days_since_last_order"),
-        F.col("orders").alias("total_orders"),
+        F.coalesce("orders", F.lit(0)).alias("total_orders"),
         value.cast("double").alias("lifetime_value"),
         segment_of(value).alias("customer_segment"),
     )
@@ -85,8 +97,13 @@ def customer_360(orders: DataFrame, customers: DataFrame, run_date: date | None
 
 def legacy_customer_360(orders: DataFrame, versions: DataFrame, run_date: date | None = None) -> DataFrame:
     """Customer value from all orders, valid or not. Only buyers appear, once for each of their versions."""
-    totals = _customer_totals(orders, versions).where("has_ordered")
-    report = totals.select(
+    return legacy_customer_figures(LEGACY_CUSTOMER_TOTALS.terms(orders), versions, run_date)
+
+
+def legacy_customer_figures(totals: DataFrame, versions: DataFrame, run_date: date | None = None) -> DataFrame:
+    """``legacy_customer_360`` from ``LEGACY_CUSTOMER_TOTALS`` or their terms."""
+    buyers = _with_listings(totals, versions).where("orders IS NOT NULL")
+    report = buyers.select(
         "customer_id",
         days_before(run_date, "last_order_date").alias("days_since_last_order"),
         F.col("orders").alias("Total_Customer_Orders"),
@@ -116,21 +133,18 @@ def top_products(orders: DataFrame) -> DataFrame:
 
 def legacy_top_products(orders: DataFrame) -> DataFrame:
     """Product revenue of fulfilled orders with the quantity counted twice, and without a rank."""
-    revenue = F.expr("double(sum(total_amount * quantity)) AS total_revenue")
-    return orders.where(is_fulfilled()).groupBy("product_id").agg(revenue)
+    return legacy_product_figures(LEGACY_PRODUCT_TOTALS.of(orders))
+
 
+def legacy_product_figures(totals: DataFrame) -> DataFrame:
+    """``legacy_top_products`` from ``LEGACY_PRODUCT_TOTALS``."""
+    return totals.withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
-def _customer_totals(orders: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per customer id in either input, its order totals and how many rows of ``listed`` have it.
+
+def _with_listings(totals: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per customer id in either input, its totals, null without orders, and how many rows of ``listed`` have it.
 
     Both inputs go through one aggregate instead of a join: a single shuffle, in which a hot id is one row a task.
     """
     listings = listed.where("customer_id IS NOT NULL").select("customer_id", F.lit(True).alias("is_listing"))
-    rows = union_all([orders.select("customer_id", "order_id", "order_date", "total_amount"), listings])
-    return rows.groupBy("customer_id").agg(
-        F.sum("total_amount").alias("value"),
-        F.count("order_id").alias("orders"),
-        F.max("order_date").alias("last_order_date"),
-        F.count("is_listing").alias("listings"),
-        F.bool_or(F.isnull("is_listing")).alias("has_ordered"),
-    )
+    return CUSTOMER_TOTALS.add_up(union_all([totals, listings]), F.count("is_listing").alias("listings"))

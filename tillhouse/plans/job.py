@@ -1,7 +1,8 @@
 """The whole job: from three landing folders through bronze and silver to history and the gold reports.
 
 Every step either replaces its table at once or can be repeated safely. So there is a single entry point for
-a first run, for a run after new files have landed, and for a restart after a failure.
+a first run, for a run after new files have landed, and for a restart after a failure. A run types only the new
+orders and adds them to stored totals, from which the reports are published.
 """
 
 from __future__ import annotations
@@ -17,11 +18,19 @@ from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS, Feed
 from tillhouse.operators.quality import RuleViolation
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.customer_history import HISTORY_TABLE, TIMELINE_TABLE, StoredHistory
-from tillhouse.session import run_together
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.session import run_together, today
+from tillhouse.sources.warehouse import Table, Warehouse
 
 CHANGES_RECEIVED = "received customer changes"
 
+# The totals that are stored for each report. Distinct buyers do not add up, so the product ranking has none.
+REPORT_TOTALS = {gold.DAILY_REVENUE_TABLE: gold.REVENUE_TOTALS, gold.CUSTOMER_360_TABLE: gold.CUSTOMER_TOTALS}
+LEGACY_REPORT_TOTALS = {
+    gold.DAILY_REVENUE_TABLE: gold.REVENUE_TOTALS,
+    gold.CUSTOMER_360_TABLE: gold.LEGACY_CUSTOMER_TOTALS,
+    gold.TOP_PRODUCTS_TABLE: gold.LEGACY_PRODUCT_TOTALS,
+}
+
 
 def wrote(feed: Feed) -> str:
     """The step at which a batch of a feed is stored, but its files are not yet noted as ingested."""
@@ -65,10 +74,10 @@ def run(
     """
     spark, steps = warehouse.spark, _Steps(warehouse, legacy, on_step)
     run_together(spark, *(partial(steps.ingest, feed, landing[feed], evolve) for feed in FEEDS))
-    run_together(spark, steps.clean_orders, steps.clean_customers_and_keep_history)
+    run_together(spark, steps.clean_orders_and_keep_totals, steps.clean_customers_and_keep_history)
     run_together(spark, steps.report_revenue, steps.report_products)
     if not steps.report.violation:
-        steps.report_customers(run_date or spark.sql("SELECT current_date()").first()[0])
+        steps.report_customers(run_date or today(spark))
     return steps.report
 
 
@@ -86,12 +95,17 @@ class _Steps:
         name, on_written = feed.bronze_table, partial(self.on_step, wrote(feed))
         self.report.ingested[name] = bronze.ingest(self.warehouse, feed, folder, evolve=evolve, on_written=on_written)
         table = self.warehouse.table(name)
-        self.bronze_states[feed] = f"{table.location} through batch {table.last_batch()}"
+        self.bronze_states[feed] = f"{table.location} through batch {table.sealed_batch}"
         self._finish(name)
 
-    def clean_orders(self) -> None:
-        silver.extend_orders(self.warehouse, self.warehouse.table(ORDERS.bronze_table), self.legacy)
+    def clean_orders_and_keep_totals(self) -> None:
+        orders = silver.extend_orders(self.warehouse, self.warehouse.table(ORDERS.bronze_table), self.legacy)
         self._finish(silver.ORDERS_TABLE)
+        updates = [
+            partial(totals.keep, orders, self._totals(name), f"The exact totals behind {name}")
+            for name, totals in (LEGACY_REPORT_TOTALS if self.legacy else REPORT_TOTALS).items()
+        ]
+        run_together(self.warehouse.spark, *updates)
 
     def clean_customers_and_keep_history(self) -> None:
         raw = self.warehouse.read(CUSTOMERS.bronze_table)
@@ -107,25 +121,32 @@ class _Steps:
         self._finish(HISTORY_TABLE)
 
     def report_revenue(self) -> None:
-        self._report(gold.DAILY_REVENUE_TABLE, gold.daily_revenue)
+        self._report(gold.DAILY_REVENUE_TABLE, gold.revenue_figures, self._totals(gold.DAILY_REVENUE_TABLE))
 
     def report_products(self) -> None:
-        self._report(gold.TOP_PRODUCTS_TABLE, gold.legacy_top_products if self.legacy else gold.top_products)
+        if self.legacy:
+            self._report(gold.TOP_PRODUCTS_TABLE, gold.legacy_product_figures, self._totals(gold.TOP_PRODUCTS_TABLE))
+        else:
+            self._report(gold.TOP_PRODUCTS_TABLE, gold.top_products, self.warehouse.table(silver.ORDERS_TABLE))
 
     def report_customers(self, run_date: date) -> None:
+        read = self.warehouse.read
         if self.legacy:
-            build = partial(gold.legacy_customer_360, versions=self.warehouse.read(HISTORY_TABLE))
+            build = partial(gold.legacy_customer_figures, versions=read(HISTORY_TABLE), run_date=run_date)
             inputs = [self.warehouse.table(TIMELINE_TABLE).location, self.bronze_states[CHANGES]]
         else:
-            build = partial(gold.customer_360, customers=self.warehouse.read(silver.CUSTOMERS_TABLE))
+            build = partial(gold.customer_figures, customers=read(silver.CUSTOMERS_TABLE), run_date=run_date)
             inputs = [self.bronze_states[CUSTOMERS]]
-        self._report(gold.CUSTOMER_360_TABLE, partial(build, run_date=run_date), *inputs, str(run_date))
+        self._report(gold.CUSTOMER_360_TABLE, build, self._totals(gold.CUSTOMER_360_TABLE), *inputs, str(run_date))
+
+    def _totals(self, report: str) -> Table:
+        return self.warehouse.table(f"{report}_totals")
 
-    def _report(self, name: str, build: Callable[[DataFrame], DataFrame], *more_inputs: str) -> None:
-        """Refresh a gold table with what ``build`` makes of silver orders."""
+    def _report(self, name: str, build: Callable[[DataFrame], DataFrame], source: Table, *more_inputs: str) -> None:
+        """Refresh a gold table with what ``build`` makes of ``source``, which is silver orders or their totals."""
 
         def publish() -> None:
-            gold.publish(self.warehouse, name, build(self.warehouse.read(silver.ORDERS_TABLE)))
+            gold.publish(self.warehouse, name, build(source.read()))
 
         self._refresh(name, publish, self.bronze_states[ORDERS], *more_inputs)
 

@@ -55,7 +55,7 @@ def publish_repairs(warehouse: Warehouse, raw: DataFrame) -> Table:
 
 def repair_gains(repairs: DataFrame) -> DataFrame:
     """How many sales, how much revenue and how many dates accepting each kind of stored repair would add."""
-    is_sale = (silver.is_fulfilled() & silver.is_valid()).eqNullSafe(True)
+    is_sale = F.expr(f"({silver.IS_SALE}) IS TRUE")
 
     def worth(raw: DataFrame, sign: int) -> DataFrame:
         return silver.clean_orders(raw).select(

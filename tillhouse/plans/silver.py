@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.functions.parsing import to_date, to_flag, to_price, to_quantity
+from tillhouse.operators.increments import Backlog
 from tillhouse.operators.quality import (
     Action,
     Rule,
     RuleCount,
     RuleViolation,
     broken_rule_names,
-    is_kept,
+    keep_condition,
     warn_only,
     write_checked,
 )
@@ -43,8 +44,10 @@ CUSTOMER_RULES = (
     Rule("email has @", "email LIKE '%@%'"),
 )
 
-# The statuses of an order that counts as revenue.
-FULFILLED_STATUSES = ("completed", "shipped")
+# A typed order is valid if no rule drops it, and counts as revenue if it has one of these two statuses.
+IS_VALID = keep_condition(ORDER_RULES)
+IS_FULFILLED = "order_status IN ('completed', 'shipped')"
+IS_SALE = f"{IS_FULFILLED} AND {IS_VALID}"
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -61,34 +64,24 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_valid() -> Column:
-    """Whether a typed order has a positive quantity and price."""
-    return is_kept(ORDER_RULES)
-
-
-def is_fulfilled() -> Column:
-    return F.col("order_status").isin(*FULFILLED_STATUSES)
-
-
 def valid_orders(orders: DataFrame) -> DataFrame:
-    return orders.where(is_valid())
+    """The typed orders that have a positive quantity and price."""
+    return orders.where(IS_VALID)
 
 
 def sales(orders: DataFrame) -> DataFrame:
     """The typed orders that are both fulfilled and valid."""
-    return orders.where(is_fulfilled() & is_valid())
+    return orders.where(IS_SALE)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Type the signup date and the active flag, and bring tier and city into one case. Nothing is trimmed."""
-    return raw.select(*CUSTOMERS.columns).withColumns(
-        {
-            "signup_date": to_date("signup_date"),
-            "tier": F.upper("tier"),
-            "city": F.initcap("city"),
-            "is_active": to_flag("is_active"),
-        }
-    )
+    return raw.select(*CUSTOMERS.columns).withColumns({"signup_date": to_date("signup_date"), **standard_attributes()})
+
+
+def standard_attributes() -> dict[str, Column]:
+    """The tier in upper case, the city with its words capitalized, and the active flag as a boolean."""
+    return {"tier": F.upper("tier"), "city": F.initcap("city"), "is_active": to_flag("is_active")}
 
 
 def as_initial_changes(customers: DataFrame) -> DataFrame:
@@ -119,21 +112,9 @@ def extend_orders(warehouse: Warehouse, bronze: Table, legacy: bool = False) ->
     """
     table = warehouse.table(ORDERS_TABLE)
     rules = warn_only(ORDER_RULES) if legacy else ORDER_RULES
-    made_from = [bronze.location, *(rule.condition for rule in rules if rule.action == Action.DROP)]
-    is_current = table.properties.get("made_from") == made_from
-    done, newest = table.properties["last_batch"] if is_current else -1, bronze.last_batch()
-    if is_current and done == newest:
-        return table
-
-    def write(kept: DataFrame) -> None:
-        if is_current:
-            table.replace_partitions(kept)
-            table.set_properties(last_batch=newest)
-        else:
-            table.replace(kept, ORDERS_COMMENT, [BATCH], made_from=made_from, last_batch=newest)
-
-    orders = clean_orders(bronze.read().where(F.col(BATCH) > done)).select(*ORDER_COLUMNS, BATCH)
-    write_under_rules(warehouse, "orders", orders, rules, write)
+    if backlog := Backlog(bronze, table, keep_condition(rules)):
+        orders = clean_orders(backlog.rows()).select(*ORDER_COLUMNS, BATCH)
+        write_under_rules(warehouse, "orders", orders, rules, lambda kept: backlog.extend(kept, ORDERS_COMMENT))
     return table
 
 
@@ -157,7 +138,7 @@ def publish_quarantine(warehouse: Warehouse, raw: DataFrame) -> Table:
     failing = orders.select(
         "_raw.*",
         broken_rule_names(ORDER_RULES).alias("failed_rules"),
-        (~is_valid().eqNullSafe(True)).alias("dropped"),
+        F.expr(f"({IS_VALID}) IS NOT TRUE AS dropped"),
     ).where("failed_rules != ''")
     return warehouse.table(QUARANTINE_TABLE).replace(failing, "Raw orders that break a quality rule")
 

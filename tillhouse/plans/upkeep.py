@@ -34,6 +34,11 @@ NEWEST_ORDER = (
 )
 
 
+def newest_per_order(raw: DataFrame) -> DataFrame:
+    """The current row of every order id among raw orders."""
+    return greatest_per_key(raw, ["order_id"], NEWEST_ORDER)
+
+
 def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFrame:
     """Keep one raw row per order, the one that landed last, and return the table.
 
@@ -41,13 +46,8 @@ def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFra
     """
     orders = raw.select(*ORDERS.columns, LANDED_AT)
     schema = orders.schema.toDDL()
-    latest = MergedTable.by_id(
-        warehouse.table(LATEST_ORDERS_TABLE),
-        schema,
-        "The row of each order that landed last",
-        ["order_id"],
-        lambda rows: greatest_per_key(rows, ["order_id"], NEWEST_ORDER),
-    )
+    comment = "The row of each order that landed last"
+    latest = MergedTable.by_id(warehouse.table(LATEST_ORDERS_TABLE), schema, comment, ["order_id"], newest_per_order)
     set_aside = warehouse.table(ORDERS_WITHOUT_ID_TABLE)
     set_aside.ensure(f"{schema}, {BATCH} bigint", "Order rows that came without an order id", [BATCH])
     run_together(
@@ -98,7 +98,7 @@ class RunningDailyRevenue:
 
     def fold_in(self, orders: DataFrame, load_id: int) -> None:
         """Add typed orders. Load ids must ascend, and a load that is repeated is ignored."""
-        gains = gold.revenue_totals(orders, F.count("*").alias("_rows_gained"))
+        gains = gold.REVENUE_TOTALS.of(orders, F.count("*").alias("_rows_gained"))
         self._totals.merge(gains.withColumn("_changed_by", F.lit(load_id)), load_id)
 
     def changes_of(self, load_id: int) -> DataFrame:
@@ -125,4 +125,4 @@ class RunningDailyRevenue:
                 "IF(count(*) > 1, min_by(order_count, _changed_by), coalesce(max(_orders_before), 0))"
             ).alias("_orders_before"),
         )
-        return gold.with_revenue_figures(totals, *(name for name in totals.columns if name.startswith("_")))
+        return gold.revenue_figures(totals, *(name for name in totals.columns if name.startswith("_")))

@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.analytics import audits
-from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, LANDED_AT, ORDERS
-from tillhouse.functions.parsing import to_date, to_instant
-from tillhouse.operators.keyed import union_all
+from tillhouse.analytics import audits, monitoring, redelivery
+from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS
 from tillhouse.plans import gold
 from tillhouse.queries.inputs import HISTORY_SQL, TYPED_ORDERS_SQL, date_sql, instant_sql, typed_customers, typed_orders
+from tillhouse.queries.silver import ORDERS_LATEST_UPSERT_SQL
 from tillhouse.sources.dataset import read_records
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, lengths and the most frequent value of every column of the three feeds."""
-    return audits.column_profile(
-        {feed.raw_table: read_records(spark, data_dir, feed).select(*feed.columns) for feed in FEEDS}
-    )
+    return monitoring.column_profile({feed: read_records(spark, data_dir, feed) for feed in FEEDS})
 
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -54,7 +50,7 @@ FROM typed_orders GROUP BY month_start"""
 
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that came more than once, and the revenue that the reports count twice for them."""
-    return audits.duplicate_orders(read_records(spark, data_dir, ORDERS))
+    return redelivery.duplicate_orders(read_records(spark, data_dir, ORDERS))
 
 
 DUPLICATE_ORDER_AUDIT_SQL = f"""
@@ -67,9 +63,38 @@ FROM (SELECT *, IF(is_valid AND is_fulfilled, total_amount, NULL) AS sale FROM t
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sales as delivered, next to those that stand if every order counts once, in its last status."""
+    return redelivery.net_revenue(read_records(spark, data_dir, ORDERS))
+
+
+NET_DAILY_REVENUE_SQL = f"""
+WITH standing AS (({ORDERS_LATEST_UPSERT_SQL}) UNION ALL FROM orders_raw WHERE order_id IS NULL),
+gross AS (WITH {TYPED_ORDERS_SQL} SELECT order_date, count(*) AS n, sum(total_amount) AS amount FROM sales GROUP BY 1),
+net AS (WITH orders_raw AS (FROM standing), {TYPED_ORDERS_SQL}
+        SELECT order_date, count(*) AS n, sum(total_amount) AS amount FROM sales GROUP BY 1)
+SELECT gross.order_date, gross.n AS gross_sales, gross.amount::DOUBLE AS gross_revenue,
+       coalesce(net.n, 0) AS net_sales, coalesce(net.amount, 0)::DOUBLE AS net_revenue
+FROM gross LEFT JOIN net ON gross.order_date IS NOT DISTINCT FROM net.order_date"""
+
+
+def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that pass the rules although their price is far from their product's usual one."""
+    return audits.price_outliers(typed_orders(spark, data_dir))
+
+
+ORDER_PRICE_OUTLIERS_SQL = f"""
+WITH {TYPED_ORDERS_SQL},
+usual AS (
+    SELECT product_id, unit_price AS usual_price FROM valid_orders GROUP BY 1, 2
+    QUALIFY 1 = row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, unit_price DESC))
+SELECT product_id, order_id, order_date, quantity, unit_price, usual_price
+FROM valid_orders JOIN usual USING (product_id) WHERE unit_price > 3 * usual_price OR 3 * unit_price < usual_price"""
+
+
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which statuses re-sent orders move between, and how long after the row before."""
-    return audits.status_changes(read_records(spark, data_dir, ORDERS))
+    return redelivery.status_changes(read_records(spark, data_dir, ORDERS))
 
 
 ORDER_STATUS_CHANGES_SQL = """
@@ -117,14 +142,7 @@ FROM ranked_events LEFT JOIN states USING (customer_id, __START_AT) WHERE from_f
 
 def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, and how far out of order, orders and customer changes arrive."""
-    times = {ORDERS: to_date("order_date").cast("timestamp_ntz"), CHANGES: to_instant("cdc_timestamp")}
-    arrivals = [
-        read_records(spark, data_dir, feed).select(
-            F.lit(feed.name).alias("feed"), "customer_id", LANDED_AT, time.alias("happened_at")
-        )
-        for feed, time in times.items()
-    ]
-    return audits.lateness(union_all(arrivals))
+    return monitoring.lateness(read_records(spark, data_dir, ORDERS), read_records(spark, data_dir, CHANGES))
 
 
 FEED_LATENESS_REPORT_SQL = f"""
@@ -145,3 +163,49 @@ SELECT feed, delay_days, row_count,
         FROM delays o WHERE o.feed = d.feed AND o.delay_days IS NOT NULL) AS share_within,
        out_of_order_rows
 FROM delays d"""
+
+
+def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per landing day, with an alert on days that are silent or far from their usual volume."""
+    return monitoring.volume_alerts({feed: read_records(spark, data_dir, feed) for feed in FEEDS})
+
+
+LANDING_DAYS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed.name}' AS feed, landed_at::DATE AS landing_date, count(*) AS n FROM {feed.raw_table} GROUP BY 2"
+    for feed in FEEDS
+)
+
+FEED_VOLUME_ALERTS_SQL = f"""
+WITH landings AS ({LANDING_DAYS_SQL}),
+days AS (
+    SELECT feed, landing_date, coalesce(n, 0) AS row_count
+    FROM (SELECT feed, unnest(generate_series(min(landing_date), max(landing_date), INTERVAL 1 DAY))::DATE landing_date
+          FROM landings GROUP BY feed)
+    LEFT JOIN landings USING (feed, landing_date)),
+compared AS (
+    SELECT d.feed, d.landing_date, d.row_count, IF(count(e.feed) = 4, median(e.row_count), NULL) AS usual_rows
+    FROM days d LEFT JOIN days e ON e.feed = d.feed AND d.landing_date - e.landing_date IN (7, 14, 21, 28)
+    GROUP BY 1, 2, 3)
+SELECT *, IF(usual_rows > 0, CASE WHEN row_count = 0 THEN 'silent' WHEN 2 * row_count < usual_rows THEN 'drop'
+                                  WHEN row_count > 2 * usual_rows THEN 'surge' END, NULL) AS alert
+FROM compared"""
+
+
+def order_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of statuses, payment methods and cities in the order feed moves from month to month."""
+    return monitoring.value_drift(read_records(spark, data_dir, ORDERS), monitoring.ORDER_CATEGORIES)
+
+
+ORDER_FEED_DRIFT_SQL = """
+WITH shares AS (
+    SELECT date_trunc('month', landed_at)::DATE AS month_start, column_name, [value] AS boxed,
+           count(*) / sum(count(*)) OVER (PARTITION BY month_start, column_name) AS share
+    FROM orders_raw UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_status, payment_method, shipping_city))
+    GROUP BY month_start, column_name, value),
+earlier AS (SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, column_name, boxed, share AS was FROM shares),
+moves AS (
+    SELECT *, coalesce(share, 0) - coalesce(was, 0) AS gain
+    FROM shares FULL JOIN earlier USING (month_start, column_name, boxed))
+SELECT month_start, column_name, sum(abs(gain)) / 2 AS drift, count(*) - count(was) AS new_values,
+       first(boxed[1] ORDER BY gain DESC, boxed[1] NULLS FIRST) AS rising_value, max(gain) AS rise
+FROM moves GROUP BY 1, 2 HAVING count(share) > 0 AND count(was) > 0"""

@@ -7,7 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.audits import redelivered_files
+from tillhouse.analytics.redelivery import redelivered_files
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, LANDED_AT, ORDERS, Feed
 from tillhouse.plans import bronze, file_checks
 from tillhouse.queries.inputs import (

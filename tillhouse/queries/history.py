@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics import dimension
 from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES, CUSTOMERS
 from tillhouse.operators.history import END, START
 from tillhouse.plans import silver, validation
@@ -15,11 +16,14 @@ from tillhouse.queries.inputs import (
     HISTORY_SQL,
     LAST_QUARTER,
     MID_YEAR,
+    STANDARD_ATTRIBUTES_SQL,
     TYPED_ORDERS_SQL,
+    busy_customers,
     history,
     history_sql,
     in_force_sql,
     publish_history,
+    typed_customers,
     typed_orders,
 )
 from tillhouse.sources.dataset import read_records
@@ -135,24 +139,60 @@ def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(spark, data_dir).net_changes(MID_YEAR, NEW_YEAR, CUSTOMER_ATTRIBUTES)
 
 
-CUSTOMER_SNAPSHOT_DIFF_SQL = f"""
+def state_sql(moment: date, rows: str = "true") -> str:
+    """A SELECT of the customers at an instant, by the snapshot and change rows that meet a condition."""
+    in_force = in_force_sql("history", f"TIMESTAMP '{moment}'")
+    return f"WITH {history_sql(rows, rows)} SELECT customer_id, {ATTRIBUTES_SQL} FROM history WHERE {in_force}"
+
+
+def changes_between_sql(earlier: str, later: str) -> str:
+    return f"""
+    WITH earlier AS ({earlier}), later AS ({later})
+    SELECT customer_id, IF(customer_id IN (SELECT customer_id FROM earlier), 'UPDATE', 'INSERT') AS operation,
+           {ATTRIBUTES_SQL}
+    FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL
+    SELECT customer_id, 'DELETE', {ATTRIBUTES_SQL} FROM earlier ANTI JOIN later USING (customer_id)"""
+
+
+CUSTOMER_SNAPSHOT_DIFF_SQL = changes_between_sql(state_sql(MID_YEAR), state_sql(NEW_YEAR))
+
+
+def customer_backdated_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that late changes make to the copy of the customers that was taken at mid-year."""
+    snapshot, changes = (read_records(spark, data_dir, feed) for feed in (CUSTOMERS, CHANGES))
+    known = customer_events(silver.clean_customers(landed_before(snapshot, MID_YEAR)), landed_before(changes, MID_YEAR))
+    return dimension.backdated_corrections(known, customer_events(silver.clean_customers(snapshot), changes), MID_YEAR)
+
+
+CUSTOMER_BACKDATED_CORRECTIONS_SQL = changes_between_sql(state_sql(MID_YEAR, MID_YEAR_ROWS_SQL), state_sql(MID_YEAR))
+
+
+def customer_history_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history in one spelling, with a signup date on every version and no version that changes nothing."""
+    return dimension.conformed_history(history(spark, data_dir), typed_customers(spark, data_dir))
+
+
+CUSTOMER_HISTORY_CONFORMED_SQL = f"""
 WITH {HISTORY_SQL},
-earlier AS (
-    SELECT customer_id, {ATTRIBUTES_SQL} FROM history WHERE {in_force_sql("history", f"TIMESTAMP '{MID_YEAR}'")}),
-later AS (
-    SELECT customer_id, {ATTRIBUTES_SQL} FROM history WHERE {in_force_sql("history", f"TIMESTAMP '{NEW_YEAR}'")})
-SELECT customer_id, IF(customer_id IN (SELECT customer_id FROM earlier), 'UPDATE', 'INSERT') AS operation,
-       {ATTRIBUTES_SQL}
-FROM (FROM later EXCEPT FROM earlier)
-UNION ALL
-SELECT customer_id, 'DELETE', {ATTRIBUTES_SQL} FROM earlier ANTI JOIN later USING (customer_id)"""
+marked AS (
+    SELECT *, lag(__END_AT) OVER w IS DISTINCT FROM __START_AT
+              OR lag(({ATTRIBUTES_SQL})) OVER w IS DISTINCT FROM ({ATTRIBUTES_SQL}) AS opens
+    FROM (SELECT * REPLACE ({STANDARD_ATTRIBUTES_SQL}) FROM history)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY __START_AT)),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY __START_AT) AS version,
+           (SELECT min(signup_date) FROM typed_customers c WHERE c.customer_id = marked.customer_id) AS signup
+    FROM marked)
+SELECT customer_id, {ATTRIBUTES_SQL}, signup AS signup_date, min(__START_AT) AS __START_AT,
+       last(__END_AT ORDER BY numbered.__START_AT) AS __END_AT, count(*) AS version_count
+FROM numbered GROUP BY customer_id, version, {ATTRIBUTES_SQL}, signup"""
 
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's tier and city as they were at the end of the order date."""
-    orders = typed_orders(spark, data_dir).select("order_id", "customer_id", "order_date", "total_amount")
-    attached = history(spark, data_dir).attach_to(orders, "order_date", ["tier", "city", START])
-    return attached.select(*orders.columns, "then.tier", "then.city", F.col(f"then.{START}").alias("version_start"))
+    orders, hot = typed_orders(spark, data_dir), busy_customers(spark, data_dir)
+    return dimension.orders_with_version(orders, history(spark, data_dir), hot)
 
 
 END_OF_ORDER_DATE_SQL = "order_date + TIME '23:59:59'"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS, Feed
 from tillhouse.operators.history import History
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import StoredHistory, customer_events, customer_history
 from tillhouse.plans.job import landing_folders
@@ -34,6 +35,11 @@ def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_customers(read_records(spark, data_dir, CUSTOMERS))
 
 
+def busy_customers(spark: SparkSession, data_dir: str) -> HotKeys:
+    """The customers with too many orders for one task, found without typing the orders."""
+    return HotKeys.find(read_records(spark, data_dir, ORDERS), ["customer_id"])
+
+
 def history(spark: SparkSession, data_dir: str) -> History:
     """Customer history from the whole snapshot and all changes, not stored."""
     return customer_history(typed_customers(spark, data_dir), read_records(spark, data_dir, CHANGES))
@@ -93,14 +99,14 @@ typed_orders AS (
 valid_orders AS (FROM typed_orders WHERE is_valid),
 sales AS (FROM valid_orders WHERE is_fulfilled)"""
 
+STANDARD_ATTRIBUTES_SQL = """
+    upper(tier) AS tier,
+    array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(city, ' ')], ' ') AS city,
+    CASE lower(trim(is_active, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active"""
+
 TYPED_CUSTOMERS_SQL = f"""
 typed_customers AS (
-    SELECT * REPLACE (
-        {date_sql("signup_date")} AS signup_date,
-        upper(tier) AS tier,
-        array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(city, ' ')], ' ') AS city,
-        CASE lower(trim(is_active, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active)
-    FROM customers_raw)"""
+    SELECT * REPLACE ({date_sql("signup_date")} AS signup_date, {STANDARD_ATTRIBUTES_SQL}) FROM customers_raw)"""
 
 
 def history_sql(snapshot_rows: str = "true", change_rows: str = "true") -> str:

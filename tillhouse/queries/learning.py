@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import rfm_measures
 from tillhouse.analytics.identity import identity_clusters
 from tillhouse.feeds import CHANGES, CUSTOMERS
 from tillhouse.models.customer_matching import match_customers
@@ -15,10 +13,9 @@ from tillhouse.models.next_quarter import predict_repurchase, predict_spend
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.return_risk import predict_returns
 from tillhouse.models.revenue_forecast import forecast_revenue
-from tillhouse.models.value_clusters import ValueClusters
+from tillhouse.models.value_clusters import cluster_customers
 from tillhouse.operators.keyed import union_all
 from tillhouse.queries.inputs import LAST_QUARTER, RUN_DATE, typed_orders
-from tillhouse.scratch import stage
 from tillhouse.sources.dataset import read_records
 from tillhouse.sources.warehouse import Warehouse
 
@@ -51,9 +48,7 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five customer segments from recency, frequency and value, and assign every ordering customer."""
-    customers = rfm_measures(typed_orders(spark, data_dir), RUN_DATE)
-    customers = stage(customers.withColumn("lifetime_value", F.col("lifetime_value").cast("double")))
-    return ValueClusters(Warehouse.private(spark)).fit(customers).assign(customers)
+    return cluster_customers(Warehouse.private(spark), typed_orders(spark, data_dir), RUN_DATE)
 
 
 def customer_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

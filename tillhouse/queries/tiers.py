@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import tiers
 from tillhouse.queries.history import END_OF_ORDER_DATE_SQL
-from tillhouse.queries.inputs import HISTORY_SQL, TYPED_ORDERS_SQL, history, in_force_sql, typed_orders
+from tillhouse.queries.inputs import HISTORY_SQL, TYPED_ORDERS_SQL, busy_customers, history, in_force_sql, typed_orders
 
 SUCCESSIONS_SQL = "history v JOIN history p ON p.customer_id = v.customer_id AND p.__END_AT = v.__START_AT"
 
 
 def revenue_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the tier that customers held when they ordered, against the tier that they hold now."""
-    return tiers.revenue_by_tier(typed_orders(spark, data_dir), history(spark, data_dir))
+    orders, hot = typed_orders(spark, data_dir), busy_customers(spark, data_dir)
+    return tiers.revenue_by_tier(orders, history(spark, data_dir), hot)
 
 
 REVENUE_BY_TIER_AT_ORDER_TIME_SQL = f"""

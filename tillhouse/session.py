@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -34,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session that shares the catalog and settings of ``spark``, except for those given. ``spark`` is unchanged."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's idea of the size of ``rows``, at no cost. For a scan it is the size of the files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -49,6 +60,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def today(spark: SparkSession) -> date:
+    """The date in the session's time zone."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few known rows. They travel inside the plan, so reading them starts no Python worker."""
     struct = StructType.fromDDL(schema)

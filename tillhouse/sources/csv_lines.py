@@ -7,37 +7,55 @@ and every line is then joined to its file's header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import LANDED_AT
+from tillhouse.feeds import LANDED_AT, Feed
 from tillhouse.functions.csv_fields import field_value, split_fields, unquote
-from tillhouse.session import estimated_bytes
+from tillhouse.operators.keyed import union_all
+from tillhouse.session import with_settings
 from tillhouse.sources.files import Folder
 
 SOURCE_FILE = "_source_file"
 
-# The most files in one micro-batch. It bounds the per-file tables that are broadcast below.
+# The most files of a feed in one micro-batch. It bounds the per-file tables that are broadcast below.
 FILES_PER_BATCH = 20_000
 
-# Small files are read together until a task has about this much, so that they do not become small table files.
-BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as parsing this many bytes. Spark assumes 4 MB, and would then deal small
+# files out by their number, with all the largest in one task.
+FILE_OPENING_BYTES = 8_192
+
+# A batch gets more tasks than this only if it fills them, so that a large cluster writes no tiny table files.
+TASKS_FOR_A_SMALL_BATCH = 64
 
 # One file with a wildcard character in its name makes Spark's file source read all files of its batch twice.
 NAMES_WITH_WILDCARDS = r"*[\{\}\[\]\*\?\\]*"
 
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+def stream_lines(
+    spark: SparkSession, landing: Mapping[Feed, str], files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of the files that land in the feeds' folders. Give each micro-batch of it to ``CsvBatch``."""
+    tasks = min(spark.sparkContext.defaultParallelism, TASKS_FOR_A_SMALL_BATCH)
+    settings = {
+        "spark.sql.files.openCostInBytes": FILE_OPENING_BYTES,
+        "spark.sql.files.minPartitionNum": tasks,
+        # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    session = with_settings(spark, settings)
+    # A checkpoint knows its sources by position, so their order must not depend on the caller's.
+    feeds = sorted(landing, key=lambda feed: feed.name)
+    return union_all(
+        _folder_lines(session, landing[feed], files_per_batch).withColumn("feed", F.lit(feed.name)) for feed in feeds
+    )
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the files that land in ``folder``. Give each micro-batch of it to ``CsvBatch``."""
+
+def _folder_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     if misnamed := Folder(spark, folder).glob(NAMES_WITH_WILDCARDS):
         raise ValueError(f"Rename {misnamed[0]!r} in {folder}: file names must not have wildcard characters.")
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-        # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
-        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     # By default the file source skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.text(folder, lineSep="\n").selectExpr(
@@ -57,8 +75,7 @@ class CsvBatch:
 
     def __init__(self, lines: DataFrame) -> None:
         self._file = [name for name in lines.columns if name not in ("split_start", "line")]
-        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, estimated_bytes(lines) // BYTES_PER_TASK)
-        self._lines = lines.withColumn("position", F.monotonically_increasing_id()).coalesce(min(tasks, 2**31 - 1))
+        self._lines = lines.withColumn("position", F.monotonically_increasing_id())
 
     def splits(self) -> DataFrame:
         """Per split of a file: its ``lines`` and ``filled_lines``, its ``last_position`` and first filled line."""

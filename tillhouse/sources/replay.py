@@ -48,6 +48,7 @@ def deliver_records(warehouse: Warehouse, feed: Feed, parts: Sequence[DataFrame]
     for batch_id, folder in enumerate(waiting, table.last_batch() + 1):
         warehouse.folder.move(folder, f"{table.location}/{BATCH}={batch_id}")
         spark.sql(f"ALTER TABLE {table.name} ADD PARTITION ({BATCH} = {batch_id})")
+        table.seal(batch_id)
         yield table
 
 

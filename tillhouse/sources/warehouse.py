@@ -127,7 +127,9 @@ class Table:
         return self.spark.table(self.name)
 
     def read_stream(self) -> DataFrame:
-        """The rows appended to the table, as a stream."""
+        """The batches appended to the table, as a stream. They must all be sealed."""
+        if self.last_batch() > self.sealed_batch:
+            raise RuntimeError(f"The last load of {self.name} was interrupted. Run it again before following it.")
         return self.spark.readStream.table(self.name)
 
     def partitions(self) -> list[str]:
@@ -138,6 +140,16 @@ class Table:
         """The newest batch of a table that is partitioned by ``BATCH``, or -1 if it has no rows."""
         return max((int(name.removeprefix(f"{BATCH}=")) for name in self.partitions()), default=-1)
 
+    @property
+    def sealed_batch(self) -> int:
+        """The newest batch that other tables may be derived from, or -1."""
+        return self.properties.get("sealed_batch", -1)
+
+    def seal(self, batch_id: int) -> None:
+        """Promise that no batch up to this one will be replayed. A stream would read a replayed batch twice."""
+        if batch_id > self.sealed_batch:
+            self.set_properties(sealed_batch=batch_id)
+
     def ensure(
         self, schema: StructType | str, comment: str, partition_by: Sequence[str] = (), **properties: Any
     ) -> Table:
