@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -21,14 +22,23 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.shuffle.partitions": 4,
 }
 
+# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler, in little memory, and with a cheap
+# way to start the ``chmod`` process that Hadoop runs for every local file.
+SMALL_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn400m",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler, and in small pages of memory.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
+        "spark.driver.extraJavaOptions": " ".join(SMALL_JOB_OPTIONS),
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",

@@ -8,10 +8,12 @@ import pytest
 
 from tests.builders import raw
 from tests.compare import data_files, rows
+from tillhouse.analytics.tiers import project_tier_mix
 from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
 from tillhouse.operators.history import END, START, ChangeRules, History
 from tillhouse.plans import silver, validation
 from tillhouse.plans.customer_history import StoredHistory, change_events, customer_history, update_current_customers
+from tillhouse.queries import inputs
 from tillhouse.session import small_frame
 
 SIGNUP = datetime(2022, 1, 1)
@@ -152,3 +154,11 @@ def test_the_integrity_check_finds_overlaps_and_empty_versions(spark):
     versions = small_frame(spark, periods, f"id int, {START} timestamp_ntz, {END} timestamp_ntz")
     findings = History(versions, ["id"]).integrity()
     assert rows(findings) == [("first", 1, 1, False), ("never_in_force", 1, 1, True), ("overlaps_earlier", 2, 1, True)]
+
+
+def test_a_tier_model_that_is_too_large_for_memory_is_projected_to_the_same_figures(spark, odd_data):
+    def project(**options) -> dict:
+        mix = project_tier_mix(inputs.history(spark, odd_data), date(2025, 1, 1), date(2026, 1, 1), 3, **options)
+        return {(month, state): customers for month, state, customers in mix.collect()}
+
+    assert project(small_model=1) == pytest.approx(project())

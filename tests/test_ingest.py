@@ -98,6 +98,13 @@ def test_the_largest_files_go_to_different_tasks_and_the_session_keeps_its_setti
     assert spark.conf.getAll == settings
 
 
+def test_ingestion_shows_among_the_streams_of_the_callers_session(spark, warehouse, folder):
+    land(folder, "a.csv", "id\n1\n")
+    active = []
+    bronze.ingest(warehouse, FEED, folder, on_written=lambda: active.extend(spark.streams.active))
+    assert len(active) == 1
+
+
 def test_new_columns_widen_the_table(warehouse, folder):
     land(folder, "a.csv", "id,name\n1,bolt\n")
     bronze.ingest(warehouse, FEED, folder, evolve=True)

@@ -1,9 +1,11 @@
 """A merge counts every batch once and rewrites only the partitions that it touches."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from tests.builders import Interrupted
 from tests.compare import data_files, rows
 from tillhouse.operators.keyed import sum_per_key
 from tillhouse.operators.merge import PART, MergedTable, is_small_batch
@@ -51,3 +53,17 @@ def test_a_small_batch_is_combined_only_with_the_rows_of_its_own_keys(spark, war
     assert combined == [5_000, 3]
     assert merged.read().count() == 5_001
     assert rows(merged.read().where("total > 1")) == [("K4000000", 2), ("new", 7)]
+
+
+def test_a_partition_that_was_lost_in_the_midst_of_its_swap_is_noticed(spark, totals, monkeypatch, tmp_path):
+    def crash_before_the_new_files_are_in(_):
+        Path(f"{totals.table.location.removeprefix('file:')}/{PART}=202503").rename(tmp_path / "lost")
+        raise Interrupted
+
+    batch = small_frame(spark, [(MARCH, 1)], SCHEMA)
+    totals.merge(batch, 0)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(totals.table, "replace_partitions", crash_before_the_new_files_are_in)
+        totals.merge(batch, 1)
+    with pytest.raises(RuntimeError, match=f"has lost {PART}=202503"):
+        totals.merge(batch, 1)

@@ -177,13 +177,14 @@ def test_matching_finds_planted_second_accounts_and_leaves_strangers_apart(spark
             account(f"A{number}", me, f"{given} {family}h", email, "Elsewhere")
         elif number < 45:
             account(f" m{number}", me, None, None, city)
-    assert dict(rows(match_customers(warehouse, raw(spark, CUSTOMERS, *records)), "customer_id", "master_id")) == masters
+    matched = match_customers(warehouse, raw(spark, CUSTOMERS, *records))
+    assert dict(rows(matched, "customer_id", "master_id")) == masters
     assert not warehouse.read(RULES_TABLE).where("is_used").isEmpty()
 
 
 def test_matching_learns_that_a_common_name_in_one_city_means_nothing(spark, warehouse):
     strangers = [
-        {"customer_id": f"C{n}", "customer_name": f"Sam {'ABC'[n % 3]}", "email": f"u{n}@mail.example", "city": f"{n % 2}"}
+        dict(customer_id=f"C{n}", customer_name=f"Sam {'ABC'[n % 3]}", email=f"u{n}@mail.example", city=f"{n % 2}")
         for n in range(120)
     ]
     assert {row.account_count for row in match_customers(warehouse, raw(spark, CUSTOMERS, *strangers)).collect()} == {1}
@@ -202,8 +203,10 @@ FIXED_PARTS = {
     learning.customer_spend_forecast: (
         "predicted_spend >= 0 AND predicted_spend < double('inf')",
         f"""SELECT customer_id,
-                   sum(IF(order_date BETWEEN '2025-07-01' AND '2025-09-30', total_amount, 0))::DOUBLE last_quarter_spend,
-                   sum(IF(order_date BETWEEN '2025-10-01' AND '2025-12-31', total_amount, 0))::DOUBLE actual_spend
+                   sum(IF(order_date BETWEEN '2025-07-01' AND '2025-09-30', total_amount, 0))::DOUBLE
+                       AS last_quarter_spend,
+                   sum(IF(order_date BETWEEN '2025-10-01' AND '2025-12-31', total_amount, 0))::DOUBLE
+                       AS actual_spend
             FROM {PAST_CUSTOMERS}""",
     ),
     learning.customer_value_clusters: (

@@ -43,6 +43,15 @@ def test_a_new_catalog_finds_tables_partitions_views_and_properties(spark, wareh
     assert rows(again.read("gold.even_numbers")) == [(2,), (2,)]
 
 
+def test_a_view_is_found_by_its_own_name_and_dropped_with_its_table(spark, warehouse):
+    warehouse.table(NAME).replace(spark.range(3), "Numbers").expose("gold.odd_numbers", "id % 2 = 1", "Odd numbers")
+    assert rows(reopen(warehouse).read("gold.odd_numbers")) == [(1,)]
+    warehouse.find("gold.odd_numbers").drop()
+    for name in (NAME, "gold.odd_numbers"):
+        with pytest.raises(LookupError, match=name):
+            warehouse.read(name)
+
+
 def test_a_drop_removes_the_files_that_this_process_made(spark, warehouse):
     other = warehouse.table("bronze.numbers").replace(spark.range(1), "Numbers")
     table = warehouse.table(NAME).replace(other.read(), "Numbers")

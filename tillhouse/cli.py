@@ -89,7 +89,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _drop(options: argparse.Namespace) -> None:
-    _warehouse(options).table(options.table).drop()
+    _warehouse(options).find(options.table).drop()
 
 
 def _query(options: argparse.Namespace) -> None:

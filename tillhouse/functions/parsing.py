@@ -62,11 +62,12 @@ def to_flag(column: str) -> Column:
 def kind_of(column: str) -> Column:
     """The name of the narrowest SQL type that the untrimmed text is written in."""
     whole, fraction = r"[+-]?\d{1,18}", r"[+-]?\d+\.\d+"
+    # Signs and digits sort before the letters, so one comparison spares most text the other patterns.
     return F.expr(
         f"""CASE WHEN `{column}` IS NULL THEN NULL
+                 WHEN `{column}` >= 'A' THEN IF({_written_as(column, "(?i)true|false")}, 'boolean', 'string')
                  WHEN {_written_as(column, whole)} THEN 'bigint'
                  WHEN {_written_as(column, fraction)} THEN 'double'
-                 WHEN {_written_as(column, "(?i)true|false")} THEN 'boolean'
                  WHEN {_written_as(column, DATE)} AND try_cast(`{column}` AS date) IS NOT NULL THEN 'date'
                  WHEN {_written_as(column, f"{DATE} {TIME_OF_DAY}")}
                       AND try_cast(`{column}` AS timestamp_ntz) IS NOT NULL THEN 'timestamp'

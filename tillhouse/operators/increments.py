@@ -16,14 +16,25 @@ from tillhouse.operators.keyed import union_all
 from tillhouse.sources.warehouse import BATCH, Table
 
 
+def state_of(table: Table) -> str:
+    """Text that changes whenever the rows of a table of batches do, or of a table derived from one."""
+    return f"{' > '.join(_lineage(table))} through batch {table.sealed_batch}"
+
+
+def _lineage(table: Table) -> list[str]:
+    """The folder of the table that all rows stem from, and the recipe of every step since."""
+    return table.properties.get("made_from", [table.location])
+
+
 class Backlog:
     """The sealed batches of ``source`` that ``derived`` lacks. ``recipe`` is any text that says how it is derived."""
 
     def __init__(self, source: Table, derived: Table, recipe: str) -> None:
         self._source, self._derived = source, derived
-        self._made_from = [*source.properties.get("made_from", [source.location]), recipe]
+        self._made_from = [*_lineage(source), recipe]
         self.starts_anew = derived.properties.get("made_from") != self._made_from
-        self._done, self._newest = -1 if self.starts_anew else derived.sealed_batch, source.sealed_batch
+        self._done = -1 if self.starts_anew else derived.sealed_batch
+        self._newest = source.sealed_batch
 
     def __bool__(self) -> bool:
         return self.starts_anew or self._done < self._newest

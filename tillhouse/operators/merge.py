@@ -109,7 +109,7 @@ class MergedTable:
         """
         batch = F.lit(batch_id).cast("bigint")
         rows = self.table.conform(rows.withColumn(BATCH, batch)).drop(PART)
-        if not self.table.partitions():
+        if not self._checked_partitions():
             self._write(self.combine(rows), batch, self.table.properties.get("buckets"))
             return
         with cached(rows) if cache else nullcontext():
@@ -118,6 +118,15 @@ class MergedTable:
                 pending = rows.where(self.part.isin(*sizes))
                 self._write(self._merged(stored, pending, sum(sizes.values())), batch, len(sizes))
 
+    def _checked_partitions(self) -> list[str]:
+        """The table's partitions, noted before any is replaced: a crash in the midst of its swap would lose it."""
+        present, noted = self.table.partitions(), self.table.properties.get("partitions", [])
+        if lost := sorted(set(noted) - set(present)):
+            raise RuntimeError(f"{self.table.name} has lost {', '.join(lost)}. Drop it, so that it is rebuilt.")
+        if present != noted:
+            self.table.set_properties(partitions=present)
+        return present
+
     def _pending_partitions(self, rows: DataFrame, batch_id: int | None) -> dict[int, int]:
         """The number of new rows in each partition that has not taken this batch in yet."""
         marks = rows.select(self.part.alias(PART), F.lit(False).alias("done"))

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS, Feed
+from tillhouse.operators.increments import state_of
 from tillhouse.operators.quality import RuleViolation
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.customer_history import HISTORY_TABLE, TIMELINE_TABLE, StoredHistory
@@ -89,17 +90,14 @@ class _Steps:
     legacy: bool
     on_step: Callable[[str], None]
     report: RunReport = field(default_factory=RunReport)
-    bronze_states: dict[Feed, str] = field(default_factory=dict)
 
     def ingest(self, feed: Feed, folder: str, evolve: bool) -> None:
         name, on_written = feed.bronze_table, partial(self.on_step, wrote(feed))
         self.report.ingested[name] = bronze.ingest(self.warehouse, feed, folder, evolve=evolve, on_written=on_written)
-        table = self.warehouse.table(name)
-        self.bronze_states[feed] = f"{table.location} through batch {table.sealed_batch}"
         self._finish(name)
 
     def clean_orders_and_keep_totals(self) -> None:
-        orders = silver.extend_orders(self.warehouse, self.warehouse.table(ORDERS.bronze_table), self.legacy)
+        orders = silver.extend_orders(self.warehouse, self._bronze(ORDERS), self.legacy)
         self._finish(silver.ORDERS_TABLE)
         updates = [
             partial(totals.keep, orders, self._totals(name), f"The exact totals behind {name}")
@@ -108,16 +106,15 @@ class _Steps:
         run_together(self.warehouse.spark, *updates)
 
     def clean_customers_and_keep_history(self) -> None:
-        raw = self.warehouse.read(CUSTOMERS.bronze_table)
-        publish = partial(silver.publish_customers, self.warehouse, raw, self.legacy)
+        publish = partial(silver.publish_customers, self.warehouse, self._bronze(CUSTOMERS).read(), self.legacy)
         try:
-            self._refresh(silver.CUSTOMERS_TABLE, publish, self.bronze_states[CUSTOMERS])
+            self._refresh(silver.CUSTOMERS_TABLE, publish, state_of(self._bronze(CUSTOMERS)))
         except RuleViolation as violation:
             self.report.violation = violation
             return
         history = StoredHistory(self.warehouse)
         history.load_snapshot_once(self.warehouse.read(silver.CUSTOMERS_TABLE))
-        history.follow(self.warehouse.table(CHANGES.bronze_table), partial(self.on_step, CHANGES_RECEIVED))
+        history.follow(self._bronze(CHANGES), partial(self.on_step, CHANGES_RECEIVED))
         self._finish(HISTORY_TABLE)
 
     def report_revenue(self) -> None:
@@ -133,12 +130,15 @@ class _Steps:
         read = self.warehouse.read
         if self.legacy:
             build = partial(gold.legacy_customer_figures, versions=read(HISTORY_TABLE), run_date=run_date)
-            inputs = [self.warehouse.table(TIMELINE_TABLE).location, self.bronze_states[CHANGES]]
+            inputs = [self.warehouse.table(TIMELINE_TABLE).location, state_of(self._bronze(CHANGES))]
         else:
             build = partial(gold.customer_figures, customers=read(silver.CUSTOMERS_TABLE), run_date=run_date)
-            inputs = [self.bronze_states[CUSTOMERS]]
+            inputs = [state_of(self._bronze(CUSTOMERS))]
         self._report(gold.CUSTOMER_360_TABLE, build, self._totals(gold.CUSTOMER_360_TABLE), *inputs, str(run_date))
 
+    def _bronze(self, feed: Feed) -> Table:
+        return self.warehouse.table(feed.bronze_table)
+
     def _totals(self, report: str) -> Table:
         return self.warehouse.table(f"{report}_totals")
 
@@ -148,14 +148,14 @@ class _Steps:
         def publish() -> None:
             gold.publish(self.warehouse, name, build(source.read()))
 
-        self._refresh(name, publish, self.bronze_states[ORDERS], *more_inputs)
+        self._refresh(name, publish, state_of(source), *more_inputs)
 
     def _refresh(self, name: str, publish: Callable[[], object], *inputs: str) -> None:
         """Publish a table anew, unless it was last published from the same inputs and in the same mode."""
-        table, made_from = self.warehouse.table(name), {"inputs": list(inputs), "legacy": self.legacy}
-        if table.properties.get("made_from") != made_from:
+        table, published_from = self.warehouse.table(name), {"inputs": list(inputs), "legacy": self.legacy}
+        if table.properties.get("published_from") != published_from:
             publish()
-            table.set_properties(made_from=made_from)
+            table.set_properties(published_from=published_from)
         self._finish(name)
 
     def _finish(self, name: str) -> None:

@@ -39,8 +39,8 @@ def table_totals(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 def versions_of(warehouse: Warehouse, customer_id: str) -> DataFrame:
     """One customer's versions, oldest first."""
     return warehouse.spark.sql(
-        "SELECT * FROM IDENTIFIER(:history) WHERE customer_id = :customer_id ORDER BY __START_AT",
-        {"history": warehouse.qualify(HISTORY_TABLE), "customer_id": customer_id},
+        f"SELECT * FROM {warehouse.qualify(HISTORY_TABLE)} WHERE customer_id = :customer_id ORDER BY __START_AT",
+        {"customer_id": customer_id},
     )
 
 
@@ -49,14 +49,13 @@ def best_revenue_groups(warehouse: Warehouse, count: int = 10) -> DataFrame:
     best_first = "Total_Revenue DESC, order_date, shipping_city, payment_method"
     return warehouse.spark.sql(
         f"""SELECT row_number() OVER (ORDER BY {best_first}) AS place, *
-            FROM (SELECT * FROM IDENTIFIER(:revenue) ORDER BY {best_first} LIMIT :count)""",
-        {"revenue": warehouse.qualify(DAILY_REVENUE_TABLE), "count": count},
+            FROM (SELECT * FROM {warehouse.qualify(DAILY_REVENUE_TABLE)} ORDER BY {best_first} LIMIT :count)""",
+        {"count": count},
     )
 
 
 def customers_per_segment(warehouse: Warehouse) -> DataFrame:
     """How many customers each value segment has."""
     return warehouse.spark.sql(
-        "SELECT customer_segment, count(*) AS customer_count FROM IDENTIFIER(:customers) GROUP BY ALL",
-        {"customers": warehouse.qualify(CUSTOMER_360_TABLE)},
+        f"SELECT customer_segment, count(*) AS customer_count FROM {warehouse.qualify(CUSTOMER_360_TABLE)} GROUP BY ALL"
     )

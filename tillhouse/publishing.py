@@ -64,7 +64,7 @@ class Shop:
         return StoredHistory(self.warehouse).read()
 
     def read(self, name: str) -> DataFrame:
-        return without_bookkeeping(self.warehouse.table(name).read())
+        return without_bookkeeping(self.warehouse.read(name))
 
 
 REPORTS: dict[str, Callable[[Shop], DataFrame]] = {

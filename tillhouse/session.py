@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -35,14 +36,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
-    """A session that shares the catalog and settings of ``spark``, except for those given. ``spark`` is unchanged."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, Any], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Open files as a DataFrame of ``spark``, with ``settings`` for whatever that session leaves unset.
+
+    ``spark`` is not changed: a file scan keeps to the session that opened it, in whichever session it then runs.
+    """
+    opener, view = spark.newSession(), f"opened_{uuid.uuid4().hex}"
+    inherited = opener.conf.getAll
+    for key, value in {**settings, **spark.conf.getAll}.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
-    return session
+            opener.conf.set(key, value)
+    read(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LANDED_AT, Feed
 from tillhouse.functions.csv_fields import field_value, split_fields, unquote
 from tillhouse.operators.keyed import union_all
-from tillhouse.session import with_settings
+from tillhouse.session import read_with_settings
 from tillhouse.sources.files import Folder
 
 SOURCE_FILE = "_source_file"
@@ -45,20 +45,22 @@ def stream_lines(
         # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
-    session = with_settings(spark, settings)
     # A checkpoint knows its sources by position, so their order must not depend on the caller's.
     feeds = sorted(landing, key=lambda feed: feed.name)
-    return union_all(
-        _folder_lines(session, landing[feed], files_per_batch).withColumn("feed", F.lit(feed.name)) for feed in feeds
-    )
+
+    def read(session: SparkSession) -> DataFrame:
+        return union_all(_feed_lines(session, feed, landing[feed], files_per_batch) for feed in feeds)
+
+    return read_with_settings(spark, settings, read)
 
 
-def _folder_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def _feed_lines(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int) -> DataFrame:
     if misnamed := Folder(spark, folder).glob(NAMES_WITH_WILDCARDS):
         raise ValueError(f"Rename {misnamed[0]!r} in {folder}: file names must not have wildcard characters.")
     # By default the file source skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.text(folder, lineSep="\n").selectExpr(
+        f"'{feed.name}' AS feed",
         f"_metadata.file_path AS {SOURCE_FILE}",
         "_metadata.file_modification_time AS written_at",
         "_metadata.file_block_start AS split_start",

@@ -42,11 +42,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._root.toUri(), self._settings)
-        context.rename(draft, self._path(relative), options)
+        if not self._system.rename(draft, self._path(relative)):
+            self._rename_over(draft, self._path(relative))
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
@@ -66,6 +63,13 @@ class Folder:
         self._system.mkdirs(path)
         return OwnFolder(self._system, path)
 
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        """Replace a file on a file system whose plain rename refuses to, such as HDFS."""
+        rename = self._hadoop.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(self._root.toUri(), self._settings).rename(source, target, options)
+
     def _path(self, relative: str) -> JavaObject:
         return self._path_class(self._root, relative)
 

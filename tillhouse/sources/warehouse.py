@@ -77,8 +77,15 @@ class Warehouse:
                 self._tables[name] = Table(self, name)
             return self._tables[name]
 
+    def find(self, name: str) -> Table:
+        """The table that is stored under a name, or else the one that exposes a view of that name."""
+        table = self.table(name)
+        return table if table.exists else next((other for other in self.attach_all() if name in other.views), table)
+
     def read(self, name: str) -> DataFrame:
-        """The rows of a registered table or view."""
+        """The rows of a table or view."""
+        if not self.find(name).exists:
+            raise LookupError(f"There is no {name} in {self.folder.uri}.")
         return self.spark.table(self.qualify(name))
 
     def attach_all(self) -> list[Table]:
@@ -110,6 +117,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self._definition.columns)
 
+    @property
+    def views(self) -> list[str]:
+        return list(self._definition.views)
+
     @property
     def properties(self) -> Mapping[str, Any]:
         """Facts that jobs keep with the table, such as that a one-time load is complete."""
@@ -133,8 +144,8 @@ class Table:
         return self.spark.readStream.table(self.name)
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows, written ``column=value``, from the catalog alone."""
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        """The folders of the first partition column, written ``column=value``."""
+        return Folder(self.spark, self.location).glob(f"{self._definition.partition_by[0]}=*")
 
     def last_batch(self) -> int:
         """The newest batch of a table that is partitioned by ``BATCH``, or -1 if it has no rows."""
@@ -225,7 +236,7 @@ class Table:
         if not self.exists:
             return
         folder = self._storage(self._definition, "")
-        for view in self._definition.views:
+        for view in self.views:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.warehouse.qualify(view)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._save(None)
