@@ -22,10 +22,9 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.shuffle.partitions": 4,
 }
 
-# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler, in little memory, and with a cheap
-# way to start the ``chmod`` process that Hadoop runs for every local file.
+# Thousands of tiny jobs finish sooner in little memory, with room for their generated code, and with a cheap way
+# to start the ``chmod`` process that Hadoop runs for every local file.
 SMALL_JOB_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-Xmn400m",

@@ -4,7 +4,10 @@ from itertools import product
 
 import pytest
 
+from tests.builders import raw
 from tests.compare import data_files, rows
+from tillhouse.feeds import ORDERS
+from tillhouse.plans import bronze
 from tillhouse.session import small_frame
 from tillhouse.sources.csv_export import csv_writer, read_csv
 
@@ -38,3 +41,13 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_csv(spark, str(tmp_path), ["a", "b"]).collect()
+
+
+def test_orders_that_are_appended_to_a_landing_folder_reach_bronze_as_they_were(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "landing")
+    cities = ['Aldwick, "Old Town"', " Évry ", None]
+    orders = raw(spark, ORDERS, *({"shipping_city": city} for city in cities)).select(*ORDERS.columns)
+    for _ in range(2):
+        csv_writer(orders).mode("append").save(folder)
+        assert bronze.ingest(warehouse, ORDERS, folder) == len(cities)
+    assert rows(warehouse.read(ORDERS.bronze_table), *ORDERS.columns) == rows(orders.union(orders))

@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,8 @@ from tests.builders import Interrupted, interrupt, land
 from tests.compare import rows
 from tillhouse.feeds import Feed
 from tillhouse.plans import bronze, file_checks
+from tillhouse.session import small_frame
+from tillhouse.sources.replay import land_files
 
 FEED = Feed("parts", "parts_raw", "part_files", ("id", "name"))
 
@@ -135,3 +138,11 @@ def test_inferred_types_widen_with_new_files_and_can_be_applied(warehouse, folde
     bronze.ingest(warehouse, FEED, folder)
     typed = file_checks.with_inferred_types(warehouse, FEED, warehouse.read(FEED.bronze_table))
     assert rows(typed, "id", "name")[-1] == (2.5, datetime(2025, 1, 3, 10))
+
+
+def test_recorded_files_land_byte_for_byte_also_when_their_tasks_run_twice(spark, folder):
+    contents = {-1: "", 0: "id\r\n1", 7: "id,name\n2,Zoë\n\n", 8: "x" * 3_000_000}
+    for _ in range(2):
+        land_files(small_frame(spark, contents.items(), "file_id bigint, content string"), folder)
+    landed = {path.name: path.read_bytes().decode() for path in Path(folder).iterdir()}
+    assert landed == {f"{file_id}.csv": text for file_id, text in contents.items()}

@@ -29,7 +29,7 @@ def comparisons(request, spark):
         assert_matches_sql(QUERIES[name](session, data_dir), EXPECTED_SQL[name], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
     pool.shutdown(cancel_futures=True)
 

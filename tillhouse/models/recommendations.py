@@ -117,30 +117,43 @@ def recommend_products(
 ) -> DataFrame:
     """Publish new products for every customer who bought before ``cutoff``, and count the hits in later sales."""
     bought = stage(purchases(orders.where(F.col("order_date") < cutoff)))
-    ranked = with_running_total(bought.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], "count")
-    catalogue = stage(ranked.selectExpr("product_id", "place - 1 AS number", "count AS buyers"))
+    catalogue = _numbered_by_popularity(bought)
     is_modelled = F.col("number") < modelled
     owned = join_lookup(bought, catalogue, ["product_id"]).select("customer_id", "number")
     basket = F.collect_list(F.when(is_modelled, F.col("number"))).alias("basket")
     baskets = stage(owned.groupBy("customer_id").agg(basket))
-    buyers = np.array([row.buyers for row in sorted(catalogue.where(is_modelled).drop("product_id").collect())])
-
     beyond_model = _most_popular_beyond(owned, baskets, catalogue, places, modelled)
 
     def offers(customers: DataFrame) -> DataFrame:
-        unbought = f"slice(array_except(slice(favourites, 1, size(basket) + {places}), basket), 1, {places})"
-        picks = customers.selectExpr("customer_id", f"posexplode({unbought}) AS (before, number)")
-        picks = picks.join(F.broadcast(catalogue.where(is_modelled)), "number")
-        return union_all([picks.selectExpr("customer_id", "before + 1 AS place", "product_id"), *beyond_model])
-
-    table = warehouse.table(RECOMMENDATIONS_TABLE)
-    table.replace(offers(Tastes.learn(baskets, buyers).with_favourites(baskets)), "New products for every buyer")
-    later = purchases(orders.where(F.col("order_date") >= cutoff))
-    most_popular = offers(baskets.withColumn("favourites", F.expr(f"sequence(0L, {modelled - 1}L)")))
-    both = union_all([table.read().withColumn("by_model", F.lit(True)), most_popular]).join(later, later.columns)
+        return union_all([_first_unbought(customers, catalogue.where(is_modelled), places), *beyond_model])
+
+    buyers = np.array([row.buyers for row in sorted(catalogue.where(is_modelled).drop("product_id").collect())])
+    by_taste = offers(Tastes.learn(baskets, buyers).with_favourites(baskets))
+    published = warehouse.table(RECOMMENDATIONS_TABLE).replace(by_taste, "New products for every buyer").read()
+    by_popularity = offers(baskets.withColumn("favourites", F.expr(f"sequence(0L, {modelled - 1}L)")))
+    _record_hits(warehouse, published, by_popularity, purchases(orders.where(F.col("order_date") >= cutoff)))
+    return published
+
+
+def _numbered_by_popularity(bought: DataFrame) -> DataFrame:
+    """Every product with its ``buyers`` and its ``number``, from 0 for the one with the most."""
+    ranked = with_running_total(bought.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], "count")
+    return stage(ranked.selectExpr("product_id", "place - 1 AS number", "count AS buyers"))
+
+
+def _first_unbought(customers: DataFrame, modelled_products: DataFrame, places: int) -> DataFrame:
+    """The first of each customer's ``favourites`` that are not in its ``basket``."""
+    unbought = f"slice(array_except(slice(favourites, 1, size(basket) + {places}), basket), 1, {places})"
+    picks = customers.selectExpr("customer_id", f"posexplode({unbought}) AS (before, number)")
+    named = picks.join(F.broadcast(modelled_products), "number")
+    return named.selectExpr("customer_id", "before + 1 AS place", "product_id")
+
+
+def _record_hits(warehouse: Warehouse, by_taste: DataFrame, by_popularity: DataFrame, later: DataFrame) -> None:
+    """Count the offers of the model, and those of the baseline, that are among the ``later`` purchases."""
+    both = union_all([by_taste.withColumn("by_model", F.lit(True)), by_popularity]).join(later, later.columns)
     hits = both.selectExpr("count(by_model) AS model", "count_if(by_model IS NULL) AS most_popular")
     record_metrics(warehouse, "recommendations", hits=hits.first().asDict())
-    return table.read()
 
 
 def _most_popular_beyond(

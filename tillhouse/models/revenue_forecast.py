@@ -28,6 +28,8 @@ PEAK_DEVIATIONS = 6
 # With fewer days than this, there is no telling a trend or a rhythm from chance.
 FEWEST_DAYS = 28
 
+FITTING_PASSES = 10
+
 
 def forecast_revenue(warehouse: Warehouse, orders: DataFrame, since: date, cutoff: date, days: int = 28) -> DataFrame:
     """Learn from the sales dated from ``since`` up to ``cutoff``, and publish a forecast of ``days`` from then on.
@@ -75,7 +77,8 @@ def extend_curve(totals: dict[int, float], days: int) -> np.ndarray:
     if len(totals) < FEWEST_DAYS:
         return np.full(days, actual.mean())
     usual, rhythm = actual, np.ones(7)
-    for _ in range(10):
+    # Fit the line, the weekday factors and the capping of peaks in turn, each with the other two held fixed.
+    for _ in range(FITTING_PASSES):
         line = np.linalg.lstsq(rhythm[past % 7, None] * np.vander(past, 2), usual)[0]
         trend = np.polyval(line, past).clip(min=actual.mean() * 1e-6)
         rhythm = np.bincount(past % 7, usual) / np.bincount(past % 7, trend)

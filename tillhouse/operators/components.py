@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             break
         edges = disagreements.selectExpr("name AS a", "component AS b").distinct()
 
+    # The last step's names are final. They are handed back through the earlier steps to the original nodes.
     labels = steps.pop()
     for earlier in reversed(steps):
         renamed = labels.selectExpr("node AS component", "component AS final")
@@ -61,13 +62,18 @@ def with_clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _name_within_blocks(edges: DataFrame, step: int, block_edges: int) -> DataFrame:
-    """One row ``(node, name)`` for each block that a node is in."""
+    """One row ``(node, name)`` for each block that a node is in.
+
+    The functions for the tasks are nested, so that they travel with the job and executors need no installed package.
+    """
 
     def reduce_block(block: pd.DataFrame) -> pd.DataFrame:
+        # Number the nodes in the order of this step's hash. A component is named after its least number.
         ends, nodes = pd.factorize(np.concatenate([block["a"], block["b"]]))
         by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{step:016d}"), kind="stable")
         left, right = np.argsort(by_hash)[ends].reshape(2, -1)
         root = np.arange(len(nodes))
+        # While an edge joins two trees, hang the greater root under the lesser, and flatten the trees again.
         while not np.array_equal(root[left], root[right]):
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
             while not np.array_equal(root, root[root]):

@@ -7,7 +7,6 @@ lies before it, and the ranges are then numbered in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,23 +23,16 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], measure: str) -
     ``order`` must leave no ties.
     """
     ranged = _into_ranges(rows, order)
-    summary = ranged.groupBy(RANGE).agg(F.count("*").alias("rows"), F.sum(measure).alias("total"))
-    kind = summary.schema["total"].dataType.simpleString()
-    ranges = sorted(summary.collect())
-    rows_before = accumulate((entry.rows for entry in ranges), initial=0)
-    total_before = list(accumulate((entry.total for entry in ranges), initial=0))
-    offsets = small_frame(
-        rows.sparkSession,
-        [(entry[RANGE], *before, total_before[-1]) for entry, *before in zip(ranges, rows_before, total_before)],
-        f"{RANGE} int, place bigint, running_total {kind}, grand_total {kind}",
-    )
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = {"_place": F.row_number().over(so_far), "_total": F.sum(measure).over(so_far)}
     return (
-        ranged.withColumns(within)
-        .join(F.broadcast(offsets), RANGE)
-        .withColumns({"place": F.expr("place + _place"), "running_total": F.expr("running_total + _total")})
-        .drop(RANGE, *within)
+        ranged.withColumns({"_place": F.row_number().over(so_far), "_total": F.sum(measure).over(so_far)})
+        .join(F.broadcast(_totals_before(ranged, measure)), RANGE)
+        .select(
+            *rows.columns,
+            F.expr("_rows_before + _place AS place"),
+            F.expr("_total_before + _total AS running_total"),
+            "grand_total",
+        )
     )
 
 
@@ -50,23 +42,43 @@ def with_rank(rows: DataFrame, name: str, value: str, key: str) -> DataFrame:
     The unique ``key`` lets a tie of any size be cut across ranges.
     """
     ranged = _into_ranges(rows, [F.desc(value), F.asc(key)])
-    ties = ranged.groupBy(RANGE, value).count()
-    summary = ties.groupBy(RANGE).agg(F.sum("count"), F.min(value), F.min_by("count", value))
-    offsets, before, open_value, open_rank = [], 0, None, None
-    for number, size, last_value, last_size in sorted(summary.collect()):
-        offsets.append((number, before, open_value, open_rank))
-        before += size
-        if last_value != open_value:
-            open_value, open_rank = last_value, before - last_size + 1
-    kind = rows.schema[value].dataType.simpleString()
-    schema = f"{RANGE} int, _before bigint, _open_value {kind}, _open_rank bigint"
     return (
-        ranged.withColumn(name, F.rank().over(Window.partitionBy(RANGE).orderBy(F.desc(value))))
-        .join(F.broadcast(small_frame(rows.sparkSession, offsets, schema)), RANGE)
-        .select(*rows.columns, F.expr(f"IF(`{value}` = _open_value, _open_rank, _before + `{name}`) AS `{name}`"))
+        ranged.withColumn("_rank", F.rank().over(Window.partitionBy(RANGE).orderBy(F.desc(value))))
+        .join(F.broadcast(_ranks_before(ranged, value)), RANGE)
+        .select(*rows.columns, F.expr(f"IF(`{value}` = _last_value, _last_rank, _rows_before + _rank)").alias(name))
     )
 
 
+def _totals_before(ranged: DataFrame, measure: str) -> DataFrame:
+    """One row per range, with the rows and the total of all earlier ranges, and the total of all."""
+    summary = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.sum(measure).alias("total"))
+    ranges = sorted(summary.collect())
+    grand_total = sum(entry.total for entry in ranges)
+    offsets, rows_before, total_before = [], 0, 0
+    for number, size, total in ranges:
+        offsets.append((number, rows_before, total_before, grand_total))
+        rows_before, total_before = rows_before + size, total_before + total
+    kind = summary.schema["total"].dataType.simpleString()
+    schema = f"{RANGE} int, _rows_before bigint, _total_before {kind}, grand_total {kind}"
+    return small_frame(ranged.sparkSession, offsets, schema)
+
+
+def _ranks_before(ranged: DataFrame, value: str) -> DataFrame:
+    """One row per range, with the rows of all earlier ranges, and the value and rank of the last of those rows."""
+    ties = ranged.groupBy(RANGE, value).count()
+    summary = ties.groupBy(RANGE).agg(F.sum("count"), F.min(value), F.min_by("count", value))
+    offsets, rows_before, last_value, last_rank = [], 0, None, None
+    for number, size, least_value, rows_with_least in sorted(summary.collect()):
+        offsets.append((number, rows_before, last_value, last_rank))
+        rows_before += size
+        # A tie that fills the whole range keeps the rank that it came in with.
+        if least_value != last_value:
+            last_value, last_rank = least_value, rows_before - rows_with_least + 1
+    kind = ranged.schema[value].dataType.simpleString()
+    schema = f"{RANGE} int, _rows_before bigint, _last_value {kind}, _last_rank bigint"
+    return small_frame(ranged.sparkSession, offsets, schema)
+
+
 def _into_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the rows' ranges, of which there are no more than shuffle partitions.
 

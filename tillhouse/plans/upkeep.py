@@ -116,13 +116,15 @@ class RunningDailyRevenue:
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         """Combine a group's stored row, if it has one, with its gain, if it has one."""
-        totals = rows.groupBy(*gold.REVENUE_KEYS).agg(
-            *(F.sum(name).alias(name) for name in ("_revenue", "order_count", "total_items_sold")),
+        # With both, the stored figures become the earlier ones. A row that is alone keeps what it says of before.
+        has_both = F.count("*") > 1
+        revenue_before = F.when(has_both, F.max("Total_Revenue")).otherwise(F.max("_revenue_before"))
+        orders_before = F.when(has_both, F.min_by("order_count", "_changed_by")).otherwise(F.max("_orders_before"))
+        totals = gold.REVENUE_TOTALS.add_up(
+            rows,
             F.max("_changed_by").alias("_changed_by"),
             F.max_by("_rows_gained", "_changed_by").alias("_rows_gained"),
-            F.expr("IF(count(*) > 1, max(Total_Revenue), max(_revenue_before)) AS _revenue_before"),
-            F.expr(
-                "IF(count(*) > 1, min_by(order_count, _changed_by), coalesce(max(_orders_before), 0))"
-            ).alias("_orders_before"),
+            revenue_before.alias("_revenue_before"),
+            F.coalesce(orders_before, F.lit(0)).alias("_orders_before"),
         )
         return gold.revenue_figures(totals, *(name for name in totals.columns if name.startswith("_")))

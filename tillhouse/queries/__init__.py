@@ -1,8 +1,8 @@
 """Ready-made queries: every job and report as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a recorded data set, as ``tillhouse.sources.dataset`` describes it. A query that stores tables
-does so in a new private warehouse in the shared folder. Next to a query stands the DuckDB SQL that states its
-result in the plainest way, where SQL can; the tests compare the two.
+does so in a new private warehouse, which stays in the shared folder. Next to a query stands the DuckDB SQL that
+states its result in the plainest way, where SQL can; the tests compare the two.
 """
 
 from __future__ import annotations

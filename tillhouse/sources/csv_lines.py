@@ -76,6 +76,7 @@ class CsvBatch:
     """
 
     def __init__(self, lines: DataFrame) -> None:
+        # The columns that are the same for all lines of a file.
         self._file = [name for name in lines.columns if name not in ("split_start", "line")]
         self._lines = lines.withColumn("position", F.monotonically_increasing_id())
 
