@@ -93,6 +93,17 @@ def test_a_customer_without_an_id_holds_back_only_the_customer_tables(warehouse,
     assert rows(warehouse.read(gold.TOP_PRODUCTS_TABLE), "total_revenue") == [(20,)]
 
 
+def test_a_faulty_file_is_mended_by_correcting_it_and_dropping_its_bronze_table(warehouse, landing):
+    deliver(landing, CUSTOMERS, "faulty", {"customer_id": None})
+    assert job.run(landing, warehouse, RUN_DATE).violation
+    deliver(landing, CUSTOMERS, "faulty", {"customer_id": "C3"})
+    for feed in (CUSTOMERS, ORDERS):
+        warehouse.table(feed.bronze_table).drop()
+    assert not job.run(landing, warehouse, RUN_DATE).violation
+    values = rows(warehouse.read(gold.CUSTOMER_360_TABLE), "customer_id", "lifetime_value")
+    assert values == [("C1", 10), ("C2", 0), ("C3", 0)]
+
+
 def test_the_command_line(spark, warehouse, landing, tmp_path, data_root, monkeypatch, capsys):
     def command(*arguments: str) -> str:
         assert cli.main(arguments) == 0

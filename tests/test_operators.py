@@ -94,6 +94,20 @@ def test_runs_carry_across_the_hours_of_a_hot_key(spark, disjoint):
     assert rows(runs.merge(periods, HotKeys.find(periods, ["key"]))) == expected
 
 
+def test_copies_of_a_period_are_added_up_before_they_are_sorted(spark, monkeypatch):
+    sorted_rows, merge_within = [], Runs._merge_within
+
+    def count_and_merge(self, periods, group):
+        sorted_rows.append(periods.count())
+        return merge_within(self, periods, group)
+
+    monkeypatch.setattr(Runs, "_merge_within", count_and_merge)
+    copies = spark.range(5_000).selectExpr("'hot' key", f"TIMESTAMP_NTZ '{NEW_YEAR}' since", "since until", "1 n")
+    runs = Runs("since", "until", sums=("n",)).merge(copies, HotKeys.find(copies, ["key"]))
+    assert rows(runs) == [("hot", NEW_YEAR, NEW_YEAR, 5_000)]
+    assert max(sorted_rows) == 1
+
+
 def test_a_shared_value_is_linked_as_a_star(spark):
     members = spark.range(500).selectExpr("string(id) AS node", "'placeholder' AS address")
     assert link_by_shared(members, "node", ["address"]).count() == 499

@@ -103,7 +103,7 @@ def _profiles(records: DataFrame) -> DataFrame:
         shared = profiles.groupBy(key).agg((F.count_distinct("name") > PLACEHOLDER_NAMES).alias("is_shared"))
         marked = join_lookup(marked, stage(shared.where("is_shared")), [key], sized_by=profiles)
         marked = marked.withColumns({c: F.expr(f"IF(is_shared, NULL, {c})") for c in silenced}).drop("is_shared")
-    return marked
+    return stage(marked)
 
 
 def _signatures(profiles: DataFrame, owner: str, rules: Sequence[Sequence[str]]) -> DataFrame:

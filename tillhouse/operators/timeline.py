@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hour_number
+from tillhouse.operators.keyed import sum_per_key
 from tillhouse.operators.skew import HotKeys
 
 
@@ -77,6 +78,10 @@ class Runs:
         group = [*hot.keys, *self.by]
         if not hot:
             return self._merge_within(periods, group)
+        if not self.disjoint:
+            # Copies of one period would all share an hour, however many they are, so they are added up first.
+            period = [*group, self.start, self.end]
+            periods = hot.shrink(periods.select(*period, *self.sums), lambda rows: sum_per_key(rows, period, self.sums))
         hours = [*group, "_hour"]
         runs = self._merge_within(periods.withColumn("_hour", F.when(hot.is_hot, hour_number(self.start))), hours)
         if not self.disjoint:

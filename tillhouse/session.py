@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +49,9 @@ def read_with_settings(
     inherited = opener.conf.getAll
     for key, value in {**settings, **spark.conf.getAll}.items():
         if inherited.get(key) != value:
-            opener.conf.set(key, value)
+            # A session may carry settings of the whole application, which no session can set and no scan reads.
+            with suppress(AnalysisException):
+                opener.conf.set(key, value)
     read(opener).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")

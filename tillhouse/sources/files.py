@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,14 +38,15 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a file under another name and rename it, so that readers see the old text or the new."""
-        draft = self._path(f"{relative}.draft")
+        draft, target = self._path(f"{relative}.draft"), self._path(relative)
         stream = self._system.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(relative)):
-            self._rename_over(draft, self._path(relative))
+        plain_rename_will_do = self.uri.startswith("file:") or not self._system.exists(target)
+        if not (plain_rename_will_do and self._system.rename(draft, target)):
+            self._rename_over(draft, target)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
@@ -51,8 +54,9 @@ class Folder:
             raise OSError(f"Cannot move {source} to {target}")
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern."""
-        matches = self._system.globStatus(self._path(pattern)) or []
+        """The paths that match a pattern. Wildcard characters in the folder's own path stand for themselves."""
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        matches = self._system.globStatus(self._path_class(f"{root}/{pattern}")) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches)
 
     def make_own(self, relative: str = ".") -> OwnFolder:
