@@ -117,6 +117,8 @@ def test_the_command_line(spark, warehouse, landing, tmp_path, data_root, monkey
     assert "PLUS" in command("report", "tier_spells", *stored)
     assert f"{HISTORY_TABLE}: Type 2 history" in command("tables", *stored)
     command("redact", *stored)
+    command("compact", silver.QUALITY_LOG, *stored)
+    assert len(data_files(warehouse.find(silver.QUALITY_LOG).location)) == 1
     assert "low_value" in command("sql", *stored, f"FROM {warehouse.qualify(gold.CUSTOMER_360_TABLE)} SELECT *")
     assert "low_value" in command("stream", "segment-upgrades", *stored)
     command("drop", gold.TOP_PRODUCTS_TABLE, *stored)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import CHANGES, ORDERS
+from tillhouse.operators.compaction import compact
 from tillhouse.plans import file_checks, job
 from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.publishing import REPORTS, publish_report
@@ -59,7 +60,7 @@ def _run(options: argparse.Namespace) -> int:
 def _stream(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     update, *feeds = STREAMS[options.name]
-    _output(update(*(warehouse.table(feed.bronze_table) for feed in feeds)), options)
+    _output(update(*(warehouse.require(feed.bronze_table) for feed in feeds)), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -88,6 +89,10 @@ def _sql(options: argparse.Namespace) -> None:
     _output(warehouse.spark.sql(options.statement), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    compact(_warehouse(options).require(options.table))
+
+
 def _drop(options: argparse.Namespace) -> None:
     _warehouse(options).find(options.table).drop()
 
@@ -118,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
     landed = argparse.ArgumentParser(add_help=False, parents=[stored])
     landed.add_argument("--landing", required=True, help="the folder that holds orders, customers and customer_cdc")
+    named = argparse.ArgumentParser(add_help=False, parents=[stored])
+    named.add_argument("table", help="written layer.table")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, help="the day to look back from; today by default")
     result = argparse.ArgumentParser(add_help=False)
@@ -153,8 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    drop = commands.add_parser("drop", parents=[stored], help="drop a table, so that the next run rebuilds it")
-    drop.add_argument("table", help="written layer.table")
+    compaction = commands.add_parser("compact", parents=[named], help="merge the small files of a stream's table")
+    compaction.set_defaults(command=_compact)
+
+    drop = commands.add_parser("drop", parents=[named], help="drop a table, so that the next run rebuilds it")
     drop.set_defaults(command=_drop)
 
     query = commands.add_parser("query", parents=[result], help="run a ready-made query on a recorded data set")

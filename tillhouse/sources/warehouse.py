@@ -82,10 +82,16 @@ class Warehouse:
         table = self.table(name)
         return table if table.exists else next((other for other in self.attach_all() if name in other.views), table)
 
+    def require(self, name: str) -> Table:
+        """As ``find``, for a table that must exist."""
+        table = self.find(name)
+        if not table.exists:
+            raise LookupError(f"There is no {name} in {self.folder.uri}.")
+        return table
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
-        if not self.find(name).exists:
-            raise LookupError(f"There is no {name} in {self.folder.uri}.")
+        self.require(name)
         return self.spark.table(self.qualify(name))
 
     def attach_all(self) -> list[Table]:
@@ -117,6 +123,14 @@ class Table:
     def columns(self) -> list[str]:
         return list(self._definition.columns)
 
+    @property
+    def partition_by(self) -> list[str]:
+        return self._definition.partition_by
+
+    @property
+    def comment(self) -> str:
+        return self._definition.comment
+
     @property
     def views(self) -> list[str]:
         return list(self._definition.views)
@@ -145,7 +159,7 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The folders of the first partition column, written ``column=value``."""
-        return Folder(self.spark, self.location).glob(f"{self._definition.partition_by[0]}=*")
+        return Folder(self.spark, self.location).glob(f"{self.partition_by[0]}=*")
 
     def last_batch(self) -> int:
         """The newest batch of a table that is partitioned by ``BATCH``, or -1 if it has no rows."""
