@@ -64,8 +64,11 @@ def land_all_feeds(
 ) -> dict[Feed, str]:
     """Land the recorded files of all three feeds, in new folders by default, and return the folders."""
     landing = landing or new_landing(spark)
-    files = {feed: which(read_files(spark, data_dir, feed)) for feed in FEEDS}
-    run_together(spark, *(partial(land_files, files[feed], landing[feed]) for feed in FEEDS))
+
+    def land(feed: Feed) -> None:
+        land_files(which(read_files(spark, data_dir, feed)), landing[feed])
+
+    run_together(spark, *(partial(land, feed) for feed in FEEDS))
     return landing
 
 

@@ -11,23 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds import LANDED_AT, Feed
 from tillhouse.session import read_with_settings
 
-# Feed text compresses so well that half a megabyte of it is worth a task.
-RECORD_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
-
-# Here a row is a whole file, and the usual batch of 4,096 rows might not fit in memory.
-FILE_SETTINGS = {**RECORD_SETTINGS, "spark.sql.parquet.columnarReaderBatchSize": 8}
+# Where a row is a whole file, the usual batch of 4,096 rows might not fit in memory. Such text also compresses
+# so well that half a megabyte of it is worth a task.
+WHOLE_FILE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 8, "spark.sql.files.openCostInBytes": "512k"}
 
 
 def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's records: its columns as raw text, and ``landed_at``."""
-    return _read(spark, f"{data_dir}/{feed.raw_table}.parquet", feed.record_schema, RECORD_SETTINGS)
+    return spark.read.schema(feed.record_schema).parquet(f"{data_dir}/{feed.raw_table}.parquet")
 
 
 def read_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's CSV files: ``file_id``, ``landed_at`` and the whole text as ``content``."""
-    schema = f"file_id bigint, {LANDED_AT} timestamp_ntz, content string"
-    return _read(spark, f"{data_dir}/{feed.file_table}.parquet", schema, FILE_SETTINGS)
-
-
-def _read(spark: SparkSession, path: str, schema: str, settings: dict) -> DataFrame:
-    return read_with_settings(spark, settings, lambda session: session.read.schema(schema).parquet(path))
+    schema, path = f"file_id bigint, {LANDED_AT} timestamp_ntz, content string", f"{data_dir}/{feed.file_table}.parquet"
+    return read_with_settings(spark, WHOLE_FILE_SETTINGS, lambda session: session.read.schema(schema).parquet(path))
