@@ -31,7 +31,7 @@ def link_by_shared(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFra
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """``(node, component)`` for every node of the text edges ``(a, b)``. A component is named after any member."""
+    """``(node, component)`` for every node of the edges ``(a, b)``. A component is named after any member."""
     steps = []
     for step in count():
         named = _name_within_blocks(edges, step, block_edges)
@@ -70,7 +70,7 @@ def _name_within_blocks(edges: DataFrame, step: int, block_edges: int) -> DataFr
     def reduce_block(block: pd.DataFrame) -> pd.DataFrame:
         # Number the nodes in the order of this step's hash. A component is named after its least number.
         ends, nodes = pd.factorize(np.concatenate([block["a"], block["b"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{step:016d}"), kind="stable")
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + step), kind="stable")
         left, right = np.argsort(by_hash)[ends].reshape(2, -1)
         root = np.arange(len(nodes))
         # While an edge joins two trees, hang the greater root under the lesser, and flatten the trees again.
@@ -96,4 +96,5 @@ def _name_within_blocks(edges: DataFrame, step: int, block_edges: int) -> DataFr
     # Ranges keep a small star in one block and cut a hub's star into many. Sorting makes the blocks of a
     # retried task the same as those of its first attempt.
     dealt = edges.repartitionByRange("b", "a").sortWithinPartitions("b", "a")
-    return dealt.mapInPandas(reduce_partition, "node string, name string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return dealt.mapInPandas(reduce_partition, f"node {kind}, name {kind}")
