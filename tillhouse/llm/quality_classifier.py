@@ -65,11 +65,14 @@ class QualityClassifier:
             return {"vector": as_lists(vectors.ravel(), np.arange(len(column) + 1) * vectors.shape[1])}
 
         known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
-        known = known.where("label IN (0, 1)").distinct().join(docs.select("id"), "id", "semi")
-        order = [F.xxhash64("id"), "id", "label"]
-        # The limit bounds the broadcast, and it is applied again in case an id names several documents.
-        sample = docs.join(F.broadcast(known.orderBy(*order).limit(most_examples)), "id")
-        examples = stage(with_computed(sample, ["text"], embed, "vector array<float>").drop("text"))
+        known = stage(known.where("label IN (0, 1)").distinct().join(docs.select("id"), "id", "semi"))
+        # A share of the hashes gives about the right number without a sort. The limits make the bound strict, for the
+        # broadcast and in case an id names several documents.
+        share = most_examples / max(known.count(), 1)
+        picked = known.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
+        order = [F.hash("id"), "id", "label"]
+        sample = docs.join(F.broadcast(picked.orderBy(*order).limit(most_examples)), "id")
+        examples = with_computed(sample, ["text"], embed, "vector array<float>").drop("text")
         table = examples.orderBy(*order, "vector").limit(most_examples).toArrow()
         features = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * DIMENSIONS + 1)
         return cls(contexts, Network.fit(features, table["label"].to_numpy()))
