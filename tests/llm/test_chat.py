@@ -26,7 +26,7 @@ def sha256(text):
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     chance, bits = random.Random(0), [*CONTROL_STRINGS, "\\", "<", "<\\/s>", "s>", "[", "\n", "$0", "😀"]
     texts = small_frame(spark, [("".join(chance.choices(bits, k=6)),) for _ in range(500)], "text string")
-    for text, hidden, restored in texts.select("text", escape(F.col("text")), unescape(escape(F.col("text")))).collect():
+    for text, hidden, restored in rows(texts.select("text", escape(F.col("text")), unescape(escape(F.col("text"))))):
         assert restored == text and not any(control in hidden for control in CONTROL_STRINGS)
 
 

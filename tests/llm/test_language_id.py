@@ -38,7 +38,9 @@ def plain_bayes(text):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    return LanguageIdentifier.train(labelled(spark, [*EXAMPLES, (None, "xx"), ("12", "yy"), ("no label", None)]))
+    """A model with so many buckets that no two of its n-grams share one."""
+    examples = labelled(spark, [*EXAMPLES, (None, "xx"), ("12", "yy"), ("no label", None)])
+    return LanguageIdentifier.train(examples, buckets=1_000_003)
 
 
 def test_predictions_match_naive_bayes_without_hashing(spark, identifier):

@@ -14,6 +14,8 @@ from tillhouse.llm.queries import repeated_spans
 from tillhouse.llm.suffix_dedup import CHUNK_SUFFIXES, remove_repeats
 from tillhouse.llm.suffix_sort import rank_suffixes
 
+PIECES = [b"\0", b"\xff", b"ab", b"a" * 21]
+
 
 def count_every_window(texts, length):
     """For each text its bytes, its removed spans and what is left."""
@@ -28,7 +30,7 @@ def count_every_window(texts, length):
         yield data, spans, bytes(code for code, is_gone in zip(data, gone) if not is_gone)
 
 
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"ab", b"a" * 21]), min_size=50), st.integers(1, 50), st.integers(0, 24))
+@given(st.lists(st.sampled_from(PIECES), min_size=50), st.integers(1, 50), st.integers(0, 24))
 @settings(deadline=None, max_examples=200)
 def test_ranks_are_those_of_a_plain_sort(pieces, length, shallow_depth):
     data = b"".join(pieces)

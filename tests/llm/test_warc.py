@@ -41,7 +41,7 @@ def test_chunk_extensions_and_trailers_are_not_payload():
     assert response_payload(b"HTTP/1.1 200 OK\r\n\r\n1\r\na") == b"1\r\na"
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nab", b"1\r\nab\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize("body", [b"", b"5\r\nab", b"1\r\nab\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n", b"%x\r\n" % 2**99])
 def test_broken_framing_is_noticed(body):
     with pytest.raises(DamagedRecord):
         response_payload(CHUNKED + body)
@@ -50,7 +50,8 @@ def test_broken_framing_is_noticed(body):
 def test_pages_survive_a_round_trip_through_segments_in_many_files(spark, tmp_path):
     texts = [*ODD_TEXTS[1:], "0\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", prose(1, 300)]
     table = [(number, f"http://example.com/{number}", text) for number, text in enumerate(texts)]
-    write_archives(pages(spark, table), str(tmp_path / "crawl"), Layout(segment_bytes=97, chunk_bytes=7, file_records=5))
+    layout = Layout(segment_bytes=97, chunk_bytes=7, file_records=5)
+    write_archives(pages(spark, table), str(tmp_path / "crawl"), layout)
     found = rows(read_archives(spark, str(tmp_path / "crawl")), "page_id", "url", "payload", "payload_digest", "fault")
     assert found == [(str(page_id), url, text.encode(), sha1(text), None) for page_id, url, text in table]
 

@@ -49,7 +49,9 @@ class LanguageIdentifier:
     log_probabilities: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageIdentifier:
+    def train(
+        cls, docs: DataFrame, text: str = "text", label: str = "lang", buckets: int = BUCKETS
+    ) -> LanguageIdentifier:
         """Learn from every whole text that has a letter and a label. Repeated rows count once each."""
         examples = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
         examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -59,7 +61,7 @@ class LanguageIdentifier:
         if not sizes:
             return cls((), np.zeros(0), np.zeros((1, 0), np.float32))
         languages, n_texts = zip(*sizes)
-        buckets = min(BUCKETS, MATRIX_CELLS // len(languages))
+        buckets = min(buckets, MATRIX_CELLS // len(languages))
 
         def count(cells: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
             for batch in bounded(batches, "text", TEXT_BYTES):
