@@ -79,6 +79,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.private(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def restart(monkeypatch):
+    """Make the process forget which folders it has made, as if it were a new one."""
+    return lambda: monkeypatch.setattr("tillhouse.sources.files._MADE_HERE", set())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

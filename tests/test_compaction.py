@@ -30,9 +30,6 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark, warehouse):
     assert rows(drop_redeliveries(next(arrivals)), "order_id") == [(name,) for name in "ABCD"]
 
 
-def test_followed_and_merged_tables_are_refused(spark, warehouse):
-    (bronze,) = deliver_records(warehouse, ORDERS, [raw(spark, ORDERS, {})])
-    with pytest.raises(ValueError, match="twice"):
-        compact(bronze)
+def test_a_merged_table_is_refused(warehouse):
     with pytest.raises(ValueError, match="need no compaction"):
         compact(StoredHistory(warehouse).table)

@@ -1,6 +1,7 @@
 """Customer history depends on the set of changes alone: not on their order, batching or redelivery."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -8,12 +9,10 @@ import pytest
 
 from tests.builders import raw
 from tests.compare import data_files, rows
-from tillhouse.analytics.tiers import project_tier_mix
 from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
 from tillhouse.operators.history import END, START, ChangeRules, History
 from tillhouse.plans import silver, validation
 from tillhouse.plans.customer_history import StoredHistory, change_events, customer_history, update_current_customers
-from tillhouse.queries import inputs
 from tillhouse.session import small_frame
 
 SIGNUP = datetime(2022, 1, 1)
@@ -106,20 +105,42 @@ def test_the_snapshot_is_loaded_once_and_unusable_events_are_counted(spark, ware
     ]
 
 
-def test_redaction_leaves_no_file_with_a_deleted_customers_name(spark, warehouse):
-    history = StoredHistory(warehouse)
+@pytest.mark.parametrize("is_later_process", [False, True])
+def test_redaction_leaves_no_file_with_a_deleted_customers_name(spark, warehouse, restart, is_later_process):
+    def on_disk() -> set[tuple]:
+        files = data_files(f"{warehouse.folder.uri}/silver")
+        stored = [row for path, _ in files for row in pq.ParquetFile(path).read().to_pylist()]
+        return {(row["customer_id"], row["customer_name"], row["email"]) for row in stored}
+
+    history = StoredHistory(warehouse, as_table=is_later_process)
     history.load_snapshot_once(snapshot(spark, "gone", "back"))
-    deletes = [("gone", june(1), "DELETE"), ("back", june(1), "DELETE"), ("back", june(2), "INSERT")]
-    history.merge(change_events(changes(spark, *deletes)))
+    tie = [("gone", june(1), "UPDATE", "plus"), ("gone", june(1), "UPDATE", "basic")]
+    deletes = [("gone", june(3), "DELETE"), ("back", june(1), "DELETE"), ("back", june(2), "INSERT")]
+    history.merge(change_events(changes(spark, *tie, *deletes)))
+    history.read()
+    if is_later_process:
+        restart()
     history.redact_deleted()
-    files = data_files(f"{warehouse.folder.uri}/silver")
-    on_disk = [row for path, _ in files for row in pq.ParquetFile(path).read().to_pylist()]
-    assert {(row["customer_id"], row["customer_name"], row["email"]) for row in on_disk} == {
-        ("gone", None, None),
-        ("back", "Ren Okafor", "ren@shop.example"),
-    }
+    files = data_files(warehouse.folder.uri)
+    blanked = {("gone", None, None), ("back", "Ren Okafor", "ren@shop.example")}
     history.redact_deleted()
-    assert data_files(f"{warehouse.folder.uri}/silver") == files
+    assert on_disk() == blanked and data_files(warehouse.folder.uri) == files
+
+    history.merge(change_events(changes(spark, tie[1], ("gone", june(2), "UPDATE", "late"))))
+    gone = history.read().versions.where("customer_id = 'gone'")
+    assert rows(gone, START, "tier", "redacted")[1:] == [(june(1), "plus", True), (june(2), "late", True)]
+    assert on_disk() == blanked
+    history.merge(change_events(changes(spark, tie[0], ("gone", june(9), "INSERT", "new"))))
+    assert rows(history.versions_of("gone"), "customer_name") == [(None,)] * 3 + [("Ren Okafor",)]
+
+
+def test_a_lookup_opens_only_the_customers_bucket(spark, warehouse):
+    StoredHistory(warehouse).load_snapshot_once(snapshot(spark, *(f"CUST-{number:04}" for number in range(40))))
+    StoredHistory(warehouse).merge(change_events(changes(spark, ("CUST-0007", june(1), "UPDATE", "plus"))))
+    versions = validation.versions_of(warehouse, "CUST-0007")
+    scans = re.findall(r"PartitionFilters: \[.*", versions._jdf.queryExecution().executedPlan().toString())
+    assert len(scans) == 2 and all(re.search(r"\(_part#\d+ = \d+\)", scan) for scan in scans)
+    assert [version.tier for version in versions.collect()] == ["BASIC", "plus"]
 
 
 def test_an_order_gets_the_version_in_force_at_the_end_of_its_day(spark):
@@ -154,11 +175,3 @@ def test_the_integrity_check_finds_overlaps_and_empty_versions(spark):
     versions = small_frame(spark, periods, f"id int, {START} timestamp_ntz, {END} timestamp_ntz")
     findings = History(versions, ["id"]).integrity()
     assert rows(findings) == [("first", 1, 1, False), ("never_in_force", 1, 1, True), ("overlaps_earlier", 2, 1, True)]
-
-
-def test_a_tier_model_that_is_too_large_for_memory_is_projected_to_the_same_figures(spark, odd_data):
-    def project(**options) -> dict:
-        mix = project_tier_mix(inputs.history(spark, odd_data), date(2025, 1, 1), date(2026, 1, 1), 3, **options)
-        return {(month, state): customers for month, state, customers in mix.collect()}
-
-    assert project(small_model=1) == pytest.approx(project())

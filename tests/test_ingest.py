@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -114,16 +115,18 @@ def test_new_columns_widen_the_table(warehouse, folder):
     added = ["colour", "ID", "unit price (net)", "landed_at", "_batch"]
     land(folder, "b.csv", f"id,{','.join(added)}\n2,red,two,9.99,noon,7\n")
     bronze.ingest(warehouse, FEED, folder, evolve=True)
-    assert stored(warehouse, "id", "name", *map(bronze.stored_name, added)) == [
+    assert stored(warehouse, "id", "name", *(bronze.stored_name(name, FEED) for name in added)) == [
         ("1", "bolt", None, None, None, None, None),
         ("2", None, "red", "two", "9.99", "noon", "7"),
     ]
 
 
-def test_files_without_headers_do_not_widen_the_table_without_end(warehouse, folder):
-    land(folder, "a.csv", ",".join(map(str, range(bronze.MOST_COLUMNS + 1))))
-    with pytest.raises(ValueError, match="Check that they have headers"):
-        bronze.ingest(warehouse, FEED, folder, evolve=True)
+def test_a_file_without_a_header_is_set_aside_and_holds_up_no_other(warehouse, folder):
+    land(folder, "a.csv", ",".join(map(str, range(bronze.MOST_COLUMNS + 1))) + "\n1\n")
+    land(folder, "b.csv", "id\n2\n")
+    assert bronze.ingest(warehouse, FEED, folder, evolve=True) == 1
+    ((path, _),) = rows(bronze.set_aside_files(warehouse, FEED).read())
+    assert path.endswith("/a.csv") and stored(warehouse) == [("2", None)]
 
 
 def test_inferred_types_widen_with_new_files_and_can_be_applied(warehouse, folder):
@@ -135,9 +138,8 @@ def test_inferred_types_widen_with_new_files_and_can_be_applied(warehouse, folde
     assert infer() == [("id", 1, "bigint", "bigint"), ("name", 1, "date", "date")]
     land(folder, "b.csv", "name,id\n2025-01-03 10:00:00,2.5\n")
     assert infer() == [("id", 2, "double", "bigint"), ("name", 2, "timestamp", "date")]
-    bronze.ingest(warehouse, FEED, folder)
-    typed = file_checks.with_inferred_types(warehouse, FEED, warehouse.read(FEED.bronze_table))
-    assert rows(typed, "id", "name")[-1] == (2.5, datetime(2025, 1, 3, 10))
+    bronze.ingest(warehouse, FEED, folder, types_of=partial(file_checks.inferred_types, warehouse, FEED))
+    assert stored(warehouse)[-1] == (2.5, datetime(2025, 1, 3, 10))
 
 
 def test_recorded_files_land_byte_for_byte_also_when_their_tasks_run_twice(spark, folder):

@@ -1,69 +1,112 @@
-"""A merge counts every batch once and rewrites only the partitions that it touches."""
+"""A merge counts every batch once, writes little more than the batch touches, and survives a stop at any point."""
 
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.builders import Interrupted
+from tests.builders import Interrupted, interrupt
 from tests.compare import data_files, rows
+from tillhouse.operators import merge
 from tillhouse.operators.keyed import sum_per_key
-from tillhouse.operators.merge import PART, MergedTable, is_small_batch
+from tillhouse.operators.merge import PART, KeyedTable, MonthlyTable, touched_by
 from tillhouse.session import small_frame
+from tillhouse.sources.warehouse import Warehouse
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
-SCHEMA = "day date, total bigint"
+BY_DAY, BY_ID = "day date, total bigint", "key string, total bigint"
 
 
-@pytest.fixture
-def totals(warehouse) -> MergedTable:
-    table = warehouse.table("gold.totals")
-    return MergedTable.by_month(table, SCHEMA, "Totals", ["day"], lambda both: sum_per_key(both, ["day"], ["total"]))
+def add_up(both):
+    return sum_per_key(both, both.columns[:1], ["total"])
 
 
-def test_other_partitions_keep_their_files(spark, totals):
-    totals.merge(small_frame(spark, [(MARCH, 1), (APRIL, 2), (None, 3)], SCHEMA), 0)
-    march = f"{totals.table.location}/{PART}=202503"
-    before = data_files(march)
-    totals.merge(small_frame(spark, [(APRIL, 10), (None, 10)], SCHEMA), 1)
-    assert before and data_files(march) == before
-    assert rows(totals.read()) == [(None, 13), (MARCH, 1), (APRIL, 12)]
+def by_day(warehouse) -> MonthlyTable:
+    return MonthlyTable.open(warehouse.table("gold.days"), BY_DAY, "Totals", ["day"], add_up)
 
 
-def test_a_batch_that_reached_only_some_partitions_is_completed_by_its_replay(spark, totals):
-    totals.merge(small_frame(spark, [(MARCH, 1), (APRIL, 1)], SCHEMA), 0)
-    batch = small_frame(spark, [(MARCH, 10), (APRIL, 10)], SCHEMA)
-    totals.merge(batch.where(batch.day == MARCH), 1)
-    totals.merge(batch, 1)
-    totals.merge(batch, 1)
-    assert rows(totals.read()) == [(MARCH, 11), (APRIL, 11)]
+def by_id(warehouse) -> KeyedTable:
+    keyed = KeyedTable.open(warehouse.table("gold.layers"), BY_ID, "Totals", ["key"])
+    keyed.table.expose("gold.totals", "true", "Totals")
+    return keyed
 
 
-def test_a_small_batch_is_combined_only_with_the_rows_of_its_own_keys(spark, warehouse):
-    combined = []
+def orders(spark, count: int, step: int = 1):
+    return spark.range(0, count, step).selectExpr("format_string('ORD-%06d', id) AS key", "hash(id) AS total")
 
-    def add_up(both):
-        combined.append(both.count())
-        return sum_per_key(both, ["key"], ["total"])
 
-    merged = MergedTable.by_id(warehouse.table("gold.totals"), "key string, total bigint", "Totals", ["key"], add_up)
-    merged.merge(spark.range(5_000).selectExpr("'K' || id * 1000 AS key", "1 AS total"), 0)
-    assert is_small_batch(2, merged.table.read())
-    merged.merge(small_frame(spark, [("K4000000", 1), ("new", 7)], "key string, total bigint"), 1)
-    assert combined == [5_000, 3]
-    assert merged.read().count() == 5_001
-    assert rows(merged.read().where("total > 1")) == [("K4000000", 2), ("new", 7)]
+def test_other_months_keep_their_files_and_a_replay_is_ignored(spark, warehouse):
+    totals = by_day(warehouse)
+    totals.merge(small_frame(spark, [(MARCH, 1), (APRIL, 2), (None, 3)], BY_DAY), 0)
+    march = f"{totals.table.location}/{PART}=202503"
+    before = data_files(march)
+    for _ in range(2):
+        totals.merge(small_frame(spark, [(APRIL, 10), (None, 10)], BY_DAY), 1)
+    assert before and data_files(march) == before
+    assert rows(totals.read()) == [(None, 13), (MARCH, 1), (APRIL, 12)]
 
 
-def test_a_partition_that_was_lost_in_the_midst_of_its_swap_is_noticed(spark, totals, monkeypatch, tmp_path):
+def test_a_month_that_was_lost_in_the_midst_of_its_swap_is_restored(spark, warehouse, monkeypatch, tmp_path):
     def crash_before_the_new_files_are_in(_):
         Path(f"{totals.table.location.removeprefix('file:')}/{PART}=202503").rename(tmp_path / "lost")
         raise Interrupted
 
-    batch = small_frame(spark, [(MARCH, 1)], SCHEMA)
+    totals, batch = by_day(warehouse), small_frame(spark, [(MARCH, 1), (APRIL, 1)], BY_DAY)
     totals.merge(batch, 0)
-    with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(totals.table, "replace_partitions", crash_before_the_new_files_are_in)
-        totals.merge(batch, 1)
-    with pytest.raises(RuntimeError, match=f"has lost {PART}=202503"):
+    monkeypatch.setattr(totals.table, "replace_partitions", crash_before_the_new_files_are_in)
+    with pytest.raises(Interrupted):
         totals.merge(batch, 1)
+    resumed = by_day(Warehouse.private(spark, warehouse.folder.uri))
+    resumed.merge(batch, 1)
+    assert rows(resumed.read()) == [(MARCH, 2), (APRIL, 2)]
+
+
+def test_serial_ids_fill_buckets_evenly_and_scattered_ones_are_merged_cheaply(spark, warehouse):
+    def count_and_add_up(both):
+        combined.append(both.count())
+        return add_up(both)
+
+    keyed, combined = by_id(warehouse), []
+    keyed.merge(orders(spark, 100_000), count_and_add_up, 0)
+    assert max(rows(keyed.table.read().groupBy(PART).count(), "count"))[0] < 2 * 100_000 / 8
+    before = data_files(warehouse.folder.uri)
+    keyed.merge(orders(spark, 100_000, step=1_000), count_and_add_up, 1)
+    old, new = (sum(path.stat().st_size for path, _ in files) for files in (before, data_files(warehouse.folder.uri)))
+    assert before < data_files(warehouse.folder.uri) and new - old < 0.05 * old
+    assert combined == [100_000, 200]
+    assert warehouse.read("gold.totals").count() == 100_000
+
+
+@pytest.mark.parametrize("first_rows", [3, 5_000])
+def test_layers_are_folded_without_changing_the_rows(spark, warehouse, monkeypatch, first_rows):
+    monkeypatch.setattr(merge, "MOST_LAYERS", 2)
+    keyed = by_id(warehouse)
+    keyed.merge(orders(spark, first_rows), add_up, 0)
+    for batch_id, keys in ((1, ["a", None]), (2, ["a"]), (2, ["a"]), (3, []), (4, [None, "b"])):
+        keyed.merge(small_frame(spark, [(key, 1) for key in keys], BY_ID), add_up, batch_id)
+    assert len(keyed.layers) <= 2 and (keyed.layers[0] == 0) == (first_rows > 3)
+    for found in (keyed.read(), Warehouse.private(spark, warehouse.folder.uri).read("gold.totals")):
+        assert rows(found.exceptAll(orders(spark, first_rows))) == [(None, 2), ("a", 2), ("b", 1)]
+    assert rows(keyed.lookup(None)) == [(None, 2)]
+
+
+def test_a_layer_that_was_written_but_not_listed_is_never_read(spark, warehouse, monkeypatch):
+    keyed, batch = by_id(warehouse), small_frame(spark, [("a", 1)], BY_ID)
+    keyed.merge(batch, add_up, 0)
+    monkeypatch.setattr(keyed.table, "set_properties", lambda **_: interrupt())
+    with pytest.raises(Interrupted):
+        keyed.merge(batch, add_up, 1)
+    reopened = Warehouse.private(spark, warehouse.folder.uri)
+    assert rows(reopened.read("gold.totals")) == [("a", 1)]
+    by_id(reopened).merge(batch, add_up, 1)
+    assert rows(reopened.read("gold.totals")) == [("a", 2)]
+
+
+def test_a_batch_too_large_to_broadcast_finds_the_same_stored_rows(spark, as_on_a_cluster, monkeypatch):
+    stored, batch = orders(spark, 100), orders(spark, 200, step=40)
+    small = touched_by(stored, batch, ["key"])
+    monkeypatch.setattr(merge, "MOST_BROADCAST_KEYS", 2)
+    large = touched_by(stored, batch, ["key"])
+    assert rows(small) == rows(large) == rows(orders(spark, 100, step=40))
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (small, large)]
+    assert "hashpartitioning" not in plans[0] and "Broadcast" not in plans[1]

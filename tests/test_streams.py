@@ -1,6 +1,6 @@
 """Streams neither lose nor repeat rows when a batch comes twice, and late rows revise what is stored."""
 
-import sys
+import re
 from datetime import date, datetime
 
 import pytest
@@ -8,9 +8,10 @@ import pytest
 from tests.builders import Interrupted, raw
 from tests.compare import rows
 from tillhouse.feeds import CHANGES, ORDERS
+from tillhouse.operators.merge import PART, touched_by
 from tillhouse.plans.customer_history import StoredHistory, change_events
 from tillhouse.sources.replay import deliver_records
-from tillhouse.streaming import customers, orders, revenue
+from tillhouse.streaming import customers, orders, revenue, runner
 from tillhouse.streaming.runner import catch_up
 
 MARCH_1 = date(2025, 3, 1)
@@ -33,7 +34,7 @@ def run_with_a_stop(spark, warehouse, monkeypatch):
         job(*next(arrivals))
         tables = next(arrivals)
         with monkeypatch.context() as patch, pytest.raises(Interrupted):
-            patch.setattr(sys.modules[job.__module__], "catch_up", catch_up_and_stop)
+            patch.setattr(runner, "catch_up", catch_up_and_stop)
             job(*tables)
         return job(*tables)
 
@@ -79,6 +80,41 @@ def test_only_exact_copies_of_rows_with_an_id_are_dropped(run_with_a_stop):
     ]
 
 
+@pytest.mark.parametrize("in_first_batch", [1, 2])
+def test_rows_with_equal_hashes_are_not_taken_for_copies(run_with_a_stop, in_first_batch):
+    # These cities are made up so that their xxHash64 values are equal under any seed.
+    cities = [f"!!!!~~!!{'x' * 24}!!!~~~!!{'x' * 24}", f"!!!!zpOe{'x' * 24}/ga\\j@Xt{'x' * 24}"]
+    records = [{"shipping_city": city} for city in cities]
+    result = run_with_a_stop(orders.drop_redeliveries, {ORDERS: [records[:in_first_batch], records]})
+    assert rows(result, "shipping_city") == sorted((city,) for city in cities)
+
+
+@pytest.mark.parametrize(
+    "job", [customers.emit_segment_upgrades, customers.match_orders_after_delete, revenue.update_trending_products]
+)
+def test_a_small_batch_meets_only_the_stored_rows_of_its_own_keys_and_partitions(run_with_a_stop, monkeypatch, job):
+    def watch(*arguments):
+        found = touched_by(*arguments)
+        met.append((found.count(), found._jdf.queryExecution().executedPlan().toString()))
+        return found
+
+    met = []
+    monkeypatch.setattr(f"{job.__module__}.touched_by", watch)
+    first = [{"customer_id": f"C{n}", "product_id": f"P{n}", "order_date": f"2025-0{n}-15"} for n in range(1, 10)]
+    deliveries = {ORDERS: [first, first[:1]]} | ({CHANGES: [[{}], [{}]]} if "delete" in job.__name__ else {})
+    run_with_a_stop(job, deliveries)
+    count, plan = met[-1]
+    assert count == 1 and re.search(rf"PartitionFilters: \[[^\]]*{PART}", plan)
+
+
+def test_a_stream_refuses_to_follow_a_bronze_table_that_was_rebuilt(spark, warehouse):
+    (table,) = deliver_records(warehouse, ORDERS, [raw(spark, ORDERS, {})])
+    orders.drop_redeliveries(table)
+    table.drop()
+    with pytest.raises(RuntimeError, match="bronze no longer has"):
+        orders.drop_redeliveries(*deliver_records(warehouse, ORDERS, [raw(spark, ORDERS, {})]))
+
+
 def test_every_valid_order_is_enriched_once(spark, warehouse, run_with_a_stop):
     StoredHistory(warehouse).merge(change_events(raw(spark, CHANGES, {"tier": "plus"})))
     result = run_with_a_stop(orders.enrich_orders, {ORDERS: [[{"customer_id": None}], [{}, {"quantity": "0"}]]})

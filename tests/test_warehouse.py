@@ -56,14 +56,16 @@ def test_a_drop_removes_the_files_that_this_process_made(spark, warehouse):
     other = warehouse.table("bronze.numbers").replace(spark.range(1), "Numbers")
     table = warehouse.table(NAME).replace(other.read(), "Numbers")
     location = table.location
+    table = reopen(warehouse).table(NAME)
     table.drop()
     table.drop()
     assert not (data_files(location) or spark.catalog.tableExists(table.name) or reopen(warehouse).table(NAME).exists)
     assert rows(other.read()) == [(0,)]
 
 
-def test_a_drop_leaves_the_files_of_an_earlier_process_and_never_reads_them_again(spark, warehouse, caplog):
+def test_a_drop_leaves_the_files_of_an_earlier_process_and_never_reads_them_again(spark, warehouse, caplog, restart):
     location = warehouse.table(NAME).replace(spark.range(1), "Numbers").location
+    restart()
     table = reopen(warehouse).table(NAME)
     table.drop()
     assert data_files(location)

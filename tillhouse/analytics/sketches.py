@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
-from tillhouse.operators.merge import MergedTable
+from tillhouse.operators.merge import KeyedTable
 from tillhouse.plans.silver import sales
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.warehouse import Warehouse
@@ -31,26 +31,28 @@ class ProductBuyers:
     """Stored sketches of each product's buyers, of at most about 8 KB, that new orders are folded into."""
 
     def __init__(self, warehouse: Warehouse, name: str = "gold.product_buyer_sketches") -> None:
-        self._sketches = MergedTable.by_id(
+        self._sketches = KeyedTable.open(
             warehouse.table(name),
             "product_id string, sales_rows bigint, buyers binary",
             "Sales and a HyperLogLog sketch of the buyers of every product",
             ["product_id"],
-            lambda rows: rows.groupBy("product_id").agg(
-                F.sum("sales_rows").alias("sales_rows"), F.hll_union_agg("buyers").alias("buyers")
-            ),
         )
 
     def fold_in(self, orders: DataFrame, load_id: int) -> None:
         """Add typed orders. Load ids must ascend, and a load that is repeated is ignored."""
         products = sales(orders).groupBy("product_id")
         summaries = products.agg(F.count("*").alias("sales_rows"), _buyer_sketch(PRODUCT_SKETCH_BITS))
-        self._sketches.merge(summaries, load_id)
+        self._sketches.merge(summaries, self._unite, load_id)
 
     def estimates(self) -> DataFrame:
         estimate = F.hll_sketch_estimate("buyers").alias("approx_buyers")
         return self._sketches.read().select("product_id", "sales_rows", estimate)
 
+    @staticmethod
+    def _unite(summaries: DataFrame) -> DataFrame:
+        products = summaries.groupBy("product_id")
+        return products.agg(F.sum("sales_rows").alias("sales_rows"), F.hll_union_agg("buyers").alias("buyers"))
+
 
 def rolling_buyers(orders: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Distinct buyers in the periods of so many days that end on each day with a sale, from one sketch per day."""

@@ -9,13 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import CHANGES, ORDERS
-from tillhouse.operators.compaction import compact
+from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS
+from tillhouse.operators.compaction import FILE_BYTES, compact
 from tillhouse.plans import file_checks, job
 from tillhouse.plans.customer_history import StoredHistory
+from tillhouse.plans.star import update_sales_star
+from tillhouse.plans.withdrawal import withdraw_files
 from tillhouse.publishing import REPORTS, publish_report
 from tillhouse.queries import find_queries
-from tillhouse.session import build_session
+from tillhouse.session import build_session, small_frame
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, orders, revenue
 
@@ -30,8 +32,11 @@ STREAMS = {
     "segment-upgrades": (customers.emit_segment_upgrades, ORDERS),
     "change-bursts": (customers.detect_change_bursts, CHANGES),
     "orders-after-delete": (customers.match_orders_after_delete, ORDERS, CHANGES),
+    "sales-star": (update_sales_star, ORDERS, CUSTOMERS, CHANGES),
 }
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
 FILE_CHECKS = {"schemas": file_checks.infer_schemas, "bad-lines": file_checks.quarantine_bad_lines}
 
 
@@ -48,6 +53,8 @@ def _run(options: argparse.Namespace) -> int:
         options.run_date,
         legacy=options.legacy,
         evolve=options.evolve,
+        infer=options.infer,
+        history_as_table=options.history_as_table,
         on_step=lambda step: sys.stdout.write(f"{step}\n"),
     )
     for table, count in sorted(report.ingested.items()):
@@ -75,6 +82,13 @@ def _redact(options: argparse.Namespace) -> None:
     StoredHistory(_warehouse(options)).redact_deleted()
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    files = small_frame(warehouse.spark, [(name,) for name in options.files], "file_name string")
+    removed = withdraw_files(warehouse, FEEDS_BY_NAME[options.feed], files)
+    print(f"{removed} records withdrawn. The next run repairs the tables that were made from them.")
+
+
 def _tables(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     for schema in sorted({table.name.partition(".")[0] for table in warehouse.attach_all()}):
@@ -84,13 +98,11 @@ def _tables(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    warehouse = _warehouse(options)
-    warehouse.attach_all()
-    _output(warehouse.spark.sql(options.statement), options)
+    _output(_warehouse(options).sql(options.statement), options)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    compact(_warehouse(options).require(options.table))
+    compact(_warehouse(options).require(options.table), options.file_bytes)
 
 
 def _drop(options: argparse.Namespace) -> None:
@@ -137,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[landed, dated], help="ingest new files and bring all tables up to date")
     run.add_argument("--legacy", action="store_true", help="let rules only warn, and publish the legacy reports")
     run.add_argument("--evolve", action="store_true", help="keep CSV columns that a feed does not declare")
+    run.add_argument("--infer", action="store_true", help="take bronze columns and their types from the files")
+    run.add_argument("--history-as-table", action="store_true", help="publish history as a table, not as a view")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", parents=[stored, result], help="let a streaming job catch up with bronze")
@@ -154,13 +168,19 @@ def _parser() -> argparse.ArgumentParser:
     redact = commands.add_parser("redact", parents=[stored], help="blank deleted customers' personal data in history")
     redact.set_defaults(command=_redact)
 
+    withdraw = commands.add_parser("withdraw", parents=[stored], help="take the records of faulty files out of bronze")
+    withdraw.add_argument("feed", choices=FEEDS_BY_NAME)
+    withdraw.add_argument("files", nargs="+", help="their names in the feed's landing folder")
+    withdraw.set_defaults(command=_withdraw)
+
     commands.add_parser("tables", parents=[stored], help="list the stored tables").set_defaults(command=_tables)
 
     sql = commands.add_parser("sql", parents=[stored, result], help="run a SQL statement on the stored tables")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    compaction = commands.add_parser("compact", parents=[named], help="merge the small files of a stream's table")
+    compaction = commands.add_parser("compact", parents=[named], help="merge the small files of a table")
+    compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size to give bronze files")
     compaction.set_defaults(command=_compact)
 
     drop = commands.add_parser("drop", parents=[named], help="drop a table, so that the next run rebuilds it")

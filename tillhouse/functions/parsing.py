@@ -6,7 +6,9 @@ so a pattern first decides what is readable. That is also several times faster t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(12,2)"
@@ -18,6 +20,15 @@ SCIENTIFIC_NUMBER = r"\s*[+-]?[\d.]+[eE][+-]?\d+\s*"
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d"
 
+# For each type that a column can be inferred as, the kinds of text that fit it.
+FITTING_KINDS = {
+    "bigint": ("bigint",),
+    "double": ("bigint", "double"),
+    "boolean": ("boolean",),
+    "date": ("date",),
+    "timestamp_ntz": ("date", "timestamp"),
+}
+
 
 def _written_as(column: str, pattern: str) -> str:
     return rf"`{column}` RLIKE r'^(?:{pattern})\z'"
@@ -74,3 +85,23 @@ def kind_of(column: str) -> Column:
                  ELSE 'string'
             END"""
     )
+
+
+def to_type(column: str, sql_type: str) -> Column:
+    """Text as one of the types in ``FITTING_KINDS``, or null if it does not fit."""
+    return F.when(kind_of(column).isin(*FITTING_KINDS[sql_type]), F.col(column).try_cast(sql_type))
+
+
+def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the named columns back into text, each value in its narrowest kind. A missing column is null."""
+    types = dict(rows.dtypes)
+
+    def as_text(name: str) -> Column:
+        text = (F.col(name) if name in types else F.lit(None)).cast("string")
+        if types.get(name) == "double":
+            whole = F.col(name).try_cast("bigint")
+            return F.when(whole == F.col(name), whole.cast("string")).otherwise(text)
+        return F.replace(text, F.lit(" 00:00:00"))
+
+    changed = {name: as_text(name) for name in names if types.get(name) != "string"}
+    return rows.withColumns(changed) if changed else rows

@@ -5,21 +5,46 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import cluster_for_writing
-from tillhouse.sources.warehouse import BATCH, Table
+from tillhouse.sources.files import Folder
+from tillhouse.sources.warehouse import BATCH, FIRST_BATCH, Table
+from tillhouse.streaming.runner import interrupted_followers
 
+FILE_BYTES = 128 << 20
 
-def compact(table: Table) -> Table:
-    """Compact a log, or a table that a stream appends to. Readers get the same rows before, during and after.
 
-    The newest batch stays apart, since its stream may still replay it. All earlier batches become one.
+def count_files(table: Table) -> int:
+    return len(table.read().inputFiles())
+
+
+def compact(table: Table, file_bytes: int = FILE_BYTES) -> Table:
+    """Compact a bronze table, a log, or a table that a stream appends to.
+
+    The new files are written beside the old ones and the table then switches over, so readers get the same rows
+    before, during and after, and a stop loses nothing.
     """
+    if "layers" in table.properties or (table.partition_by and BATCH not in table.partition_by):
+        raise ValueError(f"{table.name} is merged, and its partitions need no compaction.")
     if table.sealed_batch >= 0:
-        raise ValueError(f"Other tables follow the batches of {table.name}, and would take its rows in twice.")
-    if table.partition_by and BATCH not in table.partition_by:
-        raise ValueError(f"The partitions of {table.name} are always written whole, and need no compaction.")
+        return _compact_followed(table, file_bytes)
     rows = table.read()
     if table.partition_by:
+        # The newest batch stays apart, since its stream may still replay it. All earlier batches become one.
         newest = rows.agg(F.max(BATCH)).first()[0] or 0
         rows = rows.withColumn(BATCH, F.greatest(BATCH, F.lit(newest - 1)))
-    rows = cluster_for_writing(rows, table.partition_by)
-    return table.replace(rows, table.comment, table.partition_by, **table.properties)
+    return table.rewrite(cluster_for_writing(rows, table.partition_by))
+
+
+def _compact_followed(table: Table, file_bytes: int) -> Table:
+    """Put all batches into the newest one's partition, unless the files are half of ``file_bytes`` on average already.
+
+    Every row keeps the number of its first batch, so the tables that follow this one take in no row again.
+    """
+    table.require_sealed()
+    if names := interrupted_followers(table):
+        raise RuntimeError(f"{', '.join(names)} stopped in the midst of reading {table.name}. Let it catch up first.")
+    # Small files shrink when they are merged, so the first guess of their number can be too high.
+    while count_files(table) > 1 + 2 * (size := Folder(table.spark, table.location).size()) // file_bytes:
+        rows = table.batches().withColumns({FIRST_BATCH: F.col(BATCH), BATCH: F.lit(table.sealed_batch).cast("bigint")})
+        table.rewrite(rows.coalesce(max(1, size // file_bytes)))
+        table.release_replaced_rows()
+    return table

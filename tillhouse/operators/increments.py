@@ -22,8 +22,8 @@ def state_of(table: Table) -> str:
 
 
 def _lineage(table: Table) -> list[str]:
-    """The folder of the table that all rows stem from, and the recipe of every step since."""
-    return table.properties.get("made_from", [table.location])
+    """The origin of the table that all rows stem from, and the recipe of every step since."""
+    return table.properties.get("made_from", [table.origin])
 
 
 class Backlog:
@@ -40,20 +40,22 @@ class Backlog:
         return self.starts_anew or self._done < self._newest
 
     def rows(self) -> DataFrame:
-        return self._source.read().where(F.col(BATCH).between(self._done + 1, self._newest))
+        return self._source.batches(after=self._done)
 
     def replace(self, rows: DataFrame, comment: str) -> None:
         """Clear the backlog with the whole derived table. Its rows and its note of progress change together."""
-        partition_by = [BATCH] if BATCH in rows.columns else []
-        self._derived.replace(rows, comment, partition_by, made_from=self._made_from, sealed_batch=self._newest)
+        self._derived.replace(rows, comment, made_from=self._made_from, sealed_batch=self._newest)
 
     def extend(self, rows: DataFrame, comment: str) -> None:
-        """Clear the backlog with rows that keep their batch numbers. The stored batches stay as they are."""
+        """Write rows that keep their batch numbers, and any new columns. They count only after ``clear``."""
         if self.starts_anew:
-            self.replace(rows, comment)
+            self._derived.replace(rows, comment, [BATCH], made_from=self._made_from)
         else:
+            self._derived.add_columns(dict(rows.dtypes))
             self._derived.replace_partitions(rows)
-            self._derived.seal(self._newest)
+
+    def clear(self) -> None:
+        self._derived.seal(self._newest)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,11 @@
-"""Merge batches of rows into a stored table by key, rewriting only the partitions that a batch touches.
+"""Merge batches of rows into a stored table by key. Parquet tables have no ``MERGE INTO``.
 
-Parquet tables have no ``MERGE INTO``. Here all rows of a key share a partition, so every partition is merged
-by itself, and a merge that stopped after some of them can simply be run again.
+Keys that are dates cluster in a few months, so a ``MonthlyTable`` rewrites the partitions that a batch touches. Ids are
+scattered over all partitions, so a ``KeyedTable`` writes only the rows of the touched keys, as a new layer. Either way
+a merge that stopped at any point is simply run again.
+
+``combine`` gets the stored and the new rows of some keys together, with a greater ``BATCH`` in the newer ones. It must
+treat every key by itself, and keep at least one row for it.
 """
 
 from __future__ import annotations
@@ -9,28 +13,29 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_lookup
 from tillhouse.scratch import cached
-from tillhouse.session import estimated_bytes, shuffle_partitions
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
 
 PART = "_part"
 
-# The 8-byte hashes of a batch's keys are broadcast only if it has at most this many rows, and the stored rows
-# take up at least this many bytes for each of them.
+# The 8-byte hashes of a batch's keys are broadcast only if it has at most this many rows.
 MOST_BROADCAST_KEYS = 1_000_000
-STORED_BYTES_PER_KEY = 200
 
 # A task may write to this many partitions before its files get too small.
 FEW_PARTITIONS = 8
 
-Combine = Callable[[DataFrame], DataFrame]
+# Readers of a keyed table never meet more layers than this.
+MOST_LAYERS = 8
 
-# Ids that differ only in this many final characters share a bucket.
-SERIAL_DIGITS = 6
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def month_part(day: Column | str) -> Column:
@@ -38,13 +43,9 @@ def month_part(day: Column | str) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def bucket_part(table: Table, key: str) -> Column:
-    """A partition number per hash bucket of an id.
-
-    Ids that were issued one after another stay together, so a batch of recent ids touches few buckets.
-    """
-    serial_block = F.expr(f"left(`{key}`, length(`{key}`) - {SERIAL_DIGITS})")
-    return F.pmod(F.hash(serial_block), F.lit(table.properties["buckets"]))
+def bucket_part(table: Table, *keys: Column | str) -> Column:
+    """A partition number per hash bucket of a key."""
+    return F.pmod(F.hash(*keys), F.lit(table.properties["buckets"]))
 
 
 def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -56,93 +57,171 @@ def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str], partitions
     return rows if is_few else rows.hint("rebalance", *partition_by)
 
 
-def is_small_batch(row_count: int, stored: DataFrame) -> bool:
-    """Whether a batch is small enough for ``split_by_keys``, and leaves enough stored rows alone to be worth it."""
-    return row_count <= MOST_BROADCAST_KEYS and row_count * STORED_BYTES_PER_KEY <= estimated_bytes(stored)
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows of the keys in ``batch``, and now and then all those of a key with the same hash.
+
+    If the batch has a ``PART``, only its partitions are read. A small batch is matched without a shuffle of the
+    stored rows.
+    """
+    if PART in batch.columns:
+        sizes = dict(batch.groupBy(PART).count().collect())
+        stored, size = stored.where(F.col(PART).isin(*sizes)), sum(sizes.values())
+    else:
+        size = batch.count()
+    stored, hashes = stored.withColumn("_key", F.xxhash64(*keys)), batch.select(F.xxhash64(*keys).alias("_key"))
+    if size <= MOST_BROADCAST_KEYS:
+        return stored.join(F.broadcast(hashes), "_key", "semi").drop("_key")
+    return join_lookup(stored, hashes.distinct(), ["_key"], "semi").drop("_key")
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table that is partitioned by the month of its first key, a date."""
+
+    table: Table
+    keys: tuple[str, ...]
+    combine: Combine
+
+    @classmethod
+    def open(cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Combine) -> MonthlyTable:
+        """Open or create the table, and complete a merge that stopped while it was replacing partitions."""
+        merged = cls(table.ensure(f"{schema}, {BATCH} bigint, {PART} int", comment, [PART]), tuple(keys), combine)
+        merged._apply_draft()
+        return merged
 
+    def read(self) -> DataFrame:
+        return without_bookkeeping(self.table.read())
 
-def split_by_keys(stored: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the stored rows whose key may be in a small batch, and those whose key is not."""
-    hashes = F.broadcast(few.select(F.xxhash64(*keys).alias("_hash")))
-    matches = F.xxhash64(*keys) == F.col("_hash")
-    return stored.join(hashes, matches, "semi"), stored.join(hashes, matches, "anti")
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge ``rows``, which are null in the columns they lack. Batch ids must ascend, and a replay is ignored."""
+        self._apply_draft()
+        placed = {BATCH: F.lit(batch_id), PART: month_part(self.keys[0])}
+        with cached(self.table.conform(rows.withColumns(placed))) as rows:
+            # Even a replay is read to its end, since only that makes a stream save its state.
+            months = [row[PART] for row in rows.select(PART).distinct().collect()]
+            if months and batch_id > self.table.properties.get("merged_batch", -1):
+                merged = self.combine(self.table.read().where(F.col(PART).isin(months)).unionByName(rows))
+                self.table.conform(merged.withColumns(placed)).write.parquet(self._draft, mode="overwrite")
+                self.table.set_properties(merged_batch=batch_id, draft_months=len(months))
+                self._apply_draft()
+
+    @property
+    def _draft(self) -> str:
+        return self.table.progress_folder("draft")
+
+    def _apply_draft(self) -> None:
+        """Replace partitions from their finished copy, which outlasts a stop in the midst of their swap."""
+        if months := self.table.properties.get("draft_months"):
+            draft = self.table.spark.read.schema(self.table.read().schema).parquet(self._draft)
+            self.table.replace_partitions(cluster_for_writing(draft, [PART], months))
+            self.table.set_properties(draft_months=0)
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A table whose rows are what ``combine`` makes of all rows merged into it so far.
+class KeyedTable:
+    """A table in layers, each of which holds all rows of the keys that one merge touched.
 
-    ``combine`` gets stored and new rows together, with the number of their batch in ``BATCH``. It must treat
-    every key by itself, and keep at least one row for it.
+    A key's current rows are those in the newest layer that has it, and the table's views show only those. A layer
+    counts once it is listed in the table's definition, so a half-written one is never read.
     """
 
     table: Table
     keys: tuple[str, ...]
-    part: Column
-    combine: Combine
 
     @classmethod
-    def by_month(cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Combine) -> MergedTable:
-        """Open or create a table that is partitioned by the month of its first key, a date."""
-        table.ensure(f"{schema}, {BATCH} bigint, {PART} int", comment, [PART])
-        return cls(table, tuple(keys), month_part(keys[0]), combine)
+    def open(cls, table: Table, schema: str, comment: str, keys: Sequence[str]) -> KeyedTable:
+        """Open or create the table. It keeps as many buckets as the session that created it had shuffle partitions."""
+        buckets = shuffle_partitions(table.spark)
+        table.ensure(f"{schema}, {BATCH} bigint, {PART} int", comment, [BATCH, PART], buckets=buckets, layers=[])
+        return cls(table, tuple(keys))
 
-    @classmethod
-    def by_id(cls, table: Table, schema: str, comment: str, keys: Sequence[str], combine: Combine) -> MergedTable:
-        """Open or create a table that is partitioned by buckets of its first key.
+    @property
+    def layers(self) -> list[int]:
+        return self.table.properties["layers"]
 
-        It keeps as many buckets as the session that created it had shuffle partitions.
-        """
-        buckets = shuffle_partitions(table.spark)
-        table.ensure(f"{schema}, {BATCH} bigint, {PART} int", comment, [PART], buckets=buckets)
-        return cls(table, tuple(keys), bucket_part(table, keys[0]), combine)
+    @property
+    def state(self) -> str:
+        """Text that changes whenever the rows do."""
+        return f"{self.table.origin} in layers {self.layers}"
 
     def read(self) -> DataFrame:
-        return without_bookkeeping(self.table.read())
+        return without_bookkeeping(self._newest(self.table.read()))
+
+    def lookup(self, *key: Any) -> DataFrame:
+        """The rows of one key, from the files of its bucket alone."""
+        values = [F.lit(value).cast(self.table.column_types[name]) for name, value in zip(self.keys, key, strict=True)]
+        rows = self.table.read().where(F.col(PART) == bucket_part(self.table, *values))
+        for name, value in zip(self.keys, values):
+            rows = rows.where(F.col(name).eqNullSafe(value))
+        return without_bookkeeping(self._newest(rows))
+
+    def has_merged(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.table.properties.get("merged_batch", -1)
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None, cache: bool = True) -> None:
-        """Merge ``rows`` into the table. They are null in the columns that they lack.
+    def merge(self, rows: DataFrame, combine: Combine, batch_id: int | None = None, cache: bool = True) -> None:
+        """Merge ``rows``, which are null in the columns that they lack.
 
-        Give ascending batch ids if combining a row twice would change the result, as with sums. Partitions then
-        remember the last batch that they took in, and skip it when it is replayed. The keys of ``rows`` are read
-        ahead of the rest; turn ``cache`` off if they are a plain scan, which is cheaper to repeat than to keep.
+        Give ascending batch ids if combining a row twice would change the result, as with sums; a replay is then
+        ignored. The keys of ``rows`` are read ahead of the rest. Turn ``cache`` off if they are a plain scan, which
+        is cheaper to repeat than to keep.
         """
-        batch = F.lit(batch_id).cast("bigint")
-        rows = self.table.conform(rows.withColumn(BATCH, batch)).drop(PART)
-        if not self._checked_partitions():
-            self._write(self.combine(rows), batch, self.table.properties.get("buckets"))
+        if self.has_merged(batch_id):
             return
-        with cached(rows) if cache else nullcontext():
-            if sizes := self._pending_partitions(rows, batch_id):
-                stored = self.table.read().where(F.col(PART).isin(*sizes)).drop(PART)
-                pending = rows.where(self.part.isin(*sizes))
-                self._write(self._merged(stored, pending, sum(sizes.values())), batch, len(sizes))
-
-    def _checked_partitions(self) -> list[str]:
-        """The table's partitions, noted before any is replaced: a crash in the midst of its swap would lose it."""
-        present, noted = self.table.partitions(), self.table.properties.get("partitions", [])
-        if lost := sorted(set(noted) - set(present)):
-            raise RuntimeError(f"{self.table.name} has lost {', '.join(lost)}. Drop it, so that it is rebuilt.")
-        if present != noted:
-            self.table.set_properties(partitions=present)
-        return present
-
-    def _pending_partitions(self, rows: DataFrame, batch_id: int | None) -> dict[int, int]:
-        """The number of new rows in each partition that has not taken this batch in yet."""
-        marks = rows.select(self.part.alias(PART), F.lit(False).alias("done"))
-        if batch_id is not None:
-            done = self.table.read().where(F.col(BATCH) >= batch_id)
-            marks = done.select(PART, F.lit(True).alias("done")).unionByName(marks)
-        sizes = marks.groupBy(PART).agg(F.count("*"), F.max("done")).collect()
-        return {part: size for part, size, done in sizes if not done}
-
-    def _merged(self, stored: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
-        if not is_small_batch(row_count, stored):
-            return self.combine(stored.unionByName(rows))
-        # Most keys have not changed, and their rows are copied without being combined again.
-        touched, untouched = split_by_keys(stored, rows, self.keys)
-        return untouched.unionByName(self.combine(touched.unionByName(rows)), allowMissingColumns=True)
-
-    def _write(self, rows: DataFrame, batch: Column, partitions: int | None) -> None:
-        rows = rows.withColumns({PART: self.part, BATCH: batch})
-        self.table.replace_partitions(cluster_for_writing(rows, [PART], partitions))
+        rows = self._placed(rows, self._next_layer())
+        with cached(rows) if cache and self.layers else nullcontext():
+            if self.layers:
+                rows = self._newest(touched_by(self.table.read(), rows, self.keys)).unionByName(rows)
+            self.put(combine(rows.drop(PART)), batch_id)
+
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Let ``rows`` take the place of all stored rows of their keys."""
+        self._add_layer(rows, self.layers, **({} if batch_id is None else {"merged_batch": batch_id}))
+        if len(self.layers) > MOST_LAYERS:
+            first, folder = self.layers[0], Folder(self.table.spark, self.table.location)
+            # The first layer is rewritten only once as much again has been written on top of it.
+            if folder.size() >= 2 * folder.size(f"{BATCH}={first}"):
+                self.replace(self.read())
+            else:
+                self._add_layer(self._newest(self.table.read().where(F.col(BATCH) > first)), [first])
+
+    def replace(self, rows: DataFrame, **properties: Any) -> None:
+        """Publish ``rows`` as the only layer. They may read this table."""
+        layer = self._next_layer()
+        self.table.rewrite(self._for_writing(rows, layer), **self._listing([layer]), **properties)
+
+    def _next_layer(self) -> int:
+        """A number that not even an abandoned layer has."""
+        return max([self.table.last_batch(), *self.layers]) + 1
+
+    def _placed(self, rows: DataFrame, layer: int) -> DataFrame:
+        rows = self.table.conform(rows.withColumn(BATCH, F.lit(layer)))
+        return rows.withColumn(PART, bucket_part(self.table, *self.keys))
+
+    def _for_writing(self, rows: DataFrame, layer: int) -> DataFrame:
+        clustered = cluster_for_writing(self._placed(rows, layer), [PART], self.table.properties["buckets"])
+        return clustered.sortWithinPartitions(BATCH, PART, *self.keys)
+
+    def _add_layer(self, rows: DataFrame, below: list[int], **properties: Any) -> None:
+        layer = self._next_layer()
+        self.table.replace_partitions(self._for_writing(rows, layer))
+        has_rows = self.table.last_batch() == layer
+        self.table.set_properties(**self._listing([*below, layer] if has_rows else below), **properties)
+
+    def _listing(self, layers: list[int]) -> dict[str, Any]:
+        """The properties that say which rows are current. Only the keys of the later, small layers are aggregated."""
+
+        def among(numbers: list[int]) -> str:
+            return f"{BATCH} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+
+        select = f"SELECT * FROM {{stored}} WHERE {among(layers)}"
+        if layers[1:]:
+            keys = [f"`{key}`" for key in self.keys]
+            later = f"SELECT {', '.join(keys)}, max({BATCH}) AS layer FROM {{stored}} WHERE {among(layers[1:])}"
+            same_key = " AND ".join(f"listed.{key} <=> newest.{key}" for key in keys)
+            select = f"""SELECT * FROM ({select}) listed
+                LEFT ANTI JOIN ({later} GROUP BY ALL) newest ON {same_key} AND listed.{BATCH} < newest.layer"""
+        return {"layers": layers, "current_rows": select}
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        """The current ones among all stored rows of some keys."""
+        return stored.sparkSession.sql(self._listing(self.layers)["current_rows"], stored=stored)

@@ -21,9 +21,6 @@ from tillhouse.session import is_broadcast_anyway, shuffle_partitions
 HOT_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_ROWS = 25_000
 
-# Only the largest keys are split. Any other holds less than a thousandth of the rows and needs no splitting.
-MOST_HOT_KEYS = 1_000
-
 # Rows are counted in this many hash slots per shuffle partition, so the count stays small however many keys exist.
 SLOTS_PER_PARTITION = 1_024
 
@@ -51,7 +48,8 @@ class HotKeys:
         limit, partitions = _hot_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         slot = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {SLOTS_PER_PARTITION * partitions})"
         large = rows.rollup(F.expr(slot).alias("slot")).count().where(F.col("count") > limit)
-        sizes = dict(large.orderBy(F.desc("count"), "slot").take(MOST_HOT_KEYS + 1))
+        # Fewer than two slots per partition can each fill half of an average one, so none is missed.
+        sizes = dict(large.orderBy(F.desc("count"), "slot").take(2 * partitions + 1))
         average = sizes.pop(None, 0) / partitions
         piece = max(limit, average / PIECES_PER_PARTITION)
         tasks = {number: math.ceil(size / piece) for number, size in sizes.items() if size > average / 2}
@@ -89,16 +87,23 @@ def spread(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts, however skewed, to a table of any size that has few rows per key.
 
-    ``how`` is a join that is driven by the facts: left, inner, semi or anti. Hot keys are looked for in
-    ``sized_by``, if that has the keys of the facts and is cheaper to read.
+    ``how`` is a join that is driven by the facts: left, inner, semi or anti. Unless the ``hot`` keys are known,
+    they are looked for in the facts, or in ``sized_by`` if that has their keys and is cheaper to read.
     """
     if is_broadcast_anyway(lookup):
         return facts.join(lookup, list(keys), how)
-    facts, lookup, on = spread(facts, lookup, HotKeys.find(facts if sized_by is None else sized_by, keys))
+    if hot is None:
+        hot = HotKeys.find(facts if sized_by is None else sized_by, keys)
+    facts, lookup, on = spread(facts, lookup, hot)
     return facts.join(lookup, on, how).drop(SALT)
 
 

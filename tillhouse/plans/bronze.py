@@ -1,24 +1,41 @@
-"""Bronze: every record of every landed CSV file, once, as text, with its file and the time that it landed."""
+"""Bronze: every record of every landed CSV file, once, with its file and the time that it landed.
+
+Values are stored as text, or in the types that were inferred for their columns.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, Feed
+from tillhouse.functions.parsing import to_type, with_text_columns
+from tillhouse.operators.skew import join_lookup
 from tillhouse.scratch import cached
 from tillhouse.sources.csv_lines import FILES_PER_BATCH, SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import catch_up
 
-# More column names than this in one batch mean that files are arriving without headers.
+# The values of a record that do not fit the type of their column, as text by column name.
+RESCUED = "_rescued"
+
+# More column names than this mean that files are arriving without headers.
 MOST_COLUMNS = 2_000
 
+# The names of the columns that the layers add themselves.
+DERIVED_COLUMNS = (LANDED_AT, "total_amount", "order_year", "order_month", "cdc_timestamp", "operation")
+
+# What ``describe_columns`` tells of a column.
+ENTRY = """struct<column_name string, stored_type string, first_run int, filled_rows bigint, rescued_rows bigint,
+    null_rows bigint, min_value string, max_value string>"""
+
+TypeLookup = Callable[[Sequence[str]], Mapping[str, str]]
+
 
 def ingest(
     warehouse: Warehouse,
@@ -26,35 +43,65 @@ def ingest(
     folder: str,
     *,
     evolve: bool = False,
+    types_of: TypeLookup | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     on_written: Callable[[], None] = lambda: None,
 ) -> int:
     """Append the records of the files that are new in ``folder`` to the feed's bronze table; return how many.
 
-    Columns are bound by header name. With ``evolve``, a column that the feed does not declare widens the
-    table; without, it is left out. ``on_written`` is called when a batch's records are stored but its files
-    are not yet noted as ingested. If the job stops there, the batch is written again in the same place.
+    Columns are bound by header name. With ``evolve``, a column that the table lacks widens it; without, it is left
+    out. ``types_of`` gives the SQL types of such columns. The table then evolves and takes its columns from the files
+    alone. A value that does not fit its column's type is stored as null, and its text in ``RESCUED``.
+
+    ``on_written`` is called when a batch's records are stored but its files are not yet noted as ingested. If the job
+    stops there, the batch is written again in the same place.
     """
-    schema = f"{feed.record_schema}, {SOURCE_FILE} string, {BATCH} bigint"
-    table = warehouse.table(feed.bronze_table)
-    table.ensure(schema, f"Records of the {feed.name} feed, as text and as they landed", [BATCH])
-    added = []
+    columns = f"{LANDED_AT} timestamp_ntz" if types_of else feed.record_schema
+    table = warehouse.table(feed.bronze_table).ensure(
+        f"{columns}, {SOURCE_FILE} string, {BATCH} bigint",
+        f"Records of the {feed.name} feed, as they landed",
+        [BATCH],
+        declared=list(feed.columns),
+    )
+    evolve, added = evolve or types_of is not None, []
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        batch, names = CsvBatch(lines), list(feed.columns)
-        headers = batch.headers()
+        batch = CsvBatch(lines)
+        headers = without_withdrawn(warehouse, feed, batch.headers())
         with cached(headers) if evolve else nullcontext():
             if evolve:
-                names += sorted(set(_log_headers(header_log(warehouse, feed), headers, batch_id)) - set(names))
-                _widen(table, names)
-            added.append(_append(table, batch.records(headers, names, list(map(stored_name, names))), batch_id))
+                headers, names = _admit(warehouse, feed, headers, batch_id)
+                _widen(table, feed, names, types_of)
+            added.append(_append(table, _typed_records(table, feed, batch, headers), batch_id))
         on_written()
 
     catch_up(stream_lines(warehouse.spark, {feed: folder}, files_per_batch), table.progress_folder("files"), store)
     table.seal(table.last_batch())
+    if evolve:
+        table.set_properties(runs=table.properties.get("runs", 0) + 1)
     return sum(added)
 
 
+def records(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's ingested records, with its declared columns as text however they are stored."""
+    return with_text_columns(warehouse.require(feed.bronze_table).batches(), feed.columns)
+
+
+def withdrawn_files(warehouse: Warehouse, feed: Feed) -> Table:
+    """The ``file_name`` of every file that was withdrawn. The table exists only once there is one."""
+    return warehouse.table(f"{feed.bronze_table}_withdrawn")
+
+
+def without_withdrawn(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
+    """The rows whose ``SOURCE_FILE`` was not withdrawn."""
+    withdrawn = withdrawn_files(warehouse, feed)
+    if not withdrawn.exists:
+        return rows
+    name = F.expr(f"url_decode(replace(substring_index({SOURCE_FILE}, '/', -1), '+', '%2B'))")
+    names = withdrawn.read().toDF("_file_name")
+    return join_lookup(rows.withColumn("_file_name", name), names, ["_file_name"], "anti").drop("_file_name")
+
+
 def header_log(warehouse: Warehouse, feed: Feed) -> Table:
     """Which file named which column, kept for a feed that is ingested with ``evolve``."""
     schema = f"{SOURCE_FILE} string, column_name string, {BATCH} bigint"
@@ -62,45 +109,93 @@ def header_log(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"{feed.bronze_table}_headers").ensure(schema, comment, [BATCH])
 
 
+def set_aside_files(warehouse: Warehouse, feed: Feed) -> Table:
+    """The files that were not ingested because they would have given the table over ``MOST_COLUMNS`` columns."""
+    comment = f"Files of the {feed.name} feed that seem to lack a header"
+    schema = f"{SOURCE_FILE} string, {BATCH} bigint"
+    return warehouse.table(f"{feed.bronze_table}_set_aside").ensure(schema, comment, [BATCH])
+
+
 def describe_columns(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """For each header name of an evolving feed, its filled and null records and its least and greatest value."""
-    table = warehouse.table(feed.bronze_table)
-    entries = []
-    for name in table.properties.get("header_names", []):
-        value = F.col(stored_name(name))
-        entries.append(F.struct(F.lit(name), F.count(value), F.count_if(value.isNull()), F.min(value), F.max(value)))
-    entry = "column_name string, filled_rows bigint, null_rows bigint, min_value string, max_value string"
-    return table.read().agg(F.array(*entries).cast(f"array<struct<{entry}>>").alias("all")).select(F.inline("all"))
+    """One row for each header name of an evolving feed.
 
+    It gives the column's type, the run that first saw it, its filled, rescued and null records, and its least and
+    greatest value.
+    """
+    table, entries = warehouse.table(feed.bronze_table), []
+    for name, run in table.properties.get("first_runs", {}).items():
+        column = stored_name(name, feed)
+        kind, filled = table.column_types[column].removesuffix("_ntz"), F.count(column)
+        rescued = F.count(F.col(RESCUED)[name]) if RESCUED in table.columns else F.lit(0)
+        counts = filled, rescued, F.count("*") - filled - rescued
+        entries.append(F.struct(*map(F.lit, (name, kind, run)), *counts, F.min(column), F.max(column)).cast(ENTRY))
+    return table.read().agg(F.array(*entries).cast(f"array<{ENTRY}>").alias("all")).select(F.inline("all"))
 
-def stored_name(header_name: str) -> str:
+
+def stored_name(header_name: str, feed: Feed) -> str:
     """The table column for a header name.
 
     Headers match exactly, but the catalog ignores case and rejects many characters. Any name that is not
-    plain lower case, or that the table uses itself, is therefore simplified and kept apart by a digest.
+    plain lower case, or that a layer uses itself, is therefore simplified and kept apart by a digest.
     """
-    if re.fullmatch(r"[a-z][a-z0-9_]*", header_name) and header_name != LANDED_AT:
+    is_free = header_name in feed.columns or header_name not in DERIVED_COLUMNS
+    if is_free and re.fullmatch(r"[a-z][a-z0-9_]*", header_name):
         return header_name
     words = re.findall(r"[a-z0-9]+", header_name.lower())
     return "_".join(["column", *words, hashlib.sha256(header_name.encode()).hexdigest()[:12]])
 
 
-def _log_headers(log: Table, headers: DataFrame, batch_id: int) -> list[str]:
-    """Store the column names of a batch's files and return the distinct ones."""
-    named = headers.select(SOURCE_FILE, F.explode(F.array_distinct("header")).alias("column_name"))
-    named = named.where("column_name != ''")
-    names = [row.column_name for row in named.select("column_name").distinct().take(MOST_COLUMNS + 1)]
-    if len(names) > MOST_COLUMNS:
-        raise ValueError(f"The new files name over {MOST_COLUMNS} columns. Check that they have headers.")
-    log.append_batch(named, batch_id)
-    return names
+def header_names(table: Table, feed: Feed) -> list[str]:
+    """The header names that the table has a column for."""
+    declared = [name for name in feed.columns if name in table.columns]
+    return list(dict.fromkeys([*declared, *table.properties.get("first_runs", {})]))
+
 
+def _admit(warehouse: Warehouse, feed: Feed, headers: DataFrame, batch_id: int) -> tuple[DataFrame, list[str]]:
+    """Log the headers of the files that may be ingested, and return those with their distinct column names.
+
+    If the batch names too many columns, every file with an unknown one is set aside, and the others go ahead.
+    """
 
-def _widen(table: Table, names: list[str]) -> None:
-    known = table.properties.get("header_names", [])
-    if added := [name for name in names if name not in known]:
-        table.add_columns({stored_name(name): "string" for name in added})
-        table.set_properties(header_names=known + added)
+    def named(files: DataFrame) -> DataFrame:
+        columns = files.select(SOURCE_FILE, F.explode(F.array_distinct("header")).alias("column_name"))
+        return columns.where("column_name != ''")
+
+    def names_in(files: DataFrame) -> list[str]:
+        return sorted(name for (name,) in named(files).select("column_name").distinct().take(MOST_COLUMNS + 1))
+
+    known, names = header_names(warehouse.table(feed.bronze_table), feed), names_in(headers)
+    if len({*known, *names}) > MOST_COLUMNS:
+        is_familiar = F.forall("header", lambda name: F.coalesce(name, F.lit("")).isin("", *known))
+        set_aside_files(warehouse, feed).append_batch(headers.where(~is_familiar), batch_id)
+        headers = headers.where(is_familiar)
+        names = names_in(headers)
+    header_log(warehouse, feed).append_batch(named(headers), batch_id)
+    return headers, names
+
+
+def _widen(table: Table, feed: Feed, names: list[str], types_of: TypeLookup | None) -> None:
+    """Add the columns that are new. The first run to see a column fixes its type."""
+    known = table.properties.get("first_runs", {})
+    if added := [name for name in dict.fromkeys([*header_names(table, feed), *names]) if name not in known]:
+        types = types_of(added) if types_of else {}
+        columns = {stored_name(name, feed): types.get(name, "string") for name in added}
+        table.add_columns(columns | ({RESCUED: "map<string,string>"} if types_of else {}))
+        table.set_properties(first_runs=known | dict.fromkeys(added, table.properties.get("runs", 0) + 1))
+
+
+def _typed_records(table: Table, feed: Feed, batch: CsvBatch, headers: DataFrame) -> DataFrame:
+    columns = {name: stored_name(name, feed) for name in header_names(table, feed)}
+    texts = batch.records(headers, list(columns), list(columns.values()))
+    typed = {name: column for name, column in columns.items() if table.column_types[column] != "string"}
+    if not typed:
+        return texts
+    values = texts.withColumns(
+        {"_texts": F.struct(*typed.values())} | {c: to_type(c, table.column_types[c]) for c in typed.values()}
+    )
+    misfits = [F.when(F.isnull(column), F.col("_texts")[column]) for column in typed.values()]
+    rescued = F.map_filter(F.map_from_arrays(F.lit(list(typed)), F.array(*misfits)), lambda _, text: text.isNotNull())
+    return values.withColumn(RESCUED, F.when(F.coalesce(*misfits).isNotNull(), rescued))
 
 
 def _append(table: Table, records: DataFrame, batch_id: int) -> int:

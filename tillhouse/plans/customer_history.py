@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES
-from tillhouse.functions.parsing import to_instant
+from tillhouse.functions.parsing import to_instant, with_text_columns
 from tillhouse.operators.history import END, START, ChangeRules, History
-from tillhouse.operators.merge import PART, MergedTable, cluster_for_writing
+from tillhouse.operators.merge import KeyedTable
 from tillhouse.operators.quality import Action, Rule, count_rules, keep_condition
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.silver import as_initial_changes, log_rule_counts
 from tillhouse.scratch import stage
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Table, Warehouse
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import Flow
 
 HISTORY_TABLE = "silver.customers_stream"
 TIMELINE_TABLE = "silver.customers_timeline"
@@ -25,6 +26,8 @@ CURRENT_TABLE = "silver.customers_current"
 LAST_EVENT_TABLE = "silver.customers_last_event"
 ALIGNED_CHANGES_VIEW = "customer_cdc"
 
+HISTORY_COMMENT = "Type 2 history of customers: one row per version, with the time that it was in force"
+
 EVENT_TYPES = {
     "customer_id": "string",
     "customer_name": "string",
@@ -56,6 +59,11 @@ CUSTOMER_CHANGES = ChangeRules(
 
 PERSONAL_COLUMNS = ("customer_name", "email")
 
+# An event that has won its tie keeps its place after it was blanked, although nulls would lose.
+REDACTED_CHANGES = dataclasses.replace(
+    CUSTOMER_CHANGES, precedence=(CUSTOMER_CHANGES.precedence[0], "redacted", *CUSTOMER_CHANGES.precedence[1:])
+)
+
 
 def snapshot_events(customers: DataFrame) -> DataFrame:
     """Clean customers as events at the midnight of their signup."""
@@ -88,29 +96,39 @@ class StoredHistory:
 
     It shows the versions in a stored timeline that also keeps the deletes. A delete must be remembered even
     when it ends nothing, because the version that it ends may still arrive.
+
+    It is a view, so that a merge writes only the customers that changed. With ``as_table`` it is from then on a table
+    of its own, for readers of plain Parquet, at the price of writing all of it again whenever it has changed.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, as_table: bool = False) -> None:
         self.warehouse = warehouse
         self.table = warehouse.table(TIMELINE_TABLE)
-        self._timeline = MergedTable.by_id(
-            self.table,
-            f"{EVENT_SCHEMA}, {END} timestamp_ntz",
-            "Every winning customer event, deletes included",
-            CUSTOMER_CHANGES.keys,
-            CUSTOMER_CHANGES.timeline,
-        )
-        comment = "Type 2 history of customers: one row per version, with the time that it was in force"
-        self.table.expose(HISTORY_TABLE, CUSTOMER_CHANGES.is_upsert, comment)
+        schema, comment = f"{EVENT_SCHEMA}, {END} timestamp_ntz", "Every winning customer event, deletes included"
+        self._timeline = KeyedTable.open(self.table, schema, comment, CUSTOMER_CHANGES.keys)
+        if as_table and not self._is_table:
+            self.table.set_properties(is_table=True)
+        if not self._is_table:
+            self.table.expose(HISTORY_TABLE, CUSTOMER_CHANGES.is_upsert, HISTORY_COMMENT)
+
+    @property
+    def state(self) -> str:
+        """Text that changes whenever the history does."""
+        return self._timeline.state
 
     def read(self) -> History:
+        self._publish()
         return History(self.warehouse.read(HISTORY_TABLE), CUSTOMER_CHANGES.keys)
 
+    def versions_of(self, customer_id: str) -> DataFrame:
+        """One customer's versions, from the files of its bucket alone."""
+        return self._timeline.lookup(customer_id).where(CUSTOMER_CHANGES.is_upsert)
+
     def merge(self, events: DataFrame) -> None:
         """Merge events, however late or often they come, and log how many lacked an id or a time."""
         run_together(
             self.warehouse.spark,
-            lambda: self._timeline.merge(usable(events), cache=False),
+            lambda: self._timeline.merge(usable(events), lambda rows: self._settle(rows, rows), cache=False),
             lambda: log_rule_counts(self.warehouse, "customer_events", count_rules(events, EVENT_RULES)),
         )
 
@@ -122,38 +140,70 @@ class StoredHistory:
         self.table.set_properties(snapshot_loaded=True)
         return True
 
+    def repair(self, customers: DataFrame, revision: int, changes: Table) -> None:
+        """Make the history anew if bronze has lost rows that went into it. Readers switch over at once.
+
+        ``customers`` is the clean snapshot that opened it, as it is in that ``revision`` of its bronze table.
+        """
+        flow = Flow(self.table, changes)
+        if flow.is_stale or revision > self.table.properties.get("snapshot_revision", 0):
+            events = usable(customer_events(customers, with_text_columns(changes.batches(), CHANGES.columns)))
+            timeline = self._settle(self.table.conform(events), self._timeline.read())
+            self._timeline.replace(timeline, taken=flow.newest, is_catching_up=False, snapshot_revision=revision)
+
     def follow(self, changes: Table, on_received: Callable[[], None] = lambda: None) -> None:
         """Merge the rows that the bronze change table has gained since the last call.
 
         ``on_received`` is called when a batch has been taken from the feed but is not yet merged.
         """
-        spark, view = self.warehouse.spark, self.warehouse.schema_prefix + ALIGNED_CHANGES_VIEW
-        change_events(changes.read_stream()).createOrReplaceTempView(view)
+        flow, view = Flow(self.table, changes), self.warehouse.schema_prefix + ALIGNED_CHANGES_VIEW
+        change_events(flow.read(changes)).createOrReplaceTempView(view)
 
         def store(events: DataFrame, _: int) -> None:
             on_received()
             self.merge(events)
 
-        catch_up(spark.readStream.table(view), self.table.progress_folder("changes"), store)
+        flow.catch_up(self.warehouse.spark.readStream.table(view), store)
+        self._publish()
 
     def redact_deleted(self) -> None:
         """Blank the name and email of every customer whose last event is a delete, and mark them ``redacted``.
 
-        The partitions that hold such rows are rewritten in place, so no file of the table keeps the values.
+        No file of the history keeps the values, and changes that arrive later are blanked before they are stored for as
+        long as their customer stays deleted.
         """
         self.table.add_columns({"redacted": "boolean"})
-        stored = self.table.read()
-        is_gone = F.bool_or(F.col(END).isNull() & F.expr(CUSTOMER_CHANGES.deletes))
-        is_exposed = F.bool_or(F.expr("redacted IS NOT TRUE"))
-        customers = stored.groupBy(PART, "customer_id").agg((is_gone & is_exposed).alias("_due"))
-        due = stage(customers.where("_due"))
-        parts = [row[PART] for row in due.select(PART).distinct().collect()]
-        if not parts:
-            return
-        rows = join_lookup(stored.where(F.col(PART).isin(parts)), due.drop(PART), ["customer_id"])
-        blanked = {name: F.when(F.isnull("_due"), F.col(name)) for name in PERSONAL_COLUMNS}
-        rows = rows.withColumns({**blanked, "redacted": F.coalesce("_due", "redacted")})
-        self.table.replace_partitions(cluster_for_writing(rows, [PART], len(parts)))
+        stored = self._timeline.read()
+        is_due = F.expr(f"bool_or({END} IS NULL AND {CUSTOMER_CHANGES.deletes}) AND bool_or(redacted IS NULL)")
+        due = stage(stored.groupBy("customer_id").agg(is_due.alias("is_due")).where("is_due").drop("is_due"))
+        if not due.isEmpty():
+            self._timeline.replace(_blank(stored, due), has_unredacted_files=True)
+        if self.table.properties.get("has_unredacted_files"):
+            self._publish()
+            for table in (self.table, self.warehouse.table(HISTORY_TABLE)):
+                if table.exists and not table.release_replaced_rows():
+                    # A table has two folders that take turns, so a second rewrite redacts the other one as well.
+                    table.rewrite(table.read())
+            self.table.set_properties(has_unredacted_files=False)
+
+    @property
+    def _is_table(self) -> bool:
+        return self.table.properties.get("is_table", False)
+
+    def _publish(self) -> None:
+        """Bring the history's own table up to date, if it has one."""
+        if self._is_table and self.warehouse.table(HISTORY_TABLE).properties.get("copy_of") != self.state:
+            self.table.conceal(HISTORY_TABLE)
+            versions = self._timeline.read().where(CUSTOMER_CHANGES.is_upsert)
+            self.warehouse.table(HISTORY_TABLE).replace(versions, HISTORY_COMMENT, copy_of=self.state)
+
+    def _settle(self, events: DataFrame, known: DataFrame) -> DataFrame:
+        """The timeline of some events. Whoever is redacted in the ``known`` rows, and still gone, stays so."""
+        if "redacted" not in self.table.columns:
+            return CUSTOMER_CHANGES.timeline(events)
+        gone = REDACTED_CHANGES.latest(events).where(REDACTED_CHANGES.deletes).select("customer_id")
+        still_gone = gone.join(known.where("redacted").select("customer_id").distinct(), "customer_id")
+        return _blank(REDACTED_CHANGES.timeline(events), stage(still_gone))
 
 
 def update_current_customers(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -161,9 +211,14 @@ def update_current_customers(warehouse: Warehouse, events: DataFrame) -> DataFra
 
     The last event of a deleted customer stays stored, so that an older change cannot bring the customer back.
     """
-    table = warehouse.table(LAST_EVENT_TABLE)
     comment = "The last event of every customer, deletes included"
-    last_events = MergedTable.by_id(table, EVENT_SCHEMA, comment, CUSTOMER_CHANGES.keys, CUSTOMER_CHANGES.latest)
-    table.expose(CURRENT_TABLE, CUSTOMER_CHANGES.is_upsert, "The latest values of every live customer")
-    last_events.merge(usable(events), cache=False)
+    last_events = KeyedTable.open(warehouse.table(LAST_EVENT_TABLE), EVENT_SCHEMA, comment, CUSTOMER_CHANGES.keys)
+    last_events.table.expose(CURRENT_TABLE, CUSTOMER_CHANGES.is_upsert, "The latest values of every live customer")
+    last_events.merge(usable(events), CUSTOMER_CHANGES.latest, cache=False)
     return warehouse.read(CURRENT_TABLE)
+
+
+def _blank(timeline: DataFrame, customers: DataFrame) -> DataFrame:
+    rows = join_lookup(timeline, customers.withColumn("_due", F.lit(True)), ["customer_id"])
+    blanked = {name: F.when(F.isnull("_due"), F.col(name)) for name in PERSONAL_COLUMNS}
+    return rows.withColumns({**blanked, "redacted": F.coalesce("_due", "redacted")})

@@ -5,7 +5,7 @@ Both follow the landing folders as one stream, so every file is looked at once,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from tillhouse.feeds import Feed
 from tillhouse.functions.csv_fields import field_value
 from tillhouse.functions.parsing import kind_of
 from tillhouse.operators.keyed import sum_per_key, union_all
-from tillhouse.plans.bronze import MOST_COLUMNS, stored_name
 from tillhouse.scratch import cached
 from tillhouse.sources.csv_lines import SOURCE_FILE, CsvBatch, stream_lines
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
@@ -25,6 +24,10 @@ SCHEMAS_TABLE = "ops.feed_schemas"
 BAD_LINES_TABLE = "ops.csv_bad_lines"
 LINE_COUNTS_TABLE = "ops.csv_line_counts"
 
+# A batch's headers are broadcast up to this many bytes, of which each name takes about this many besides its own.
+BROADCAST_HEADER_BYTES = 32 << 20
+BYTES_PER_NAME = 16
+
 
 def infer_schemas(warehouse: Warehouse, landing: Mapping[Feed, str]) -> Table:
     """Store each feed's columns, from its headers, with the type that fits all their values.
@@ -39,20 +42,19 @@ def infer_schemas(warehouse: Warehouse, landing: Mapping[Feed, str]) -> Table:
     )
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        kinds.append_batch(_count_kinds(CsvBatch(lines)), batch_id)
+        batch = CsvBatch(lines)
+        with cached(batch.headers()) as headers:
+            kinds.append_batch(_count_kinds(batch, headers), batch_id)
 
     catch_up(stream_lines(warehouse.spark, landing), kinds.progress_folder("files"), store)
     comment = "The columns of every feed and their inferred types"
     return warehouse.table(SCHEMAS_TABLE).replace(_choose_types(kinds.read()), comment)
 
 
-def with_inferred_types(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
-    """Cast a feed's bronze records to the types that ``infer_schemas`` stored."""
-    stored = warehouse.table(SCHEMAS_TABLE).read().where(F.col("feed") == feed.name).take(MOST_COLUMNS + 1)
-    if len(stored) > MOST_COLUMNS:
-        raise ValueError(f"The {feed.name} feed has over {MOST_COLUMNS} columns. Check its files' headers.")
-    types = {stored_name(row.column_name): row.inferred_type.replace("timestamp", "timestamp_ntz") for row in stored}
-    return records.withColumns({name: F.col(name).try_cast(types[name]) for name in records.columns if name in types})
+def inferred_types(warehouse: Warehouse, feed: Feed, names: Sequence[str]) -> dict[str, str]:
+    """The SQL types that ``infer_schemas`` stored for some of a feed's columns."""
+    stored = warehouse.read(SCHEMAS_TABLE).where((F.col("feed") == feed.name) & F.col("column_name").isin(*names))
+    return {row.column_name: row.inferred_type.replace("timestamp", "timestamp_ntz") for row in stored.collect()}
 
 
 def quarantine_bad_lines(warehouse: Warehouse, landing: Mapping[Feed, str]) -> Table:
@@ -89,11 +91,12 @@ def _count_lines(splits: DataFrame, bad_lines: DataFrame) -> DataFrame:
     return sum_per_key(union_all([files, bad]), ["feed"], ["good_lines", "bad_lines"]).fillna(0)
 
 
-def _count_kinds(batch: CsvBatch) -> DataFrame:
-    headers = batch.headers()
+def _count_kinds(batch: CsvBatch, headers: DataFrame) -> DataFrame:
+    size = F.sum(F.octet_length(F.array_join("header", "")) + BYTES_PER_NAME * F.size("header").cast("bigint"))
+    is_small = (headers.agg(size).first()[0] or 0) <= BROADCAST_HEADER_BYTES
     files = headers.selectExpr("feed", "explode(array_distinct(header)) AS column_name", "1 AS file_count")
     values = (
-        batch.data_lines(headers)
+        batch.data_lines(headers, is_small)
         .select("feed", F.inline(F.arrays_zip("header", "fields")))
         .select("feed", F.col("header").alias("column_name"), field_value(F.col("fields")).alias("value"))
         .where("value IS NOT NULL")

@@ -19,7 +19,7 @@ from tillhouse.operators.increments import Totals
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.skew import repeat_rows
-from tillhouse.plans.silver import IS_FULFILLED, IS_VALID, sales
+from tillhouse.plans.silver import IS_FULFILLED, IS_SALE, IS_VALID
 from tillhouse.sources.warehouse import Table, Warehouse
 
 DAILY_REVENUE_TABLE = "gold.daily_revenue"
@@ -50,6 +50,9 @@ CUSTOMER_TOTALS = Totals(
     sums={"value": "total_amount", "orders": ONE_PER_ORDER},
     maxima={"last_order_date": "order_date"},
 )
+PURCHASE_TOTALS = Totals(
+    keys=("product_id", "customer_id"), condition=IS_SALE, sums={"revenue": "total_amount", "items": "quantity"}
+)
 LEGACY_CUSTOMER_TOTALS = dataclasses.replace(CUSTOMER_TOTALS, condition="true")
 LEGACY_PRODUCT_TOTALS = Totals(
     keys=("product_id",), condition=IS_FULFILLED, sums={"total_revenue": "total_amount * quantity"}
@@ -116,14 +119,15 @@ def legacy_customer_figures(totals: DataFrame, versions: DataFrame, run_date: da
 
 def top_products(orders: DataFrame) -> DataFrame:
     """Revenue, quantity and distinct buyers of every product sold. Ties in revenue share a rank."""
-    products = (
-        sales(orders)
-        .groupBy("product_id")
-        .agg(
-            F.sum("total_amount").alias("total_revenue"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("customer_id").alias("unique_buyers"),
-        )
+    return product_figures(PURCHASE_TOTALS.terms(orders))
+
+
+def product_figures(totals: DataFrame) -> DataFrame:
+    """``top_products`` from ``PURCHASE_TOTALS``."""
+    products = totals.groupBy("product_id").agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("items").alias("total_quantity"),
+        F.count_distinct("customer_id").alias("unique_buyers"),
     )
     ranked = with_rank(products, "revenue_rank", "total_revenue", key="product_id")
     return ranked.withColumns(

@@ -13,19 +13,24 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS, Feed
 from tillhouse.operators.increments import state_of
 from tillhouse.operators.quality import RuleViolation
-from tillhouse.plans import bronze, gold, silver
-from tillhouse.plans.customer_history import HISTORY_TABLE, TIMELINE_TABLE, StoredHistory
+from tillhouse.plans import bronze, file_checks, gold, silver
+from tillhouse.plans.customer_history import HISTORY_TABLE, StoredHistory
 from tillhouse.session import run_together, today
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 CHANGES_RECEIVED = "received customer changes"
 
-# The totals that are stored for each report. Distinct buyers do not add up, so the product ranking has none.
-REPORT_TOTALS = {gold.DAILY_REVENUE_TABLE: gold.REVENUE_TOTALS, gold.CUSTOMER_360_TABLE: gold.CUSTOMER_TOTALS}
+# The totals that are stored for each report. Distinct buyers do not add up, so products have totals per buyer.
+REPORT_TOTALS = {
+    gold.DAILY_REVENUE_TABLE: gold.REVENUE_TOTALS,
+    gold.CUSTOMER_360_TABLE: gold.CUSTOMER_TOTALS,
+    gold.TOP_PRODUCTS_TABLE: gold.PURCHASE_TOTALS,
+}
 LEGACY_REPORT_TOTALS = {
     gold.DAILY_REVENUE_TABLE: gold.REVENUE_TOTALS,
     gold.CUSTOMER_360_TABLE: gold.LEGACY_CUSTOMER_TOTALS,
@@ -64,17 +69,24 @@ def run(
     *,
     legacy: bool = False,
     evolve: bool = False,
+    infer: bool = False,
+    history_as_table: bool = False,
     on_step: Callable[[str], None] = lambda step: None,
 ) -> RunReport:
     """Ingest the files that are new, and bring all nine tables up to date. The run date defaults to today.
 
     A customer without an id stops silver customers, history and the customer report, which keep what they
     had. The other tables go ahead, and the violation is returned. In ``legacy`` mode all rules only warn and
-    the legacy gold reports are published. ``evolve`` keeps undeclared CSV columns in bronze. ``on_step`` is
-    told of every step, possibly from several threads: the tables of a layer are worked on side by side.
+    the legacy gold reports are published.
+
+    ``evolve`` keeps undeclared CSV columns in bronze and silver. With ``infer``, bronze takes all its columns and their
+    types from the files. ``history_as_table`` publishes history as a table and not as a view. ``on_step`` is told of
+    every step, possibly from several threads: the tables of a layer are worked on side by side.
     """
-    spark, steps = warehouse.spark, _Steps(warehouse, legacy, on_step)
-    run_together(spark, *(partial(steps.ingest, feed, landing[feed], evolve) for feed in FEEDS))
+    spark, steps = warehouse.spark, _Steps(warehouse, legacy, history_as_table, on_step)
+    if infer:
+        file_checks.infer_schemas(warehouse, landing)
+    run_together(spark, *(partial(steps.ingest, feed, landing[feed], evolve, infer) for feed in FEEDS))
     run_together(spark, steps.clean_orders_and_keep_totals, steps.clean_customers_and_keep_history)
     run_together(spark, steps.report_revenue, steps.report_products)
     if not steps.report.violation:
@@ -88,13 +100,20 @@ class _Steps:
 
     warehouse: Warehouse
     legacy: bool
+    history_as_table: bool
     on_step: Callable[[str], None]
     report: RunReport = field(default_factory=RunReport)
 
-    def ingest(self, feed: Feed, folder: str, evolve: bool) -> None:
-        name, on_written = feed.bronze_table, partial(self.on_step, wrote(feed))
-        self.report.ingested[name] = bronze.ingest(self.warehouse, feed, folder, evolve=evolve, on_written=on_written)
-        self._finish(name)
+    def ingest(self, feed: Feed, folder: str, evolve: bool, infer: bool) -> None:
+        self.report.ingested[feed.bronze_table] = bronze.ingest(
+            self.warehouse,
+            feed,
+            folder,
+            evolve=evolve,
+            types_of=partial(file_checks.inferred_types, self.warehouse, feed) if infer else None,
+            on_written=partial(self.on_step, wrote(feed)),
+        )
+        self._finish(feed.bronze_table)
 
     def clean_orders_and_keep_totals(self) -> None:
         orders = silver.extend_orders(self.warehouse, self._bronze(ORDERS), self.legacy)
@@ -106,14 +125,20 @@ class _Steps:
         run_together(self.warehouse.spark, *updates)
 
     def clean_customers_and_keep_history(self) -> None:
-        publish = partial(silver.publish_customers, self.warehouse, self._bronze(CUSTOMERS).read(), self.legacy)
+        table, customers = self._bronze(CUSTOMERS), bronze.records(self.warehouse, CUSTOMERS)
+        publish = partial(silver.publish_customers, self.warehouse, customers, self.legacy)
         try:
-            self._refresh(silver.CUSTOMERS_TABLE, publish, state_of(self._bronze(CUSTOMERS)))
+            self._refresh(silver.CUSTOMERS_TABLE, publish, state_of(table))
         except RuleViolation as violation:
             self.report.violation = violation
             return
-        history = StoredHistory(self.warehouse)
-        history.load_snapshot_once(self.warehouse.read(silver.CUSTOMERS_TABLE))
+        # Bronze remembers where the snapshot ended, so that a history that is made anew opens with the same one.
+        if "snapshot_batch" not in table.properties:
+            table.set_properties(snapshot_batch=table.sealed_batch)
+        snapshot = silver.clean_customers(customers.where(F.col(BATCH) <= table.properties["snapshot_batch"]))
+        history = StoredHistory(self.warehouse, self.history_as_table)
+        history.load_snapshot_once(snapshot)
+        history.repair(snapshot, table.revision, self._bronze(CHANGES))
         history.follow(self._bronze(CHANGES), partial(self.on_step, CHANGES_RECEIVED))
         self._finish(HISTORY_TABLE)
 
@@ -121,16 +146,14 @@ class _Steps:
         self._report(gold.DAILY_REVENUE_TABLE, gold.revenue_figures, self._totals(gold.DAILY_REVENUE_TABLE))
 
     def report_products(self) -> None:
-        if self.legacy:
-            self._report(gold.TOP_PRODUCTS_TABLE, gold.legacy_product_figures, self._totals(gold.TOP_PRODUCTS_TABLE))
-        else:
-            self._report(gold.TOP_PRODUCTS_TABLE, gold.top_products, self.warehouse.table(silver.ORDERS_TABLE))
+        build = gold.legacy_product_figures if self.legacy else gold.product_figures
+        self._report(gold.TOP_PRODUCTS_TABLE, build, self._totals(gold.TOP_PRODUCTS_TABLE))
 
     def report_customers(self, run_date: date) -> None:
         read = self.warehouse.read
         if self.legacy:
             build = partial(gold.legacy_customer_figures, versions=read(HISTORY_TABLE), run_date=run_date)
-            inputs = [self.warehouse.table(TIMELINE_TABLE).location, state_of(self._bronze(CHANGES))]
+            inputs = [StoredHistory(self.warehouse).state]
         else:
             build = partial(gold.customer_figures, customers=read(silver.CUSTOMERS_TABLE), run_date=run_date)
             inputs = [state_of(self._bronze(CUSTOMERS))]
@@ -143,7 +166,7 @@ class _Steps:
         return self.warehouse.table(f"{report}_totals")
 
     def _report(self, name: str, build: Callable[[DataFrame], DataFrame], source: Table, *more_inputs: str) -> None:
-        """Refresh a gold table with what ``build`` makes of ``source``, which is silver orders or their totals."""
+        """Refresh a gold table with what ``build`` makes of the totals in ``source``."""
 
         def publish() -> None:
             gold.publish(self.warehouse, name, build(source.read()))

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, ORDERS
-from tillhouse.functions.parsing import to_date, to_flag, to_price, to_quantity
-from tillhouse.operators.increments import Backlog
+from tillhouse.feeds import CUSTOMERS, LANDED_AT, ORDERS, Feed
+from tillhouse.functions.parsing import to_date, to_flag, to_price, to_quantity, with_text_columns
+from tillhouse.operators.increments import Backlog, state_of
 from tillhouse.operators.quality import (
     Action,
     Rule,
@@ -21,7 +21,7 @@ from tillhouse.operators.quality import (
     write_checked,
 )
 from tillhouse.session import small_frame
-from tillhouse.sources.warehouse import BATCH, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH, Table, Warehouse, is_bookkeeping
 
 ORDERS_TABLE = "silver.orders"
 CUSTOMERS_TABLE = "silver.customers"
@@ -74,9 +74,15 @@ def sales(orders: DataFrame) -> DataFrame:
     return orders.where(IS_SALE)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def added_columns(raw: DataFrame, feed: Feed) -> list[str]:
+    """The columns that a feed's files have brought beyond the declared ones. Silver carries them along unchanged."""
+    return [name for name in raw.columns if name not in (*feed.columns, LANDED_AT) and not is_bookkeeping(name)]
+
+
+def clean_customers(raw: DataFrame, *more: str) -> DataFrame:
     """Type the signup date and the active flag, and bring tier and city into one case. Nothing is trimmed."""
-    return raw.select(*CUSTOMERS.columns).withColumns({"signup_date": to_date("signup_date"), **standard_attributes()})
+    cleaned = {"signup_date": to_date("signup_date"), **standard_attributes()}
+    return raw.select(*CUSTOMERS.columns, *more).withColumns(cleaned)
 
 
 def standard_attributes() -> dict[str, Column]:
@@ -113,8 +119,14 @@ def extend_orders(warehouse: Warehouse, bronze: Table, legacy: bool = False) ->
     table = warehouse.table(ORDERS_TABLE)
     rules = warn_only(ORDER_RULES) if legacy else ORDER_RULES
     if backlog := Backlog(bronze, table, keep_condition(rules)):
-        orders = clean_orders(backlog.rows()).select(*ORDER_COLUMNS, BATCH)
-        write_under_rules(warehouse, "orders", orders, rules, lambda kept: backlog.extend(kept, ORDERS_COMMENT))
+        raw = with_text_columns(backlog.rows(), ORDERS.columns)
+        orders = clean_orders(raw).select(*ORDER_COLUMNS, *added_columns(raw, ORDERS), BATCH)
+        is_retry = not backlog.starts_anew and table.last_batch() > table.sealed_batch
+        counts = write_checked(orders, rules, lambda kept: backlog.extend(kept, ORDERS_COMMENT))
+        # The counts are logged before the batches are sealed, so a stop between the two cannot lose them.
+        if not (is_retry and _is_logged(warehouse, state_of(bronze))):
+            log_rule_counts(warehouse, "orders", counts, state_of(bronze))
+        backlog.clear()
     return table
 
 
@@ -124,7 +136,7 @@ def publish_customers(warehouse: Warehouse, raw: DataFrame, legacy: bool = False
     In legacy mode the rules only warn, and the rows are shaped by ``as_initial_changes``.
     """
     table = warehouse.table(CUSTOMERS_TABLE)
-    customers, rules = clean_customers(raw), CUSTOMER_RULES
+    customers, rules = clean_customers(raw, *added_columns(raw, CUSTOMERS)), CUSTOMER_RULES
     if legacy:
         customers, rules = as_initial_changes(customers), warn_only(rules)
     comment = "Customer snapshot records with a typed signup date and standardized tier and city"
@@ -157,12 +169,17 @@ def write_under_rules(
         raise RuleViolation(dataset, counts)
 
 
-def log_rule_counts(warehouse: Warehouse, dataset: str, counts: Sequence[RuleCount]) -> None:
-    """Add one check's passes and failures to the quality log."""
+def log_rule_counts(warehouse: Warehouse, dataset: str, counts: Sequence[RuleCount], load: str | None = None) -> None:
+    """Add one check's passes and failures to the quality log, with any name for the ``load`` that was checked."""
     entries = small_frame(
         warehouse.spark,
         [(dataset, c.rule.name, str(c.rule.action), c.passed, c.failed, c.is_fatal) for c in counts],
         "dataset string, rule string, action string, passed bigint, failed bigint, stopped_refresh boolean",
-    ).withColumn("checked_at", F.current_timestamp())
+    ).withColumns({"load": F.lit(load).cast("string"), "checked_at": F.current_timestamp()})
     comment = "Passes and failures of every quality rule at every check"
     warehouse.table(QUALITY_LOG).ensure(entries.schema, comment).append(entries.coalesce(1))
+
+
+def _is_logged(warehouse: Warehouse, load: str) -> bool:
+    log = warehouse.table(QUALITY_LOG)
+    return log.exists and not log.read().where(F.col("load") == load).isEmpty()

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.operators.keyed import greatest_per_key
-from tillhouse.operators.merge import MergedTable, cluster_for_writing
+from tillhouse.operators.merge import KeyedTable, MonthlyTable, cluster_for_writing
 from tillhouse.plans import gold, silver
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 LATEST_ORDERS_TABLE = "silver.orders_latest"
+LATEST_ORDER_LAYERS_TABLE = "silver.orders_latest_layers"
 ORDERS_WITHOUT_ID_TABLE = "silver.orders_without_id"
 MONTHLY_ORDERS_TABLE = "silver.orders_by_month"
 
@@ -47,12 +48,13 @@ def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFra
     orders = raw.select(*ORDERS.columns, LANDED_AT)
     schema = orders.schema.toDDL()
     comment = "The row of each order that landed last"
-    latest = MergedTable.by_id(warehouse.table(LATEST_ORDERS_TABLE), schema, comment, ["order_id"], newest_per_order)
+    latest = KeyedTable.open(warehouse.table(LATEST_ORDER_LAYERS_TABLE), schema, comment, ["order_id"])
+    latest.table.expose(LATEST_ORDERS_TABLE, "true", comment)
     set_aside = warehouse.table(ORDERS_WITHOUT_ID_TABLE)
     set_aside.ensure(f"{schema}, {BATCH} bigint", "Order rows that came without an order id", [BATCH])
     run_together(
         warehouse.spark,
-        lambda: latest.merge(orders.where("order_id IS NOT NULL"), cache=False),
+        lambda: latest.merge(orders.where("order_id IS NOT NULL"), newest_per_order, cache=False),
         lambda: set_aside.append_batch(orders.where("order_id IS NULL"), load_id),
     )
     return latest.read()
@@ -84,7 +86,7 @@ class RunningDailyRevenue:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "gold.daily_revenue_running") -> None:
-        self._totals = MergedTable.by_month(
+        self._totals = MonthlyTable.open(
             warehouse.table(name),
             f"""{gold.DAILY_REVENUE_SCHEMA}, _revenue decimal(38,2), _changed_by bigint, _rows_gained bigint,
                 _revenue_before double, _orders_before bigint""",

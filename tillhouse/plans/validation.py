@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import Feed
+from tillhouse.operators.history import START
 from tillhouse.operators.keyed import union_all
-from tillhouse.plans.customer_history import HISTORY_TABLE
+from tillhouse.plans.bronze import header_names, stored_name
+from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.plans.gold import CUSTOMER_360_TABLE, DAILY_REVENUE_TABLE, TOP_PRODUCTS_TABLE
 from tillhouse.plans.silver import ORDERS_TABLE
 from tillhouse.session import small_frame
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.csv_lines import SOURCE_FILE
+from tillhouse.sources.warehouse import CATALOG, Warehouse, is_bookkeeping
 
 MONEY_COLUMNS = {
     ORDERS_TABLE: "total_amount",
@@ -27,8 +31,8 @@ def table_totals(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     # These weigh nothing, and give an empty table its row.
     parts = [small_frame(warehouse.spark, [(name, 0) for name in names], "table_name string, rows int")]
     for name in names:
-        amount = f"CAST({MONEY_COLUMNS.get(name, 'NULL')} AS decimal(38,2)) AS amount"
-        parts.append(warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS rows", amount))
+        measures = f"'{name}' AS table_name", "1 AS rows", f"{_money(name)} AS amount"
+        parts.append(warehouse.read(name).selectExpr(*measures))
     return (
         union_all(parts)
         .groupBy("table_name")
@@ -36,12 +40,56 @@ def table_totals(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     )
 
 
+def inspect_by_sql(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Whether SQL finds each name, written in full, as a stored table and not a view, and if so its totals."""
+    warehouse.attach_all()
+    catalog, selects = warehouse.spark.catalog, []
+    for name in names:
+        full = f"{CATALOG}.{warehouse.qualify(name)}"
+        if catalog.tableExists(full) and catalog.getTable(full).tableType != "VIEW":
+            selects.append(f"SELECT '{name}', true, count(*), double(sum({_money(name)})) FROM {full}")
+        else:
+            selects.append(f"SELECT '{name}', false, bigint(NULL), double(NULL)")
+    return warehouse.sql(" UNION ALL ".join(selects)).toDF("table_name", "present", "row_count", "amount_total")
+
+
+def filled_rows(warehouse: Warehouse, feed: Feed, silver_table: str) -> DataFrame:
+    """For each header name of a feed, how many rows of its silver table have a value in that column."""
+    names = header_names(warehouse.table(feed.bronze_table), feed)
+    counts = F.array(*(F.struct(F.lit(name), F.count(stored_name(name, feed))) for name in names))
+    entries = counts.cast("array<struct<column_name string, silver_filled_rows bigint>>").alias("entries")
+    return warehouse.read(silver_table).agg(entries).select(F.inline("entries"))
+
+
+def table_contents(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Every row of some tables as text, with its file if it is in bronze, to be kept for ``compare_contents``."""
+    parts = []
+    for name in names:
+        rows = warehouse.read(name)
+        content = F.to_json(F.struct(*(c for c in rows.columns if c == SOURCE_FILE or not is_bookkeeping(c))))
+        parts.append(rows.select(F.lit(name), content, F.expr(_money(name))).toDF("table_name", "content", "amount"))
+    return union_all(parts)
+
+
+def compare_contents(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each table's rows and money at two times, and the rows removed and added. A changed row is both."""
+    every_table = small_frame(before.sparkSession, [(name,) for name in names], "table_name string")
+    sides = [before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False)), every_table]
+    rows = union_all(sides).groupBy("table_name", "content", "amount")
+    copies = rows.agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
+    return copies.groupBy("table_name").agg(
+        F.expr("sum(old) AS rows_before"),
+        F.expr("sum(new) AS rows_after"),
+        F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
+        F.expr("sum(greatest(new - old, 0)) AS rows_added"),
+        F.expr("double(sum(amount * nullif(old, 0))) AS amount_before"),
+        F.expr("double(sum(amount * nullif(new, 0))) AS amount_after"),
+    )
+
+
 def versions_of(warehouse: Warehouse, customer_id: str) -> DataFrame:
     """One customer's versions, oldest first."""
-    return warehouse.spark.sql(
-        f"SELECT * FROM {warehouse.qualify(HISTORY_TABLE)} WHERE customer_id = :customer_id ORDER BY __START_AT",
-        {"customer_id": customer_id},
-    )
+    return StoredHistory(warehouse).versions_of(customer_id).orderBy(START)
 
 
 def best_revenue_groups(warehouse: Warehouse, count: int = 10) -> DataFrame:
@@ -59,3 +107,7 @@ def customers_per_segment(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.sql(
         f"SELECT customer_segment, count(*) AS customer_count FROM {warehouse.qualify(CUSTOMER_360_TABLE)} GROUP BY ALL"
     )
+
+
+def _money(table: str) -> str:
+    return f"CAST({MONEY_COLUMNS.get(table, 'NULL')} AS decimal(38,2))"

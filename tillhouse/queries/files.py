@@ -98,7 +98,8 @@ def orders_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze.ingest(warehouse, feed, folder, evolve=True)
     headers = bronze.header_log(warehouse, feed).read().withColumn("file_id", file_id_of(SOURCE_FILE))
     first_seen = headers.join(files, "file_id").groupBy("column_name").agg(F.min(LANDED_AT).alias("first_landed_at"))
-    return first_seen.join(bronze.describe_columns(warehouse, feed), "column_name")
+    columns = bronze.describe_columns(warehouse, feed).drop("stored_type", "first_run", "rescued_rows")
+    return first_seen.join(columns, "column_name")
 
 
 ORDERS_SCHEMA_EVOLUTION_SQL = f"""

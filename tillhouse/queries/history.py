@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import dimension
-from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES, CUSTOMERS
+from tillhouse.feeds import CHANGES, CUSTOMER_ATTRIBUTES, CUSTOMERS, ORDERS
 from tillhouse.operators.history import END, START
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import silver, validation
 from tillhouse.plans.customer_history import StoredHistory, customer_events, update_current_customers
+from tillhouse.plans.star import CUSTOMER_VERSIONS_TABLE, FACTS_TABLE, SalesStar
 from tillhouse.queries.inputs import (
     HISTORY_SQL,
     LAST_QUARTER,
@@ -202,3 +204,37 @@ WITH {TYPED_ORDERS_SQL}, {HISTORY_SQL}
 SELECT order_id, o.customer_id, order_date, total_amount, tier, city, __START_AT AS version_start
 FROM typed_orders o
 LEFT JOIN history v ON v.customer_id = o.customer_id AND {in_force_sql("v", END_OF_ORDER_DATE_SQL)}"""
+
+
+def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema in two runs, and give each fact with its keys and whether a late change re-pointed it."""
+    warehouse = Warehouse.private(spark)
+    loads = (deliveries(read_records(spark, data_dir, feed), LAST_QUARTER) for feed in (ORDERS, CUSTOMERS, CHANGES))
+    for load_id, (orders, snapshot, changes) in enumerate(zip(*loads)):
+        events = customer_events(silver.clean_customers(snapshot), changes)
+        SalesStar(warehouse).load(silver.clean_orders(orders), events, load_id)
+    starts = warehouse.read(CUSTOMER_VERSIONS_TABLE).select("customer_key", F.col(START).alias("version_start"))
+    return join_lookup(warehouse.read(FACTS_TABLE), starts, ["customer_key"]).selectExpr(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        "total_amount",
+        "customer_key",
+        "product_key",
+        "version_start",
+        "repointed_by IS NOT NULL AS repointed",
+    )
+
+
+FIRST_LOAD_SQL = f"landed_at < '{LAST_QUARTER}'"
+
+# All of ``sales_star_load`` but the keys, whose values are free.
+SALES_STAR_FACTS_SQL = f"""
+WITH {TYPED_ORDERS_SQL},
+early AS (WITH {history_sql(FIRST_LOAD_SQL, FIRST_LOAD_SQL)} FROM history), final AS (WITH {HISTORY_SQL} FROM history)
+SELECT order_id, o.customer_id, product_id, order_date, total_amount, final.__START_AT AS version_start,
+       o.{FIRST_LOAD_SQL} AND early.__START_AT IS DISTINCT FROM final.__START_AT AS repointed
+FROM valid_orders o
+LEFT JOIN early ON early.customer_id = o.customer_id AND {in_force_sql("early", END_OF_ORDER_DATE_SQL)}
+LEFT JOIN final ON final.customer_id = o.customer_id AND {in_force_sql("final", END_OF_ORDER_DATE_SQL)}"""

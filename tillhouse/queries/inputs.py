@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,7 @@ from tillhouse.plans.job import landing_folders
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.dataset import read_files, read_records
-from tillhouse.sources.replay import land_files
+from tillhouse.sources.replay import deliveries, land_files
 from tillhouse.sources.warehouse import Warehouse
 
 # The recorded feeds cover 2025. They are replayed in deliveries that end on these days, and reported on as of
@@ -72,6 +72,13 @@ def land_all_feeds(
     return landing
 
 
+def land_deliveries(spark: SparkSession, data_dir: str, *cutoffs: date) -> Iterator[dict[Feed, str]]:
+    """Land the recorded files in new folders, up to one cut-off after the other and then the rest."""
+    landing = new_landing(spark)
+    for part in range(len(cutoffs) + 1):
+        yield land_all_feeds(spark, data_dir, landing, lambda files, part=part: deliveries(files, *cutoffs)[part])
+
+
 def date_sql(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} NOT LIKE '0000%'
                      THEN try_cast({text} AS DATE) END"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, ORDERS
-from tillhouse.plans import gold, job, validation
+from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS
+from tillhouse.operators.keyed import union_all
+from tillhouse.plans import bronze, gold, job, silver, validation
 from tillhouse.queries.gold import (
     GOLD_CUSTOMER_360_SQL,
     GOLD_TOP_PRODUCTS_AS_CODED_SQL,
@@ -20,13 +21,15 @@ from tillhouse.queries.inputs import (
     LAST_QUARTER,
     RUN_DATE,
     TYPED_ORDERS_SQL,
+    csv_lines_sql,
     csv_records_sql,
+    date_sql,
     history_sql,
+    instant_sql,
     land_all_feeds,
-    new_landing,
+    land_deliveries,
 )
 from tillhouse.session import small_frame
-from tillhouse.sources.replay import deliveries
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -46,24 +49,35 @@ def medallion_run_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the files landed before October, on the rest, and on nothing new; total each run's tables."""
-    warehouse, landing, totals = Warehouse.private(spark), new_landing(spark), []
+    warehouse, totals = Warehouse.private(spark), []
 
     def run(run_no: int) -> None:
         report = job.run(landing, warehouse, RUN_DATE, legacy=True)
         for table in validation.table_totals(warehouse, report.published).collect():
             totals.append((run_no, *table, report.ingested.get(table.table_name)))
 
-    land_all_feeds(spark, data_dir, landing, lambda files: deliveries(files, LAST_QUARTER)[0])
-    run(1)
-    land_all_feeds(spark, data_dir, landing, lambda files: deliveries(files, LAST_QUARTER)[1])
-    run(2)
+    for run_no, landing in enumerate(land_deliveries(spark, data_dir, LAST_QUARTER), 1):
+        run(run_no)
     run(3)
     schema = "run_no int, table_name string, row_count bigint, amount_total double, rows_ingested bigint"
     return small_frame(spark, totals, schema)
 
 
-# During ingestion, during the update of history, and between two gold tables.
-DRILL_STOPS = (job.wrote(ORDERS), job.CHANGES_RECEIVED, job.published(gold.DAILY_REVENUE_TABLE))
+def inferred_schema_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job twice with the columns and types that it infers, and show what became of each column's values."""
+    warehouse, described = Warehouse.private(spark), []
+    for landing in land_deliveries(spark, data_dir, LAST_QUARTER):
+        job.run(landing, warehouse, RUN_DATE, legacy=True, infer=True)
+    for feed, cleaned in ((ORDERS, silver.ORDERS_TABLE), (CUSTOMERS, silver.CUSTOMERS_TABLE), (CHANGES, None)):
+        columns = bronze.describe_columns(warehouse, feed).drop("min_value", "max_value")
+        if cleaned:
+            columns = columns.join(validation.filled_rows(warehouse, feed, cleaned), "column_name")
+        described.append(columns.select(F.lit(feed.name).alias("feed"), "*"))
+    return union_all(described)
+
+
+# During ingestion, during the update of history, and between two gold tables, each with the feed that it needs.
+DRILL_STOPS = {job.wrote(ORDERS): ORDERS, job.CHANGES_RECEIVED: CHANGES, job.published(gold.DAILY_REVENUE_TABLE): None}
 
 
 class Stopped(Exception):
@@ -86,9 +100,15 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Every start opens the warehouse folder anew under new catalog names, so it knows only what is stored.
     """
     landing, warehouse = land_all_feeds(spark, data_dir), Warehouse.private(spark)
-    for step in DRILL_STOPS:
-        with suppress(Stopped):
+    for step, feed in DRILL_STOPS.items():
+        try:
             job.run(landing, warehouse, RUN_DATE, legacy=True, on_step=stop_at(step))
+        except Stopped:
+            pass
+        else:
+            # A feed without records gives the job nothing to be stopped in.
+            if feed is None or not warehouse.read(feed.bronze_table).isEmpty():
+                raise RuntimeError(f"The drill proves nothing: the job never {step}.")
         warehouse = Warehouse.private(spark, warehouse.folder.uri)
     job.run(landing, warehouse, RUN_DATE, legacy=True)
     customers = warehouse.read(gold.CUSTOMER_360_TABLE)
@@ -147,3 +167,40 @@ FROM (SELECT 1 AS run_no, * FROM early UNION ALL SELECT unnest([2, 3]), * FROM w
 
 MEDALLION_RESTART_SQL = f"""
 WITH {layers_sql()} SELECT *, count(*) AS copies FROM ({LEGACY_CUSTOMER_REPORT_SQL}) GROUP BY ALL"""
+
+INFERRED_SCHEMA_RUN_SQL = rf"""
+WITH lines AS ({" UNION ALL ".join(f"({csv_lines_sql(feed)})" for feed in FEEDS)}),
+cells AS (
+    SELECT *, min(run) OVER (PARTITION BY feed, column_name) AS first_run,
+           CASE WHEN regexp_full_match(value, '[+-]?\d{{1,18}}') THEN 'bigint'
+                WHEN regexp_full_match(value, '[+-]?\d+\.\d+') THEN 'double'
+                WHEN lower(value) IN ('true', 'false') THEN 'boolean'
+                WHEN {date_sql("value")} IS NOT NULL THEN 'date'
+                WHEN {instant_sql("value")} IS NOT NULL THEN 'timestamp'
+                WHEN value IS NOT NULL THEN 'string' END AS kind
+    FROM (SELECT feed, IF({EARLY_FILES_SQL}, 1, 2) AS run, unnest(header) AS column_name,
+                 unnest(IF(is_header, [], fields)) AS value FROM lines)
+    WHERE column_name IS NOT NULL),
+types AS (
+    SELECT feed, column_name, first_run, list_sort(list_distinct(list(kind) FILTER (run = first_run))) AS kinds,
+           CASE WHEN len(kinds) = 1 THEN kinds[1] WHEN kinds = ['bigint', 'double'] THEN 'double'
+                WHEN kinds = ['date', 'timestamp'] THEN 'timestamp' ELSE 'string' END AS stored_type
+    FROM cells GROUP BY 1, 2, 3),
+judged AS (
+    SELECT *, stored_type IN ('string', kind)
+              OR kind || ' in ' || stored_type IN ('bigint in double', 'date in timestamp') AS fits,
+           CASE feed || '.' || column_name
+               WHEN 'orders.quantity'
+               THEN regexp_full_match(value, '\s*[+-]?\d+\s*') AND try_cast(value AS INT) IS NOT NULL
+               WHEN 'orders.unit_price' THEN regexp_full_match(value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                                             AND try_cast(value AS DECIMAL(12, 2)) IS NOT NULL
+               WHEN 'orders.order_date' THEN kind = 'date'
+               WHEN 'customers.signup_date' THEN kind = 'date' ELSE true END AS is_readable
+    FROM types LEFT JOIN (SELECT feed, column_name, value, kind FROM cells WHERE value IS NOT NULL)
+    USING (feed, column_name))
+SELECT feed, column_name, stored_type, first_run, count(value) FILTER (fits) AS filled_rows,
+       count(value) FILTER (NOT fits) AS rescued_rows, records - count(value) AS null_rows,
+       CASE WHEN (feed, column_name) = ('customers', 'is_active') THEN records
+            WHEN feed != 'customer_cdc' THEN count(value) FILTER (fits AND is_readable) END AS silver_filled_rows
+FROM judged JOIN (SELECT feed, count(*) FILTER (NOT is_header) AS records FROM lines GROUP BY feed) USING (feed)
+GROUP BY feed, column_name, stored_type, first_run, records"""

@@ -103,10 +103,13 @@ class CsvBatch:
             F.transform(split_fields("line"), unquote).alias("header"),
         )
 
-    def data_lines(self, headers: DataFrame) -> DataFrame:
-        """The lines below the headers, without blank ones, with their ``fields`` and the columns of ``headers``."""
+    def data_lines(self, headers: DataFrame, is_small: bool = True) -> DataFrame:
+        """The lines below the headers, without blank ones, with their ``fields`` and the columns of ``headers``.
+
+        ``headers`` are broadcast, unless the caller finds that their columns make them too large for that.
+        """
         return (
-            self._lines.join(F.broadcast(headers), self._file)
+            self._lines.join(headers.hint("broadcast" if is_small else "merge"), self._file)
             .where("line != '' AND position != header_position")
             .withColumn("fields", split_fields("line"))
         )
@@ -116,7 +119,7 @@ class CsvBatch:
 
         A file landed when it was last written, by the clock of the session's time zone.
         """
-        places = F.array(*(F.array_position("header", name).cast("int") for name in names))
+        places = F.array(*(F.array_position("header", name) for name in names)).cast("array<int>")
         per_file = {"places": places, LANDED_AT: F.col("written_at").cast("timestamp_ntz")}
         lines = self.data_lines(headers.withColumns(per_file).drop("header"))
         fields = [f"get(fields, places[{index}] - 1) AS `{name}`" for index, name in enumerate(stored_as)]

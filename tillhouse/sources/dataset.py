@@ -2,6 +2,7 @@
 
 For each feed the folder has ``<raw_table>.parquet`` with one text row per delivered record, and
 ``<file_table>.parquet`` with one row per delivered CSV file. Both say when the row landed.
+``customer_pair_reviews.parquet`` has clerks' verdicts on pairs of accounts.
 """
 
 from __future__ import annotations
@@ -25,3 +26,9 @@ def read_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's CSV files: ``file_id``, ``landed_at`` and the whole text as ``content``."""
     schema, path = f"file_id bigint, {LANDED_AT} timestamp_ntz, content string", f"{data_dir}/{feed.file_table}.parquet"
     return read_with_settings(spark, WHOLE_FILE_SETTINGS, lambda session: session.read.schema(schema).parquet(path))
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a clerk took two accounts for the ``same_person``, null if undecided."""
+    schema = f"customer_id string, other_customer_id string, same_person boolean, {LANDED_AT} timestamp_ntz"
+    return spark.read.schema(schema).parquet(f"{data_dir}/customer_pair_reviews.parquet")

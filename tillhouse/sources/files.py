@@ -7,6 +7,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones that it removes.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder, read and written through the session's Hadoop file system. Paths are relative to it."""
@@ -59,14 +62,24 @@ class Folder:
         matches = self._system.globStatus(self._path_class(f"{root}/{pattern}")) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches)
 
+    def size(self, relative: str = ".") -> int:
+        """The bytes of all files in the folder, or in a subfolder."""
+        return self._system.getContentSummary(self._path(relative)).getLength()
+
     def make_own(self, relative: str = ".") -> OwnFolder:
-        """Make the folder, or a subfolder, which must be new, and return the only handle that can remove it."""
+        """Make the folder, or a subfolder, which must be new, and return a handle that can remove it."""
         path = self._path(relative)
         if self._system.exists(path):
             raise FileExistsError(path.toString())
         self._system.mkdirs(path)
+        _MADE_HERE.add(path.toString())
         return OwnFolder(self._system, path)
 
+    def find_own(self, relative: str) -> OwnFolder | None:
+        """A subfolder that this process made with ``make_own``, or None for any other."""
+        path = self._path(relative)
+        return OwnFolder(self._system, path) if path.toString() in _MADE_HERE else None
+
     def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
         """Replace a file on a file system whose plain rename refuses to, such as HDFS."""
         rename = self._hadoop.Options.Rename
@@ -85,8 +98,9 @@ class OwnFolder:
         self._system = system
         self._path = path
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or one of the folders in it."""
+        self._system.delete(self._path.suffix(f"/{child}") if child else self._path, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

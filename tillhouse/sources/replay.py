@@ -74,6 +74,11 @@ def land_files(files: DataFrame, folder: str) -> None:
     landed.write.format("noop").mode("append").save()
 
 
+def file_name_of(file_id: str) -> Column:
+    """The name that ``land_files`` gives a file, from a column with its id."""
+    return F.concat(F.col(file_id).cast("string"), F.lit(".csv"))
+
+
 def file_id_of(path: str) -> Column:
     """The ``file_id`` that a landed file is named after, from a column with its path."""
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1).try_cast("bigint")

@@ -30,6 +30,11 @@ from tillhouse.sources.files import Folder, OwnFolder
 # The number of the load or micro-batch that wrote a row.
 BATCH = "_batch"
 
+# In rows that a compaction has moved to a later batch, the one that they came in.
+FIRST_BATCH = "_first_batch"
+
+CATALOG = "spark_catalog"
+
 DEFINITION_FILE = "definition.json"
 
 log = logging.getLogger(__name__)
@@ -64,14 +69,15 @@ class Warehouse:
         return cls(spark, root or scratch_folder(spark, "warehouse"), f"run_{unique_id()}_")
 
     def qualify(self, name: str) -> str:
-        """The catalog's name for ``layer.table``."""
-        qualified = self.schema_prefix + name
+        """The catalog's name for ``layer.table``. Here and below, a name may also start with the catalog's own."""
+        qualified = self.schema_prefix + self._plain(name)
         if not re.fullmatch(r"\w+\.\w+", qualified, re.ASCII):
-            raise ValueError(f"A table is named layer.table in letters, digits and underscores: {qualified!r}")
+            raise ValueError(f"A table is named [{CATALOG}.]layer.table in letters, digits and underscores: {name!r}")
         return qualified
 
     def table(self, name: str) -> Table:
         """The table ``layer.table``, whether it exists yet or not."""
+        name = self._plain(name)
         with self._lock:
             if name not in self._tables:
                 self._tables[name] = Table(self, name)
@@ -79,7 +85,7 @@ class Warehouse:
 
     def find(self, name: str) -> Table:
         """The table that is stored under a name, or else the one that exposes a view of that name."""
-        table = self.table(name)
+        table, name = self.table(name), self._plain(name)
         return table if table.exists else next((other for other in self.attach_all() if name in other.views), table)
 
     def require(self, name: str) -> Table:
@@ -99,6 +105,21 @@ class Warehouse:
         names = [".".join(path.split("/")[:2]) for path in self.folder.glob(f"*/*/{DEFINITION_FILE}")]
         return [table for table in map(self.table, names) if table.exists]
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a SQL statement on the stored tables. A table that it drops stays dropped, as after ``Table.drop``."""
+        tables = self.attach_all()
+        result = self.spark.sql(statement)
+        if result._jdf.queryExecution().logical().nodeName() in ("DropTable", "DropNamespace"):
+            for table in tables:
+                if not self.spark.catalog.tableExists(table.name):
+                    table.drop()
+        return result
+
+    def _plain(self, name: str) -> str:
+        """``layer.table`` for a name that may be written in full, as SQL has it."""
+        catalog, _, rest = name.partition(".")
+        return rest.removeprefix(self.schema_prefix) if catalog == CATALOG and "." in rest else name
+
 
 class Table:
     """One table of a warehouse. Get it from ``Warehouse.table``."""
@@ -108,7 +129,6 @@ class Table:
         self.spark = warehouse.spark
         self.name = warehouse.qualify(name)
         self._home = name.replace(".", "/")
-        self._own_folder: OwnFolder | None = None
         self._lock = threading.RLock()
         stored = json.loads(warehouse.folder.read_text(f"{self._home}/{DEFINITION_FILE}") or "null")
         self._definition = Definition(**stored) if stored else None
@@ -123,6 +143,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self._definition.columns)
 
+    @property
+    def column_types(self) -> Mapping[str, str]:
+        return self._definition.columns
+
     @property
     def partition_by(self) -> list[str]:
         return self._definition.partition_by
@@ -144,6 +168,16 @@ class Table:
     def location(self) -> str:
         return self._storage(self._definition, self._definition.side)
 
+    @property
+    def revision(self) -> int:
+        """How often rows were taken out of a table that otherwise only grows."""
+        return self.properties.get("revision", 0)
+
+    @property
+    def origin(self) -> str:
+        """A name that stays as long as the table only gains rows, however they are laid out in files."""
+        return f"{self._definition.storage_id}-{self.revision}"
+
     def progress_folder(self, flow: str) -> str:
         """Where a stream that writes this table keeps its checkpoint. Dropping the table resets it."""
         return self._storage(self._definition, f"progress/{flow}")
@@ -151,11 +185,18 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def read_stream(self) -> DataFrame:
-        """The batches appended to the table, as a stream. They must all be sealed."""
+    def batches(self, after: int = -1) -> DataFrame:
+        """The rows of the sealed batches past ``after``, each with the number of the batch that it came in."""
+        return self._past(self.read().where(F.col(BATCH) <= self.sealed_batch), after)
+
+    def read_stream(self, after: int = -1) -> DataFrame:
+        """The same as a stream. All batches must be sealed."""
+        self.require_sealed()
+        return self._past(self.spark.readStream.option("maxFileAge", "36500d").table(self.name), after)
+
+    def require_sealed(self) -> None:
         if self.last_batch() > self.sealed_batch:
-            raise RuntimeError(f"The last load of {self.name} was interrupted. Run it again before following it.")
-        return self.spark.readStream.table(self.name)
+            raise RuntimeError(f"The last load of {self.name} was interrupted. Run it again first.")
 
     def partitions(self) -> list[str]:
         """The folders of the first partition column, written ``column=value``."""
@@ -202,6 +243,16 @@ class Table:
             self._register()
         return self
 
+    def rewrite(self, rows: DataFrame, **properties: Any) -> Table:
+        """As ``replace``, with the same comment and partitioning, and all other properties as they are."""
+        return self.replace(rows, self.comment, self.partition_by, **{**self.properties, **properties})
+
+    def release_replaced_rows(self) -> bool:
+        """Remove the rows from before the last ``replace`` if this process made the table. Returns whether it did."""
+        if own := self._own_folder():
+            own.remove(self._idle_side())
+        return own is not None
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, in its order and types, and null in those that they lack."""
         present = set(rows.columns)
@@ -233,14 +284,26 @@ class Table:
 
     def set_properties(self, **properties: Any) -> None:
         self._save(dataclasses.replace(self._definition, properties={**self.properties, **properties}))
+        if "current_rows" in properties:
+            self._register_views()
 
     def expose(self, view: str, condition: str, comment: str) -> None:
-        """Publish the rows that meet a SQL condition under a second name, without bookkeeping columns."""
+        """Publish the rows that meet a SQL condition under a second name, without bookkeeping columns.
+
+        If the table has the property ``current_rows``, a SELECT from ``{stored}``, the view shows only those.
+        """
         views = {**self._definition.views, view: {"condition": condition, "comment": comment}}
         if views != self._definition.views:
             self._save(dataclasses.replace(self._definition, views=views))
             self._register_views()
 
+    def conceal(self, view: str) -> None:
+        """Take a view back, if the table has it."""
+        if view in self.views:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.warehouse.qualify(view)}")
+            views = {name: entry for name, entry in self._definition.views.items() if name != view}
+            self._save(dataclasses.replace(self._definition, views=views))
+
     def drop(self) -> None:
         """Drop the table, if there is one. The next write starts a new table in a new folder.
 
@@ -249,17 +312,28 @@ class Table:
         """
         if not self.exists:
             return
-        folder = self._storage(self._definition, "")
+        folder, own = self._storage(self._definition, ""), self._own_folder()
         for view in self.views:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.warehouse.qualify(view)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._save(None)
-        if self._own_folder:
-            self._own_folder.remove()
-            self._own_folder = None
+        if own:
+            own.remove()
         else:
             log.warning("Dropped %s. Nothing reads %s any more.", self.name, folder)
 
+    def _own_folder(self) -> OwnFolder | None:
+        return self.warehouse.folder.find_own(f"{self._home}/{self._definition.storage_id}")
+
+    def _idle_side(self) -> str:
+        return "green" if self._definition.side == "blue" else "blue"
+
+    def _past(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        rows = rows.where(F.col(BATCH) > batch_id)
+        if FIRST_BATCH not in self.columns:
+            return rows
+        return rows.withColumn(BATCH, F.coalesce(FIRST_BATCH, BATCH)).drop(FIRST_BATCH).where(F.col(BATCH) > batch_id)
+
     def _storage(self, definition: Definition, relative: str) -> str:
         return f"{self.warehouse.folder.uri}/{self._home}/{definition.storage_id}/{relative}"
 
@@ -271,10 +345,9 @@ class Table:
         columns = _partitions_last({c.name: c.dataType.simpleString() for c in struct}, partition_by)
         layout = dict(columns=columns, partition_by=list(partition_by), comment=comment, properties=properties)
         if self.exists:
-            idle = "green" if self._definition.side == "blue" else "blue"
-            return dataclasses.replace(self._definition, side=idle, **layout)
+            return dataclasses.replace(self._definition, side=self._idle_side(), **layout)
         storage_id = unique_id()
-        self._own_folder = self.warehouse.folder.make_own(f"{self._home}/{storage_id}")
+        self.warehouse.folder.make_own(f"{self._home}/{storage_id}")
         return Definition(storage_id, **layout)
 
     def _save(self, definition: Definition | None) -> None:
@@ -302,27 +375,31 @@ class Table:
             raise ValueError(f"{self.name} already names a table at {known}. Choose another schema prefix.")
         columns = ", ".join(f"`{name}` {kind}" for name, kind in definition.columns.items())
         partitions = ", ".join(f"`{name}`" for name in definition.partition_by)
-        if known:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        else:
+        if not known:
             schema_folder = f"{self.warehouse.folder.uri}/{self._home.partition('/')[0]}"
             schema = self.name.partition(".")[0]
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(schema_folder)}")
+        # A new entry takes over the name only when it knows its partitions, so readers never find it empty.
+        entry = f"{self.name}_{unique_id()}" if known else self.name
         self.spark.sql(
-            f"""CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            f"""CREATE TABLE {entry} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
                 {f"PARTITIONED BY ({partitions})" if partitions else ""}
                 LOCATION {_literal(self.location)} COMMENT {_literal(definition.comment)}"""
         )
         if partitions:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(entry)
+        if known:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.spark.sql(f"ALTER TABLE {entry} RENAME TO {self.name}")
         self._register_views()
 
     def _register_views(self) -> None:
         columns = ", ".join(f"`{name}`" for name in self.columns if not is_bookkeeping(name))
+        current = self.properties.get("current_rows", "SELECT * FROM {stored}").format(stored=self.name)
         for name, view in self._definition.views.items():
             self.spark.sql(
                 f"""CREATE OR REPLACE VIEW {self.warehouse.qualify(name)} COMMENT {_literal(view["comment"])}
-                    AS SELECT {columns} FROM {self.name} WHERE {view["condition"]}"""
+                    AS SELECT {columns} FROM ({current}) WHERE {view["condition"]}"""
             )
 
 

@@ -7,7 +7,6 @@ it is partitioned and can be inspected, and not in the stream's state store.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +16,15 @@ from tillhouse.functions.parsing import to_instant
 from tillhouse.functions.segments import PAYING_SEGMENTS
 from tillhouse.operators.history import START
 from tillhouse.operators.keyed import sum_per_key, union_all
-from tillhouse.operators.merge import MergedTable
+from tillhouse.operators.merge import PART, KeyedTable, bucket_part, cluster_for_writing, month_part, touched_by
 from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.timeline import Runs, over_preceding
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import CUSTOMER_CHANGES, usable
 from tillhouse.scratch import cached
-from tillhouse.session import run_together
+from tillhouse.session import run_together, shuffle_partitions
 from tillhouse.sources.warehouse import BATCH, Table
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import Flow
 
 UPGRADES_TABLE = "gold.segment_upgrades"
 RUNNING_VALUES_TABLE = "gold.customer_running_values"
@@ -55,13 +54,16 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
     )
     values = warehouse.table(RUNNING_VALUES_TABLE).ensure(
         f"""customer_id string, first_landing timestamp_ntz, first_value decimal(38,2),
-            last_landing timestamp_ntz, last_value decimal(38,2), {BATCH} bigint""",
+            last_landing timestamp_ntz, last_value decimal(38,2), {PART} int, {BATCH} bigint""",
         "A customer's running value after its first and last landing in a batch, up to the highest segment",
-        [BATCH],
+        [PART, BATCH],
+        buckets=shuffle_partitions(warehouse.spark),
     )
+    bucket = bucket_part(values, "customer_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = values.read().where(F.col(BATCH) < batch_id)
+        stored = values.read().where(F.col(BATCH) < batch_id)
+        earlier = touched_by(stored, batch.withColumn(PART, bucket), ["customer_id"]) if batch_id else stored
         with cached(_landings(batch, earlier)) as landings, cached(_value_steps(landings)) as steps:
             reached = steps.groupBy("customer_id").agg(
                 F.min("reached_at").alias("first_landing"),
@@ -69,15 +71,16 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
                 F.max("reached_at").alias("last_landing"),
                 F.max("running_value").alias("last_value"),
             )
+            reached = cluster_for_writing(reached.withColumn(PART, bucket), [PART], values.properties["buckets"])
             run_together(
                 warehouse.spark,
                 lambda: events.append_batch(_crossings(steps), batch_id),
                 lambda: values.append_batch(reached, batch_id),
             )
 
-    valid = silver.valid_orders(silver.clean_orders(orders.read_stream())).where("customer_id IS NOT NULL")
-    amounts = valid.selectExpr("customer_id", f"{LANDED_AT} AS reached_at", "total_amount AS amount")
-    catch_up(amounts, events.progress_folder("orders"), store)
+    flow = Flow(events, orders)
+    valid = silver.valid_orders(silver.clean_orders(flow.read(orders))).where("customer_id IS NOT NULL")
+    flow.catch_up(valid.selectExpr("customer_id", f"{LANDED_AT} AS reached_at", "total_amount AS amount"), store)
 
     # If a landing was cut in two by a batch boundary, the next batch knows the value that it ended with.
     continued = values.read().groupBy("customer_id", F.col("first_landing").alias("reached_at"))
@@ -123,29 +126,33 @@ def detect_change_bursts(changes: Table) -> DataFrame:
     Runs of any length are stored, since a late change can turn a short one into a burst or join two.
     """
     warehouse = changes.warehouse
-    runs = MergedTable.by_id(
+    runs = KeyedTable.open(
         warehouse.table(CHANGE_RUNS_TABLE),
         """customer_id string, burst_start timestamp_ntz, burst_end timestamp_ntz,
            change_rows bigint, delete_rows bigint""",
         "Runs of one customer's changes that follow each other closely",
         ["customer_id"],
-        lambda rows: BURSTS.merge(rows, HotKeys.find(rows, ["customer_id"])),
     )
     runs.table.expose(BURSTS_TABLE, f"change_rows >= {SMALLEST_BURST}", "Bursts of rapid edits to one customer")
-    single_changes = _timed(changes).selectExpr(
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        runs.merge(batch, lambda rows: BURSTS.merge(rows, HotKeys.find(rows, runs.keys)), batch_id, cache=False)
+
+    flow = Flow(runs.table, changes)
+    single_changes = _timed(flow.read(changes)).selectExpr(
         "customer_id",
         f"{START} AS burst_start",
         f"{START} AS burst_end",
         "1 AS change_rows",
         f"IF({CUSTOMER_CHANGES.deletes}, 1, 0) AS delete_rows",
     )
-    catch_up(single_changes, runs.table.progress_folder("changes"), partial(runs.merge, cache=False))
+    flow.catch_up(single_changes, store)
     return warehouse.read(BURSTS_TABLE)
 
 
-def _timed(changes: Table) -> DataFrame:
-    """The stream of the changes that have a customer and a readable time."""
-    return usable(changes.read_stream().withColumn(START, to_instant("cdc_timestamp")))
+def _timed(changes: DataFrame) -> DataFrame:
+    """The raw changes that have a customer and a readable time."""
+    return usable(changes.withColumn(START, to_instant("cdc_timestamp")))
 
 
 def match_orders_after_delete(orders: Table, changes: Table) -> DataFrame:
@@ -157,40 +164,46 @@ def match_orders_after_delete(orders: Table, changes: Table) -> DataFrame:
     warehouse, measures = orders.warehouse, ["order_rows", "amount_total"]
     totals = f"order_rows bigint, amount_total decimal(38,2), {BATCH} bigint"
     days = warehouse.table(CUSTOMER_DAYS_TABLE).ensure(
-        f"customer_id string, day date, {totals}, side string",
+        f"customer_id string, day date, {totals}, side string, {PART} int",
         "The days on which a customer ordered or was deleted",
-        ["side", BATCH],
+        ["side", PART, BATCH],
     )
     matches = warehouse.table(AFTER_DELETE_TABLE).ensure(
         f"customer_id string, delete_date date, {totals}", "Orders in the week after a deletion", [BATCH]
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days.append_batch(sum_per_key(batch, ["side", "customer_id", "day"], measures), batch_id)
+        new = sum_per_key(batch, ["side", "customer_id", "day"], measures).withColumn(PART, month_part("day"))
+        days.append_batch(cluster_for_writing(new, ["side", PART]), batch_id)
         matches.append_batch(_new_matches(days.read(), batch_id), batch_id)
 
-    ordered = silver.clean_orders(orders.read_stream()).selectExpr(
+    flow = Flow(matches, orders, changes)
+    ordered = silver.clean_orders(flow.read(orders)).selectExpr(
         "'order' AS side", "customer_id", "order_date AS day", "1 AS order_rows", "total_amount AS amount_total"
     )
-    deleted = _timed(changes).where(CUSTOMER_CHANGES.deletes)
+    deleted = _timed(flow.read(changes)).where(CUSTOMER_CHANGES.deletes)
     deleted = deleted.selectExpr("'delete' AS side", "customer_id", f"to_date({START}) AS day")
-    both = union_all([ordered, deleted]).where("customer_id IS NOT NULL AND day IS NOT NULL")
-    catch_up(both, matches.progress_folder("orders_and_changes"), store)
+    flow.catch_up(union_all([ordered, deleted]).where("customer_id IS NOT NULL AND day IS NOT NULL"), store)
     per_deletion = sum_per_key(matches.read(), ["customer_id", "delete_date"], measures)
     return per_deletion.withColumn("amount_total", F.col("amount_total").cast("double"))
 
 
 def _new_matches(days: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's orders against all deletions, and earlier orders against the deletions that are new."""
-    orders = days.where("side = 'order'")
+    """The matches in which the orders or the deletion are new.
+
+    Of the earlier batches, only the months within reach of the new rows are read, and only for their customers.
+    """
+    new, earlier = days.where(F.col(BATCH) == batch_id), days.where(F.col(BATCH) < batch_id)
+    months = F.array(*(month_part(F.date_add("day", shift)) for shift in (-DAYS_AFTER_DELETE, DAYS_AFTER_DELETE)))
+    in_reach = new.select("customer_id", F.explode(F.array_distinct(months)).alias(PART))
+    nearby = union_all([new, touched_by(earlier, in_reach, ["customer_id", PART])]) if batch_id else new
     watched = (
-        days.where("side = 'delete'")
+        nearby.where("side = 'delete'")
         .groupBy("customer_id", F.col("day").alias("delete_date"))
         .agg((F.min(BATCH) == batch_id).alias("is_new"))
         .withColumn("days_after", F.explode(F.sequence(F.lit(1), F.lit(DAYS_AFTER_DELETE))))
         .withColumn("day", F.date_add("delete_date", "days_after"))
     )
-    new_orders = orders.where(F.col(BATCH) == batch_id).join(watched, ["customer_id", "day"])
-    new_deletions = orders.where(F.col(BATCH) < batch_id).join(watched.where("is_new"), ["customer_id", "day"])
-    matched = new_orders.unionByName(new_deletions)
-    return sum_per_key(matched, ["customer_id", "delete_date"], ["order_rows", "amount_total"])
+    matched = nearby.where("side = 'order'").join(watched, ["customer_id", "day"])
+    completed = matched.where(F.col("is_new") | (F.col(BATCH) == batch_id))
+    return sum_per_key(completed, ["customer_id", "delete_date"], ["order_rows", "amount_total"])

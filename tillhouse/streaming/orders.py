@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
-from tillhouse.functions.fingerprints import fingerprint
 from tillhouse.operators.keyed import greatest_per_key, union_all
-from tillhouse.operators.merge import PART, MergedTable, bucket_part, cluster_for_writing, is_small_batch, split_by_keys
+from tillhouse.operators.merge import PART, MonthlyTable, bucket_part, cluster_for_writing, touched_by
 from tillhouse.operators.quality import rule_report
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.warehouse import BATCH, Table, without_bookkeeping
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import Flow
 
 DISTINCT_ORDERS_TABLE = "silver.orders_distinct"
 ENRICHED_ORDERS_TABLE = "silver.orders_enriched"
@@ -29,33 +28,28 @@ def drop_redeliveries(orders: Table) -> DataFrame:
     """Append each order row once, however long after the first its copies land, and return the table.
 
     Rows of one order that differ in any column all stay, and so do all rows without an order id. The table
-    itself is the memory of what was seen, so the stream keeps no state that would grow with it. A batch
-    reads only the 128-bit hashes of the stored rows, and only in the buckets of its own order ids.
+    itself is the memory of what was seen, so the stream keeps no state that would grow with it. A batch is compared,
+    column by column, with the stored rows of its own order ids.
     """
     schema = ", ".join(f"{name} string" for name in ORDERS.columns)
     table = orders.warehouse.table(DISTINCT_ORDERS_TABLE).ensure(
-        f"{schema}, _hash_a bigint, _hash_b bigint, {PART} int, {BATCH} bigint",
+        f"{schema}, {PART} int, {BATCH} bigint",
         "Raw order rows without redelivered copies",
         [PART, BATCH],
         buckets=shuffle_partitions(orders.spark),
     )
-    hashes = fingerprint(ORDERS.columns)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where("order_id IS NOT NULL").withColumns(hashes)
+        rows = batch.where("order_id IS NOT NULL")
         if table.partitions():
-            sizes = dict(batch.groupBy(PART).count().collect())
-            seen = table.read().where((F.col(BATCH) < batch_id) & F.col(PART).isin(*sizes))
-            if is_small_batch(sum(sizes.values()), seen):
-                seen, _ = split_by_keys(seen, rows, list(hashes))
-            rows = union_all([seen.select(*hashes, BATCH), rows])
-        # Only a stored row has a batch number, so it wins over its copies and is then left out itself.
-        fresh = greatest_per_key(table.conform(rows), list(hashes), [BATCH]).where(F.isnull(BATCH))
+            rows = union_all([touched_by(table.read().where(F.col(BATCH) < batch_id), rows, ["order_id"]), rows])
+        # Only a stored row has a batch number, so a group without one is new.
+        fresh = table.conform(rows).groupBy(*batch.columns).agg(F.max(BATCH).alias(BATCH)).where(F.isnull(BATCH))
         kept = union_all([fresh, batch.where("order_id IS NULL")])
         table.append_batch(cluster_for_writing(kept, [PART], table.properties["buckets"]), batch_id)
 
-    stream = orders.read_stream().select(*ORDERS.columns, bucket_part(table, "order_id").alias(PART))
-    catch_up(stream, table.progress_folder("orders"), store)
+    flow = Flow(table, orders)
+    flow.catch_up(flow.read(orders).select(*ORDERS.columns, bucket_part(table, "order_id").alias(PART)), store)
     return without_bookkeeping(table.read())
 
 
@@ -75,27 +69,28 @@ def enrich_orders(orders: Table) -> DataFrame:
         enriched = join_lookup(valid, customers, ["customer_id"], sized_by=batch)
         table.append_batch(enriched.fillna(False, "customer_found"), batch_id)
 
-    stream = orders.read_stream().select("order_id", "customer_id", "order_date", "quantity", "unit_price")
-    catch_up(stream, table.progress_folder("orders"), store)
+    flow = Flow(table, orders)
+    flow.catch_up(flow.read(orders).select("order_id", "customer_id", "order_date", "quantity", "unit_price"), store)
     return without_bookkeeping(table.read())
 
 
 def monitor_quality(orders: Table) -> DataFrame:
     """Keep the failures of every order rule per landing day, with an alert flag, and return them."""
     keys = ["landing_date", "rule"]
-    monitor = MergedTable.by_month(
+    monitor = MonthlyTable.open(
         orders.warehouse.table(DAILY_QUALITY_TABLE),
         "landing_date date, rule string, row_count bigint, failed bigint, alert boolean",
         "Failures of the order rules per landing day",
         keys,
         lambda rows: greatest_per_key(rows, keys, [BATCH]),
     )
-    typed = silver.clean_orders(orders.read_stream()).withColumn("landing_date", F.to_date(LANDED_AT))
+    flow = Flow(monitor.table, orders)
+    typed = silver.clean_orders(flow.read(orders)).withColumn("landing_date", F.to_date(LANDED_AT))
     changed = rule_report(typed, silver.ORDER_RULES, by=["landing_date"]).selectExpr(
         *keys,
         "passed + failed AS row_count",
         "failed",
         f"100 * failed > {ALERT_PERCENT} * (passed + failed) AS alert",
     )
-    catch_up(changed, monitor.table.progress_folder("orders"), monitor.merge, mode="update")
+    flow.catch_up(changed, monitor.merge, mode="update")
     return monitor.read()

@@ -5,16 +5,16 @@ Orders can land months late and still count, so no stream here has a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT
 from tillhouse.operators.keyed import greatest_per_key, sum_per_key, top_per_key, union_all
-from tillhouse.operators.merge import MergedTable
+from tillhouse.operators.merge import PART, MonthlyTable, cluster_for_writing, month_part, touched_by
 from tillhouse.plans import gold, silver
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import BATCH, Table
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import Flow
 
 LIVE_REVENUE_TABLE = "gold.daily_revenue_live"
 ON_TIME_REVENUE_TABLE = "gold.on_time_revenue"
@@ -35,15 +35,15 @@ def update_daily_revenue(orders: Table) -> DataFrame:
 
     The stream's state has one row per day, city and payment method. Each batch upserts the groups it changed.
     """
-    revenue = MergedTable.by_month(
+    revenue = MonthlyTable.open(
         orders.warehouse.table(LIVE_REVENUE_TABLE),
         gold.DAILY_REVENUE_SCHEMA,
         gold.COMMENTS[gold.DAILY_REVENUE_TABLE],
         gold.REVENUE_KEYS,
         lambda rows: greatest_per_key(rows, gold.REVENUE_KEYS, [BATCH]),
     )
-    changed = gold.daily_revenue(silver.clean_orders(orders.read_stream()))
-    catch_up(changed, revenue.table.progress_folder("orders"), revenue.merge, mode="update")
+    flow = Flow(revenue.table, orders)
+    flow.catch_up(gold.daily_revenue(silver.clean_orders(flow.read(orders))), revenue.merge, mode="update")
     return revenue.read()
 
 
@@ -54,14 +54,15 @@ def close_days(orders: Table) -> DataFrame:
     day after it has closed. Returns the on-time and the late rows and revenue of every day.
     """
     warehouse, measures = orders.warehouse, ["on_time_rows", "on_time_revenue"]
-    sales = silver.sales(silver.clean_orders(orders.read_stream())).select(*silver.ORDER_COLUMNS, LANDED_AT)
-    on_time = MergedTable.by_month(
+    on_time = MonthlyTable.open(
         warehouse.table(ON_TIME_REVENUE_TABLE),
         "order_date date, on_time_rows bigint, on_time_revenue decimal(38,2)",
         "Sales per day that landed before the day closed",
         ["order_date"],
         lambda rows: sum_per_key(rows, ["order_date"], measures),
     )
+    flow = Flow(on_time.table, orders)
+    sales = silver.sales(silver.clean_orders(flow.read(orders))).select(*silver.ORDER_COLUMNS, LANDED_AT)
     late = warehouse.table(LATE_SALES_TABLE).ensure(
         f"{sales.schema.toDDL()}, {BATCH} bigint", "Sales without a date or of a day that had closed", [BATCH]
     )
@@ -76,7 +77,7 @@ def close_days(orders: Table) -> DataFrame:
             lambda: late.append_batch(batch.where(~is_on_time), batch_id),
         )
 
-    catch_up(sales, on_time.table.progress_folder("orders"), store)
+    flow.catch_up(sales, store)
     late_sales = late.read().selectExpr("order_date", "1 AS late_rows", "total_amount AS late_revenue")
     both = union_all([on_time.read(), late_sales.where("order_date IS NOT NULL")])
     return sum_per_key(both, ["order_date"], [*measures, "late_rows", "late_revenue"]).selectExpr(
@@ -97,9 +98,11 @@ def update_trending_products(orders: Table) -> DataFrame:
     warehouse, keys = orders.warehouse, ["order_date", "product_id"]
     totals = "product_id string, revenue decimal(38,2), items_sold bigint"
     days = warehouse.table(PRODUCT_DAYS_TABLE).ensure(
-        f"order_date date, {totals}, {BATCH} bigint", "Revenue and items per product, day and batch", [BATCH]
+        f"order_date date, {totals}, {PART} int, {BATCH} bigint",
+        "Revenue and items per product, day and batch",
+        [PART, BATCH],
     )
-    ranking = MergedTable.by_month(
+    ranking = MonthlyTable.open(
         warehouse.table(TRENDING_TABLE),
         f"period_start date, place int, {totals}",
         "The products with the most revenue in every sliding seven-day period",
@@ -108,25 +111,25 @@ def update_trending_products(orders: Table) -> DataFrame:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days.append_batch(sum_per_key(batch, keys, TRENDING_MEASURES), batch_id)
-        ranking.merge(_best_per_period(_changed_period_totals(days.read(), batch_id)))
+        sold = sum_per_key(batch, keys, TRENDING_MEASURES).withColumn(PART, month_part("order_date"))
+        days.append_batch(cluster_for_writing(sold, [PART]), batch_id)
+        ranking.merge(_best_per_period(_changed_period_totals(days.read(), batch_id)), batch_id)
 
-    sales = silver.sales(silver.clean_orders(orders.read_stream())).dropna(subset=keys)
-    sales = sales.selectExpr(*keys, "total_amount AS revenue", "quantity AS items_sold")
-    catch_up(sales, ranking.table.progress_folder("orders"), store)
+    flow = Flow(ranking.table, orders)
+    sales = silver.sales(silver.clean_orders(flow.read(orders))).dropna(subset=keys)
+    flow.catch_up(sales.selectExpr(*keys, "total_amount AS revenue", "quantity AS items_sold"), store)
     return ranking.read().withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def _changed_period_totals(days: DataFrame, batch_id: int) -> DataFrame:
-    """The whole totals of each product in the periods in which the batch sold it."""
-
-    def block(shift: int = 0) -> Column:
-        return F.floor((F.unix_date("order_date") + shift) / TRENDING_DAYS)
+    """The whole totals of each product in the periods in which the batch sold it.
 
+    Of the earlier batches, only the months within reach of those sales are read, and only for their products.
+    """
     reach = TRENDING_DAYS - 1
     new, earlier = days.where(F.col(BATCH) == batch_id), days.where(F.col(BATCH) < batch_id)
-    nearby = new.select("product_id", F.explode(F.sequence(block(-reach), block(reach))).alias("block")).distinct()
-    neighbours = earlier.withColumn("block", block()).join(nearby, nearby.columns, "semi")
+    months = F.array_distinct(F.array(*(month_part(F.date_add("order_date", shift)) for shift in (-reach, reach))))
+    neighbours = touched_by(earlier, new.select("product_id", F.explode(months).alias(PART)), ["product_id", PART])
     # Shuffled by product first, a day's totals are copied into its seven periods without another shuffle.
     return (
         union_all([new, neighbours])

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.parsing import with_text_columns
+from tillhouse.sources.warehouse import Table
+
 
 def catch_up(
     stream: DataFrame, progress_folder: str, store: Callable[[DataFrame, int], None], mode: str = "append"
@@ -36,3 +39,43 @@ def catch_up(
         raise
     finally:
         query.stop()
+
+
+class Flow:
+    """The stream that keeps ``target`` up to date with some bronze tables.
+
+    Spark's checkpoint knows files, and a compaction replaces those. So the target also notes the last batch that it has
+    taken from each source, and the stream passes over all rows up to there.
+    """
+
+    def __init__(self, target: Table, *sources: Table) -> None:
+        self._target = target
+        self.newest = {source.origin: source.sealed_batch for source in sources}
+        self._taken = target.properties.get("taken", dict.fromkeys(self.newest, -1))
+
+    @property
+    def is_stale(self) -> bool:
+        """Whether a source was rebuilt, or has lost rows, since the target began to follow it."""
+        return self._taken.keys() != self.newest.keys()
+
+    def read(self, source: Table) -> DataFrame:
+        """A source as a stream, with the columns of its feed as text."""
+        if self.is_stale:
+            raise RuntimeError(f"{self._target.name} holds rows that bronze no longer has. Drop the tables of its job.")
+        return with_text_columns(source.read_stream(self._taken[source.origin]), source.properties.get("declared", ()))
+
+    def catch_up(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """As the function of this name, for a stream that is made from ``read``. Without new batches none starts."""
+        if self._taken != self.newest:
+            self._target.set_properties(taken=self._taken, is_catching_up=True)
+            catch_up(stream, self._target.progress_folder("+".join(self.newest)), store, mode=mode)
+            self._target.set_properties(taken=self.newest, is_catching_up=False)
+
+
+def interrupted_followers(source: Table) -> list[str]:
+    """The tables whose flow stopped somewhere in the files of ``source``."""
+    return [
+        table.name
+        for table in source.warehouse.attach_all()
+        if table.properties.get("is_catching_up") and source.origin in table.properties["taken"]
+    ]
