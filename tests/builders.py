@@ -71,6 +71,9 @@ def write_data_set(folder: Path, records: dict[Feed, list[dict]], files: dict[Fe
     for feed in FEEDS:
         pq.write_table(record_table(feed, records.get(feed, [])), folder / f"{feed.raw_table}.parquet")
         pq.write_table(pa.Table.from_pylist(files.get(feed, []), file_schema), folder / f"{feed.file_table}.parquet")
+    review = {"customer_id": "CUST-0002", "other_customer_id": "cust-0002", "same_person": True}
+    reviews = [review | {"landed_at": datetime(2025, month, 1)} for month in (1, 12)]
+    pq.write_table(pa.Table.from_pylist(reviews)[: len(records)], folder / "customer_pair_reviews.parquet")
     return str(folder)
 
 

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from tests.builders import raw
 from tests.compare import assert_matches_sql, duck, rows
-from tillhouse.feeds import CUSTOMERS, ORDERS
-from tillhouse.models.customer_matching import RULES_TABLE, match_customers
+from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
+from tillhouse.models.customer_matching import match_customers
 from tillhouse.models.evaluation import METRICS_TABLE
 from tillhouse.models.next_quarter import predict_repurchase, predict_spend
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.return_risk import predict_returns
 from tillhouse.models.revenue_forecast import extend_curve, forecast_revenue
+from tillhouse.operators.keyed import union_all
 from tillhouse.plans.silver import clean_orders
 from tillhouse.queries import learning
 from tillhouse.queries.inputs import LAST_QUARTER, TYPED_ORDERS_SQL, typed_orders
+from tillhouse.session import small_frame
+from tillhouse.sources.dataset import read_records, read_reviews
 
 JANUARY, DECEMBER = date(2025, 1, 1), date(2025, 12, 1)
 
@@ -74,7 +77,7 @@ def test_repurchase_model(warehouse, orders):
     assert ranking >= area_under_roc(scored.past_orders, outcome)
     assert loss < log_loss(outcome.mean(), outcome)
     assert recorded_metric(warehouse, "log_loss")["model"] == pytest.approx(loss)
-    assert recorded_metric(warehouse, "area_under_roc")["model"] == pytest.approx(ranking, abs=1e-3)
+    assert recorded_metric(warehouse, "area_under_roc")["model"] == pytest.approx(ranking)
     blind = table(predict_repurchase(warehouse, orders.where(F.col("order_date") < LAST_QUARTER), LAST_QUARTER))
     assert sorted(blind.probability) == pytest.approx(sorted(scored.probability))
 
@@ -109,11 +112,20 @@ def test_recommendations(warehouse, orders, recorded_data):
     assert recorded_metric(warehouse, "hits") == {"model": hits, "most_popular": plain_hits}
 
 
-def test_a_customer_who_owns_the_modelled_products_is_offered_the_others(spark, warehouse):
+def test_a_customer_who_owns_most_products_is_offered_the_others(spark, warehouse):
     owned = {"all": range(12), "most": range(10), "gaps": [0, 1, 2, 4, 6, 7], "one": [0]}
     bought = {(customer, f"P{number:02}") for customer, numbers in owned.items() for number in numbers}
     orders = clean_orders(raw(spark, ORDERS, *({"customer_id": c, "product_id": p} for c, p in bought)))
-    assert_complete_offers(recommend_products(warehouse, orders, LAST_QUARTER, modelled=3), bought)
+    assert_complete_offers(recommend_products(warehouse, orders, LAST_QUARTER), bought)
+
+
+def test_a_product_from_the_tail_of_a_large_catalogue_is_offered_by_taste(spark, warehouse):
+    common = [(f"C{buyer}", f"P{number:05}") for number in range(10_050) for buyer in range(6)]
+    niche = [(f"fan{buyer}", f"niche{number}") for number in range(5) for buyer in range(40)]
+    bought = [*common, *niche, *((f"fan{buyer}", "rare") for buyer in range(5))]
+    orders = clean_orders(raw(spark, ORDERS, *({"customer_id": c, "product_id": p} for c, p in bought)))
+    offers = recommend_products(warehouse, orders, LAST_QUARTER)
+    assert rows(offers.where("customer_id = 'fan39' AND place = 1"), "product_id") == [("rare",)]
 
 
 def test_revenue_forecast(spark, warehouse, data_root):
@@ -179,10 +191,54 @@ def test_matching_finds_planted_second_accounts_and_leaves_strangers_apart(spark
             account(f" m{number}", me, None, None, city)
     matched = match_customers(warehouse, raw(spark, CUSTOMERS, *records))
     assert dict(rows(matched, "customer_id", "master_id")) == masters
-    assert not warehouse.read(RULES_TABLE).where("is_used").isEmpty()
 
 
-def test_matching_learns_that_a_common_name_in_one_city_means_nothing(spark, warehouse):
+def test_a_name_and_address_match_however_many_strangers_use_the_mailbox(spark, warehouse):
+    people = [("Ann Lee", "lee")] * 2 + [("Ann Lee", "elsewhere")] + [(f"Stranger{n:03} Ito", n) for n in range(200)]
+    records = (
+        dict(customer_id=f"C{number}", customer_name=name, email=f"info@{domain}.example")
+        for number, (name, domain) in enumerate(people)
+    )
+    matched = match_customers(warehouse, raw(spark, CUSTOMERS, *records))
+    assert rows(matched.where("account_count > 1"), "customer_id", "master_id") == [("C0", "C0"), ("C1", "C0")]
+
+
+def test_reviews_teach_that_households_share_an_address(spark, warehouse):
+    names = ("Mara", "Marc")
+    homes = [f"{a}{b}{a}{b}{a}{b}" for a in ("ka", "lo", "mi", "su", "te") for b in ("bru", "dax", "fen", "gol")]
+    people = (dict(customer_id=n + h, customer_name=f"{n} {h}", email=f"{h}@a.example") for h in homes for n in names)
+    verdicts = [(names[0] + home, names[1] + home, False, datetime(2025, 1, 1)) for home in homes[:12]]
+    schema = "customer_id string, other_customer_id string, same_person boolean, landed_at timestamp_ntz"
+    matched = match_customers(warehouse, raw(spark, CUSTOMERS, *people), small_frame(spark, verdicts, schema))
+    assert matched.where("account_count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_matching_finds_planted_typos_and_agrees_with_later_reviews(spark, warehouse, data_root, scale):
+    def slip(text: str, within: int) -> str:
+        place = chance.randrange(within)
+        return text[:place] + chance.choice(["", "x", text[place] * 2]) + text[place + 1 :]
+
+    chance, folder = random.Random(1), str(data_root / scale)
+    snapshot, changes = (read_records(spark, folder, feed) for feed in (CUSTOMERS, CHANGES))
+    plain = snapshot.where("customer_name RLIKE '^[A-Za-z]+ [A-Za-z]+$' AND email RLIKE '^[a-z.]{10,}[0-9]+@'").dropna()
+    originals = chance.sample(rows(plain, "customer_id", "customer_name", "email"), 150)
+    planted = [
+        dict(
+            customer_id=f"second {who}",
+            customer_name=name if number % 3 == 0 else slip(name, len(name)),
+            email=email if number % 3 == 1 else slip(email, 10),
+        )
+        for number, (who, name, email) in enumerate(originals)
+    ]
+    records = union_all([snapshot, changes, raw(spark, CUSTOMERS, *planted)])
+    matched = match_customers(warehouse, records, read_reviews(spark, folder), LAST_QUARTER)
+    masters = dict(rows(matched, "customer_id", "master_id"))
+    assert sum(masters[who] == masters[f"second {who}"] for who, *_ in originals) >= 0.9 * len(originals)
+    assert min(recorded_metric(warehouse, name)["model"] for name in ("precision", "recall")) >= 0.9
+
+
+def test_a_common_name_in_one_city_means_nothing(spark, warehouse):
     strangers = [
         dict(customer_id=f"C{n}", customer_name=f"Sam {'ABC'[n % 3]}", email=f"u{n}@mail.example", city=f"{n % 2}")
         for n in range(120)

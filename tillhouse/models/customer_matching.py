@@ -1,140 +1,186 @@
 """Learn which customer ids are the same person, and merge them into master records.
 
-A matching rule names simplified forms of name, email and city in which two records must agree. Which rules are
-safe depends on the shop: a shared name and city is telling among a thousand customers and means nothing among
-a billion. There are no labelled pairs, so a rule is judged as in Fellegi and Sunter's theory of record linkage,
-by how many pairs it finds against how many strangers would agree in its forms by chance.
+Accounts that agree in their plain id, or in name and address, are always one person. All other evidence is weighed:
 
-Pairs are only ever counted, from the sizes of groups, and a group is linked as a star. So all pairs are taken
-into account, at a cost that is linear in the records.
+1. The profiles are sorted in several orders, and each is compared with its next few neighbours. A typo spoils only some
+   of the orders, and a common name or address makes no more pairs than a rare one.
+2. A pair is described by how its names and emails agree, by edit distance, and by how many accounts use that email.
+3. A logistic model scores the description. It starts from ``PRIOR_WEIGHTS`` and learns from clerks' reviews, if any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT
+from tillhouse.functions.calendar import instant
 from tillhouse.functions.names import address, mailbox, plain_name, plain_words
+from tillhouse.models.evaluation import record_metrics
+from tillhouse.models.linear import LinearModel
 from tillhouse.operators.components import link_by_shared, with_clusters
-from tillhouse.operators.keyed import union_all
+from tillhouse.operators.keyed import greatest_per_key, union_all
+from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.skew import join_lookup
 from tillhouse.scratch import stage
-from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 MASTERS_TABLE = "ml.customer_masters"
-RULES_TABLE = "ml.customer_matching_rules"
-
-# The forms that rules compare, as SQL over a profile. Everyone agrees in ``anyone``.
-FORMS = {
-    "anyone": "''",
-    "plain_id": "upper(trim(customer_id))",
-    "name": "name",
-    "given_name": "substring_index(name, ' ', 1)",
-    "name_sound": "soundex(substring_index(name, ' ', 1)) || soundex(substring_index(name, ' ', -1))",
-    "address": "mailbox || '@' || domain",
-    "name_and_mailbox": "name || '@' || mailbox",
-    "mailbox": "mailbox",
-    "city": "city",
-}
-
-# Records that agree in one of these are taken to be one person without a test.
-SURE_RULES = (("plain_id",), ("name", "address"))
-
-# The rules on trial. For two strangers, agreeing in the first form says nothing about the second.
-CANDIDATE_RULES = (
-    ("name_and_mailbox", "city"),
-    ("mailbox", "name_sound"),
-    ("mailbox", "given_name"),
-    ("name", "city"),
+WEIGHTS_TABLE = "ml.customer_matching_weights"
+REVIEWS_TABLE = "ml.customer_pair_reviews"
+
+# Profiles that are equal in one of these are one person, whatever others use.
+SURE_FORMS = ("upper(trim(customer_id))", "name || '|' || address")
+
+# The orders in which profiles meet, and with how many following ones each is compared.
+ORDERS = (
+    "name || '|' || coalesce(letters, '')",
+    "reverse(name) || '|' || coalesce(letters, '')",
+    "letters || '|' || coalesce(name, '')",
+    "reverse(mailbox) || '|' || coalesce(name, '')",
 )
-
-# A rule is used if at least this share of the pairs that it finds are more than chance.
-LEAST_PRECISION = 0.8
-
-# A mailbox or an account that is given with more different names than this is a placeholder, not a person's.
-PLACEHOLDER_NAMES = 10
-
-
-class RuleEstimate(NamedTuple):
-    forms: tuple[str, ...]
-    found_pairs: float
-    chance_pairs: float
-    precision: float
-    is_used: bool
+NEIGHBOURS = 4
+
+# How the profiles ``a`` and ``b`` agree. Namesakes number their mailboxes, so another number is no typo.
+NAME_AGREEMENT = """CASE
+    WHEN a.name = b.name THEN 'same_name'
+    WHEN levenshtein(a.name, b.name, 2) BETWEEN 1 AND least(length(a.name), length(b.name)) DIV 5 THEN 'close_name'
+    WHEN substring_index(a.name, ' ', 1) = substring_index(b.name, ' ', 1) THEN 'same_given_name'
+    WHEN a.name != b.name THEN 'other_name' END"""
+EMAIL_AGREEMENT = """CASE
+    WHEN a.letters = b.letters THEN 'same_email'
+    WHEN a.mailbox = b.mailbox THEN 'same_mailbox'
+    WHEN levenshtein(a.mailbox, b.mailbox, 2) BETWEEN 1 AND least(length(a.mailbox), length(b.mailbox)) DIV 5
+        THEN IF(a.digits = b.digits, 'close_mailbox', 'other_number')
+    WHEN a.mailbox != b.mailbox THEN 'other_mailbox' END"""
+
+# What each finding adds to the log-odds of one person before anything is learned. ``email_sharers`` is the logarithm of
+# how many other accounts use the email, and takes back what a placeholder seemed to prove.
+PRIOR_WEIGHTS = {
+    "same_name": 5.0,
+    "close_name": 4.0,
+    "same_given_name": 2.5,
+    "other_name": -5.0,
+    "same_email": 6.0,
+    "same_mailbox": 5.0,
+    "close_mailbox": 4.5,
+    "other_number": -1.0,
+    "other_mailbox": -3.0,
+    "same_city": 0.5,
+    "email_sharers": -1.0,
+}
+PRIOR = LinearModel(-7.0, PRIOR_WEIGHTS)
+FITTING_STEPS = 2_000
 
 
-def match_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def match_customers(
+    warehouse: Warehouse, records: DataFrame, reviews: DataFrame | None = None, cutoff: date = date.max
+) -> DataFrame:
     """Publish the master record of every id in ``records``, which have name, email, city and ``landed_at``.
 
     The master is the id that was seen first, with the latest name, email and city that any of its ids gave.
+
+    ``reviews`` say whether ``customer_id`` and ``other_customer_id`` are the ``same_person``. The model learns from
+    those that landed before ``cutoff``, and its precision and recall on the later ones are recorded.
     """
     records = records.where("customer_id IS NOT NULL")
     profiles = _profiles(records)
-    links = [stage(_links(profiles, SURE_RULES))]
-    estimates = _estimate_rules(profiles, links[0])
-    schema = "forms array<string>, found_pairs double, chance_pairs double, precision double, is_used boolean"
-    learned = small_frame(warehouse.spark, estimates, schema).coalesce(1)
-    warehouse.table(RULES_TABLE).replace(learned, "The estimated precision of every matching rule on trial")
-    if accepted := [estimate.forms for estimate in estimates if estimate.is_used]:
-        links.append(_links(profiles, accepted))
-    masters = _master_records(records, union_all(links))
-    return warehouse.table(MASTERS_TABLE).replace(masters, "The master record of every customer id").read()
+    pairs, model = stage(_compare(_neighbours(profiles))), PRIOR
+    if reviews is not None:
+        model = _fit(pairs, _verdicts(reviews.where(F.col(LANDED_AT) < instant(cutoff))))
+    model.save(warehouse.table(WEIGHTS_TABLE), "What each kind of agreement adds to the log-odds of one person")
+    forms = profiles.select("customer_id", F.posexplode(F.array(*map(F.expr, SURE_FORMS))).alias("form", "value"))
+    sure = link_by_shared(forms.dropna(), "customer_id", ["form", "value"])
+    masters = _master_records(records, union_all([sure, pairs.where(model.score > 0).select("a", "b")]))
+    masters = warehouse.table(MASTERS_TABLE).replace(masters, "The master record of every customer id").read()
+    if reviews is not None:
+        _measure(warehouse, masters, _verdicts(reviews.where(F.col(LANDED_AT) >= instant(cutoff))))
+    return masters
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """Every id's distinct combinations of simplified name, email and city, without what placeholders say."""
-    given = records.select("customer_id", "customer_name", "email", "city").distinct()
-    profiles = stage(
-        given.select(
-            "customer_id",
-            plain_name(F.col("customer_name")).alias("name"),
-            mailbox(F.col("email")).alias("mailbox"),
-            F.substring_index(address(F.col("email")), "@", -1).alias("domain"),
-            plain_words(F.col("city")).alias("city"),
+    """Every id's distinct combinations of simplified name and email, with how many accounts use that email."""
+    forms = records.select(
+        "customer_id",
+        plain_name(F.col("customer_name")).alias("name"),
+        address(F.col("email")).alias("address"),
+        mailbox(F.col("email")).alias("mailbox"),
+        F.expr(r"nullif(regexp_replace(lower(email), r' at |[^\p{L}\p{N}]', ''), '') AS letters"),
+        F.struct(LANDED_AT, plain_words(F.col("city")).alias("city")).alias("home"),
+    )
+    distinct = forms.groupBy(*forms.columns[:-1]).agg(F.max("home")["city"].alias("city"))
+    profiles = counted = stage(distinct.withColumn("digits", F.regexp_replace("mailbox", r"\D", "")))
+    for form in ("letters", "mailbox"):
+        users = profiles.groupBy(form).agg(F.count_distinct("customer_id").alias(f"{form}_users"))
+        counted = join_lookup(counted, stage(users.where(f"{form}_users > 2")), [form], sized_by=profiles)
+    return stage(counted)
+
+
+def _neighbours(profiles: DataFrame) -> DataFrame:
+    """Profiles ``a`` and ``b`` of two accounts that lie close in one of the ``ORDERS``."""
+    keys = F.posexplode(F.array(*map(F.expr, ORDERS))).alias("sorting", "key")
+    entries = profiles.select(F.struct("*").alias("profile"), keys).where("key IS NOT NULL")
+    placed = with_running_total(entries, [F.col(name) for name in ("sorting", "key", "profile")], "sorting")
+    following = placed.selectExpr("profile AS a", f"explode(sequence(place + 1, place + {NEIGHBOURS})) AS place")
+    return following.join(placed.selectExpr("profile AS b", "place"), "place").where("a.customer_id != b.customer_id")
+
+
+def _compare(neighbours: DataFrame) -> DataFrame:
+    """The ids ``a < b`` of each pair of profiles that agree in anything, with a column for each of the weights."""
+    sharers = """CASE WHEN emails = 'same_email' THEN a.letters_users
+                      WHEN emails IN ('same_mailbox', 'close_mailbox') THEN greatest(a.mailbox_users, b.mailbox_users)
+                 END"""
+    features = {name: f"('{name}' IN (names, emails)) IS TRUE" for name in PRIOR_WEIGHTS} | {
+        "same_city": "(a.city = b.city) IS TRUE",
+        "email_sharers": f"round(ln(coalesce({sharers}, 2) - 1), 1)",
+    }
+    agreement = f"inline(array(({NAME_AGREEMENT} AS names, {EMAIL_AGREEMENT} AS emails)))"
+    return (
+        neighbours.selectExpr("a", "b", agreement)
+        .where("names != 'other_name' OR emails != 'other_mailbox'")
+        .selectExpr(
+            *(f"double({text}) AS {name}" for name, text in features.items()),
+            "least(a.customer_id, b.customer_id) AS a",
+            "greatest(a.customer_id, b.customer_id) AS b",
         )
     )
-    marked = profiles
-    for key, silenced in (("mailbox", ["mailbox"]), ("customer_id", ["name", "mailbox"])):
-        shared = profiles.groupBy(key).agg((F.count_distinct("name") > PLACEHOLDER_NAMES).alias("is_shared"))
-        marked = join_lookup(marked, stage(shared.where("is_shared")), [key], sized_by=profiles)
-        marked = marked.withColumns({c: F.expr(f"IF(is_shared, NULL, {c})") for c in silenced}).drop("is_shared")
-    return stage(marked)
-
-
-def _signatures(profiles: DataFrame, owner: str, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per profile and numbered rule for which it has every form, with those forms as ``signature``."""
-    signatures = [F.expr(" || '|' || ".join(FORMS[form] for form in rule)) for rule in rules]
-    numbered = F.posexplode(F.array(*signatures)).alias("rule", "signature")
-    return profiles.select(owner, numbered).where("signature IS NOT NULL")
-
-
-def _links(profiles: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
-    return link_by_shared(_signatures(profiles, "customer_id", rules), "customer_id", ["rule", "signature"])
-
-
-def _estimate_rules(profiles: DataFrame, sure_links: DataFrame) -> list[RuleEstimate]:
-    """Judge each candidate rule on the pairs that the sure rules have not found already."""
-    merged = sure_links.groupBy(F.col("a").alias("customer_id")).agg(F.min("b").alias("person"))
-    people = join_lookup(profiles, merged, ["customer_id"]).withColumn("person", F.coalesce("person", "customer_id"))
-    counted = [("anyone",), *CANDIDATE_RULES, *sorted({(form,) for rule in CANDIDATE_RULES for form in rule})]
-    # A count can do with a hash of each signature, which makes for a much smaller shuffle.
-    hashed = _signatures(people, "person", counted).withColumns({c: F.xxhash64(c) for c in ("person", "signature")})
-    sizes = hashed.groupBy("rule", "signature").agg(F.count_distinct("person").alias("size"))
-    found = dict(sizes.groupBy("rule").agg(F.expr("sum(size / 2 * (size - 1))")).collect())
-    pairs = {rule: found.get(number, 0.0) for number, rule in enumerate(counted)}
-    estimates = []
-    for first, second in CANDIDATE_RULES:
-        chance = pairs[first,] * pairs[second,] / max(pairs["anyone",], 1)
-        # One more chance pair is assumed, so that a rule cannot pass on one or two finds.
-        precision = max(1 - (chance + 1) / (pairs[first, second] + 1), 0.0)
-        is_used = precision >= LEAST_PRECISION
-        estimates.append(RuleEstimate((first, second), pairs[first, second], chance, precision, is_used))
-    return estimates
+
+
+def _verdicts(reviews: DataFrame) -> DataFrame:
+    ids = "customer_id, other_customer_id"
+    return reviews.dropna().selectExpr(f"least({ids}) AS a", f"greatest({ids}) AS b", "same_person")
+
+
+def _fit(pairs: DataFrame, verdicts: DataFrame) -> LinearModel:
+    """The likeliest weights, given the verdicts and a standard normal doubt about each prior weight.
+
+    Two accounts are judged by their most similar profiles. The features have few values, so all verdicts add up to a
+    small table, however many there are.
+    """
+    best = greatest_per_key(pairs.join(verdicts, ["a", "b"], "semi"), ["a", "b"], [PRIOR.score, *PRIOR_WEIGHTS])
+    patterns = best.join(verdicts, ["a", "b"]).groupBy(*PRIOR_WEIGHTS).agg(F.count_if("same_person"), F.count("*"))
+    table = np.array([(1, *row) for row in sorted(patterns.collect())], float).reshape(-1, len(PRIOR_WEIGHTS) + 3)
+    features, agreed, seen = table[:, :-2], table[:, -2], table[:, -1]
+    weights = prior = np.array([PRIOR.intercept, *PRIOR_WEIGHTS.values()])
+    # Newton steps with the greatest curvature that the loss can have never overshoot.
+    step = np.linalg.inv(features.T * seen @ features / 4 + np.eye(len(prior)))
+    for _ in range(FITTING_STEPS):
+        errors = seen / (1 + np.exp(-features @ weights)) - agreed
+        weights = weights - step @ (features.T @ errors + weights - prior)
+    return LinearModel(float(weights[0]), dict(zip(PRIOR_WEIGHTS, weights[1:].tolist())))
+
+
+def _measure(warehouse: Warehouse, masters: DataFrame, verdicts: DataFrame) -> None:
+    for side in ("a", "b"):
+        named = masters.selectExpr(f"customer_id AS {side}", f"master_id AS master_{side}")
+        verdicts = join_lookup(verdicts, named, [side], "inner")
+    found = "count_if(same_person AND master_a = master_b)"
+    shares = [f"try_divide({found}, count_if({whole}))" for whole in ("master_a = master_b", "same_person")]
+    precision, recall = verdicts.selectExpr(*shares).first()
+    record_metrics(warehouse, "customer_matching", precision={"model": precision}, recall={"model": recall})
 
 
 def _master_records(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -145,7 +191,7 @@ def _master_records(records: DataFrame, links: DataFrame) -> DataFrame:
     }
     latest = [F.max(F.when(F.isnotnull(name), F.struct(LANDED_AT, name))).alias(name) for name in details]
     accounts = records.withColumns(details).groupBy("customer_id").agg(F.min(LANDED_AT).alias("first_seen"), *latest)
-    members = stage(with_clusters(accounts, "customer_id", links))
+    members = stage(with_clusters(accounts, "customer_id", stage(links)))
     masters = members.groupBy("cluster_id").agg(
         F.min(F.struct("first_seen", "customer_id"))["customer_id"].alias("master_id"),
         F.count("*").alias("account_count"),

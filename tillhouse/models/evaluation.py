@@ -8,14 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import with_running_total
 from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 METRICS_TABLE = "ml.model_metrics"
 
-# The area under the ROC curve is taken over this many steps of the score.
-ROC_STEPS = 10_000
-
 
 def record_metrics(warehouse: Warehouse, model: str, **metrics: Mapping[str, float | None]) -> None:
     """Append figures to the metrics table. Each metric maps ``model``, and every baseline's name, to its value."""
@@ -41,10 +39,7 @@ def entropy(share: float) -> float:
 
 
 def area_under_roc(rows: DataFrame, score: Column, outcome: str) -> float | None:
-    """How often a row with the outcome has a higher ``score``, from 0 to 1, than a row without. Ties count half."""
-    steps = rows.groupBy(F.floor(score * ROC_STEPS)).agg(F.count_if(outcome), F.count_if(~F.col(outcome)))
-    wins = positives = negatives = 0
-    for _, yes, no in sorted(steps.collect()):
-        wins += yes * (negatives + no / 2)
-        positives, negatives = positives + yes, negatives + no
-    return wins / (positives * negatives) if positives and negatives else None
+    """How often a row with the outcome has a higher ``score`` than a row without, exactly. Ties count half."""
+    counts = F.count_if(outcome).cast("double").alias("yes"), F.count_if(~F.col(outcome)).alias("no")
+    ranked = with_running_total(rows.groupBy(score.alias("score")).agg(*counts), [F.asc("score")], "no")
+    return ranked.selectExpr("try_divide(sum(yes * (running_total - no / 2)), sum(yes) * sum(no))").first()[0]

@@ -1,178 +1,119 @@
 """Recommend products that customers with a similar taste bought.
 
-Customers are sorted into taste groups by a mixture model: each group has its own chances of buying each
-product, and expectation-maximization learns them in a few passes over the customers' baskets. A customer is
-offered the likeliest products of its group that it lacks. No customer is scored against every product, and no
-pairs of products are made, so the work grows only with the purchases.
+Customers are sorted into taste groups by a mixture model: each group has its own chances of buying each product, and
+expectation-maximization learns them in a few passes over the purchases. A customer is offered the likeliest products
+of its group that it lacks.
 
-Products are numbered by falling popularity. The model knows the first ``MODELLED_PRODUCTS`` of them, which
-bounds its size and a basket's. Whoever has run out of those is offered the most popular of all the others.
+The model is a table with one row per product, and each half of a pass is a join and a sum. No customer is scored
+against every product, no pairs of products are made and no basket is held in a row, so the work grows only with the
+purchases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import purchases
 from tillhouse.models.evaluation import record_metrics
-from tillhouse.operators.keyed import sum_per_key, top_per_key, union_all
+from tillhouse.operators.keyed import top_per_key, union_all
 from tillhouse.operators.ranking import with_running_total
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.scratch import stage
-from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS_TABLE = "ml.product_recommendations"
 
-MODELLED_PRODUCTS = 10_000
-TASTE_GROUPS = 16
+GROUPS = tuple(f"group_{number}" for number in range(16))
 PASSES = 8
 
+# The taste of the baseline, after those of the groups: plain popularity.
+POPULAR = len(GROUPS)
+
 # Every group starts from this many imagined purchases at the shop's overall popularity.
 PRIOR_PURCHASES = 200
 
-# A larger basket is weighed down to this many products, so that a shared account cannot define a taste.
+# Every purchase counts, but one customer's weigh no more than this many in all, lest a shared account define a taste.
 FULL_BASKET = 20
 
 
-@dataclass(frozen=True)
-class Tastes:
-    """Each group's share of the customers, and for each product its share of each group's purchases."""
-
-    group_shares: np.ndarray
-    product_shares: np.ndarray
-
-    @classmethod
-    def learn(cls, baskets: DataFrame, buyers: np.ndarray) -> Tastes:
-        """Learn from the arrays of product numbers in ``basket``, given how many buyers each product has."""
-        popularity = (buyers / max(buyers.sum(), 1))[:, None]
-        counts = popularity * np.random.default_rng(0).lognormal(size=(len(buyers), TASTE_GROUPS))
-        tastes = cls(np.full(TASTE_GROUPS, 1 / TASTE_GROUPS), counts / counts.sum(axis=0))
-        for _ in range(PASSES):
-            customers, counts = tastes._expected_counts(baskets)
-            counts += PRIOR_PURCHASES * popularity
-            tastes = cls((customers + 1) / (customers + 1).sum(), counts / counts.sum(axis=0))
-        return tastes
-
-    def with_favourites(self, baskets: DataFrame) -> DataFrame:
-        """Add ``favourites``: all modelled products, in the order of liking of the customer's likeliest group."""
-        memberships = self._memberships()
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("taste", pa.array(memberships(batch["basket"])[0].argmax(axis=1)))
-
-        orders = np.argsort(-self.product_shares, axis=0, kind="stable").T.tolist()
-        favourites = small_frame(baskets.sparkSession, enumerate(orders), "taste bigint, favourites array<bigint>")
-        return baskets.mapInArrow(assign, f"{baskets.schema.toDDL()}, taste bigint").join(
-            F.broadcast(favourites), "taste"
-        )
-
-    def _memberships(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
-        """A function for tasks that gives each basket's chance of being in each group, and its weight."""
-        log_groups, log_products, full = np.log(self.group_shares), np.log(self.product_shares), FULL_BASKET
-
-        def memberships(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-            sizes = baskets.value_lengths().to_numpy()
-            weights = (full / np.maximum(sizes, full))[:, None]
-            evidence = np.zeros((len(sizes), len(log_groups)))
-            np.add.at(evidence, np.repeat(np.arange(len(sizes)), sizes), log_products[baskets.flatten().to_numpy()])
-            evidence = log_groups + weights * evidence
-            chances = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            return chances / chances.sum(axis=1, keepdims=True), weights
-
-        return memberships
-
-    def _expected_counts(self, baskets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """One pass: how many customers each group should have, and how many purchases of each product."""
-        memberships, (products, groups) = self._memberships(), self.product_shares.shape
-        names = [f"group_{group}" for group in range(groups)]
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The row after the last product's counts the customers.
-            totals = np.zeros((products + 1, groups))
-            for batch in batches:
-                chances, weights = memberships(batch["basket"])
-                shares = np.repeat(chances * weights, batch["basket"].value_lengths().to_numpy(), axis=0)
-                np.add.at(totals, batch["basket"].flatten().to_numpy(), shares)
-                totals[products] += chances.sum(axis=0)
-            yield pa.record_batch([np.arange(products + 1), *totals.T], names=["number", *names])
-
-        schema = ", ".join(["number bigint", *(f"{name} double" for name in names)])
-        summed = sum_per_key(baskets.select("basket").mapInArrow(count, schema), ["number"], names).toArrow()
-        totals = np.zeros((products + 1, groups))
-        totals[summed["number"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
-        return totals[products], totals[:products]
-
-
-def recommend_products(
-    warehouse: Warehouse, orders: DataFrame, cutoff: date, places: int = 5, modelled: int = MODELLED_PRODUCTS
-) -> DataFrame:
+def recommend_products(warehouse: Warehouse, orders: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
     """Publish new products for every customer who bought before ``cutoff``, and count the hits in later sales."""
     bought = stage(purchases(orders.where(F.col("order_date") < cutoff)))
-    catalogue = _numbered_by_popularity(bought)
-    is_modelled = F.col("number") < modelled
-    owned = join_lookup(bought, catalogue, ["product_id"]).select("customer_id", "number")
-    basket = F.collect_list(F.when(is_modelled, F.col("number"))).alias("basket")
-    baskets = stage(owned.groupBy("customer_id").agg(basket))
-    beyond_model = _most_popular_beyond(owned, baskets, catalogue, places, modelled)
-
-    def offers(customers: DataFrame) -> DataFrame:
-        return union_all([_first_unbought(customers, catalogue.where(is_modelled), places), *beyond_model])
-
-    buyers = np.array([row.buyers for row in sorted(catalogue.where(is_modelled).drop("product_id").collect())])
-    by_taste = offers(Tastes.learn(baskets, buyers).with_favourites(baskets))
+    hot = {key: HotKeys.find(bought, [key]) for key in bought.columns}
+    customers, products = _learn_tastes(bought, hot)
+    offers = stage(_first_unbought(bought, hot, customers, _rank_by_taste(products), places))
+    by_taste = offers.where(F.col("taste") != POPULAR).drop("taste")
     published = warehouse.table(RECOMMENDATIONS_TABLE).replace(by_taste, "New products for every buyer").read()
-    by_popularity = offers(baskets.withColumn("favourites", F.expr(f"sequence(0L, {modelled - 1}L)")))
-    _record_hits(warehouse, published, by_popularity, purchases(orders.where(F.col("order_date") >= cutoff)))
+    hits = offers.join(purchases(orders.where(F.col("order_date") >= cutoff)), bought.columns)
+    counts = hits.selectExpr(f"count_if(taste != {POPULAR}) AS model", f"count_if(taste = {POPULAR}) AS most_popular")
+    record_metrics(warehouse, "recommendations", hits=counts.first().asDict())
     return published
 
 
-def _numbered_by_popularity(bought: DataFrame) -> DataFrame:
-    """Every product with its ``buyers`` and its ``number``, from 0 for the one with the most."""
-    ranked = with_running_total(bought.groupBy("product_id").count(), [F.desc("count"), F.asc("product_id")], "count")
-    return stage(ranked.selectExpr("product_id", "place - 1 AS number", "count AS buyers"))
+def _learn_tastes(bought: DataFrame, hot: dict[str, HotKeys]) -> tuple[DataFrame, DataFrame]:
+    """Each customer's chance of being in each of the ``GROUPS``, and each product's expected purchases in each."""
+    noise = [f"buyers * exp(xxhash64('{group}', product_id) / 5e18) AS {group}" for group in GROUPS]
+    popular = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products, purchased = _stage_with_sums(popular.selectExpr("*", *noise), "buyers")
+    members = dict.fromkeys(GROUPS, 0.0)
+    for _ in range(PASSES):
+        evidence = [
+            F.expr(f"{math.log(members[group] + 1)}D + avg({group}) * least(count(*), {FULL_BASKET}) AS {group}")
+            for group in GROUPS
+        ]
+        log_shares = products.selectExpr("product_id", *(f"ln({g} / {purchased[g] or 1}D) AS {g}" for g in GROUPS))
+        customers, members = _stage_with_sums(
+            join_lookup(bought, log_shares, ["product_id"], hot=hot["product_id"])
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("basket"), *evidence)
+            .withColumn("best", F.greatest(*GROUPS))
+            .withColumns({group: F.expr(f"exp({group} - best)") for group in GROUPS})
+            .withColumn("all", F.expr(" + ".join(GROUPS)))
+            .selectExpr("customer_id", "basket", *(f"{group} / all AS {group}" for group in GROUPS))
+        )
+        weight, prior = f"{FULL_BASKET} / greatest(basket, {FULL_BASKET})", PRIOR_PURCHASES / (purchased["buyers"] or 1)
+        expected = [F.expr(f"sum({group} * {weight}) + {prior}D * count(*) AS {group}") for group in GROUPS]
+        shares = join_lookup(bought, customers, ["customer_id"], hot=hot["customer_id"]).groupBy("product_id")
+        products, purchased = _stage_with_sums(shares.agg(F.count("*").alias("buyers"), *expected), "buyers")
+    return customers, products
 
 
-def _first_unbought(customers: DataFrame, modelled_products: DataFrame, places: int) -> DataFrame:
-    """The first of each customer's ``favourites`` that are not in its ``basket``."""
-    unbought = f"slice(array_except(slice(favourites, 1, size(basket) + {places}), basket), 1, {places})"
-    picks = customers.selectExpr("customer_id", f"posexplode({unbought}) AS (before, number)")
-    named = picks.join(F.broadcast(modelled_products), "number")
-    return named.selectExpr("customer_id", "before + 1 AS place", "product_id")
+def _stage_with_sums(rows: DataFrame, *more: str) -> tuple[DataFrame, dict[str, float]]:
+    """Stage rows, and add up their ``GROUPS`` and any ``more`` columns on the way."""
+    sums = Observation()
+    staged = stage(rows.observe(sums, *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*GROUPS, *more))))
+    return staged, sums.get
 
 
-def _record_hits(warehouse: Warehouse, by_taste: DataFrame, by_popularity: DataFrame, later: DataFrame) -> None:
-    """Count the offers of the model, and those of the baseline, that are among the ``later`` purchases."""
-    both = union_all([by_taste.withColumn("by_model", F.lit(True)), by_popularity]).join(later, later.columns)
-    hits = both.selectExpr("count(by_model) AS model", "count_if(by_model IS NULL) AS most_popular")
-    record_metrics(warehouse, "recommendations", hits=hits.first().asDict())
+def _rank_by_taste(products: DataFrame) -> DataFrame:
+    """Every product's ``rank`` from 1 for each ``taste``."""
+    likings = products.select("product_id", F.posexplode(F.array(*GROUPS, "buyers")).alias("taste", "liking"))
+    order = [F.asc("taste"), F.desc("liking"), F.asc("product_id")]
+    ranked = with_running_total(likings.withColumn("one", F.lit(1)), order, "one")
+    return stage(ranked.selectExpr("taste", "product_id", f"place - taste * (grand_total DIV {POPULAR + 1}) AS rank"))
 
 
-def _most_popular_beyond(
-    owned: DataFrame, baskets: DataFrame, catalogue: DataFrame, places: int, modelled: int
-) -> list[DataFrame]:
-    """Offers for the places that the modelled products leave open, if any customer has such places.
+def _first_unbought(
+    bought: DataFrame, hot: dict[str, HotKeys], customers: DataFrame, ranks: DataFrame, places: int
+) -> DataFrame:
+    """The first products that each customer lacks, once by the ``taste`` of its likeliest group and once by popularity.
 
-    The first few numbers that a customer lacks lie just after the modelled ones or just after one that it owns,
-    so only those are tried.
+    They lie just after rank 0 or just after a rank that the customer owns, so only those are tried.
     """
-    short = baskets.selectExpr("customer_id", f"{modelled} - size(basket) AS filled").where(F.col("filled") < places)
-    if short.isEmpty():
-        return []
-    taken = join_lookup(owned.where(F.col("number") >= modelled), short, ["customer_id"], "inner")
+    likeliest = F.array_position(F.array(*GROUPS), F.greatest(*GROUPS)).cast("int") - 1
+    tastes = customers.select("customer_id", "basket", F.explode(F.array(likeliest, F.lit(POPULAR))).alias("taste"))
+    owned = join_lookup(bought, tastes, ["customer_id"], hot=hot["customer_id"])
+    owned = join_lookup(owned, ranks, ["taste", "product_id"]).where(f"rank < basket + {places}")
     free = (
-        union_all([taken, short.withColumn("number", F.lit(modelled - 1))])
-        .withColumn("number", F.explode(F.expr(f"sequence(number + 1, number + {places})")))
-        .subtract(taken)
-        .join(catalogue, "number")
+        union_all([owned, tastes.withColumn("rank", F.lit(0))])
+        .selectExpr("customer_id", "taste", f"posexplode(sequence(rank, rank + {places})) AS (step, rank)")
+        .groupBy("customer_id", "taste", "rank")
+        .agg(F.min("step").alias("step"))
+        .where("step > 0")
     )
-    picks = top_per_key(free, ["customer_id"], [F.asc("number")], places)
-    return [picks.selectExpr("customer_id", "filled + place AS place", "product_id").where(F.col("place") <= places)]
+    picks = stage(top_per_key(free, ["customer_id", "taste"], [F.asc("rank")], places))
+    return join_lookup(picks, ranks, ["taste", "rank"], "inner").select("customer_id", "place", "product_id", "taste")

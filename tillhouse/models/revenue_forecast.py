@@ -34,7 +34,8 @@ FITTING_PASSES = 10
 def forecast_revenue(warehouse: Warehouse, orders: DataFrame, since: date, cutoff: date, days: int = 28) -> DataFrame:
     """Learn from the sales dated from ``since`` up to ``cutoff``, and publish a forecast of ``days`` from then on.
 
-    Next to each forecast stands the ``actual_revenue``, as far as ``orders`` has any for the day.
+    Next to each forecast stands the ``actual_revenue``, as far as ``orders`` has any for the day. The table also names
+    the ``method``, which is a flat mean if the shop has sold on fewer than ``FEWEST_DAYS``.
     """
     known_days = (cutoff - since).days
     series = stage(
@@ -58,6 +59,7 @@ def forecast_revenue(warehouse: Warehouse, orders: DataFrame, since: date, cutof
             F.expr("coalesce(revenue, 0) AS actual_revenue"),
             F.expr("share * shop_revenue AS forecast_revenue"),
             "daily_mean",
+            F.lit("flat_mean" if len(totals) < FEWEST_DAYS else "trend_and_weekday").alias("method"),
         )
     )
     comment = "Forecast of daily revenue per city, next to the city's past daily mean"
@@ -67,7 +69,7 @@ def forecast_revenue(warehouse: Warehouse, orders: DataFrame, since: date, cutof
         "sum(pow(daily_mean - actual_revenue, 2)) AS daily_mean",
     )
     record_metrics(warehouse, "revenue_forecast", squared_error=errors.first().asDict())
-    return forecast.drop("daily_mean")
+    return forecast.drop("daily_mean", "method")
 
 
 def extend_curve(totals: dict[int, float], days: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from tillhouse.models.revenue_forecast import forecast_revenue
 from tillhouse.models.value_clusters import cluster_customers
 from tillhouse.operators.keyed import union_all
 from tillhouse.queries.inputs import LAST_QUARTER, RUN_DATE, typed_orders
-from tillhouse.sources.dataset import read_records
+from tillhouse.sources.dataset import read_records, read_reviews
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,8 @@ SELECT customer_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM r
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which ids are the same person from similar names, emails and cities, and give each its master record."""
-    return match_customers(Warehouse.private(spark), _customer_records(spark, data_dir))
+    records, reviews = _customer_records(spark, data_dir), read_reviews(spark, data_dir)
+    return match_customers(Warehouse.private(spark), records, reviews, LAST_QUARTER)
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
