@@ -6,8 +6,9 @@ from decimal import Decimal
 from tests.builders import raw
 from tests.compare import rows
 from tillhouse.analytics import audits, monitoring, redelivery
-from tillhouse.feeds import ORDERS
+from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
 from tillhouse.plans.silver import clean_orders
+from tillhouse.session import small_frame
 
 MONDAY = datetime(2025, 3, 3)
 
@@ -44,3 +45,83 @@ def test_net_revenue_counts_an_order_once_in_its_last_status(spark):
     returned = [{"order_id": "O2"}, {"order_id": "O2", "order_status": "returned", "landed_at": datetime(2025, 4, 1)}]
     orders = raw(spark, ORDERS, {}, {}, *returned, {"order_id": None}, {"order_id": None})
     assert rows(redelivery.net_revenue(orders)) == [(date(2025, 3, 1), 5, 50, 3, 30)]
+
+
+def test_a_feed_that_has_died_raises_an_alert_every_day(spark):
+    def daily(feed, days: int):
+        return raw(spark, feed, *({"landed_at": MONDAY + timedelta(days=day)} for day in range(days)))
+
+    feeds = {ORDERS: daily(ORDERS, 35), CHANGES: daily(CHANGES, 65)}
+    alerts = monitoring.volume_alerts(feeds).where("alert IS NOT NULL")
+    assert rows(alerts, "feed", "usual_rows", "alert") == [("orders", 1, "silent")] * 30
+    later = monitoring.volume_alerts(feeds, (MONDAY + timedelta(days=67)).date()).where("alert IS NOT NULL")
+    assert rows(later.groupBy("feed").count()) == [("customer_cdc", 2), ("orders", 32)]
+
+
+def test_of_equally_frequent_prices_the_usual_one_is_nearest_the_median(spark):
+    prices = ["19.99", "20.49", "21.00", "1999.00"]
+    outliers = audits.price_outliers(clean_orders(raw(spark, ORDERS, *({"unit_price": price} for price in prices))))
+    assert rows(outliers, "unit_price", "usual_price") == [(1999, Decimal("20.49"))]
+
+
+def test_rows_that_land_together_follow_the_life_cycle(spark):
+    together = [{"order_status": status, "landed_at": MONDAY} for status in ("completed", "pending")]
+    apart = [{"order_id": "O2", **together[1]}, {"order_id": "O2", "landed_at": MONDAY + timedelta(hours=6)}]
+    orders = raw(spark, ORDERS, *together, *apart)
+    assert rows(redelivery.status_changes(orders)) == [("pending", "completed", 2, 1, 6)]
+    assert rows(redelivery.net_revenue(orders), "net_sales") == [(2,)]
+
+
+def test_an_open_order_ages_from_its_first_landing_until_a_later_row_closes_it(spark):
+    def sent(order_id: str | None, day: int, status: str, price: str = "10") -> dict:
+        return dict(order_id=order_id, landed_at=MONDAY + timedelta(days=day), order_status=status, unit_price=price)
+
+    records = [sent("A", 0, "on_hold"), sent("A", 7, "pending"), sent("A", 30, "pending", "3")]
+    records += [sent("A", 32, "shipped"), sent("B", 7, "pending"), sent("B", 8, "pending", "0"), sent(None, 1, "pending")]
+    backlog = redelivery.open_backlog(raw(spark, ORDERS, *records), MONDAY.date(), date(2025, 12, 31))
+    assert [((day - MONDAY.date()).days, *rest) for day, *rest in rows(backlog)] == [
+        (7, "0-7", 2, 20),
+        *((age, "8-30", 1, 10) for age in range(8, 30)),
+        (30, "8-30", 1, 3),
+        (31, "31+", 1, 3),
+    ]
+
+
+def test_only_a_strictly_earlier_landing_puts_a_row_out_of_order(spark):
+    sent = [("2025-03-04", 0), ("2025-03-02", 0), ("2025-03-03", 1), ("2025-03-04", 1), ("2025-3-04", 1)]
+    orders = raw(spark, ORDERS, *({"order_date": day, "landed_at": MONDAY + timedelta(days=n)} for day, n in sent))
+    assert rows(monitoring.lateness(orders, raw(spark, CHANGES)).drop("feed")) == [
+        (None, 1, None, 0),
+        (-1, 1, 0.25, 0),
+        (0, 1, 0.5, 0),
+        (1, 2, 1, 1),
+    ]
+
+
+def test_a_profile_counts_code_points_and_gives_ties_to_the_least_value(spark):
+    cities = ["a", "a", "B", "B", " 😀😀", None]
+    orders = raw(spark, ORDERS, *({"shipping_city": city, "quantity": None} for city in cities))
+    profile = monitoring.column_profile({ORDERS: orders}).where("column_name IN ('quantity', 'shipping_city')")
+    assert rows(profile.drop("table_name")) == [
+        ("quantity", 6, 6, 0, 0, None, None, 0),
+        ("shipping_city", 6, 1, 1, 3, 3, "B", 2),
+    ]
+
+
+def test_all_sales_of_an_order_but_its_greatest_are_overcounted(spark):
+    variants = [{}, {"landed_at": MONDAY}, {"quantity": "01"}, {"quantity": "3"}, {"order_status": "pending"}]
+    orders = raw(spark, ORDERS, *variants, {"order_id": "once"}, *[{"order_id": None}] * 2)
+    assert rows(redelivery.duplicate_orders(orders)) == [("O1", 5, 4, datetime(2025, 3, 1, 12), MONDAY, 4, 30)]
+
+
+def test_an_id_must_match_exactly_and_a_null_matches_nothing(spark):
+    records = [{}, {"customer_id": "c1"}, *[{"customer_id": None, "order_date": None}] * 2]
+    known, changed = raw(spark, CUSTOMERS, {}, {"customer_id": None}), raw(spark, CHANGES, *records[1:])
+    found = audits.orders_without_customer(clean_orders(raw(spark, ORDERS, *records)), known, changed)
+    assert rows(found) == [(None, 2, 20, None, None, False), ("c1", 1, 10, date(2025, 3, 1), date(2025, 3, 1), True)]
+
+
+def test_a_file_repeats_another_only_with_the_same_records_as_often(spark):
+    files = {1: ["a", "b"], 2: ["b", "a"], 3: ["a", "b", "b"], 4: ["a", "a", "b"], 5: [None], 6: [""]}
+    records = small_frame(spark, [(file, text) for file in files for text in files[file]], "file int, text string")
+    assert rows(redelivery.redelivered_files(records, "file", ["text"])) == [(2, 1, 2)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
@@ -66,11 +66,20 @@ def orders_without_customer(orders: DataFrame, customers: DataFrame, changes: Da
 def price_outliers(orders: DataFrame, factor: int = 3) -> DataFrame:
     """The valid orders whose unit price is off their product's ``usual_price`` by more than ``factor``.
 
-    The usual price is the one that most orders of the product have; of several, the highest.
+    The usual price is the one that most orders of the product have. Of several, it is the nearest to the median price,
+    and then the lower. The median of an even number is the lower of the middle two.
     """
     priced = valid_orders(orders).where("product_id IS NOT NULL")
-    prices = priced.groupBy("product_id", F.col("unit_price").alias("usual_price")).count()
-    usual = stage(greatest_per_key(prices, ["product_id"], ["count", "usual_price"]).drop("count"))
+    product = Window.partitionBy("product_id")
+    is_upper_half = 2 * F.sum("count").over(product.orderBy("usual_price")) >= F.sum("count").over(product)
+    prices = (
+        priced.groupBy("product_id", F.col("unit_price").alias("usual_price"))
+        .count()
+        .withColumn("median", F.when(is_upper_half, F.col("usual_price")))
+        .withColumn("median", F.min("median").over(product))
+    )
+    merits = ["count", F.expr("-abs(usual_price - median)"), -F.col("usual_price")]
+    usual = stage(greatest_per_key(prices, ["product_id"], merits).select("product_id", "usual_price"))
     facts = priced.select("product_id", "order_id", "order_date", "quantity", "unit_price")
     is_off = f"unit_price > {factor} * usual_price OR {factor} * unit_price < usual_price"
     return join_lookup(facts, usual, ["product_id"], "inner").where(is_off)

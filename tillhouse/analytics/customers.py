@@ -45,12 +45,15 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def buyer_growth(orders: DataFrame) -> DataFrame:
+def buyer_growth(orders: DataFrame, run_date: date) -> DataFrame:
     """Split each month's buyers into new, retained and returning ones, and count last month's who stayed away.
 
-    A month's buyers are last month's, plus the new and returning ones, less the lapsed ones.
+    A month's buyers are last month's, plus the new and returning ones, less the lapsed ones. Sales dated after
+    ``run_date`` are left out. Nobody has lapsed yet in the month of the run date, so its ``lapsed_buyers`` are null.
     """
-    months = sales(orders).select("customer_id", month_start("order_date").alias("month")).dropna().distinct()
+    past = sales(orders).where(F.col("order_date") <= run_date)
+    has_ended = F.col("month_start") < run_date.replace(day=1)
+    months = past.select("customer_id", month_start("order_date").alias("month")).dropna().distinct()
     previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
     pauses = months.withColumn("previous", previous).groupBy("month", months_from("previous", "month").alias("pause"))
     # A month's buyers are booked once in that month, and once as expected in the next.
@@ -64,8 +67,9 @@ def buyer_growth(orders: DataFrame) -> DataFrame:
             F.expr("sum(IF(pause IS NULL, buying, 0)) AS new_buyers"),
             F.expr("sum(IF(pause = 1, buying, 0)) AS retained_buyers"),
             F.expr("sum(IF(pause > 1, buying, 0)) AS returning_buyers"),
-            F.expr("sum(expected - IF(pause = 1, buying, 0)) AS lapsed_buyers"),
+            F.when(has_ended, F.expr("sum(expected - IF(pause = 1, buying, 0))")).alias("lapsed_buyers"),
         )
+        .where(has_ended | (F.col("buyers") > 0))
     )
 
 

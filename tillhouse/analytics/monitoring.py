@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -80,23 +81,27 @@ def lateness(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return delays.select("feed", "delay_days", "row_count", share.alias("share_within"), "out_of_order_rows")
 
 
-def volume_alerts(feeds: Mapping[Feed, DataFrame], factor: int = 2) -> DataFrame:
-    """The rows of every day from a feed's first landing to its last, and an ``alert`` where they are unusual.
+def volume_alerts(feeds: Mapping[Feed, DataFrame], run_date: date | None = None, factor: int = 2) -> DataFrame:
+    """The rows of every day since a feed's first landing, and an ``alert`` where they are unusual.
 
+    Every feed's calendar runs to the last landing of any feed, or to the day before ``run_date`` if that is later.
     A day is ``silent`` without rows, and a ``drop`` or ``surge`` if it is off its ``usual_rows`` by more than
-    ``factor``. Days that usually have no rows, and the first weeks, raise no alert.
+    ``factor``. Days that usually have no rows, and the first weeks, raise no alert. After a feed's last landing its
+    usual rows stay what they were, so a feed that has died keeps raising alerts.
     """
     landings = union_all(
         records.select(F.lit(feed.name).alias("feed"), F.to_date(LANDED_AT).alias("day"))
         for feed, records in feeds.items()
     )
     last_silent_day = F.date_sub(F.lead("day").over(Window.partitionBy("feed").orderBy("day")), 1)
+    last_day = F.greatest(F.max("day").over(Window.partitionBy()), F.lit(run_date and run_date - timedelta(days=1)))
     days = (
         landings.groupBy("feed", "day")
         .count()
-        .withColumn("through", F.coalesce(last_silent_day, "day"))
+        .withColumns({"through": F.coalesce(last_silent_day, last_day), "is_last": last_silent_day.isNull()})
         .withColumn("landing_date", F.explode(F.sequence("day", "through")))
-        .selectExpr("feed", "landing_date", "IF(landing_date = day, count, 0) AS row_count")
+        .withColumn("is_dead", F.expr("is_last AND landing_date > day"))
+        .selectExpr("feed", "landing_date", "IF(landing_date = day, count, 0) AS row_count", "is_dead")
     )
     weekday = Window.partitionBy("feed", F.weekday("landing_date")).orderBy("landing_date")
     weeks_before = weekday.rowsBetween(-USUAL_WEEKS, -1)
@@ -106,7 +111,13 @@ def volume_alerts(feeds: Mapping[Feed, DataFrame], factor: int = 2) -> DataFrame
                      WHEN row_count * {factor} < usual_rows THEN 'drop'
                      WHEN row_count > usual_rows * {factor} THEN 'surge'
                 END"""
-    return days.withColumn("usual_rows", usual).withColumn("alert", F.expr(alert))
+    as_it_died = F.first(F.when(F.col("is_dead"), F.struct("usual_rows")), ignorenulls=True).over(weekday)
+    return (
+        days.withColumn("usual_rows", usual)
+        .withColumn("usual_rows", F.when(F.col("is_dead"), as_it_died["usual_rows"]).otherwise(F.col("usual_rows")))
+        .withColumn("alert", F.expr(alert))
+        .drop("is_dead")
+    )
 
 
 def value_drift(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.functions.fingerprints import fingerprint
-from tillhouse.operators.keyed import sum_per_key, union_all
+from tillhouse.operators.keyed import greatest_per_key, sum_per_key, union_all
 from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.operators.timeline import over_preceding
-from tillhouse.plans.silver import IS_SALE, clean_orders, sales
-from tillhouse.plans.upkeep import newest_per_order
+from tillhouse.plans.silver import IS_SALE, clean_orders, sales, valid_orders
+from tillhouse.plans.upkeep import NEWEST_ORDER
 from tillhouse.scratch import stage
 
+# The statuses in the order in which an order can reach them. Any other counts as earlier than all of these.
+LIFE_CYCLE = ("pending", "shipped", "completed", "cancelled", "returned")
+PROGRESS = f"array_position(array{LIFE_CYCLE}, order_status)"
+
+# Each band of an open order's age, with its first day and the first day of the next.
+AGE_BANDS = (("0-7", 0, 8), ("8-30", 8, 31), ("31+", 31, None))
+
+
+def standing_rows(raw: DataFrame, *by: str) -> DataFrame:
+    """The row that stands for each order id, and for each value of the columns ``by``.
+
+    It is the one that landed last. Of rows that landed together it is the one furthest in the ``LIFE_CYCLE``, and then
+    the greatest as text.
+    """
+    return greatest_per_key(raw, ["order_id", *by], [LANDED_AT, F.expr(PROGRESS), *NEWEST_ORDER[1:]])
+
 
 def duplicate_orders(raw: DataFrame) -> DataFrame:
     """Order ids that came more than once, in how many variants, and the revenue counted more than once for them."""
@@ -41,7 +58,7 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
 
 
 def net_revenue(raw: DataFrame) -> DataFrame:
-    """Per order date, the sales as delivered, and those that stand if each order counts once, as it was last sent.
+    """Per order date, the sales as delivered, and those left if each order counts once, by ``standing_rows``.
 
     An order that was sent again as returned is no net sale. Rows without an order id all stand.
     """
@@ -56,27 +73,72 @@ def net_revenue(raw: DataFrame) -> DataFrame:
         )
 
     # Every row is booked as if it stood. The rows of re-sent orders are then taken back, and the newest put in.
-    resent = _possibly_resent(raw)
-    entries = union_all([booked(raw, 1, 1), booked(resent, 0, -1), booked(newest_per_order(resent), 0, 1)])
+    resent = stage(_possibly_resent(raw))
+    entries = union_all([booked(raw, 1, 1), booked(resent, 0, -1), booked(standing_rows(resent), 0, 1)])
     days = sum_per_key(entries, ["order_date"], entries.columns[1:])
     return days.withColumns({name: F.col(name).cast("double") for name in ("gross_revenue", "net_revenue")})
 
 
+def open_backlog(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For every day and age band, the valid orders that were pending by the rows that had landed until then.
+
+    An order's age counts from its first landing. It is not copied into each of its days: it adds itself on the day on
+    which it enters a band and takes itself away when it leaves, and a running sum over the days gives the backlog.
+    """
+    after_last = F.lit(last_day + timedelta(days=1))
+    landed = raw.where("order_id IS NOT NULL").withColumn("day", F.to_date(LANDED_AT))
+    # An order has at most one row per day here, however often it was sent.
+    by_day = Window.partitionBy("order_id").orderBy("day")
+    periods = standing_rows(landed, "day").withColumns(
+        {"first": F.first("day").over(by_day), "until": F.lead("day").over(by_day)}
+    )
+    bands = [
+        F.struct(
+            F.lit(band).alias("age_band"),
+            F.greatest("day", F.date_add("first", first), F.lit(first_day)).alias("enters"),
+            F.least("until", F.date_add("first", end) if end else after_last, after_last).alias("leaves"),
+        )
+        for band, first, end in AGE_BANDS
+    ]
+    steps = (
+        valid_orders(clean_orders(periods.where("order_status = 'pending'")))
+        .select("total_amount", F.inline(F.array(*bands)))
+        .where("enters < leaves")
+        .selectExpr("age_band", "stack(2, enters, 1, total_amount, leaves, -1, -total_amount) AS (day, orders, amount)")
+    )
+    so_far = Window.partitionBy("age_band").orderBy("day")
+    levels = sum_per_key(steps, ["age_band", "day"], ["orders", "amount"]).select(
+        "age_band",
+        "day",
+        F.date_sub(F.lead("day").over(so_far), 1).alias("through"),
+        F.sum("orders").over(so_far).alias("open_orders"),
+        F.sum("amount").over(so_far).cast("double").alias("open_amount"),
+    )
+    return levels.where("open_orders > 0").selectExpr(
+        "explode(sequence(day, through)) AS backlog_date", "age_band", "open_orders", "open_amount"
+    )
+
+
 def status_changes(raw: DataFrame) -> DataFrame:
     """How often a re-sent order went from one status to another, and how many hours that took on average.
 
-    An order's rows count in landing order, and those that landed together in the order of their statuses.
+    An order's rows count in landing order. Those that landed together count in the order of the ``LIFE_CYCLE``. How
+    long such a change took is unknown, so it is counted in ``same_landing_count`` and left out of the mean.
     """
     seen = raw.select("order_id", LANDED_AT, "order_status").dropna()
     hot, status = HotKeys.find(seen, ["order_id"]), F.col("order_status")
-    sighting = F.struct(LANDED_AT, status)
-    steps = over_preceding(seen, hot, "before", F.max, sighting, LANDED_AT, [status], shrink=lambda r: r.distinct())
+    ties = [F.expr(PROGRESS), status]
+    sighting = F.struct(LANDED_AT, *ties)
+    steps = over_preceding(seen, hot, "before", F.max, sighting, LANDED_AT, ties, shrink=lambda rows: rows.distinct())
+    together = F.col(LANDED_AT) == F.col(f"before.{LANDED_AT}")
+    seconds = F.expr(f"({LANDED_AT} - before.{LANDED_AT}) div INTERVAL '1' SECOND")
     return (
         steps.where("before.order_status != order_status")
         .groupBy(F.col("before.order_status").alias("from_status"), status.alias("to_status"))
         .agg(
             F.count("*").alias("change_count"),
-            F.expr(f"avg(({LANDED_AT} - before.{LANDED_AT}) div INTERVAL '1' SECOND) / 3600 AS mean_hours"),
+            F.count_if(together).alias("same_landing_count"),
+            (F.avg(F.when(~together, seconds)) / 3600).alias("mean_hours"),
         )
     )
 
@@ -87,7 +149,7 @@ def redelivered_files(records: DataFrame, file: str, columns: Sequence[str]) ->
     Bronze takes every file once by its name, so the same export sent again under a new name counts twice.
     """
     hashes = fingerprint(columns)
-    totals = [F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in hashes.items()]
+    totals = [F.sum(value).alias(name) for name, value in hashes.items()]
     files = stage(records.groupBy(file).agg(F.count("*").alias("record_count"), *totals))
     content = ["record_count", *hashes]
     originals = files.groupBy(*content).agg(F.min(file).alias("original"))

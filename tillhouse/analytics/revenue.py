@@ -16,13 +16,15 @@ ROLLUP_LEVELS = ("order_year", "order_month", "shipping_city", "payment_method")
 def revenue_rollup(orders: DataFrame) -> DataFrame:
     """Revenue and exact distinct buyers with subtotals. ``depth`` is how many of the levels a row is grouped by."""
     depth = F.lit(len(ROLLUP_LEVELS)) - F.bit_count(F.grouping_id())
+    # A rollup copies each row once per level, so the sales first shrink to one row per buyer and finest group.
+    sums = [F.sum(name).alias(name) for name in ("total_amount", "quantity")]
+    buyers = sales(orders).groupBy(*ROLLUP_LEVELS, "customer_id").agg(*sums, F.count("order_id").alias("orders"))
     totals = (
-        sales(orders)
-        .rollup(*ROLLUP_LEVELS)
+        buyers.rollup(*ROLLUP_LEVELS)
         .agg(
             depth.alias("depth"),
             F.sum("total_amount").cast("double").alias("revenue"),
-            F.count("order_id").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             F.sum("quantity").alias("items_sold"),
             F.count_distinct("customer_id").alias("buyers"),
         )

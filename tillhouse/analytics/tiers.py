@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMER_ATTRIBUTES
 from tillhouse.functions.calendar import add_months, instant, month_start
 from tillhouse.operators.history import END, START, History, in_force_at
 from tillhouse.operators.keyed import sum_per_key, union_all
-from tillhouse.operators.skew import HotKeys, join_lookup
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.silver import sales
 from tillhouse.scratch import stage
-from tillhouse.session import small_frame
 
 # The attributes in which a change of case alone is no change.
 CASELESS_ATTRIBUTES = ("tier", "city", "is_active")
 
-# A model with up to this many pairs of states is projected in one go; a larger one by a join per month.
-SMALL_MODEL_MOVES = 10_000
+# A projection is written out after this many months, which keeps its plan short.
+MONTHS_PER_STAGE = 4
 
 
 def tier_spells(history: History) -> DataFrame:
@@ -107,19 +105,22 @@ def revenue_by_tier(orders: DataFrame, history: History, hot: HotKeys | None = N
     )
 
 
-def project_tier_mix(
-    history: History, first_month: date, last_month: date, months_ahead: int, small_model: int = SMALL_MODEL_MOVES
-) -> DataFrame:
+def project_tier_mix(history: History, first_month: date, last_month: date, months_ahead: int) -> DataFrame:
     """Expected customers per state after ``last_month``, if they go on moving as they did since ``first_month``.
 
     A state is a tier, ``none`` for a version without one, or ``gone`` after a delete. The monthly moves between
     states make a Markov chain, which starts from the counts on the first day of ``last_month``.
     """
-    chain = _monthly_chain(history, first_month, last_month)
-    moves = chain.take(small_model + 1)
-    if len(moves) <= small_model:
-        return _project_in_memory(chain.sparkSession, moves, months_ahead)
-    return _project_by_joins(stage(chain), months_ahead)
+    chain = stage(_monthly_chain(history, first_month, last_month))
+    months = chain.where("customers IS NOT NULL").selectExpr("state", "array(double(customers)) AS expected")
+    for month in range(1, months_ahead + 1):
+        # Every state has a row to itself, by which it keeps its earlier months.
+        longer = "array_append(max(IF(state = next_state, expected, NULL)), sum(element_at(expected, -1) * rate))"
+        months = chain.join(months, "state").groupBy("next_state").agg(F.expr(longer)).toDF("state", "expected")
+        if month % MONTHS_PER_STAGE == 0:
+            months = stage(months)
+    ahead = months.select("state", F.posexplode("expected").alias("months_ahead", "expected_customers"))
+    return ahead.select("months_ahead", "state", "expected_customers")
 
 
 def _monthly_chain(history: History, first_month: date, last_month: date) -> DataFrame:
@@ -142,25 +143,3 @@ def _monthly_chain(history: History, first_month: date, last_month: date) -> Dat
     staying = totals.selectExpr("state", "state AS next_state", "IF(moves = 0, 1, stays / moves) AS rate", "customers")
     leaving = counted.where("next_state != state").join(totals, "state")
     return union_all([staying, leaving.selectExpr("state", "next_state", "count / moves AS rate")])
-
-
-def _project_in_memory(spark: SparkSession, moves: list[Row], months_ahead: int) -> DataFrame:
-    start = {move.state: move.customers for move in moves if move.customers is not None}
-    number = {state: index for index, state in enumerate(start)}
-    sources = np.array([number[move.state] for move in moves], dtype=int)
-    targets = np.array([number[move.next_state] for move in moves], dtype=int)
-    rates = np.array([move.rate for move in moves])
-    expected, rows = np.array(list(start.values()), dtype=float), []
-    for month in range(months_ahead + 1):
-        rows += [(month, state, float(customers)) for state, customers in zip(start, expected)]
-        expected = np.bincount(targets, expected[sources] * rates, len(start))
-    return small_frame(spark, rows, "months_ahead int, state string, expected_customers double")
-
-
-def _project_by_joins(chain: DataFrame, months_ahead: int) -> DataFrame:
-    months = [chain.where("customers IS NOT NULL").selectExpr("state", "double(customers) AS expected_customers")]
-    for _ in range(months_ahead):
-        flows = join_lookup(chain, months[-1], ["state"])
-        arriving = flows.selectExpr("next_state AS state", "expected_customers * rate AS expected_customers")
-        months.append(stage(sum_per_key(arriving, ["state"], ["expected_customers"])))
-    return union_all(month.selectExpr(f"{ahead} AS months_ahead", "*") for ahead, month in enumerate(months))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """A 128-bit hash of the columns, as the two ``bigint`` columns ``_hash_a`` and ``_hash_b``."""
-    # A hash skips nulls, so which columns are null is hashed too.
-    content = [*columns, *map(F.isnull, columns)]
-    return {name: F.xxhash64(F.lit(name), *content) for name in ("_hash_a", "_hash_b")}
+    """The SHA-256 digest of the columns as four numbers, whose sums identify a set of rows in any order."""
+    digest = F.sha2(F.to_json(F.struct(*columns)), 256)
+    quarters = (F.conv(F.substring(digest, 16 * number + 1, 16), 16, 10) for number in range(4))
+    return {f"_digest_{number}": quarter.cast("decimal(20,0)") for number, quarter in enumerate(quarters)}

@@ -12,7 +12,7 @@ from tillhouse.analytics import audits, customers, dimension, monitoring, produc
 from tillhouse.analytics.identity import identity_clusters
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, LANDED_AT, ORDERS, Feed
 from tillhouse.functions.calendar import add_months
-from tillhouse.models.customer_matching import match_customers
+from tillhouse.models.customer_matching import REVIEWS_TABLE, match_customers
 from tillhouse.models.next_quarter import predict_repurchase, predict_spend
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.return_risk import predict_returns
@@ -20,7 +20,7 @@ from tillhouse.models.revenue_forecast import forecast_revenue
 from tillhouse.models.value_clusters import cluster_customers
 from tillhouse.operators.history import History
 from tillhouse.operators.keyed import union_all
-from tillhouse.plans import gold, silver
+from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.session import today
 from tillhouse.sources.warehouse import Table, Warehouse, without_bookkeeping
@@ -44,13 +44,18 @@ class Shop:
 
     @property
     def raw(self) -> dict[Feed, DataFrame]:
-        return {feed: self.read(feed.bronze_table).select(*feed.columns, LANDED_AT) for feed in FEEDS}
+        return {feed: bronze.records(self.warehouse, feed).select(*feed.columns, LANDED_AT) for feed in FEEDS}
 
     @property
     def customer_records(self) -> DataFrame:
         """All that the snapshot and the changes ever said about customers."""
         return union_all([self.raw[CUSTOMERS], self.raw[CHANGES]])
 
+    @property
+    def reviews(self) -> DataFrame | None:
+        """Clerks' verdicts on pairs of accounts, if the shop keeps any."""
+        return self.read(REVIEWS_TABLE) if self.warehouse.table(REVIEWS_TABLE).exists else None
+
     @property
     def orders(self) -> DataFrame:
         return self.read(silver.ORDERS_TABLE)
@@ -74,6 +79,7 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "revenue_anomalies": lambda shop: revenue.anomalous_days(shop.orders),
     "revenue_by_tier": lambda shop: tiers.revenue_by_tier(shop.orders, shop.history),
     "net_revenue": lambda shop: redelivery.net_revenue(shop.raw[ORDERS]),
+    "order_backlog": lambda shop: redelivery.open_backlog(shop.raw[ORDERS], shop.year_ago, shop.run_date),
     "order_value_quantiles": lambda shop: sketches.order_value_quantiles(shop.orders),
     "local_bestsellers": lambda shop: products.top_by_city_and_month(shop.orders),
     "abc_classes": lambda shop: products.abc_classes(shop.orders),
@@ -81,7 +87,7 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "also_bought": lambda shop: products.also_bought(shop.orders),
     # Customers
     "active_buyers": lambda shop: sketches.rolling_buyers(shop.orders),
-    "buyer_growth": lambda shop: customers.buyer_growth(shop.orders),
+    "buyer_growth": lambda shop: customers.buyer_growth(shop.orders, shop.run_date),
     "cohort_retention": lambda shop: customers.cohort_retention(shop.orders, shop.customers),
     "rfm_scores": lambda shop: customers.rfm_scores(shop.orders, shop.run_date),
     "segment_migration": lambda shop: customers.segment_migration(shop.orders, shop.customers, shop.run_date.year),
@@ -97,7 +103,7 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     # Audits
     "column_profile": lambda shop: monitoring.column_profile(shop.raw),
     "lateness": lambda shop: monitoring.lateness(shop.raw[ORDERS], shop.raw[CHANGES]),
-    "volume_alerts": lambda shop: monitoring.volume_alerts(shop.raw),
+    "volume_alerts": lambda shop: monitoring.volume_alerts(shop.raw, shop.run_date),
     "order_drift": lambda shop: monitoring.value_drift(shop.raw[ORDERS], monitoring.ORDER_CATEGORIES),
     "heavy_keys": lambda shop: sketches.heavy_keys(shop.raw[ORDERS], ORDERS.columns),
     "duplicate_orders": lambda shop: redelivery.duplicate_orders(shop.raw[ORDERS]),
@@ -110,7 +116,7 @@ REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
         silver.clean_orders(shop.raw[ORDERS]), shop.read(gold.DAILY_REVENUE_TABLE)
     ),
     # Models. Those that predict learn from the time before the run date or its month, and are measured on the rest.
-    "master_records": lambda shop: match_customers(shop.warehouse, shop.customer_records),
+    "master_records": lambda shop: match_customers(shop.warehouse, shop.customer_records, shop.reviews, shop.run_date),
     "value_clusters": lambda shop: cluster_customers(shop.warehouse, shop.orders, shop.run_date),
     "repurchase": lambda shop: predict_repurchase(shop.warehouse, shop.orders, shop.month),
     "spend_forecast": lambda shop: predict_spend(shop.warehouse, shop.orders, shop.month),

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import audits, monitoring, redelivery
 from tillhouse.feeds import CHANGES, CUSTOMERS, FEEDS, ORDERS
 from tillhouse.plans import gold
-from tillhouse.queries.inputs import HISTORY_SQL, TYPED_ORDERS_SQL, date_sql, instant_sql, typed_customers, typed_orders
-from tillhouse.queries.silver import ORDERS_LATEST_UPSERT_SQL
+from tillhouse.queries.inputs import (
+    HISTORY_SQL,
+    RUN_DATE,
+    TYPED_ORDERS_SQL,
+    date_sql,
+    instant_sql,
+    typed_customers,
+    typed_orders,
+)
 from tillhouse.sources.dataset import read_records
 
+FIRST_DAY = date(2025, 1, 1)
+
+PROGRESS_SQL = "coalesce(list_position(['pending', 'shipped', 'completed', 'cancelled', 'returned'], order_status), 0)"
+STANDING_FIRST_SQL = ", ".join(
+    f"{merit} DESC NULLS LAST" for merit in ("landed_at", PROGRESS_SQL, "order_status", *ORDERS.columns)
+)
+
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, lengths and the most frequent value of every column of the three feeds."""
@@ -69,7 +85,9 @@ def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NET_DAILY_REVENUE_SQL = f"""
-WITH standing AS (({ORDERS_LATEST_UPSERT_SQL}) UNION ALL FROM orders_raw WHERE order_id IS NULL),
+WITH standing AS (
+    FROM orders_raw
+    QUALIFY order_id IS NULL OR row_number() OVER (PARTITION BY order_id ORDER BY {STANDING_FIRST_SQL}) = 1),
 gross AS (WITH {TYPED_ORDERS_SQL} SELECT order_date, count(*) AS n, sum(total_amount) AS amount FROM sales GROUP BY 1),
 net AS (WITH orders_raw AS (FROM standing), {TYPED_ORDERS_SQL}
         SELECT order_date, count(*) AS n, sum(total_amount) AS amount FROM sales GROUP BY 1)
@@ -78,6 +96,25 @@ SELECT gross.order_date, gross.n AS gross_sales, gross.amount::DOUBLE AS gross_r
 FROM gross LEFT JOIN net ON gross.order_date IS NOT DISTINCT FROM net.order_date"""
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, how many orders were still pending, what they were worth and how long they had waited."""
+    return redelivery.open_backlog(read_records(spark, data_dir, ORDERS), FIRST_DAY, RUN_DATE)
+
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+WITH known AS (
+    SELECT *, unnest(generate_series(
+                  greatest(landed_at::DATE, DATE '{FIRST_DAY}'), DATE '{RUN_DATE}', INTERVAL 1 DAY))::DATE AS day
+    FROM orders_raw WHERE order_id IN (SELECT order_id FROM orders_raw WHERE order_status = 'pending')),
+standing AS (
+    SELECT *, day - min(landed_at::DATE) OVER (PARTITION BY order_id, day) AS age FROM known
+    QUALIFY row_number() OVER (PARTITION BY order_id, day ORDER BY {STANDING_FIRST_SQL}) = 1)
+SELECT day AS backlog_date, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' ELSE '31+' END AS age_band,
+       count(*) AS open_orders, sum(total_amount)::DOUBLE AS open_amount
+FROM (WITH orders_raw AS (FROM standing), {TYPED_ORDERS_SQL} FROM valid_orders)
+WHERE order_status = 'pending' GROUP BY ALL"""
+
+
 def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that pass the rules although their price is far from their product's usual one."""
     return audits.price_outliers(typed_orders(spark, data_dir))
@@ -85,9 +122,10 @@ def order_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_PRICE_OUTLIERS_SQL = f"""
 WITH {TYPED_ORDERS_SQL},
+medians AS (SELECT product_id, quantile_disc(unit_price, 0.5) AS middle FROM valid_orders GROUP BY 1),
 usual AS (
-    SELECT product_id, unit_price AS usual_price FROM valid_orders GROUP BY 1, 2
-    QUALIFY 1 = row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, unit_price DESC))
+    SELECT product_id, unit_price AS usual_price FROM valid_orders JOIN medians USING (product_id) GROUP BY 1, 2, middle
+    QUALIFY 1 = row_number() OVER (PARTITION BY product_id ORDER BY -count(*), abs(unit_price - middle), unit_price))
 SELECT product_id, order_id, order_date, quantity, unit_price, usual_price
 FROM valid_orders JOIN usual USING (product_id) WHERE unit_price > 3 * usual_price OR 3 * unit_price < usual_price"""
 
@@ -97,12 +135,14 @@ def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.status_changes(read_records(spark, data_dir, ORDERS))
 
 
-ORDER_STATUS_CHANGES_SQL = """
-SELECT from_status, to_status, count(*) AS change_count, avg(seconds) / 3600 AS mean_hours
+ORDER_STATUS_CHANGES_SQL = f"""
+SELECT from_status, to_status, count(*) AS change_count, count(*) FILTER (together) AS same_landing_count,
+       avg(seconds) FILTER (NOT together) / 3600 AS mean_hours
 FROM (SELECT lag(order_status) OVER w AS from_status, order_status AS to_status,
+             lag(landed_at) OVER w = landed_at AS together,
              date_sub('second', lag(landed_at) OVER w, landed_at) AS seconds
       FROM orders_raw WHERE order_id IS NOT NULL AND order_status IS NOT NULL
-      WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, order_status))
+      WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, {PROGRESS_SQL}, order_status))
 WHERE from_status != to_status GROUP BY ALL"""
 
 
@@ -178,13 +218,15 @@ LANDING_DAYS_SQL = " UNION ALL ".join(
 FEED_VOLUME_ALERTS_SQL = f"""
 WITH landings AS ({LANDING_DAYS_SQL}),
 days AS (
-    SELECT feed, landing_date, coalesce(n, 0) AS row_count
-    FROM (SELECT feed, unnest(generate_series(min(landing_date), max(landing_date), INTERVAL 1 DAY))::DATE landing_date
+    SELECT feed, landing_date, coalesce(n, 0) AS row_count, greatest(landing_date - last - 1, 0) // 7 AS weeks_dead
+    FROM (SELECT feed, max(landing_date) AS last, unnest(generate_series(
+                     min(landing_date), (SELECT max(landing_date) FROM landings), INTERVAL 1 DAY))::DATE AS landing_date
           FROM landings GROUP BY feed)
     LEFT JOIN landings USING (feed, landing_date)),
 compared AS (
     SELECT d.feed, d.landing_date, d.row_count, IF(count(e.feed) = 4, median(e.row_count), NULL) AS usual_rows
-    FROM days d LEFT JOIN days e ON e.feed = d.feed AND d.landing_date - e.landing_date IN (7, 14, 21, 28)
+    FROM days d
+    LEFT JOIN days e ON e.feed = d.feed AND d.landing_date - e.landing_date - 7 * d.weeks_dead IN (7, 14, 21, 28)
     GROUP BY 1, 2, 3)
 SELECT *, IF(usual_rows > 0, CASE WHEN row_count = 0 THEN 'silent' WHEN 2 * row_count < usual_rows THEN 'drop'
                                   WHEN row_count > 2 * usual_rows THEN 'surge' END, NULL) AS alert

@@ -144,19 +144,20 @@ FROM sales JOIN members USING (customer_id) WHERE order_date IS NOT NULL GROUP B
 
 def monthly_buyer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each month's change in buyers by new, retained, returning and lapsed ones."""
-    return customers.buyer_growth(typed_orders(spark, data_dir))
+    return customers.buyer_growth(typed_orders(spark, data_dir), RUN_DATE)
 
 
 MONTHLY_BUYER_GROWTH_SQL = f"""
 WITH {TYPED_ORDERS_SQL},
 buying AS (
     SELECT DISTINCT customer_id, month_start, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_new
-    FROM sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+    FROM sales WHERE customer_id IS NOT NULL AND order_date <= '{RUN_DATE}'),
 expected AS (SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_buying FROM buying)
 SELECT month_start, count(is_new) AS buyers, count(*) FILTER (is_new) AS new_buyers,
        count(is_new) FILTER (was_buying) AS retained_buyers, buyers - new_buyers - retained_buyers AS returning_buyers,
-       count(*) - buyers AS lapsed_buyers
-FROM buying FULL JOIN expected USING (customer_id, month_start) GROUP BY month_start"""
+       IF(month_start + INTERVAL 1 MONTH <= '{RUN_DATE}', count(*) - buyers, NULL) AS lapsed_buyers
+FROM buying FULL JOIN expected USING (customer_id, month_start)
+GROUP BY month_start HAVING buyers > 0 OR lapsed_buyers > 0"""
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
