@@ -30,6 +30,7 @@ from tillhouse.llm.prefix_tree import link_sets
 from tillhouse.llm.text import Texts, window_hashes
 from tillhouse.llm.workspace import KEY, Workspace, document_key
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.session import shuffle_partitions
 
 # The counters behind the global order. They steer only the cost of the join, not its result.
@@ -97,11 +98,12 @@ def _group(docs: DataFrame, similarity: Similarity, id_column: str, text: str, t
     with Workspace(spark, "jaccard") as work:
         rows = work.stage(_describe(docs, similarity, levels))
         sets = work.stage(_distinct_sets(rows))
-        postings = work.stage(_shared_postings(sets))
-        places = work.stage(_places(postings, similarity.percent))
+        postings = sets.select("set", "size", F.explode("prefix").alias("shingle"))
+        hot = HotKeys.find(postings, ["shingle"])
+        places = work.stage(_places(work.stage(_shared(postings, hot)), hot, similarity.percent))
         tiles = _deal_tiles(places, sets, docs, tile_shingles)
         linked = work.stage(_join_tiles(tiles, similarity, levels))
-        return work.keep(_label(rows, work.stage(_with_components(sets, linked))))
+        return work.keep(_label(rows.drop("prefix"), work.stage(_with_components(sets, linked))))
 
 
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,14 +171,13 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("set"), "*", "example.*").drop("example")
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """``(set, size, shingle, popularity)`` for each shingle that is in the prefixes of several sets."""
-    postings = sets.select("set", "size", F.explode("prefix").alias("shingle"))
+def _shared(postings: DataFrame, hot: HotKeys) -> DataFrame:
+    """The postings of the shingles that are in the prefixes of several sets, with that number as ``popularity``."""
     shared = postings.groupBy("shingle").agg(F.count("*").alias("popularity")).where("popularity > 1")
-    return postings.join(shared.hint("shuffle_hash"), "shingle")
+    return join_lookup(postings, shared.hint("shuffle_hash"), ["shingle"], "inner", hot=hot)
 
 
-def _places(postings: DataFrame, percent: int) -> DataFrame:
+def _places(postings: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
     """``(set, size, home, resident)`` for each home in which a set may find a link.
 
     Of two homes, the sets of the less popular one travel. A set that can link with none is left out.
@@ -187,7 +188,7 @@ def _places(postings: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("sets"), F.min("size").alias("least"), F.max("size").alias("most")
     )
     contacts = (
-        housed.join(offers, "shingle")
+        join_lookup(housed, offers, ["shingle"], "inner", hot=hot)
         .where(f"(own != other OR sets > 1) AND 100 * size >= {percent} * least AND 100 * most >= {percent} * size")
         .groupBy("set", "size", "own", "other")
         .count()
@@ -211,7 +212,7 @@ def _deal_tiles(places: DataFrame, sets: DataFrame, docs: DataFrame, tile_shingl
     )
     shard = "IF(resident, pmod(hash(set), own), own + pmod(hash(set), guest))"
     seats = (
-        places.join(shards, "home")
+        join_lookup(places, shards, ["home"], "inner")
         .where("own > 0")
         .selectExpr("set", f"(home, {shard} AS shard, IF(resident, own + guest, own) AS partners) AS seat")
         .groupBy("set")
@@ -275,7 +276,7 @@ def _with_components(sets: DataFrame, linked: DataFrame) -> DataFrame:
 
 def _label(rows: DataFrame, sets: DataFrame) -> DataFrame:
     names = sets.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return rows.join(sets.join(names, "component"), "digest", "left").selectExpr(
+    return join_lookup(rows, join_lookup(sets, names, ["component"]), ["digest"]).selectExpr(
         "id",
         *KEY,
         "size AS n_shingles",

@@ -26,6 +26,7 @@ from tillhouse.llm.batches import Columns, bounded, byte_lengths, map_batches, s
 from tillhouse.llm.suffix_sort import KEY_BYTES, keys_at_every_byte, rank_suffixes
 from tillhouse.llm.text import HASH_MULTIPLIER, Texts
 from tillhouse.llm.workspace import KEY, Workspace, document_key, join_findings
+from tillhouse.operators.skew import join_lookup
 from tillhouse.session import shuffle_partitions
 
 REPEAT_BYTES = 200
@@ -139,7 +140,7 @@ def _runs_in_company(runs: DataFrame, chunk_suffixes: int) -> DataFrame:
         .where("sightings > 1")
         .select("anchor", F.ceil(F.col("suffixes") / chunk_suffixes).cast("int").alias("chunks"))
     )
-    return runs.drop("recurs").join(buckets.hint("shuffle_hash"), "anchor")
+    return join_lookup(runs.drop("recurs"), buckets.hint("shuffle_hash"), ["anchor"], "inner")
 
 
 def _fetch_segments(keyed: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
