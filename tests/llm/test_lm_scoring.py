@@ -33,13 +33,14 @@ def tokens(text):
     return [b" " + word.encode() for word in words(lower(text))] + [b"\n"]
 
 
-def test_expected_counts_match_listing_every_segmentation():
+@pytest.mark.parametrize("copies", [1, 30])
+def test_expected_counts_match_listing_every_segmentation(copies):
     ways = list(segmentations(b" aabaa"))
     expected = Counter()
     for way in ways:
         for piece in way:
-            expected[piece] += 3 * probability(way) / sum(map(probability, ways))
-    counts = Lattice(pa.array([b"aabaa"]), PIECES, PIECES.transitions()).expected_counts(np.array([3]))
+            expected[piece] += 3 * copies * probability(way) / sum(map(probability, ways))
+    counts = Lattice(pa.array([b"aabaa"] * copies), PIECES, PIECES.transitions()).expected_counts(np.full(copies, 3))
     assert sorted(counts[counts > 0]) == pytest.approx(sorted(expected.values()))
     assert np.exp(PIECES.reweighted(counts, 1).log_probabilities).sum() == pytest.approx(1)
 

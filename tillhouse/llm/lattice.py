@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,6 +22,9 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 WORD_START = b" "
 TEXT_END = b"\n"
 
+# With fewer arcs to a step than this, as along one very long word, a plain loop is faster than array operations.
+FEWEST_ARCS_PER_STEP = 8
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -113,18 +117,27 @@ class Lattice:
         return np.bincount(self._nodes, shares * token_counts[self._owners], self._n_nodes)
 
     def _forward(self) -> np.ndarray:
-        return self._sweep(self._bounds[:-1], self._sources, self._targets, self._steps)
+        return self._sweep(self._bounds[:-1], self._sources, self._targets, self._weights, self._steps)
 
     def _backward(self) -> np.ndarray:
-        return self._sweep(self._bounds[1:] - 1, self._targets, self._sources, self._steps[::-1])
+        arcs = (values[::-1] for values in (self._targets, self._sources, self._weights))
+        return self._sweep(self._bounds[1:] - 1, *arcs, self._steps[-1] - self._steps[::-1])
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    def _sweep(
+        self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """For every boundary, the logarithm of the summed weights of all paths to it from its token's origin."""
         sums = np.full(self._bounds[-1], -np.inf)
         sums[origins] = 0
-        for ends in pairwise(steps):
-            arcs = slice(min(ends), max(ends))
-            reached = heads[arcs]
-            sums[reached] = np.logaddexp(sums[reached], sums[tails[arcs]] + self._weights[arcs])
+        if len(weights) < FEWEST_ARCS_PER_STEP * len(steps):
+            cells = sums.data
+            for tail, head, weight in zip(tails.data, heads.data, weights.data):
+                known, added = cells[head], cells[tail] + weight
+                cells[head] = max(known, added) + math.log1p(math.exp(-abs(known - added)))
+        else:
+            for start, end in pairwise(steps):
+                reached = heads[start:end]
+                sums[reached] = np.logaddexp(sums[reached], sums[tails[start:end]] + weights[start:end])
         return sums
 
 
