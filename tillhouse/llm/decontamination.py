@@ -98,7 +98,8 @@ def decontaminate(
         phrases = Phrases.of(block["item_id"].combine_chunks(), block["text"].combine_chunks(), width)
         search = partial(_search_shard, docs.sparkSession.sparkContext.broadcast(vars(phrases)))
         # Writing each pass out keeps an executor from holding more than one block.
-        marked = with_computed(stage(marked) if number else marked, [text, "item_ids", "hit_spans"], search, schema)
+        marked = stage(marked) if number else marked
+        marked = with_computed(marked, [text, "item_ids", "hit_spans"], search, schema, SHARD_BYTES)
     return marked.withColumn("clean_text", F.coalesce("clean_text", text))
 
 

@@ -199,7 +199,7 @@ def _in_repeated_windows(words: Words, owners: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(left >= REPEAT_WINDOW)
     starts = starts[_occurs_twice(window_hashes(scramble(owners << 32 | words.ids), left, REPEAT_WINDOW)[starts])]
     if len(starts):
-        windows = np.column_stack([owners[starts], sliding_window_view(words.ids, REPEAT_WINDOW)[starts]])
+        windows = np.insert(sliding_window_view(words.ids, REPEAT_WINDOW)[starts], 0, owners[starts], axis=1)
         starts = starts[_occurs_twice(np.ascontiguousarray(windows).view(f"V{windows[0].nbytes}").ravel())]
     starts, ends = merge_spans(starts, starts + REPEAT_WINDOW)
     return ranges(starts, ends - starts)
