@@ -16,7 +16,7 @@ from tillhouse.llm.mixing import cyclic_weights, mix_sources
 from tillhouse.llm.quality_rules import keep_accepted
 from tillhouse.llm.queries import SOURCE_WEIGHTS, read_table
 from tillhouse.llm.suffix_dedup import remove_repeats
-from tillhouse.scratch import stage
+from tillhouse.llm.workspace import Workspace
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +74,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *filters, last = (apply for _, apply in STAGES)
+    with Workspace(spark, "pipeline") as work:
+        for apply in filters:
+            docs = work.stage(apply(spark, docs, sf_dir))
+        return work.keep(last(spark, docs, sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
