@@ -77,7 +77,8 @@ def test_an_open_order_ages_from_its_first_landing_until_a_later_row_closes_it(s
         return dict(order_id=order_id, landed_at=MONDAY + timedelta(days=day), order_status=status, unit_price=price)
 
     records = [sent("A", 0, "on_hold"), sent("A", 7, "pending"), sent("A", 30, "pending", "3")]
-    records += [sent("A", 32, "shipped"), sent("B", 7, "pending"), sent("B", 8, "pending", "0"), sent(None, 1, "pending")]
+    records += [sent("A", 32, "shipped"), sent("B", 7, "pending"), sent("B", 8, "pending", "0")]
+    records += [sent(None, 1, "pending")]
     backlog = redelivery.open_backlog(raw(spark, ORDERS, *records), MONDAY.date(), date(2025, 12, 31))
     assert [((day - MONDAY.date()).days, *rest) for day, *rest in rows(backlog)] == [
         (7, "0-7", 2, 20),

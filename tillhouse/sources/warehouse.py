@@ -189,10 +189,10 @@ class Table:
         """The rows of the sealed batches past ``after``, each with the number of the batch that it came in."""
         return self._past(self.read().where(F.col(BATCH) <= self.sealed_batch), after)
 
-    def read_stream(self, after: int = -1) -> DataFrame:
-        """The same as a stream. All batches must be sealed."""
+    def read_stream(self, after: int = -1, **options: Any) -> DataFrame:
+        """The same as a stream, with any ``options`` of the file source. All batches must be sealed."""
         self.require_sealed()
-        return self._past(self.spark.readStream.option("maxFileAge", "36500d").table(self.name), after)
+        return self._past(self.spark.readStream.options(maxFileAge="36500d", **options).table(self.name), after)
 
     def require_sealed(self) -> None:
         if self.last_batch() > self.sealed_batch:

@@ -79,7 +79,8 @@ def emit_segment_upgrades(orders: Table) -> DataFrame:
             )
 
     flow = Flow(events, orders)
-    valid = silver.valid_orders(silver.clean_orders(flow.read(orders))).where("customer_id IS NOT NULL")
+    typed = silver.clean_orders(flow.read(orders, in_landing_order=True))
+    valid = silver.valid_orders(typed).where("customer_id IS NOT NULL")
     flow.catch_up(valid.selectExpr("customer_id", f"{LANDED_AT} AS reached_at", "total_amount AS amount"), store)
 
     # If a landing was cut in two by a batch boundary, the next batch knows the value that it ended with.

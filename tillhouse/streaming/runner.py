@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.parsing import with_text_columns
 from tillhouse.sources.warehouse import Table
 
+# A backlog is taken in micro-batches of about this many bytes of Parquet, oldest files first.
+MICRO_BATCH_BYTES = 256 << 30
+
 
 def catch_up(
     stream: DataFrame, progress_folder: str, store: Callable[[DataFrame, int], None], mode: str = "append"
@@ -58,11 +61,16 @@ class Flow:
         """Whether a source was rebuilt, or has lost rows, since the target began to follow it."""
         return self._taken.keys() != self.newest.keys()
 
-    def read(self, source: Table) -> DataFrame:
-        """A source as a stream, with the columns of its feed as text."""
+    def read(self, source: Table, in_landing_order: bool = False) -> DataFrame:
+        """A source as a stream, with the columns of its feed as text.
+
+        The files of one bronze batch are in no order, so a stream that needs ``in_landing_order`` never cuts a backlog.
+        """
         if self.is_stale:
             raise RuntimeError(f"{self._target.name} holds rows that bronze no longer has. Drop the tables of its job.")
-        return with_text_columns(source.read_stream(self._taken[source.origin]), source.properties.get("declared", ()))
+        limits = {} if in_landing_order else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+        stream = source.read_stream(self._taken[source.origin], **limits)
+        return with_text_columns(stream, source.properties.get("declared", ()))
 
     def catch_up(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """As the function of this name, for a stream that is made from ``read``. Without new batches none starts."""
