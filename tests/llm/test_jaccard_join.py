@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, lower, numbered, prose, sql_rows, words
+from tillhouse.llm import jaccard_join
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.jaccard_join import TILE_SHINGLES, Similarity, drop_near_duplicates, jaccard_groups
 from tillhouse.llm.prefix_tree import link_sets
@@ -53,8 +54,11 @@ def test_the_trie_finds_what_all_pairs_do(entries, percent):
         assert (links.tolist(), leaders.tolist()) == ([copies[found].sum() for found in partners], firsts)
 
 
-@pytest.mark.parametrize(("width", "percent", "tile"), [(3, 90, TILE_SHINGLES), (5, 80, 3_000), (1, 50, 700)])
-def test_groups_match_all_pairs(spark, as_on_a_cluster, width, percent, tile):
+@pytest.mark.parametrize(
+    ("width", "percent", "tile", "crowd"), [(3, 90, TILE_SHINGLES, 3), (5, 80, 3_000, 100), (1, 50, 700, 3)]
+)
+def test_groups_match_all_pairs(spark, as_on_a_cluster, monkeypatch, width, percent, tile, crowd):
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two words", "words two"]
     for seed, size in enumerate([8, 12, 30, 60, 100, 150]):
         texts += [edited(prose(seed, size), copy, copy % 4) for copy in range(25)]
@@ -68,6 +72,18 @@ def test_groups_match_all_pairs(spark, as_on_a_cluster, width, percent, tile):
     assert rows(found) == [(n, len(sets[n]), firsts[n], len(partners[n])) for n in range(len(texts))]
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    def count_and_join(tiles, *options):
+        dealt.append(tiles.count())
+        return join_tiles(tiles, *options)
+
+    dealt, join_tiles = [], jaccard_join._join_tiles
+    monkeypatch.setattr(jaccard_join, "_join_tiles", count_and_join)
+    found = jaccard_groups(documents(spark, [f"{prose(1, 200)} {number}" for number in range(3_000)]))
+    assert rows(found, "component_id", "n_links") == [(0, 2_999)] * 3_000
+    assert dealt == [0]
+
+
 def test_odd_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     long = prose(3, 400_000)
     table = [(None, prose(1, 9)), (7, prose(1, 9)), (7, prose(1, 9)), (7, "other"), (None, "alone"), (9, None)]

@@ -4,11 +4,13 @@
    then share some of their first shingles, their prefix. Equal sets are joined as one, with a number of copies.
 2. A set's home is the shingle that most other prefixes share with its own, so near copies gather in a few homes.
    It meets another home only if its prefix overlaps with those living there.
-3. Each home stores its sets in a trie, which its own sets and its visitors walk. A crowded home is cut into tiles of
-   bounded size. A tile returns counts of links and a spanning forest, never pairs.
-4. The forests are contracted to connected components.
+3. In a crowded home, the sets nearest to its centre are bound to link with each other. This core is linked as a star
+   and its links are counted, so a large group of close copies is never compared with itself.
+4. For all other links, each home stores its sets in a trie, which its own sets and its visitors walk. A large home is
+   cut into tiles of bounded size. A tile returns counts of links and a spanning forest, never pairs.
+5. The stars and forests are contracted to connected components.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
+Shingles are compared by 56-bit hashes and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, bounds_of, ranges, row_numbers, row_sums, run_bounds, scramble
@@ -30,6 +32,7 @@ from tillhouse.llm.prefix_tree import link_sets
 from tillhouse.llm.text import Texts, window_hashes
 from tillhouse.llm.workspace import KEY, Workspace, document_key
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.keyed import top_per_key
 from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.session import shuffle_partitions
 
@@ -43,6 +46,10 @@ PREFIX_MATCHES = 4
 TILE_SHINGLES = 1 << 20
 SET_OVERHEAD = 512
 
+# A home with more residents than this gets a centre, by the vote of so many. Any centre gives the same result.
+CROWD = 100
+VOTERS = 9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -101,8 +108,11 @@ def _group(docs: DataFrame, similarity: Similarity, id_column: str, text: str, t
         postings = sets.select("set", "size", F.explode("prefix").alias("shingle"))
         hot = HotKeys.find(postings, ["shingle"])
         places = work.stage(_places(work.stage(_shared(postings, hot)), hot, similarity.percent))
-        tiles = _deal_tiles(places, sets, docs, tile_shingles)
-        linked = work.stage(_join_tiles(tiles, similarity, levels))
+        members = work.stage(_with_texts(places, sets, docs))
+        centres = work.stage(_centres(members, similarity.width, levels))
+        members = work.stage(_with_roles(members, centres, similarity, levels))
+        compared = _join_tiles(_deal_tiles(members, tile_shingles), similarity, levels)
+        linked = work.stage(compared.unionByName(_link_cores(members)))
         return work.keep(_label(rows.drop("prefix"), work.stage(_with_components(sets, linked))))
 
 
@@ -199,31 +209,80 @@ def _places(postings: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
     return contacts.selectExpr("set", "size", f"inline(array({stays}, {goes}))").distinct()
 
 
-def _deal_tiles(places: DataFrame, sets: DataFrame, docs: DataFrame, tile_shingles: int) -> DataFrame:
+def _with_texts(places: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each place the ``copies`` and the ``text`` of its set."""
+    wanted = places.groupBy("set").agg(F.collect_list(F.struct("home", "resident")).alias("places"))
+    wanted = wanted.join(sets.select("set", "size", "copies", *KEY), "set")
+    found = docs.join(wanted.hint("shuffle_hash"), KEY).dropDuplicates(KEY)
+    return found.selectExpr("set", "size", "copies", "text", "inline(places)")
+
+
+def _centres(members: DataFrame, width: int, levels: Broadcast) -> DataFrame:
+    """The ``centre`` of each crowded home: the shingles that most of its voters have."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch, homes in whole_groups(bounded(batches, "text"), ["home"]):
+            keys, bounds = _ordered_sets(batch["text"], width, levels.value)
+            tallies = (np.unique(keys[start:end], return_counts=True) for start, end in pairwise(bounds[homes]))
+            centres = [shingles[2 * votes > voters] for (shingles, votes), voters in zip(tallies, np.diff(homes))]
+            yield {"home": batch["home"].take(homes[:-1]), "centre": centres}
+
+    residents = members.where("resident")
+    crowded = residents.groupBy("home").count().where(F.col("count") > CROWD)
+    voters = top_per_key(join_lookup(residents, crowded, ["home"], "semi"), ["home"], [F.asc("set")], VOTERS)
+    return map_batches(voters.sortWithinPartitions("home"), vote, "home bigint, centre array<bigint>")
+
+
+def _with_roles(members: DataFrame, centres: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
+    """Give each member its ``role`` in the home: ``core``, ``fringe`` for the other residents, or ``visitor``.
+
+    Two sets share at least their overlaps with the centre, less its size. A set is in the core if its overlap, less
+    half that size, reaches its own part of the intersection that a link needs. So any two sets in a core link.
+    """
+
+    def judge(texts: pa.Array, centres: pa.Array) -> Columns:
+        keys, bounds = _ordered_sets(texts, similarity.width, levels.value)
+        sizes, margins = np.diff(bounds), np.full(len(texts), -1)
+        for row in np.flatnonzero(sizes):
+            own, centre = keys[bounds[row] : bounds[row + 1]], np.asarray(centres[row].values)
+            margins[row] = 2 * len(np.intersect1d(own, centre, assume_unique=True)) - len(centre)
+        return {"in_core": (100 + similarity.percent) * margins >= 2 * similarity.percent * sizes}
+
+    inputs = [F.expr("IF(resident AND centre IS NOT NULL, text, NULL)"), "centre"]
+    judged = with_computed(join_lookup(members, centres, ["home"]), inputs, judge, "in_core boolean")
+    role = "CASE WHEN in_core THEN 'core' WHEN resident THEN 'fringe' ELSE 'visitor' END AS role"
+    return judged.selectExpr("home", role, "set", "size", "copies", "text")
+
+
+def _link_cores(members: DataFrame) -> DataFrame:
+    """``(set, links, leader)`` for each set in a core of several."""
+    cores = members.where("role = 'core'").select("home", "set", "copies")
+    totals = cores.groupBy("home").agg(F.sum("copies").alias("total"), F.min("set").alias("leader"))
+    counted = join_lookup(cores, totals, ["home"]).where("total > copies")
+    return counted.selectExpr("set", "total - copies AS links", "leader")
+
+
+def _deal_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """The text of each set once for every tile ``(home, low, high)`` that it is in.
 
-    The residents of a home fill its first shards and the visitors the rest. A tile stores the shard ``low`` of
-    residents and probes it with the shard ``high``.
+    The fringe of a home fills its first shards, the core the next and the visitors the rest. A shard of the fringe
+    meets all shards, and any other only those of other roles. A tile stores ``low`` and probes it with ``high``.
     """
-    load = f"(size + {SET_OVERHEAD}) / {tile_shingles}"
-    shards = places.groupBy("home").agg(
-        F.expr(f"least(ceil(sum(IF(resident, {load}, 0))), count_if(resident))").cast("int").alias("own"),
-        F.expr(f"least(ceil(sum(IF(resident, 0, {load}))), count_if(NOT resident))").cast("int").alias("guest"),
-    )
-    shard = "IF(resident, pmod(hash(set), own), own + pmod(hash(set), guest))"
-    seats = (
-        join_lookup(places, shards, ["home"], "inner")
-        .where("own > 0")
-        .selectExpr("set", f"(home, {shard} AS shard, IF(resident, own + guest, own) AS partners) AS seat")
-        .groupBy("set")
-        .agg(F.collect_list("seat").alias("seats"))
-        .join(sets.select("set", "copies", *KEY), "set")
-    )
+
+    def shards_of(role: str) -> Column:
+        load = f"sum(IF(role = '{role}', size + {SET_OVERHEAD}, 0)) / {tile_shingles}"
+        return F.expr(f"int(least(ceil({load}), count_if(role = '{role}'))) AS {role}")
+
+    shards = members.groupBy("home").agg(*map(shards_of, ("fringe", "core", "visitor")))
     return (
-        docs.join(seats.hint("shuffle_hash"), KEY)
-        .dropDuplicates(KEY)
-        .selectExpr("set", "copies", "text", "inline(seats)")
-        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
+        join_lookup(members, shards, ["home"], "inner")
+        .withColumn("first", F.expr("decode(role, 'fringe', 0, 'core', fringe, fringe + core)"))
+        .withColumn("alike", F.expr("decode(role, 'fringe', fringe, 'core', core, visitor)"))
+        .withColumn("shard", F.expr("first + pmod(hash(set), alike)"))
+        .withColumn("skipped", F.expr("IF(role = 'fringe', 0, alike)"))
+        .where("fringe + core + visitor > skipped")
+        .withColumn("partner", F.explode(F.expr("sequence(0, fringe + core + visitor - skipped - 1)")))
+        .withColumn("partner", F.expr("IF(partner < first, partner, partner + skipped)"))
         .selectExpr(
             "home",
             "least(shard, partner) AS low",
