@@ -32,16 +32,19 @@ def link_by_shared(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFra
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``. A component is named after any member."""
-    steps = []
+    # Ranges keep a small star in one block and cut a hub's star into many.
+    steps, dealt = [], edges.repartitionByRange("b", "a")
     for step in count():
-        named = _name_within_blocks(edges, step, block_edges)
+        named = _name_within_blocks(dealt, step, block_edges)
         # A node has at most one row per block, so even a hub makes a small group.
         named = stage(named.withColumn("component", F.min("name").over(Window.partitionBy("node"))))
         steps.append(named.select("node", "component").distinct())
         disagreements = named.where("name != component")
-        if disagreements.isEmpty():
+        if not (remaining := disagreements.count()):
             break
-        edges = disagreements.selectExpr("name AS a", "component AS b").distinct()
+        edges = disagreements.selectExpr("name AS a", "component AS b")
+        # Once the contracted graph fills no more than one block, that block settles it.
+        dealt = edges.repartition(1) if remaining <= block_edges else edges.distinct().repartitionByRange("b", "a")
 
     # The last step's names are final. They are handed back through the earlier steps to the original nodes.
     labels = steps.pop()
@@ -93,8 +96,7 @@ def _name_within_blocks(edges: DataFrame, step: int, block_edges: int) -> DataFr
         if held:
             yield reduce_block(pd.concat(held))
 
-    # Ranges keep a small star in one block and cut a hub's star into many. Sorting makes the blocks of a
-    # retried task the same as those of its first attempt.
-    dealt = edges.repartitionByRange("b", "a").sortWithinPartitions("b", "a")
+    # Sorting makes the blocks of a retried task the same as those of its first attempt.
+    dealt = edges.sortWithinPartitions("b", "a")
     kind = edges.schema["a"].dataType.simpleString()
     return dealt.mapInPandas(reduce_partition, f"node {kind}, name {kind}")
