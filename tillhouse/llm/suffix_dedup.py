@@ -31,9 +31,8 @@ from tillhouse.session import shuffle_partitions
 
 REPEAT_BYTES = 200
 
-# About the most suffixes of one bucket that a task sorts, and how many of small buckets it sorts together.
-CHUNK_SUFFIXES = 1 << 20
-SORTED_TOGETHER = 1 << 17
+# About how many suffixes are sorted at a time. A larger bucket is split, and smaller ones are sorted together.
+CHUNK_SUFFIXES = 1 << 16
 
 # Anchors are found in strips of this many windows, which fit in a processor's cache.
 STRIP_WINDOWS = 1 << 15
@@ -165,7 +164,7 @@ def _sort_buckets(segments: DataFrame, length: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, chunks in whole_groups(batches, chunk):
-            for some in slices(row_sums(byte_lengths(batch["segment"]) - length + 1, chunks), SORTED_TOGETHER):
+            for some in slices(row_sums(byte_lengths(batch["segment"]) - length + 1, chunks), CHUNK_SUFFIXES):
                 bounds = chunks[some.start : some.stop + 1]
                 yield from _sort_chunks(batch[bounds[0] : bounds[-1]], bounds - bounds[0], length)
 
