@@ -116,9 +116,14 @@ class LanguageModel:
         return scored.drop(rare).join(rest, row, "left").withColumns(totals).drop(row, found)
 
     def _frequent_tokens(self, limit: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The end token and the ``limit`` most frequent short words, with their counts and scores."""
-        short = self.counts.where(F.length("token") <= BROADCAST_TOKEN_BYTES)
-        table = short.orderBy(F.length("token") > 0, F.desc("count"), "token").limit(limit + 1).toArrow()
+        """The end token and up to ``limit`` of the most frequent short words, with their counts and scores.
+
+        A small histogram of the counts tells where to cut, so that no task has to see the top words of all others.
+        """
+        level = F.when(F.length("token") <= BROADCAST_TOKEN_BYTES, F.floor(8 * F.log2("count")))
+        sizes = dict(self.counts.groupBy(level).agg(F.count("*")).dropna().collect())
+        fitting = [least for least in sizes if sum(size for other, size in sizes.items() if other >= least) <= limit]
+        table = self.counts.where(level.isin(fitting) | (F.col("token") == END_TOKEN)).toArrow()
         tokens = table["token"].combine_chunks().cast(pa.large_binary())
         return tokens, table["count"].to_numpy(), _log10_likelihoods(tokens, self.pieces, self.pieces.transitions())
 
