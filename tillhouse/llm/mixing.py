@@ -114,9 +114,9 @@ def mix_sources(
     docs = docs.select(
         F.col(id_column).alias("doc_id"),
         F.col(source).cast("string").alias("source"),
-        _single_spaced(F.col(text)).alias("text"),
+        F.regexp_replace(text, r"[\x09-\x0D]", " ").alias("text"),
         *document_key(id_column, text),
-    )
+    ).withColumn("text", F.expr("trim(IF(contains(text, '  '), regexp_replace(text, ' +', ' '), text))"))
     gaps = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     size = F.when(F.col("text") != "", gaps + 1).otherwise(0).cast("bigint")
     sizes = stage(docs.withColumn("size", size).drop("text"))
@@ -157,10 +157,6 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index.cast("bigint"), swap_or_not)
 
 
-def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " "))
-
-
 def _stream(source: str) -> Column:
     """A name for a source that is never null, for plain joins."""
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
