@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, physical_plan, prose
-from tillhouse.llm.chat import CONTROL_STRINGS, Budget, escape, format_windows, read_windows, unescape
+from tillhouse.llm.chat import (
+    CONTROL_STRINGS,
+    Budget,
+    escape,
+    format_conversations,
+    format_windows,
+    read_windows,
+    unescape,
+)
 from tillhouse.llm.queries import conversation_digests
 from tillhouse.session import small_frame
 
@@ -74,6 +82,16 @@ def test_windows_keep_the_budget_and_teach_every_answer_once(spark, as_on_a_clus
         assert sum(window.n_repeated > 1 for window in found[5]) > len(found[5]) / 3
 
 
+def test_whole_conversations_hold_the_same_windows_however_their_turns_are_numbered(spark, as_on_a_cluster):
+    said = [("system", "s")] + [(("user", "assistant")[place % 2], prose(place, 9)) for place in range(30)]
+    table = [(step, step * place, *turn) for step in (1, 20, 1_000) for place, turn in enumerate(said)]
+    turns, budget = conversations(spark, table), Budget(80, 30, 2)
+    whole = dict(format_conversations(turns, budget).collect())
+    assert len(whole[1]) > 3 and whole[1] == whole[20] == whole[1_000]
+    flat = format_windows(turns, budget).orderBy("conv_id", "first_turn").collect()
+    assert list(map(tuple, flat)) == [(conv_id, *window) for conv_id in sorted(whole) for window in whole[conv_id]]
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     long = prose(1, 200_000)
     table = [(None, None, "assistant", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, None, None)]

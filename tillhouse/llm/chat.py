@@ -5,12 +5,14 @@ in a cell are the new turns of one window, except that a turn which would overru
 opens with the conversation's system turn, and fills spare room with the turns just before it. Loss falls only on new
 assistant turns, so every answer is learned exactly once.
 
-No step depends on the window before, so a long conversation is spread over many tasks.
+No step depends on the window before, so a long conversation is spread over many tasks, section by section. Only its
+turns are shuffled a second time, to meet in their windows. A conversation of one section is finished where it is.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -65,6 +67,49 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     text. Repeated rows are turns of their own, and rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
+    short, long = _short_and_long_windows(turns, budget, tokens)
+    return short.drop("section").unionByName(long).select("conversation.conv_id", "window.*")
+
+
+def format_conversations(turns: DataFrame, budget: Budget = Budget(), tokens: Column | None = None) -> DataFrame:
+    """The result of ``format_windows`` as one row per ``conv_id``, with its ``windows`` in order.
+
+    This spares a shuffle to those who need conversations whole. Each must then fit in a row.
+    """
+    short, long = _short_and_long_windows(turns, budget, tokens)
+    in_order = F.sort_array(F.collect_list("window")).alias("windows")
+    short = short.groupBy("conversation", "section").agg(in_order).drop("section")
+    return short.unionByName(long.groupBy("conversation").agg(in_order)).select("conversation.conv_id", "windows")
+
+
+def read_windows(windows: DataFrame) -> DataFrame:
+    """Parse windows again. Adds their ``new_turns`` as ``turns``, and their ``loss_targets`` as ``targets``."""
+    window = F.struct("text", "n_repeated", "loss_spans")
+    return windows.withColumns({"turns": new_turns(window), "targets": loss_targets(window)})
+
+
+def new_turns(window: Column) -> Column:
+    """The ``(role, text)`` of the turns that no earlier window has, parsed from a window's text."""
+
+    def parse(turn: Column) -> Column:
+        parts = F.split(F.substr(turn, F.lit(len(TURN_START) + 1)), re.escape(TEXT_START))
+        return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
+
+    written = F.split(window["text"], re.escape(TURN_END))
+    return F.transform(F.filter(written, lambda turn, place: (place >= window["n_repeated"]) & (turn != "")), parse)
+
+
+def loss_targets(window: Column) -> Column:
+    """The texts under a window's loss mask, unescaped."""
+
+    def target(span: Column) -> Column:
+        return unescape(window["text"].substr(span["start"] + 1, span["end"] - span["start"]))
+
+    return F.transform(window["loss_spans"], target)
+
+
+def _short_and_long_windows(turns: DataFrame, budget: Budget, tokens: Column | None) -> tuple[DataFrame, DataFrame]:
+    """Each ``window`` of the conversations of one section, still partitioned by it, and each of all the others."""
     size = count_words(F.col("text")) if tokens is None else tokens
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -74,23 +119,13 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(size.cast("bigint"), F.lit(0)) + TURN_OVERHEAD).alias("tokens"),
     )
-    offers = _offer_to_windows(_with_prefix_sums(turns), budget)
-    return _render(_fill_windows(offers, budget), budget)
+    placed = _with_prefix_sums(turns)
 
+    def windows(some: DataFrame, *keys: str) -> DataFrame:
+        return _render(_fill_windows(_offer_to_windows(some, budget), keys, budget), keys, budget)
 
-def read_windows(windows: DataFrame) -> DataFrame:
-    """Parse windows again. Adds their new ``turns`` as ``(role, text)``, and the ``targets`` under the loss mask."""
-
-    def parse(turn: Column) -> Column:
-        parts = F.split(F.substr(turn, F.lit(len(TURN_START) + 1)), re.escape(TEXT_START))
-        return F.struct(unescape(parts[0]).alias("role"), unescape(parts[1]).alias("text"))
-
-    def target(span: Column) -> Column:
-        return unescape(F.col("text").substr(span["start"] + 1, span["end"] - span["start"]))
-
-    written = F.split("text", re.escape(TURN_END))
-    new = F.filter(written, lambda turn, place: (place >= F.col("n_repeated")) & (turn != ""))
-    return windows.withColumns({"turns": F.transform(new, parse), "targets": F.transform("loss_spans", target)})
+    is_long = F.expr("goes_on OR turns_before > 0")
+    return windows(placed.where(~is_long), "conversation", "section"), windows(placed.where(is_long), "conversation")
 
 
 def _in_section() -> WindowSpec:
@@ -154,6 +189,7 @@ def _offer_to_windows(turns: DataFrame, budget: Budget) -> DataFrame:
         .withColumn("window", F.explode(F.expr("sequence(own, least(by_turns, by_tokens))")))
         .select(
             "conversation",
+            "section",
             "window",
             "room",
             "history",
@@ -163,26 +199,26 @@ def _offer_to_windows(turns: DataFrame, budget: Budget) -> DataFrame:
     )
 
 
-def _fill_windows(offers: DataFrame, budget: Budget) -> DataFrame:
+def _fill_windows(offers: DataFrame, keys: Sequence[str], budget: Budget) -> DataFrame:
     """The ``turns`` of each window: the system turn, as much history as fits, and the new turns."""
     fits = f"""turn.place >= new[0].place - {budget.history_turns}
         AND turn.start >= greatest(new[0].start - history, element_at(new, -1).end - room)"""
     system = "(-1L AS place, 0L AS start, 0L AS end, false AS is_new, 'system' AS role, system.text, system.tokens)"
     return (
-        offers.groupBy("conversation", "window", "room", "history")
+        offers.groupBy(*keys, "window", "room", "history")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("system").alias("system"))
         .where("array_contains(turns.is_new, true)")
         .withColumn("new", F.expr("filter(turns, turn -> turn.is_new)"))
         .withColumn("turns", F.expr(f"filter(turns, turn -> turn.is_new OR {fits})"))
         .selectExpr(
-            "conversation.conv_id",
+            *keys,
             "new[0].place AS first_turn",
             f"IF(system IS NULL, turns, array({system}) || turns) AS turns",
         )
     )
 
 
-def _render(windows: DataFrame, budget: Budget) -> DataFrame:
+def _render(windows: DataFrame, keys: Sequence[str], budget: Budget) -> DataFrame:
     def write(turn: Column) -> Column:
         return F.struct(
             F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(TEXT_START)).alias("head"),
@@ -200,11 +236,12 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
     nothing = F.expr("(0 AS length, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
     pieces = F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     rendered = windows.withColumn("written", F.transform("turns", write)).select(
-        "conv_id",
+        *keys,
         "first_turn",
         F.array_join(pieces, "").alias("text"),
         F.aggregate("written", nothing, mask)["spans"].alias("loss_spans"),
         F.expr("int(array_position(turns.is_new, true)) - 1 AS n_repeated"),
         F.expr("aggregate(turns.tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens"),
     )
-    return rendered.withColumn("over_budget", F.col("n_tokens") > budget.tokens)
+    over_budget = (F.col("n_tokens") > budget.tokens).alias("over_budget")
+    return rendered.select(*keys, F.struct(*rendered.drop(*keys).columns, over_budget).alias("window"))

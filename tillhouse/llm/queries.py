@@ -107,31 +107,22 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(said: DataFrame) -> DataFrame:
     """Format conversations, and give digests of the turns and targets that are read back from each one's windows.
 
-    A digest needs a whole conversation in one row, which the formatting itself never does.
+    A digest needs a whole conversation in one row, which ``chat.format_windows`` never does.
     """
-    windows = chat.read_windows(chat.format_windows(turns)).selectExpr(
-        "conv_id",
-        "length(text) AS chars",
-        "size(turns) AS n_turns",
-        r"""(first_turn, array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS turns,
-            array_join(targets, '') AS targets) AS part""",
-    )
-    conversations = windows.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
-    )
+    turns = F.flatten(F.transform("windows", chat.new_turns))
+    targets = F.array_join(F.flatten(F.transform("windows", chat.loss_targets)), "")
+    conversations = chat.format_conversations(said).withColumns({"turns": turns, "targets": targets})
     return conversations.selectExpr(
         "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.targets, ''))) AS loss_chars",
-        "sha2(array_join(parts.targets, ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "bigint(size(parts)) AS n_windows",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(targets)) AS loss_chars",
+        "sha2(targets, 256) AS loss_sha256",
+        "aggregate(windows, 0L, (total, window) -> total + length(window.text)) AS formatted_chars",
+        "bigint(size(windows)) AS n_windows",
     )
 
 
