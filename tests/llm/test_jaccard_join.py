@@ -70,20 +70,37 @@ def test_groups_match_all_pairs(spark, as_on_a_cluster, monkeypatch, width, perc
     partners, firsts = all_pairs(sets, percent)
     found = jaccard_groups(documents(spark, texts), Similarity(width, percent), tile_shingles=tile)
     assert rows(found) == [(n, len(sets[n]), firsts[n], len(partners[n])) for n in range(len(texts))]
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", tile)
+    staying = drop_near_duplicates(documents(spark, texts), Similarity(width, percent))
+    assert rows(staying, "doc_id") == [(first,) for first in sorted(set(firsts))]
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+@pytest.fixture
+def dealt(monkeypatch):
+    """For each join of a test, how many rows went to tiles to be compared."""
+
     def count_and_join(tiles, *options):
-        dealt.append(tiles.count())
+        counts.append(tiles.count())
         return join_tiles(tiles, *options)
 
-    dealt, join_tiles = [], jaccard_join._join_tiles
+    counts, join_tiles = [], jaccard_join._join_tiles
     monkeypatch.setattr(jaccard_join, "_join_tiles", count_and_join)
+    return counts
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, dealt):
     found = jaccard_groups(documents(spark, [f"{prose(1, 200)} {number}" for number in range(3_000)]))
     assert rows(found, "component_id", "n_links") == [(0, 2_999)] * 3_000
     assert dealt == [0]
 
 
+def test_copies_that_link_only_with_their_original_are_dropped_without_comparing_them(spark, dealt):
+    # Each copy has a similarity of exactly 200 / 250 to the original, and of 200 / 300 to any other copy.
+    texts = [f"{prose(0, 204)} {number} {prose(number, 49)}" for number in range(1, 3_000)] + [prose(0, 204)]
+    assert rows(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,)]
+    assert dealt == [0]
+
+
 def test_odd_ids_repeated_rows_long_texts_and_clashing_columns(spark):
     long = prose(3, 400_000)
     table = [(None, prose(1, 9)), (7, prose(1, 9)), (7, prose(1, 9)), (7, "other"), (None, "alone"), (9, None)]

@@ -5,7 +5,8 @@
 2. A set's home is the shingle that most other prefixes share with its own, so near copies gather in a few homes.
    It meets another home only if its prefix overlaps with those living there.
 3. In a crowded home, the sets nearest to its centre are bound to link with each other. This core is linked as a star
-   and its links are counted, so a large group of close copies is never compared with itself.
+   and its links are counted, so a large group of close copies is never compared with itself. Where only the groups
+   are wanted, the core is twice as wide: it takes in every set that is bound to link with the one nearest the centre.
 4. For all other links, each home stores its sets in a trie, which its own sets and its visitors walk. A large home is
    cut into tiles of bounded size. A tile returns counts of links and a spanning forest, never pairs.
 5. The stars and forests are contracted to connected components.
@@ -80,7 +81,7 @@ def jaccard_groups(
     copies that link with each other. A null id names no component, so ``component_id`` is null only if all its ids
     are. Other columns are ignored, and an empty table gives no rows.
     """
-    groups = _group(docs, similarity, id_column, text, tile_shingles)
+    groups = _group(docs, similarity, id_column, text, tile_shingles, count_links=True)
     return groups.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
 
 
@@ -91,14 +92,16 @@ def drop_near_duplicates(
 
     Null ids come last, and a checksum of the text breaks ties. Of rows equal in id and text only one stays.
     """
-    groups = _group(docs, similarity, id_column, text, TILE_SHINGLES)
+    groups = _group(docs, similarity, id_column, text, TILE_SHINGLES, count_links=False)
     firsts = groups.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(F.isnull("id"), *KEY)).alias("row"))
     staying = firsts.select("row.*").select(KEY).unionByName(groups.where("n_shingles = 0").select(KEY))
     rows = docs.select(*document_key(id_column, text), F.struct("*").alias("row"))
     return rows.dropDuplicates(KEY).join(staying, KEY, "semi").select("row.*")
 
 
-def _group(docs: DataFrame, similarity: Similarity, id_column: str, text: str, tile_shingles: int) -> DataFrame:
+def _group(
+    docs: DataFrame, similarity: Similarity, id_column: str, text: str, tile_shingles: int, count_links: bool
+) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), *document_key(id_column, text))
     levels = spark.sparkContext.broadcast(_frequency_levels(docs, similarity.width))
@@ -110,10 +113,12 @@ def _group(docs: DataFrame, similarity: Similarity, id_column: str, text: str, t
         places = work.stage(_places(work.stage(_shared(postings, hot)), hot, similarity.percent))
         members = work.stage(_with_texts(places, sets, docs))
         centres = work.stage(_centres(members, similarity.width, levels))
-        members = work.stage(_with_roles(members, centres, similarity, levels))
+        members = work.stage(_with_slack(members, centres, similarity, levels))
+        members = _with_clique_as_core(members) if count_links else _with_star_as_core(members, work)
         compared = _join_tiles(_deal_tiles(members, tile_shingles), similarity, levels)
         linked = work.stage(compared.unionByName(_link_cores(members)))
-        return work.keep(_label(rows.drop("prefix"), work.stage(_with_components(sets, linked))))
+        labelled = _label(rows.drop("prefix"), work.stage(_with_components(sets, linked)))
+        return work.keep(labelled if count_links else labelled.drop("n_links"))
 
 
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,25 +238,41 @@ def _centres(members: DataFrame, width: int, levels: Broadcast) -> DataFrame:
     return map_batches(voters.sortWithinPartitions("home"), vote, "home bigint, centre array<bigint>")
 
 
-def _with_roles(members: DataFrame, centres: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """Give each member its ``role`` in the home: ``core``, ``fringe`` for the other residents, or ``visitor``.
+def _with_slack(members: DataFrame, centres: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
+    """Give each member of a home with a centre its ``slack``. Two sets link if their slacks add up to zero or more.
 
-    Two sets share at least their overlaps with the centre, less its size. A set is in the core if its overlap, less
-    half that size, reaches its own part of the intersection that a link needs. So any two sets in a core link.
+    Two sets share at least their overlaps with the centre, less its size. The slack is by how much a set's overlap,
+    less half that size, exceeds its own part of the intersection that a link needs, scaled to a whole number.
     """
 
-    def judge(texts: pa.Array, centres: pa.Array) -> Columns:
+    def measure(texts: pa.Array, centres: pa.Array) -> Columns:
         keys, bounds = _ordered_sets(texts, similarity.width, levels.value)
-        sizes, margins = np.diff(bounds), np.full(len(texts), -1)
+        sizes, margins = np.diff(bounds), np.zeros(len(texts), np.int64)
         for row in np.flatnonzero(sizes):
             own, centre = keys[bounds[row] : bounds[row + 1]], np.asarray(centres[row].values)
             margins[row] = 2 * len(np.intersect1d(own, centre, assume_unique=True)) - len(centre)
-        return {"in_core": (100 + similarity.percent) * margins >= 2 * similarity.percent * sizes}
+        slack = (100 + similarity.percent) * margins - 2 * similarity.percent * sizes
+        return {"slack": pa.array(slack, mask=sizes == 0)}
+
+    inputs = [F.expr("IF(centre IS NOT NULL, text, NULL)"), "centre"]
+    return with_computed(join_lookup(members, centres, ["home"]), inputs, measure, "slack bigint").drop("centre")
+
+
+def _with_clique_as_core(members: DataFrame) -> DataFrame:
+    """Roles in which any two sets of a core link, so that its links can be counted."""
+    return _with_roles(members, "resident AND slack >= 0")
+
+
+def _with_star_as_core(members: DataFrame, work: Workspace) -> DataFrame:
+    """Roles in which a core is merely connected, through the member with the most slack."""
+    hubs = work.stage(members.where("slack >= 0").groupBy("home").agg(F.max("slack").alias("hub_slack")))
+    return _with_roles(join_lookup(members, hubs, ["home"]), "slack + hub_slack >= 0")
+
 
-    inputs = [F.expr("IF(resident AND centre IS NOT NULL, text, NULL)"), "centre"]
-    judged = with_computed(join_lookup(members, centres, ["home"]), inputs, judge, "in_core boolean")
-    role = "CASE WHEN in_core THEN 'core' WHEN resident THEN 'fringe' ELSE 'visitor' END AS role"
-    return judged.selectExpr("home", role, "set", "size", "copies", "text")
+def _with_roles(members: DataFrame, in_core: str) -> DataFrame:
+    """Give each member its ``role`` in the home: ``core``, ``fringe`` for the other residents, or ``visitor``."""
+    role = f"CASE WHEN {in_core} THEN 'core' WHEN resident THEN 'fringe' ELSE 'visitor' END AS role"
+    return members.selectExpr("home", role, "set", "size", "copies", "text")
 
 
 def _link_cores(members: DataFrame) -> DataFrame:
