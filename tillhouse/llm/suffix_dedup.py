@@ -202,6 +202,16 @@ def _sort_chunks(batch: pa.RecordBatch, chunks: np.ndarray, length: int) -> Iter
         yield spans(examples[owners[distinct]], distinct - suffixes[owners[distinct]], 1, digests)
 
 
+def _in_several_chunks(found: DataFrame) -> DataFrame:
+    """The windows whose digest another chunk has too.
+
+    A very common window has a row in ever more chunks as the corpus grows, so its rows never meet in one task.
+    """
+    offered = found.where("digest IS NOT NULL")
+    shared = offered.groupBy("digest").count().where("count > 1")
+    return join_lookup(offered, shared.hint("shuffle_hash"), ["digest"], "semi")
+
+
 def _spans_by_document(found: DataFrame) -> DataFrame:
     """The maximal repeated ``spans`` of each document that has any."""
 
@@ -214,9 +224,7 @@ def _spans_by_document(found: DataFrame) -> DataFrame:
             keys = {name: batch[name].take(documents[:-1]) for name in KEY}
             yield keys | {"spans": as_lists(spans, run_bounds(starts >> 32))}
 
-    # A window has at most one row per chunk here, however often it occurs.
-    met = found.where("digest IS NOT NULL").withColumn("chunks", F.count("*").over(Window.partitionBy("digest")))
-    repeated = found.where("digest IS NULL").unionByName(met.where("chunks > 1").drop("chunks")).drop("digest")
+    repeated = found.where("digest IS NULL").unionByName(_in_several_chunks(found)).drop("digest")
     schema = "key_id bigint, key_check int, spans array<struct<start: int, end: int>>"
     return map_batches(repeated.repartition(*KEY).sortWithinPartitions(*KEY), merge, schema)
 
