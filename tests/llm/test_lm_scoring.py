@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.llm.corpus import ODD_TEXTS, documents, lower, numbered, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, lower, numbered, physical_plan, prose, words
 from tillhouse.llm.lattice import Lattice, Pieces
 from tillhouse.llm.lm_scoring import LanguageModel
 from tillhouse.llm.queries import in_fold, language_model_scores, read_table
+from tillhouse.operators.skew import SALT
 
 WEIGHTS = {b" ": 5.0, b"a": 4.0, b" a": 3.0, b"aa": 3.0, b"ab": 2.0, b"aba": 2.0, b" w": 6.0, "é".encode(): 1.0}
 ALL_WEIGHTS = {bytes([code]): 1.0 for code in range(256)} | WEIGHTS
@@ -69,6 +70,13 @@ def test_long_texts_and_words_repeated_rows_and_clashing_columns(spark):
     assert -math.inf < word[1] < -20_000
 
 
+def test_a_word_that_is_common_but_not_broadcast_is_looked_up_by_several_tasks(spark, as_on_a_cluster):
+    docs = documents(spark, [f"{'long' * 20} {number}" for number in range(200)])
+    scored = LanguageModel.train(docs, PIECES, steps=0).score(docs)
+    assert SALT in physical_plan(scored)
+    assert rows(scored, "n_tokens", "n_known") == [(3, 3)] * 200
+
+
 def test_empty_tables(spark):
     model = LanguageModel.train(documents(spark, []), PIECES)
     assert model.score(documents(spark, [])).isEmpty()

@@ -22,6 +22,7 @@ from tillhouse.llm.arrays import as_lists
 from tillhouse.llm.batches import Columns, bounded, byte_lengths, map_batches, slices, summed_vector, with_computed
 from tillhouse.llm.lattice import Lattice, Pieces
 from tillhouse.llm.text import Texts
+from tillhouse.operators.skew import HotKeys, spread
 from tillhouse.scratch import stage, unique_id
 from tillhouse.session import shuffle_partitions
 
@@ -102,9 +103,11 @@ class LanguageModel:
         schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {rare} array<binary>"
         scored = with_computed(docs, [text], score_batch, schema, TEXT_BYTES).drop(text)
         scored = stage(scored.withColumn(row, F.monotonically_increasing_id()))
+        # A word that is too long to broadcast, or was rare in training, may still be in most of these texts.
+        sought = scored.select(row, F.explode(rare).alias("token"))
+        sought, counts, keys = spread(sought, self.counts, HotKeys.find(sought, ["token"]))
         rest = (
-            scored.select(row, F.explode(rare).alias("token"))
-            .join(self.counts.hint("shuffle_hash"), "token")
+            sought.join(counts.hint("shuffle_hash"), keys)
             .groupBy(row)
             .agg(F.expr("(count(*) AS known, sum(log10(count + 1)) AS logs)").alias(found))
         )
