@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, physical_plan, words
 from tillhouse.llm.mixing import Recipe, cyclic_weights, mix_sources, permuted
+from tillhouse.operators.skew import SALT
 from tillhouse.session import small_frame
 
 RECIPE = Recipe(block_words=16, shard_blocks=20)
@@ -70,6 +71,13 @@ def test_every_source_meets_its_target_to_the_word(spark, as_on_a_cluster, table
     assert len({block.source for block in blocks if block.shard == 0}) > 2
 
 
+def test_the_usage_of_a_large_source_without_ids_is_spread_over_several_tasks(spark, as_on_a_cluster):
+    docs = sourced(spark, [(None, traceable(number, 4), "hot") for number in range(200)])
+    usage = mix_sources(docs, F.lit(1), RECIPE).usage()
+    assert all(re.search(rf"hashpartitioning\({key}#\d+, {SALT}", physical_plan(usage)) for key in ("name", "stream"))
+    assert rows(usage, "size", "source_size", "taken") == [(4, 800, 6)] * 200
+
+
 def test_reruns_agree_in_any_partitioning_and_use_no_python(spark, table, tmp_path):
     first = mix_sources(sourced(spark, table), F.lit(1), RECIPE)
     second = mix_sources(sourced(spark, table[::-1]).repartition(5), F.lit(1), RECIPE)

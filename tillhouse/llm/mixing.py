@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.llm.workspace import KEY, document_key
+from tillhouse.operators.skew import join_lookup
 from tillhouse.scratch import stage
 from tillhouse.session import shuffle_partitions
 
@@ -61,25 +62,21 @@ class Mix:
         """
         pieces = self.blocks.select("source", F.inline(F.arrays_zip("doc_ids", "doc_words")))
         taken = pieces.select(F.struct("source", F.col("doc_ids").alias("doc_id")).alias("name"), "doc_words")
-        named = self.sizes.withColumn("name", F.struct("source", "doc_id"))
+        named = self.sizes.withColumns({"name": F.struct("source", "doc_id"), "stream": _stream("source")})
         totals = (
             named.select("name", "size")
             .unionByName(taken, allowMissingColumns=True)
             .groupBy("name")
             .agg(F.sum("size").alias("offered"), F.sum("doc_words").alias("drawn"))
         )
-        return (
-            named.join(totals, "name")
-            .withColumn("stream", _stream("source"))
-            .join(self.targets.select(_stream("source").alias("stream"), "source_size", "target"), "stream")
-            .selectExpr(
-                "doc_id",
-                "size",
-                "source_size",
-                "target",
-                "coalesce(CAST(drawn AS decimal(19)) * size DIV nullif(offered, 0), 0) AS taken",
-                "source",
-            )
+        targets = self.targets.select(_stream("source").alias("stream"), "source_size", "target")
+        return join_lookup(join_lookup(named, totals, ["name"]), targets, ["stream"], sized_by=named).selectExpr(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            "coalesce(CAST(drawn AS decimal(19)) * size DIV nullif(offered, 0), 0) AS taken",
+            "source",
         )
 
     def write(self, path: str) -> None:
