@@ -77,28 +77,42 @@ def test_groups_match_all_pairs(spark, as_on_a_cluster, monkeypatch, width, perc
 
 @pytest.fixture
 def dealt(monkeypatch):
-    """For each join of a test, how many rows went to tiles to be compared."""
+    """For each join of a test, the texts that went to tiles to be compared."""
 
-    def count_and_join(tiles, *options):
-        counts.append(tiles.count())
+    def note_and_join(tiles, *options):
+        texts.append([text for (text,) in rows(tiles, "text")])
         return join_tiles(tiles, *options)
 
-    counts, join_tiles = [], jaccard_join._join_tiles
-    monkeypatch.setattr(jaccard_join, "_join_tiles", count_and_join)
-    return counts
+    texts, join_tiles = [], jaccard_join._join_tiles
+    monkeypatch.setattr(jaccard_join, "_join_tiles", note_and_join)
+    return texts
 
 
 def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, dealt):
     found = jaccard_groups(documents(spark, [f"{prose(1, 200)} {number}" for number in range(3_000)]))
     assert rows(found, "component_id", "n_links") == [(0, 2_999)] * 3_000
-    assert dealt == [0]
+    assert dealt == [[]]
 
 
 def test_copies_that_link_only_with_their_original_are_dropped_without_comparing_them(spark, dealt):
     # Each copy has a similarity of exactly 200 / 250 to the original, and of 200 / 300 to any other copy.
     texts = [f"{prose(0, 204)} {number} {prose(number, 49)}" for number in range(1, 3_000)] + [prose(0, 204)]
     assert rows(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,)]
-    assert dealt == [0]
+    assert dealt == [[]]
+
+
+def test_copies_too_far_from_their_original_to_link_with_any_other_are_not_compared(spark, dealt):
+    def with_own_words(number, edits):
+        found = prose(0, 154).split()
+        for place in random.Random(number).sample(range(5, 150, 5), edits):
+            found[place] = f"{number}:{place}"
+        return " ".join(found)
+
+    # An edit changes five of 150 shingles, so that three edits still link with the original and four do not.
+    texts = [with_own_words(number, number % 6) for number in range(3_000)]
+    staying = drop_near_duplicates(documents(spark, texts))
+    assert rows(staying, "doc_id") == [(number,) for number in range(3_000) if number == 0 or number % 6 > 3]
+    assert not [text for text in dealt[0] if text.count(":") > 3]
 
 
 def test_odd_ids_repeated_rows_long_texts_and_clashing_columns(spark):

@@ -3,7 +3,7 @@
 1. A table of counters over the whole corpus puts all shingles in one order, rare ones first. Two similar sets must
    then share some of their first shingles, their prefix. Equal sets are joined as one, with a number of copies.
 2. A set's home is the shingle that most other prefixes share with its own, so near copies gather in a few homes.
-   It meets another home only if its prefix overlaps with those living there.
+   It meets a home, even its own, only if its prefix overlaps with those living there early enough for a link.
 3. In a crowded home, the sets nearest to its centre are bound to link with each other. This core is linked as a star
    and its links are counted, so a large group of close copies is never compared with itself. Where only the groups
    are wanted, the core is twice as wide: it takes in every set that is bound to link with the one nearest the centre.
@@ -108,7 +108,7 @@ def _group(
     with Workspace(spark, "jaccard") as work:
         rows = work.stage(_describe(docs, similarity, levels))
         sets = work.stage(_distinct_sets(rows))
-        postings = sets.select("set", "size", F.explode("prefix").alias("shingle"))
+        postings = sets.select("set", "size", F.posexplode("prefix").alias("position", "shingle"))
         hot = HotKeys.find(postings, ["shingle"])
         places = work.stage(_places(work.stage(_shared(postings, hot)), hot, similarity.percent))
         members = work.stage(_with_texts(places, sets, docs))
@@ -195,8 +195,11 @@ def _shared(postings: DataFrame, hot: HotKeys) -> DataFrame:
 def _places(postings: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
     """``(set, size, home, resident)`` for each home in which a set may find a link.
 
-    Of two homes, the sets of the less popular one travel. A set that can link with none is left out.
+    Of two homes, the sets of the less popular one travel. A set that can link with none is left out. Two sets share no
+    more than remains from their first common shingle on (Xiao, Wang, Lin and Yu, 2008), which rules out the copies
+    that have too many shingles of their own.
     """
+    enough_remains = F.expr(f"{100 + percent} * (size - position) >= {percent} * (size + least)")
     homes = postings.groupBy("set").agg(F.max(F.struct("popularity", "shingle")).alias("own"))
     housed = postings.drop("popularity").join(homes, "set")
     offers = housed.groupBy("shingle", F.col("own").alias("other")).agg(
@@ -206,8 +209,8 @@ def _places(postings: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
         join_lookup(housed, offers, ["shingle"], "inner", hot=hot)
         .where(f"(own != other OR sets > 1) AND 100 * size >= {percent} * least AND 100 * most >= {percent} * size")
         .groupBy("set", "size", "own", "other")
-        .count()
-        .where(f"count >= {PREFIX_MATCHES} OR 100 * count >= {percent} * size")
+        .agg(F.count("*").alias("matches"), F.bool_or(enough_remains).alias("in_reach"))
+        .where(f"in_reach AND (matches >= {PREFIX_MATCHES} OR 100 * matches >= {percent} * size)")
     )
     stays = "(own.shingle AS home, true AS resident)"
     goes = "(greatest(own, other).shingle AS home, other <= own AS resident)"
