@@ -13,7 +13,9 @@ from tests.compare import rows
 from tillhouse.feeds import Feed
 from tillhouse.plans import bronze, file_checks
 from tillhouse.session import small_frame
+from tillhouse.sources.csv_lines import CsvBatch, stream_lines
 from tillhouse.sources.replay import land_files
+from tillhouse.streaming.runner import catch_up
 
 FEED = Feed("parts", "parts_raw", "part_files", ("id", "name"))
 
@@ -92,6 +94,21 @@ def test_a_large_file_is_read_in_splits_that_keep_header_and_line_numbers(wareho
     assert rows(warehouse.read(file_checks.LINE_COUNTS_TABLE), "good_lines", "bad_lines") == [(1_995, 4)]
 
 
+def test_headers_are_found_without_sorting_the_lines_even_past_a_blank_split(spark, folder, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 4_096)
+    land(folder, "late.csv", "\n" * 10_000 + "name,id\n" + "bolt,1\n" * 2_000)
+    headers, plans = [], []
+
+    def look_at(lines, batch_id):
+        batch = CsvBatch(lines)
+        headers.extend(row.header for row in batch.headers().collect())
+        plans.extend(one._jdf.queryExecution().executedPlan().toString() for one in (batch.headers(), batch.splits()))
+
+    catch_up(stream_lines(spark, {FEED: folder}), str(tmp_path / "progress"), look_at)
+    assert headers == [["name", "id"]]
+    assert not any("Sort" in plan for plan in plans)
+
+
 def test_the_largest_files_go_to_different_tasks_and_the_session_keeps_its_settings(spark, warehouse, folder):
     for number in range(32):
         land(folder, f"{number}.csv", "id,name\n" + "1,a part with a long name\n" * (20_000 if number < 4 else 1))

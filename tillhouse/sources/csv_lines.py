@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, Feed
@@ -33,6 +33,9 @@ TASKS_FOR_A_SMALL_BATCH = 64
 # One file with a wildcard character in its name makes Spark's file source read all files of its batch twice.
 NAMES_WITH_WILDCARDS = r"*[\{\}\[\]\*\?\\]*"
 
+# Beyond this many groups in a task, 128 by default, Spark gives up its hash table of objects and sorts the rows.
+HASHED_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def stream_lines(
     spark: SparkSession, landing: Mapping[Feed, str], files_per_batch: int = FILES_PER_BATCH
@@ -79,11 +82,15 @@ class CsvBatch:
         # The columns that are the same for all lines of a file.
         self._file = [name for name in lines.columns if name not in ("split_start", "line")]
         self._lines = lines.withColumn("position", F.monotonically_increasing_id())
+        # A micro-batch has a session of its own, so the caller's is not changed.
+        lines.sparkSession.conf.set(HASHED_GROUPS_SETTING, FILES_PER_BATCH)
 
     def splits(self) -> DataFrame:
         """Per split of a file: its ``lines`` and ``filled_lines``, its ``last_position`` and first filled line."""
         first = F.min(F.when(F.col("line") != "", F.struct("position", "line")))
-        return self._lines.groupBy(*self._file, "split_start").agg(
+        return _aggregate_unsorted(
+            self._lines,
+            [*self._file, "split_start"],
             F.count("*").alias("lines"),
             F.count_if(F.col("line") != "").alias("filled_lines"),
             F.max("position").alias("last_position"),
@@ -96,7 +103,7 @@ class CsvBatch:
         Given the batch's ``splits``, the files are not read again.
         """
         filled = (self._lines if splits is None else splits).where("line != ''")
-        first = filled.groupBy(*self._file).agg(F.min(F.struct("split_start", "position", "line")).alias("first"))
+        first = _aggregate_unsorted(filled, self._file, F.expr("min((split_start, position, line)) AS first"))
         return first.select(*self._file, "first.*").select(
             *self._file,
             F.col("position").alias("header_position"),
@@ -133,3 +140,13 @@ class CsvBatch:
         lines_so_far = F.sum("lines").over(Window.partitionBy(*self._file).orderBy("split_start"))
         shifts = splits.select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
         return lines.join(shifts, split).withColumn("line_no", F.expr("position + shift")).drop("shift")
+
+
+def _aggregate_unsorted(lines: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys``, which include a file's own columns, holding one row per group and not all its lines.
+
+    For an aggregate that keeps text, Spark sorts every input row first, unless another aggregate gathers a set. So
+    ``written_at``, of which a file has just one, is gathered and not grouped by.
+    """
+    written_at = F.collect_set("written_at")[0].alias("written_at")
+    return lines.groupBy(*(key for key in keys if key != "written_at")).agg(written_at, *aggregates)
