@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql, data_files, rows
 from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
 from tillhouse.operators.history import START
 from tillhouse.plans import silver, star
-from tillhouse.plans.customer_history import change_events
+from tillhouse.plans.customer_history import StoredHistory, change_events
 from tillhouse.queries.history import SALES_STAR_FACTS_SQL, sales_star_load
 from tillhouse.sources.replay import deliver_records
 
@@ -44,6 +44,26 @@ def test_late_changes_repoint_only_the_facts_that_they_concern(spark, warehouse)
         loaded.check_keys()
 
 
+def test_a_load_writes_only_its_own_customers_until_history_is_redacted(spark, warehouse):
+    def load(load_id, *changes):
+        orders = silver.clean_orders(raw(spark, ORDERS, {"customer_id": "C3", "order_date": "2025-12-01"}))
+        star.SalesStar(warehouse).load(orders, change_events(raw(spark, CHANGES, *changes)), load_id)
+        return warehouse.read(star.CUSTOMER_VERSIONS_TABLE)
+
+    load(0, *({"customer_id": f"C{number}"} for number in range(1, 101)))
+    # The first delete takes the place of its customer's only version, and the second ends one.
+    delete = {"operation": "DELETE"}
+    versions = load(1, delete, delete | {"customer_id": "C2", "cdc_timestamp": "2025-11-01"})
+    assert rows(versions, "customer_id") == [(None,), *sorted((f"C{number}",) for number in range(2, 101))]
+    assert warehouse.read(star.CUSTOMER_LAYERS_TABLE).count() == 101 + 3
+
+    StoredHistory(warehouse).redact_deleted()
+    versions = load(2)
+    assert rows(versions.where("email IS NULL"), "customer_id") == [(None,), ("C2",)]
+    buyer = rows(versions.where("customer_id = 'C3'"), "customer_key")
+    assert rows(warehouse.read(star.FACTS_TABLE), "customer_key") == buyer * 3
+
+
 @pytest.mark.parametrize("any_data", ["odd", "empty"], indirect=True)
 def test_the_facts_match_sql_and_keys_are_one_to_one(spark, any_data):
     facts = sales_star_load(spark, any_data)

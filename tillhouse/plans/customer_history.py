@@ -40,6 +40,7 @@ EVENT_TYPES = {
     START: "timestamp_ntz",
 }
 EVENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EVENT_TYPES.items())
+TIMELINE_SCHEMA = f"{EVENT_SCHEMA}, {END} timestamp_ntz"
 
 EVENT_RULES = (
     Rule("customer_id_is_not_null", "customer_id IS NOT NULL", Action.DROP),
@@ -104,8 +105,8 @@ class StoredHistory:
     def __init__(self, warehouse: Warehouse, as_table: bool = False) -> None:
         self.warehouse = warehouse
         self.table = warehouse.table(TIMELINE_TABLE)
-        schema, comment = f"{EVENT_SCHEMA}, {END} timestamp_ntz", "Every winning customer event, deletes included"
-        self._timeline = KeyedTable.open(self.table, schema, comment, CUSTOMER_CHANGES.keys)
+        comment = "Every winning customer event, deletes included"
+        self._timeline = KeyedTable.open(self.table, TIMELINE_SCHEMA, comment, CUSTOMER_CHANGES.keys)
         if as_table and not self._is_table:
             self.table.set_properties(is_table=True)
         if not self._is_table:
@@ -116,8 +117,17 @@ class StoredHistory:
         """Text that changes whenever the history does."""
         return self._timeline.state
 
+    @property
+    def edition(self) -> str:
+        """Text that changes whenever the history is written anew in full, as by a repair or a redaction."""
+        return f"{self.table.origin} from layer {min(self._timeline.layers, default=None)}"
+
+    def timeline(self) -> DataFrame:
+        """The versions together with the deletes."""
+        return self._timeline.read()
+
     def read(self) -> History:
-        self._publish()
+        self.publish()
         return History(self.warehouse.read(HISTORY_TABLE), CUSTOMER_CHANGES.keys)
 
     def versions_of(self, customer_id: str) -> DataFrame:
@@ -164,7 +174,7 @@ class StoredHistory:
             self.merge(events)
 
         flow.catch_up(self.warehouse.spark.readStream.table(view), store)
-        self._publish()
+        self.publish()
 
     def redact_deleted(self) -> None:
         """Blank the name and email of every customer whose last event is a delete, and mark them ``redacted``.
@@ -179,24 +189,24 @@ class StoredHistory:
         if not due.isEmpty():
             self._timeline.replace(_blank(stored, due), has_unredacted_files=True)
         if self.table.properties.get("has_unredacted_files"):
-            self._publish()
+            self.publish()
             for table in (self.table, self.warehouse.table(HISTORY_TABLE)):
                 if table.exists and not table.release_replaced_rows():
                     # A table has two folders that take turns, so a second rewrite redacts the other one as well.
                     table.rewrite(table.read())
             self.table.set_properties(has_unredacted_files=False)
 
-    @property
-    def _is_table(self) -> bool:
-        return self.table.properties.get("is_table", False)
-
-    def _publish(self) -> None:
+    def publish(self) -> None:
         """Bring the history's own table up to date, if it has one."""
         if self._is_table and self.warehouse.table(HISTORY_TABLE).properties.get("copy_of") != self.state:
             self.table.conceal(HISTORY_TABLE)
             versions = self._timeline.read().where(CUSTOMER_CHANGES.is_upsert)
             self.warehouse.table(HISTORY_TABLE).replace(versions, HISTORY_COMMENT, copy_of=self.state)
 
+    @property
+    def _is_table(self) -> bool:
+        return self.table.properties.get("is_table", False)
+
     def _settle(self, events: DataFrame, known: DataFrame) -> DataFrame:
         """The timeline of some events. Whoever is redacted in the ``known`` rows, and still gone, stays so."""
         if "redacted" not in self.table.columns:

@@ -10,8 +10,9 @@ from tillhouse.operators.history import START, History
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.merge import KeyedTable, touched_by
 from tillhouse.operators.skew import join_lookup
-from tillhouse.plans.customer_history import CUSTOMER_CHANGES, StoredHistory, customer_events, usable
+from tillhouse.plans.customer_history import CUSTOMER_CHANGES, TIMELINE_SCHEMA, StoredHistory, customer_events, usable
 from tillhouse.plans.silver import clean_customers, clean_orders, valid_orders
+from tillhouse.scratch import stage
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.runner import Flow
@@ -20,6 +21,7 @@ FACTS_TABLE = "gold.fact_orders"
 FACT_LAYERS_TABLE = "gold.fact_orders_layers"
 PRODUCTS_TABLE = "gold.dim_product"
 CUSTOMER_VERSIONS_TABLE = "gold.dim_customer_version"
+CUSTOMER_LAYERS_TABLE = "gold.dim_customer_version_layers"
 CUSTOMER_KEYS_TABLE = "gold.customer_version_keys"
 
 # The member of either dimension that a fact points to if it has no other.
@@ -41,11 +43,14 @@ class SalesStar:
         comment = "Valid orders, each with the keys of its product and of its customer's version on the order date"
         self._facts = KeyedTable.open(warehouse.table(FACT_LAYERS_TABLE), FACT_SCHEMA, comment, ["load_id", "row_no"])
         self._facts.table.expose(FACTS_TABLE, "true", comment)
+        schema, comment = f"{TIMELINE_SCHEMA}, customer_key bigint", "Every version of every customer"
+        self._versions = KeyedTable.open(warehouse.table(CUSTOMER_LAYERS_TABLE), schema, comment, CUSTOMER_CHANGES.keys)
+        self._versions.table.expose(CUSTOMER_VERSIONS_TABLE, "customer_key IS NOT NULL", comment)
 
     def load(self, orders: DataFrame, events: DataFrame, load_id: int) -> None:
         """Take in new typed orders and customer events. Load ids must ascend, and a load that is repeated is ignored.
 
-        Of the stored facts, only those whose version the events replace or end are written again.
+        Only the customers that have events are written again, and the facts whose version those replace or end.
         """
         if self._facts.has_merged(load_id):
             return
@@ -56,7 +61,9 @@ class SalesStar:
         )
         new = join_lookup(new.drop("product_key"), products, ["product_id"]).fillna(UNKNOWN_KEY, "product_key")
         at_risk = touched_by(self._facts.read(), usable(events), CUSTOMER_CHANGES.keys)
-        pointed = versions.attach_to(union_all([new, at_risk]), "order_date", ["customer_key"])
+        concerned = union_all(rows.select("customer_id") for rows in (new, events)).distinct()
+        history = History(touched_by(versions, concerned, CUSTOMER_CHANGES.keys), CUSTOMER_CHANGES.keys)
+        pointed = history.attach_to(union_all([new, at_risk]), "order_date", ["customer_key"])
         key = F.coalesce("then.customer_key", F.lit(UNKNOWN_KEY))
         moved = {"customer_key": key, "repointed_by": F.when(F.isnotnull("customer_key"), load_id)}
         self._facts.put(pointed.where(~key.eqNullSafe(F.col("customer_key"))).withColumns(moved), load_id)
@@ -86,16 +93,29 @@ class SalesStar:
         table.ensure(f"product_id string, product_key bigint, {BATCH} bigint", "Every product ordered", [BATCH])
         return _give_keys(table, facts.select("product_id").dropna().distinct(), "product_key")
 
-    def _extend_customers(self, events: DataFrame) -> History:
-        history, table = StoredHistory(self.warehouse), self.warehouse.table(CUSTOMER_KEYS_TABLE)
+    def _extend_customers(self, events: DataFrame) -> DataFrame:
+        """Merge events into history and the dimension, and return all versions with their keys."""
+        history = StoredHistory(self.warehouse)
         history.merge(events)
-        versions, identity = history.read().versions, ["customer_id", START]
+        history.publish()
+        if self._versions.table.properties.get("edition") == history.edition:
+            touched = touched_by(history.timeline(), usable(events), CUSTOMER_CHANGES.keys)
+            self._versions.put(self._with_version_keys(stage(touched)))
+        else:
+            unknown = small_frame(self.warehouse.spark, [(UNKNOWN_KEY,)], "customer_key bigint")
+            members = union_all([self._with_version_keys(history.timeline()), unknown])
+            self._versions.replace(members, edition=history.edition)
+            self._versions.table.release_replaced_rows()
+        return self._versions.read().where(F.col("customer_key") != UNKNOWN_KEY)
+
+    def _with_version_keys(self, timeline: DataFrame) -> DataFrame:
+        """Deletes get no key. They stay, so that a customer who has lost all versions still hides the stored ones."""
+        table, identity = self.warehouse.table(CUSTOMER_KEYS_TABLE), ["customer_id", START]
         schema = f"customer_id string, {START} timestamp_ntz, customer_key bigint, {BATCH} bigint"
         table.ensure(schema, "The key of every customer version that there ever was", [BATCH])
+        versions = timeline.where(CUSTOMER_CHANGES.is_upsert)
         keys = _give_keys(table, versions.select(identity), "customer_key")
-        members = union_all([versions.join(keys, identity), keys.where(F.col("customer_key") == UNKNOWN_KEY)])
-        dimension = self.warehouse.table(CUSTOMER_VERSIONS_TABLE).replace(members, "Every version of every customer")
-        return History(dimension.read().where(F.col("customer_key") != UNKNOWN_KEY), CUSTOMER_CHANGES.keys)
+        return union_all([versions.join(keys, identity), timeline.where(CUSTOMER_CHANGES.deletes)])
 
 
 def update_sales_star(orders: Table, customers: Table, changes: Table) -> DataFrame:
@@ -107,7 +127,7 @@ def update_sales_star(orders: Table, customers: Table, changes: Table) -> DataFr
 def _give_keys(table: Table, members: DataFrame, key: str) -> DataFrame:
     """Add the distinct ``members`` that a table of keys lacks, above all its keys and with gaps, and return it."""
     greatest = table.read().agg(F.max(key)).first()[0]
-    new = members.join(table.read(), members.columns, "anti")
+    new = members.join(touched_by(table.read(), members, members.columns), members.columns, "anti")
     new = new.withColumn(key, (greatest or UNKNOWN_KEY) + 1 + F.monotonically_increasing_id())
     if greatest is None:
         new = union_all([new, small_frame(table.spark, [(UNKNOWN_KEY,)], f"{key} bigint")])
