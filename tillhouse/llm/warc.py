@@ -11,6 +11,7 @@ import gzip
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -65,6 +66,9 @@ SEGMENT_COLUMNS = dict.fromkeys(FIELD_COLUMNS, "string") | {
 # About the memory that a record takes besides its block.
 ROW_BYTES = 1_024
 
+# A rename mostly waits for the file system, and on an object store for a copy.
+RENAMES_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -108,8 +112,9 @@ def write_archives(pages: DataFrame, path: str, layout: Layout = Layout(), captu
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", layout.file_records)
     writer.text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.glob("part-*.txt"):
-        folder.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+    written = folder.glob("part-*.txt")
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.move, written, [f"{name.removesuffix('.txt')}.warc.gz" for name in written]))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
