@@ -88,6 +88,39 @@ def test_a_withdrawn_change_frees_the_event_that_it_beat_and_never_returns(spark
     assert bronze.ingest(warehouse, CHANGES, landing[CHANGES]) == 1
 
 
+def test_a_withdrawal_writes_only_the_batches_of_its_files_and_outlasts_a_stop(spark, warehouse, landing, monkeypatch):
+    def withdraw(*names):
+        return withdraw_files(warehouse, ORDERS, small_frame(spark, [(f"{n}.csv",) for n in names], "file_name string"))
+
+    def other_batches():
+        return data_files(warehouse.folder.uri, "orders*/*/*/_batch=[0346]/*.parquet")
+
+    for names in ([], ["a", "b"], ["c"], ["d"], ["e"], ["f"], ["g"]):
+        for name in names:
+            deliver(landing, ORDERS, name, {"order_id": name}, {"quantity": "0"})
+        bronze.ingest(warehouse, ORDERS, landing[ORDERS])
+    job.run(landing, warehouse, RUN_DATE)
+    before = other_batches()
+    assert withdraw("f") == 2
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "replace_batches", lambda *_: interrupt())
+        withdraw("a", "c")
+    with pytest.raises(RuntimeError, match="interrupted"):
+        compact(warehouse.table(ORDERS.bronze_table))
+
+    warehouse = reopen(warehouse)
+    job.run(landing, warehouse, RUN_DATE)
+    assert len(before) == 8 and other_batches() == before
+    assert rows(warehouse.read(silver.ORDERS_TABLE), "order_id") == [("O1",), ("b",), ("d",), ("e",), ("g",)]
+    assert rows(warehouse.read(gold.DAILY_REVENUE_TABLE), "order_count") == [(5,)]
+
+    compact(warehouse.table(ORDERS.bronze_table))
+    assert withdraw("a", "d") == 2
+    deliver(landing, ORDERS, "h", {"order_id": "h"})
+    job.run(landing, warehouse, RUN_DATE)
+    assert rows(warehouse.read(silver.ORDERS_TABLE), "order_id") == [("O1",), ("b",), ("e",), ("g",), ("h",)]
+
+
 def test_a_table_that_sql_drops_stays_dropped_until_the_next_run(spark, warehouse, landing):
     job.run(landing, warehouse, RUN_DATE, history_as_table=True)
     others = data_files(warehouse.folder.uri) - data_files(f"{warehouse.folder.uri}/silver/customers")

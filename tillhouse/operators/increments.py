@@ -1,12 +1,13 @@
 """Keep derived tables up to date with a table that only gains batches, reading each batch once.
 
 A derived table notes what it was made from and the last batch that it took in. If its source has been rebuilt
-or its recipe has changed since, it is made anew from all batches.
+or has lost rows, or its recipe has changed since, it is made anew from all batches. A table that is derived row by row
+can instead ``revise`` just the batches that lost rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,23 @@ def _lineage(table: Table) -> list[str]:
     return table.properties.get("made_from", [table.origin])
 
 
+def revise(source: Table, derived: Table, recipe: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Derive once more the batches of ``source`` that have lost rows since ``derived`` was made. Safe to repeat."""
+    origin, *steps = derived.properties.get("made_from", [None])
+    if steps == [recipe] and (batch_ids := source.properties.get("revised_since", {}).get(origin)):
+        last = derived.last_batch()
+        if stored := [batch_id for batch_id in batch_ids if batch_id <= last]:
+            derived.replace_batches(derive(source.batches()), stored)
+        derived.set_properties(made_from=[source.origin, recipe])
+
+
+def next_revision(source: Table, batch_ids: set[int]) -> dict[str, object]:
+    """The properties that tell derived tables, however far behind, that these batches have lost rows."""
+    earlier = {**source.properties.get("revised_since", {}), source.origin: []}
+    revised = {origin: sorted(batch_ids.union(others)) for origin, others in earlier.items()}
+    return {"revision": source.revision + 1, "revised_since": revised}
+
+
 class Backlog:
     """The sealed batches of ``source`` that ``derived`` lacks. ``recipe`` is any text that says how it is derived."""
 

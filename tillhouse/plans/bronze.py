@@ -63,6 +63,7 @@ def ingest(
         [BATCH],
         declared=list(feed.columns),
     )
+    finish_withdrawal(table)
     evolve, added = evolve or types_of is not None, []
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -102,6 +103,15 @@ def without_withdrawn(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> Data
     return join_lookup(rows.withColumn("_file_name", name), names, ["_file_name"], "anti").drop("_file_name")
 
 
+def finish_withdrawal(table: Table) -> None:
+    """Replace batches by the finished copy that a withdrawal has made of them, which outlasts a stop in their swap."""
+    if draft := table.properties.get("draft"):
+        table.replace_batches(table.spark.read.schema(table.read().schema).parquet(draft["folder"]), draft["batches"])
+        table.set_properties(draft=None)
+        if own := table.warehouse.folder.find_own(draft["folder"]):
+            own.remove()
+
+
 def header_log(warehouse: Warehouse, feed: Feed) -> Table:
     """Which file named which column, kept for a feed that is ingested with ``evolve``."""
     schema = f"{SOURCE_FILE} string, column_name string, {BATCH} bigint"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, LANDED_AT, ORDERS, Feed
 from tillhouse.functions.parsing import to_date, to_flag, to_price, to_quantity, with_text_columns
-from tillhouse.operators.increments import Backlog, state_of
+from tillhouse.operators.increments import Backlog, revise, state_of
 from tillhouse.operators.quality import (
     Action,
     Rule,
@@ -113,16 +113,21 @@ def publish_orders(warehouse: Warehouse, raw: DataFrame, legacy: bool = False) -
 def extend_orders(warehouse: Warehouse, bronze: Table, legacy: bool = False) -> Table:
     """Bring silver orders up to date with an ingested bronze table, typing only the batches that are new.
 
-    Bronze only grows and orders are cleaned row by row, so this gives the rows of ``publish_orders``. Silver
-    is rebuilt in full when it was made from another bronze table or under other rules.
+    Orders are cleaned row by row, so this gives the rows of ``publish_orders``. Batches that lost rows to a withdrawal
+    are typed again. Silver is rebuilt in full when it was made from another bronze table or under other rules.
     """
+
+    def typed(records: DataFrame) -> DataFrame:
+        raw = with_text_columns(records, ORDERS.columns)
+        return clean_orders(raw).select(*ORDER_COLUMNS, *added_columns(raw, ORDERS), BATCH)
+
     table = warehouse.table(ORDERS_TABLE)
     rules = warn_only(ORDER_RULES) if legacy else ORDER_RULES
-    if backlog := Backlog(bronze, table, keep_condition(rules)):
-        raw = with_text_columns(backlog.rows(), ORDERS.columns)
-        orders = clean_orders(raw).select(*ORDER_COLUMNS, *added_columns(raw, ORDERS), BATCH)
+    is_kept = keep_condition(rules)
+    revise(bronze, table, is_kept, lambda records: typed(records).where(is_kept))
+    if backlog := Backlog(bronze, table, is_kept):
         is_retry = not backlog.starts_anew and table.last_batch() > table.sealed_batch
-        counts = write_checked(orders, rules, lambda kept: backlog.extend(kept, ORDERS_COMMENT))
+        counts = write_checked(typed(backlog.rows()), rules, lambda kept: backlog.extend(kept, ORDERS_COMMENT))
         # The counts are logged before the batches are sealed, so a stop between the two cannot lose them.
         if not (is_retry and _is_logged(warehouse, state_of(bronze))):
             log_rule_counts(warehouse, "orders", counts, state_of(bronze))

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.plans.bronze import withdrawn_files, without_withdrawn
-from tillhouse.scratch import stage
+from tillhouse.operators.increments import next_revision
+from tillhouse.plans.bronze import finish_withdrawal, withdrawn_files, without_withdrawn
+from tillhouse.scratch import stage, unique_id
 from tillhouse.sources.csv_lines import SOURCE_FILE
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BATCH, FIRST_BATCH, Table, Warehouse
 
 
 def withdraw_files(warehouse: Warehouse, feed: Feed, files: DataFrame) -> int:
     """Take the records of some landed files, given by ``file_name``, out of bronze, and return how many went.
 
-    The files may stay where they landed: they are remembered, and no run ingests them again. The next run finds that
-    bronze has lost rows, and makes silver, history and gold anew from what is left. Repeating a withdrawal changes
-    nothing, and one that stopped is completed by repeating it.
+    The files may stay where they landed: they are remembered, and no run ingests them again. Only the batches that
+    held them are written again, here and by the next run in silver orders. That run adds up the totals anew, and makes
+    history anew if it has lost events. Repeating a withdrawal changes nothing, and completes one that stopped.
     """
     known = withdrawn_files(warehouse, feed).ensure("file_name string", f"Files of the {feed.name} feed that are void")
     new = stage(files.select("file_name").dropna().subtract(known.read()))
@@ -26,9 +27,27 @@ def withdraw_files(warehouse: Warehouse, feed: Feed, files: DataFrame) -> int:
     table = warehouse.table(feed.bronze_table)
     if not table.exists:
         return 0
-    per_file = stage(table.read().groupBy(SOURCE_FILE).count())
-    removed = per_file.subtract(without_withdrawn(warehouse, feed, per_file)).agg(F.sum("count")).first()[0] or 0
-    if removed:
-        table.rewrite(without_withdrawn(warehouse, feed, table.read()), revision=table.revision + 1)
-        table.release_replaced_rows()
-    return removed
+    finish_withdrawal(table)
+    came_in = F.coalesce(*(name for name in (FIRST_BATCH, BATCH) if name in table.columns)).alias("came_in")
+    per_file = stage(table.read().groupBy(BATCH, came_in, SOURCE_FILE).count())
+    void = per_file.subtract(without_withdrawn(warehouse, feed, per_file))
+    losses = void.groupBy(BATCH, "came_in").agg(F.sum("count").alias("records")).collect()
+    if losses:
+        revision = next_revision(table, {loss.came_in for loss in losses})
+        _store(table, without_withdrawn(warehouse, feed, table.read()), {loss[BATCH] for loss in losses}, revision)
+    return sum(loss.records for loss in losses)
+
+
+def _store(table: Table, remaining: DataFrame, batch_ids: set[int], revision: dict[str, object]) -> None:
+    """Store the ``remaining`` rows, which differ from the table's only in some batches."""
+    folder = table.warehouse.folder
+    changed_bytes = sum(folder.size(f"{table.location}/{BATCH}={batch_id}") for batch_id in batch_ids)
+    # Replacing batches writes them twice, so from half of the table on it is cheaper to write all of it once.
+    if 2 * changed_bytes >= folder.size(table.location):
+        table.rewrite(remaining, **revision).release_replaced_rows()
+        return
+    draft = table.progress_folder(f"withdrawal-{unique_id()}")
+    folder.make_own(draft)
+    remaining.where(F.col(BATCH).isin(batch_ids)).write.parquet(draft, mode="append")
+    table.set_properties(draft={"folder": draft, "batches": sorted(batch_ids)}, **revision)
+    finish_withdrawal(table)

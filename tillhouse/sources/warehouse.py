@@ -195,7 +195,7 @@ class Table:
         return self._past(self.spark.readStream.options(maxFileAge="36500d", **options).table(self.name), after)
 
     def require_sealed(self) -> None:
-        if self.last_batch() > self.sealed_batch:
+        if self.last_batch() > self.sealed_batch or self.properties.get("draft"):
             raise RuntimeError(f"The last load of {self.name} was interrupted. Run it again first.")
 
     def partitions(self) -> list[str]:
@@ -274,6 +274,14 @@ class Table:
         """Replace the partitions that ``rows`` fall into and no others. ``rows`` may read this table."""
         self._insert(rows, overwrite=True)
 
+    def replace_batches(self, rows: DataFrame, batch_ids: Sequence[int]) -> None:
+        """Replace some batches by those of ``rows``, which come from elsewhere. One that they lack is left empty."""
+        rows = rows.where(F.col(BATCH).isin(*batch_ids))
+        self.replace_partitions(rows)
+        nothing = self.conform(rows).drop(BATCH).limit(0)
+        for emptied in set(batch_ids) - {batch_id for (batch_id,) in rows.select(BATCH).distinct().collect()}:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({BATCH} = {emptied}) TABLE {{rows}}", rows=nothing)
+
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Widen the table by the names and types that it lacks. Stored rows are null in them."""
         current = self._definition
