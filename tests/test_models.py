@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tests.builders import raw
 from tests.compare import assert_matches_sql, duck, rows
 from tillhouse.feeds import CHANGES, CUSTOMERS, ORDERS
+from tillhouse.models import customer_matching
 from tillhouse.models.customer_matching import match_customers
 from tillhouse.models.evaluation import METRICS_TABLE
+from tillhouse.models.linear import LinearModel
 from tillhouse.models.next_quarter import predict_repurchase, predict_spend
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.return_risk import predict_returns
@@ -203,6 +205,53 @@ def test_a_name_and_address_match_however_many_strangers_use_the_mailbox(spark,
     assert rows(matched.where("account_count > 1"), "customer_id", "master_id") == [("C0", "C0"), ("C1", "C0")]
 
 
+def test_a_typo_is_matched_however_many_namesakes_and_strangers_sort_between(spark, warehouse):
+    people = [("Ann Lee", box) for box in ("annlee7", "annlea7", "annlee1", "annlee2", "annlee3", "annlee4")]
+    people += [(f"{given} Ito", f"{given}7") for given in ("bob", "eric", "david", "todd")]
+    records = (dict(customer_id=box, customer_name=name, email=f"{box}@mail.example") for name, box in people)
+    matched = match_customers(warehouse, raw(spark, CUSTOMERS, *records)).where("account_count > 1")
+    assert rows(matched, "customer_id", "master_id") == [("annlea7", "annlea7"), ("annlee7", "annlea7")]
+
+
+@pytest.mark.parametrize(
+    "learned",
+    [
+        {},
+        {"same_city": 3.5, "other_number": 2.5},
+        {"other_mailbox": 2.5, "same_given_name": 4.2},
+        {"same_email": -3.0, "same_mailbox": -3.0, "close_mailbox": 1.0, "email_sharers": 1.0},
+    ],
+)
+def test_matching_links_the_same_accounts_as_scoring_all_pairs(spark, as_on_a_cluster, learned):
+    def slips(text: str) -> str:
+        for _ in range(chance.choice([0, 0, 1, 2])):
+            place = chance.randrange(len(text))
+            text = text[:place] + chance.choice(["", "ж", "7", text[place] * 2]) + text[place + 1 :]
+        return text
+
+    def groups(edges) -> set[frozenset]:
+        group_of = {}
+        for ends in edges.collect():
+            joined = frozenset().union(*(group_of.get(end, {end}) for end in ends))
+            group_of |= dict.fromkeys(joined, joined)
+        return set(group_of.values())
+
+    chance, records = random.Random(2), []
+    for person in range(50):
+        given, family = ("".join(chance.choices("abdeiklnor", k=chance.choice([2, 3, 5, 14]))) for _ in range(2))
+        for _ in range(8):
+            email = f"{slips(given + family)}@{chance.choice('ab')}.example"
+            details = dict(customer_name=slips(f"{given} {family}"), email=email, city=chance.choice("XY"))
+            known = {name: value for name, value in details.items() if chance.random() > 0.1}
+            records.append(dict(customer_id=f"C{person}-{chance.randrange(12)}", **known))
+    model = LinearModel(customer_matching.PRIOR.intercept, customer_matching.PRIOR_WEIGHTS | learned)
+    profiles = customer_matching._profiles(raw(spark, CUSTOMERS, *records))
+    accounts = profiles.select("customer_id", F.struct(*customer_matching.COMPARED).alias("profile"))
+    every_pair = accounts.toDF("a_id", "a").crossJoin(accounts.toDF("b_id", "b")).where("a_id < b_id")
+    expected = groups(customer_matching._compare(every_pair).where(model.score > 0).select("a_id", "b_id"))
+    assert expected and groups(customer_matching._links(accounts, model)) == expected
+
+
 def test_reviews_teach_that_households_share_an_address(spark, warehouse):
     names = ("Mara", "Marc")
     homes = [f"{a}{b}{a}{b}{a}{b}" for a in ("ka", "lo", "mi", "su", "te") for b in ("bru", "dax", "fen", "gol")]

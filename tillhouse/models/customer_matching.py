@@ -2,10 +2,10 @@
 
 Accounts that agree in their plain id, or in name and address, are always one person. All other evidence is weighed:
 
-1. The profiles are sorted in several orders, and each is compared with its next few neighbours. A typo spoils only some
-   of the orders, and a common name or address makes no more pairs than a rare one.
-2. A pair is described by how its names and emails agree, by edit distance, and by how many accounts use that email.
-3. A logistic model scores the description. It starts from ``PRIOR_WEIGHTS`` and learns from clerks' reviews, if any.
+1. A pair is described by how its names and emails agree, by edit distance, and by how many accounts use that email.
+2. A logistic model scores the description. It starts from ``PRIOR_WEIGHTS`` and learns from clerks' reviews, if any.
+3. Profiles are joined on a key for each kind of agreement that the learned weights can accept. The masters are the same
+   as if all pairs had been scored.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT
@@ -23,8 +23,8 @@ from tillhouse.models.evaluation import record_metrics
 from tillhouse.models.linear import LinearModel
 from tillhouse.operators.components import link_by_shared, with_clusters
 from tillhouse.operators.keyed import greatest_per_key, union_all
-from tillhouse.operators.ranking import with_running_total
 from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.spelling import close_spellings, is_close
 from tillhouse.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
@@ -35,28 +35,34 @@ REVIEWS_TABLE = "ml.customer_pair_reviews"
 # Profiles that are equal in one of these are one person, whatever others use.
 SURE_FORMS = ("upper(trim(customer_id))", "name || '|' || address")
 
-# The orders in which profiles meet, and with how many following ones each is compared.
-ORDERS = (
-    "name || '|' || coalesce(letters, '')",
-    "reverse(name) || '|' || coalesce(letters, '')",
-    "letters || '|' || coalesce(name, '')",
-    "reverse(mailbox) || '|' || coalesce(name, '')",
-)
-NEIGHBOURS = 4
+# All that the model sees of a profile.
+COMPARED = ("name", "mailbox", "letters", "digits", "city", "letters_users", "mailbox_users")
 
 # How the profiles ``a`` and ``b`` agree. Namesakes number their mailboxes, so another number is no typo.
-NAME_AGREEMENT = """CASE
+NAME_AGREEMENT = f"""CASE
     WHEN a.name = b.name THEN 'same_name'
-    WHEN levenshtein(a.name, b.name, 2) BETWEEN 1 AND least(length(a.name), length(b.name)) DIV 5 THEN 'close_name'
+    WHEN {is_close("a.name", "b.name")} THEN 'close_name'
     WHEN substring_index(a.name, ' ', 1) = substring_index(b.name, ' ', 1) THEN 'same_given_name'
     WHEN a.name != b.name THEN 'other_name' END"""
-EMAIL_AGREEMENT = """CASE
+EMAIL_AGREEMENT = f"""CASE
     WHEN a.letters = b.letters THEN 'same_email'
     WHEN a.mailbox = b.mailbox THEN 'same_mailbox'
-    WHEN levenshtein(a.mailbox, b.mailbox, 2) BETWEEN 1 AND least(length(a.mailbox), length(b.mailbox)) DIV 5
-        THEN IF(a.digits = b.digits, 'close_mailbox', 'other_number')
+    WHEN {is_close("a.mailbox", "b.mailbox")} THEN IF(a.digits = b.digits, 'close_mailbox', 'other_number')
     WHEN a.mailbox != b.mailbox THEN 'other_mailbox' END"""
 
+# For each kind of agreement, what is equal in both profiles, and what is closely spelled.
+NAME_KEYS = {
+    "same_name": ("name", "''"),
+    "close_name": ("''", "name"),
+    "same_given_name": ("substring_index(name, ' ', 1)", "''"),
+}
+EMAIL_KEYS = {
+    "same_email": ("letters", "''"),
+    "same_mailbox": ("mailbox", "''"),
+    "close_mailbox": ("digits", "mailbox"),
+    "other_number": ("''", "mailbox"),
+}
+
 # What each finding adds to the log-odds of one person before anything is learned. ``email_sharers`` is the logarithm of
 # how many other accounts use the email, and takes back what a placeholder seemed to prove.
 PRIOR_WEIGHTS = {
@@ -75,6 +81,9 @@ PRIOR_WEIGHTS = {
 PRIOR = LinearModel(-7.0, PRIOR_WEIGHTS)
 FITTING_STEPS = 2_000
 
+# A bound on a score adds the weights in another order than the score does, and may round differently.
+ROUNDING = 1e-9
+
 
 def match_customers(
     warehouse: Warehouse, records: DataFrame, reviews: DataFrame | None = None, cutoff: date = date.max
@@ -88,13 +97,14 @@ def match_customers(
     """
     records = records.where("customer_id IS NOT NULL")
     profiles = _profiles(records)
-    pairs, model = stage(_compare(_neighbours(profiles))), PRIOR
+    accounts, model = profiles.select("customer_id", F.struct(*COMPARED).alias("profile")), PRIOR
     if reviews is not None:
-        model = _fit(pairs, _verdicts(reviews.where(F.col(LANDED_AT) < instant(cutoff))))
+        verdicts = _verdicts(reviews.where(F.col(LANDED_AT) < instant(cutoff)))
+        model = _fit(_compare(_reviewed(accounts, verdicts)), verdicts)
     model.save(warehouse.table(WEIGHTS_TABLE), "What each kind of agreement adds to the log-odds of one person")
     forms = profiles.select("customer_id", F.posexplode(F.array(*map(F.expr, SURE_FORMS))).alias("form", "value"))
     sure = link_by_shared(forms.dropna(), "customer_id", ["form", "value"])
-    masters = _master_records(records, union_all([sure, pairs.where(model.score > 0).select("a", "b")]))
+    masters = _master_records(records, union_all([sure, _links(accounts, model)]))
     masters = warehouse.table(MASTERS_TABLE).replace(masters, "The master record of every customer id").read()
     if reviews is not None:
         _measure(warehouse, masters, _verdicts(reviews.where(F.col(LANDED_AT) >= instant(cutoff))))
@@ -119,33 +129,91 @@ def _profiles(records: DataFrame) -> DataFrame:
     return stage(counted)
 
 
-def _neighbours(profiles: DataFrame) -> DataFrame:
-    """Profiles ``a`` and ``b`` of two accounts that lie close in one of the ``ORDERS``."""
-    keys = F.posexplode(F.array(*map(F.expr, ORDERS))).alias("sorting", "key")
-    entries = profiles.select(F.struct("*").alias("profile"), keys).where("key IS NOT NULL")
-    placed = with_running_total(entries, [F.col(name) for name in ("sorting", "key", "profile")], "sorting")
-    following = placed.selectExpr("profile AS a", f"explode(sequence(place + 1, place + {NEIGHBOURS})) AS place")
-    return following.join(placed.selectExpr("profile AS b", "place"), "place").where("a.customer_id != b.customer_id")
+def _reviewed(accounts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All profiles ``a`` and ``b`` of two accounts that were reviewed together."""
+    pairs = verdicts.where("a != b").selectExpr("a AS a_id", "b AS b_id").distinct()
+    for side in ("a", "b"):
+        pairs = join_lookup(pairs, accounts.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
+    return pairs
+
+
+def _links(accounts: DataFrame, model: LinearModel) -> DataFrame:
+    """Edges ``(a, b)`` that connect the same accounts as all pairs that the model accepts.
+
+    Equal profiles are scored once. If one matches any profile, be it itself, all its accounts are linked as a star.
+    """
+    ids = F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
+    pairs = _compare(_candidates(accounts.groupBy("profile").agg(*ids), model))
+    accepted = stage(pairs.where(model.score > 0).select("a", "a_id", "b", "b_id"))
+    centres = accepted.select("a", "a_id").union(accepted.select("b", "b_id")).toDF("profile", "b").distinct()
+    stars = join_lookup(accounts, centres, ["profile"], "inner").selectExpr("customer_id AS a", "b")
+    return stars.union(accepted.select("a_id", "b_id")).where("a != b").distinct()
+
+
+def _blocks(model: LinearModel) -> list[Column]:
+    """A profile's ``block`` and ``spelling`` for each kind of agreement; null where no partner could score above 0.
+
+    ``seeks`` is set where only some of a block's profiles can match all the others.
+    """
+
+    def entry(kind: str, equal: list[str], close: str, can_match: Column, seeks: str = "NULL") -> Column:
+        keys, spelling = [F.expr(text) for text in equal], F.expr(close).alias("spelling")
+        fields = F.xxhash64(F.lit(kind), *keys).alias("block"), spelling, F.expr(f"boolean({seeks}) AS seeks")
+        return F.when(can_match & F.concat(*keys, spelling).isNotNull(), F.struct(*fields))
+
+    weights, entries = model.weights, []
+    base, city = model.intercept + ROUNDING, max(weights["same_city"], 0)
+    best_name = max(0, *(weights[kind] for kind in (*NAME_KEYS, "other_name")))
+    for kind, (equal, close) in EMAIL_KEYS.items():
+        users = {"same_email": "letters_users", "other_number": "NULL"}.get(kind, "mailbox_users")
+        best = F.expr(_sharers(users)) * weights["email_sharers"] + (base + best_name + weights[kind] + city)
+        # A close mailbox may have more users than this one, so they bound the score only if they count against it.
+        is_unbounded = kind == "close_mailbox" and weights["email_sharers"] > 0
+        entries.append(entry(kind, [equal], close, F.lit(is_unbounded) | (best > 0)))
+    # These are left with the pairs whose mailboxes are unlike, or of which one is missing.
+    for kind, (equal, close) in NAME_KEYS.items():
+        best = base + weights[kind] + max(weights["other_mailbox"], 0)
+        seeks = "NULL" if base + weights[kind] + weights["other_mailbox"] + city > 0 else "mailbox IS NULL"
+        entries.append(entry(kind, [equal] if best > 0 else [equal, "city"], close, F.lit(best + city > 0), seeks))
+    return entries
+
+
+def _candidates(distinct: DataFrame, model: LinearModel) -> DataFrame:
+    """Pairs of ``distinct`` profiles ``a`` and ``b``, among them all by which the model would link two accounts."""
+    owner = F.expr("IF(first_id = last_id, first_id, NULL) AS owner")
+    entries = distinct.select("*", "profile.*").select("profile", "first_id", owner, F.inline(F.array(_blocks(model))))
+    entries = stage(entries.where("block IS NOT NULL"))
+    sizes = entries.groupBy("block", "owner").count()
+    blocks = sizes.groupBy("block").agg(F.expr("max((count, owner)).owner AS busiest"), F.count("*").alias("owners"))
+    shared = stage(blocks.where("owners > 1 OR busiest IS NULL").drop("owners"))
+    entries = stage(join_lookup(entries, shared, ["block"], "inner"))
+    # A block's busiest account is found by the others, so that a guest account's profiles never meet each other.
+    seekers = entries.where("coalesce(seeks, owner != busiest, true)")
+    seekers = seekers.selectExpr("block", "spelling", "profile AS a", "first_id AS a_id")
+    respelled = join_lookup(seekers, stage(close_spellings(entries)), ["block", "spelling"], "inner")
+    sought = union_all([seekers.where("spelling = ''").withColumn("other", F.lit("")), respelled])
+    found = entries.selectExpr("block", "spelling AS other", "profile AS b", "first_id AS b_id")
+    return join_lookup(sought, found, ["block", "other"], "inner")
+
+
+def _sharers(users: str) -> str:
+    return f"round(ln(coalesce({users}, 2) - 1), 1)"
 
 
-def _compare(neighbours: DataFrame) -> DataFrame:
-    """The ids ``a < b`` of each pair of profiles that agree in anything, with a column for each of the weights."""
+def _compare(pairs: DataFrame) -> DataFrame:
+    """The profiles ``a`` and ``b`` that agree in anything, with their ids and a column for each of the weights."""
     sharers = """CASE WHEN emails = 'same_email' THEN a.letters_users
                       WHEN emails IN ('same_mailbox', 'close_mailbox') THEN greatest(a.mailbox_users, b.mailbox_users)
                  END"""
     features = {name: f"('{name}' IN (names, emails)) IS TRUE" for name in PRIOR_WEIGHTS} | {
         "same_city": "(a.city = b.city) IS TRUE",
-        "email_sharers": f"round(ln(coalesce({sharers}, 2) - 1), 1)",
+        "email_sharers": _sharers(sharers),
     }
     agreement = f"inline(array(({NAME_AGREEMENT} AS names, {EMAIL_AGREEMENT} AS emails)))"
     return (
-        neighbours.selectExpr("a", "b", agreement)
+        pairs.selectExpr("*", agreement)
         .where("names != 'other_name' OR emails != 'other_mailbox'")
-        .selectExpr(
-            *(f"double({text}) AS {name}" for name, text in features.items()),
-            "least(a.customer_id, b.customer_id) AS a",
-            "greatest(a.customer_id, b.customer_id) AS b",
-        )
+        .selectExpr("a", "a_id", "b", "b_id", *(f"double({text}) AS {name}" for name, text in features.items()))
     )
 
 
@@ -160,7 +228,8 @@ def _fit(pairs: DataFrame, verdicts: DataFrame) -> LinearModel:
     Two accounts are judged by their most similar profiles. The features have few values, so all verdicts add up to a
     small table, however many there are.
     """
-    best = greatest_per_key(pairs.join(verdicts, ["a", "b"], "semi"), ["a", "b"], [PRIOR.score, *PRIOR_WEIGHTS])
+    pairs = pairs.selectExpr("a_id AS a", "b_id AS b", *PRIOR_WEIGHTS)
+    best = greatest_per_key(pairs, ["a", "b"], [PRIOR.score, *PRIOR_WEIGHTS])
     patterns = best.join(verdicts, ["a", "b"]).groupBy(*PRIOR_WEIGHTS).agg(F.count_if("same_person"), F.count("*"))
     table = np.array([(1, *row) for row in sorted(patterns.collect())], float).reshape(-1, len(PRIOR_WEIGHTS) + 3)
     features, agreed, seen = table[:, :-2], table[:, -2], table[:, -1]
