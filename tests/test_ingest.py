@@ -146,6 +146,37 @@ def test_a_file_without_a_header_is_set_aside_and_holds_up_no_other(warehouse, f
     assert path.endswith("/a.csv") and stored(warehouse) == [("2", None)]
 
 
+@pytest.mark.parametrize("infer", [False, True])
+@pytest.mark.parametrize("fault", ["one long line", "shorter lines", "no header"])
+def test_a_sound_file_brings_its_new_column_beside_malformed_ones(warehouse, folder, fault, infer):
+    def with_bare_returns(numbers: range) -> str:
+        return "\r".join(["id,name", *(f"{n},part {n}" for n in numbers)])
+
+    thirds = [range(start, bronze.MOST_COLUMNS + 1, 3) for start in range(3)]
+    malformed = {
+        "one long line": [with_bare_returns(range(bronze.MOST_COLUMNS))],
+        "shorter lines": [with_bare_returns(numbers) for numbers in thirds],
+        "no header": ["," + ",".join(map(str, numbers)) + "\n1\n" for numbers in thirds],
+    }[fault]
+    offenders = [land(folder, f"bad{number}.csv", text).name for number, text in enumerate(malformed)]
+    land(folder, "sound.csv", "id,coupon_code\nA1,SPRING\n")
+    if infer:
+        file_checks.infer_schemas(warehouse, {FEED: folder})
+    types_of = partial(file_checks.inferred_types, warehouse, FEED) if infer else None
+    assert bronze.ingest(warehouse, FEED, folder, evolve=True, types_of=types_of) == 1
+    assert stored(warehouse, "id", "coupon_code") == [("A1", "SPRING")]
+    assert [Path(path).name for path, _ in rows(bronze.set_aside_files(warehouse, FEED).read())] == offenders
+
+
+def test_columns_from_an_earlier_malformed_file_keep_no_sound_file_out(warehouse, folder, monkeypatch):
+    monkeypatch.setattr(bronze, "MOST_COLUMNS", 4)
+    land(folder, "a.csv", "7,bolt\n")
+    bronze.ingest(warehouse, FEED, folder, evolve=True)
+    land(folder, "b.csv", "id,coupon_code\nA1,SPRING\n")
+    assert bronze.ingest(warehouse, FEED, folder, evolve=True) == 1
+    assert stored(warehouse, "id", "coupon_code") == [("A1", "SPRING")]
+
+
 def test_inferred_types_widen_with_new_files_and_can_be_applied(warehouse, folder):
     def infer() -> list[tuple]:
         schemas = file_checks.infer_schemas(warehouse, {FEED: folder}).read()

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, Feed
@@ -120,7 +120,7 @@ def header_log(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def set_aside_files(warehouse: Warehouse, feed: Feed) -> Table:
-    """The files that were not ingested because they would have given the table over ``MOST_COLUMNS`` columns."""
+    """The files that were not ingested: their first line is no header, and their batch named too many columns."""
     comment = f"Files of the {feed.name} feed that seem to lack a header"
     schema = f"{SOURCE_FILE} string, {BATCH} bigint"
     return warehouse.table(f"{feed.bronze_table}_set_aside").ensure(schema, comment, [BATCH])
@@ -164,24 +164,32 @@ def header_names(table: Table, feed: Feed) -> list[str]:
 def _admit(warehouse: Warehouse, feed: Feed, headers: DataFrame, batch_id: int) -> tuple[DataFrame, list[str]]:
     """Log the headers of the files that may be ingested, and return those with their distinct column names.
 
-    If the batch names too many columns, every file with an unknown one is set aside, and the others go ahead.
+    If the batch names too many columns, the files that bring unknown ones in an unsound header are set aside. A file
+    with a sound header is always ingested, whatever lands with it and however wide the table is.
     """
 
     def named(files: DataFrame) -> DataFrame:
         columns = files.select(SOURCE_FILE, F.explode(F.array_distinct("header")).alias("column_name"))
         return columns.where("column_name != ''")
 
-    def names_in(files: DataFrame) -> list[str]:
-        return sorted(name for (name,) in named(files).select("column_name").distinct().take(MOST_COLUMNS + 1))
+    def names_in(files: DataFrame) -> DataFrame:
+        return named(files).select("column_name").distinct()
 
-    known, names = header_names(warehouse.table(feed.bronze_table), feed), names_in(headers)
-    if len({*known, *names}) > MOST_COLUMNS:
+    known, names = header_names(warehouse.table(feed.bronze_table), feed), names_in(headers).take(MOST_COLUMNS + 1)
+    if len({*known, *(name for (name,) in names)}) > MOST_COLUMNS:
         is_familiar = F.forall("header", lambda name: F.coalesce(name, F.lit("")).isin("", *known))
-        set_aside_files(warehouse, feed).append_batch(headers.where(~is_familiar), batch_id)
-        headers = headers.where(is_familiar)
-        names = names_in(headers)
+        is_admitted = is_familiar | _has_sound_header(feed)
+        set_aside_files(warehouse, feed).append_batch(headers.where(~is_admitted), batch_id)
+        headers = headers.where(is_admitted)
+        names = names_in(headers).collect()
     header_log(warehouse, feed).append_batch(named(headers), batch_id)
-    return headers, names
+    return headers, sorted(name for (name,) in names)
+
+
+def _has_sound_header(feed: Feed) -> Column:
+    """Whether a file's first line names a declared column, and is not a whole file whose line ends went unseen."""
+    is_one_line = (F.size("header") <= MOST_COLUMNS) & ~F.array_join("header", ",").rlike(r"\r[^\r]")
+    return is_one_line & F.exists("header", lambda name: name.isNotNull() & name.isin(*feed.columns))
 
 
 def _widen(table: Table, feed: Feed, names: list[str], types_of: TypeLookup | None) -> None:
