@@ -1,12 +1,18 @@
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sql_rows
+from tillhouse.llm import quality_classifier
 from tillhouse.llm.network import Network, best_temperature
 from tillhouse.llm.quality_classifier import QualityClassifier
 from tillhouse.llm.queries import quality_scores
+from tillhouse.llm.workspace import Workspace
 from tillhouse.session import small_frame
 
 
@@ -44,6 +50,39 @@ def test_odd_rows_and_labels_get_scores_that_reruns_repeat(spark):
     assert all((score > 0.5) == doc_id % 2 for doc_id, score in first if doc_id in range(60, 80))
 
 
+def test_words_of_one_form_are_told_apart_by_their_own_contexts(spark):
+    words = [f"w{n:04}x" for n in range(1_000)]
+    docs = numbered(spark, list(enumerate([*words, *(f"a{word} {word} b{word}" for word in words)])))
+    classifier = QualityClassifier.train(docs, labelled(spark, [(n, n % 2) for n in range(len(words))]))
+    alone = docs.where(F.col("doc_id") < len(words))
+    # Two scores may round alike by chance, but not because the words' hashes share some bits.
+    scores = rows(classifier.score(alone), "text", "score")
+    assert len({(xxhash.xxh3_64_digest(word.encode())[2], score) for word, score in scores}) == len(words)
+    with Workspace(spark, "test") as workspace:
+        assert classifier.vectors.embed(alone, workspace).select("vector").distinct().count() == len(words)
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 20])
+def test_a_text_is_the_mean_of_its_words_whether_broadcast_or_joined(spark, as_on_a_cluster, broadcast_words):
+    def index_vector(word: str) -> np.ndarray:
+        vector = np.zeros(64)
+        for byte in xxhash.xxh3_64_intdigest(word.encode()).to_bytes(8, "little")[:4]:
+            vector[byte % 64] += 1 if byte < 128 else -1
+        return vector
+
+    texts, sums = [*(prose(n, 30) for n in range(60)), "ha " * 400, "", "alone"], defaultdict(lambda: np.zeros(64))
+    for first, second in (pair for text in texts for pair in pairwise(text.split())):
+        sums[first] += index_vector(second)
+        sums[second] += index_vector(first)[::-1]
+    docs = small_frame(spark, enumerate([*texts, "unseen ha"]), "id bigint, text string")
+    vectors = quality_classifier.WordVectors.train(docs.where(F.col("id") < len(texts)), broadcast_words)
+    with Workspace(spark, "test") as workspace:
+        found = dict(vectors.embed(docs, workspace).collect())
+    for number, text in docs.collect():
+        total = sum((sums[word] / max(np.linalg.norm(sums[word]), 1) for word in text.split()), np.zeros(64))
+        assert found[number][:64] == pytest.approx(total / max(len(text.split()), 1), abs=1e-6)
+
+
 def test_without_examples_every_score_is_one_half(spark):
     classifier = QualityClassifier.train(documents(spark, []), labelled(spark, []))
     assert classifier.score(documents(spark, [])).isEmpty()

@@ -3,6 +3,9 @@
 Random indexing (Kanerva, Kristoferson and Holst, 2000) gives every word a sparse index vector, drawn from its hash. A
 word's context vector is the sum of the index vectors of its neighbours all over the corpus. A second half of each word
 vector sums the index vectors of the word's form, so that unseen words count too. A text is the mean of its words.
+
+Every word, known by its 64-bit hash, has a context vector of its own. Those of frequent words are broadcast, and the
+others stay in a table and are joined to the texts.
 """
 
 from __future__ import annotations
@@ -13,17 +16,29 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, run_bounds, scramble, sparse_product
-from tillhouse.llm.batches import Columns, bounded, summed_vector, with_computed
+from tillhouse.llm.arrays import as_lists, row_numbers, run_bounds, scramble, sparse_product
+from tillhouse.llm.batches import Columns, bounded, map_batches, summed_vector, whole_groups, with_computed
 from tillhouse.llm.network import Network
 from tillhouse.llm.text import Texts, Words
-from tillhouse.scratch import stage
+from tillhouse.llm.workspace import Workspace, releasing_shuffles
+from tillhouse.operators.keyed import union_all
+from tillhouse.operators.skew import HotKeys, join_lookup, spread
+from tillhouse.scratch import stage, unique_id
+from tillhouse.session import shuffle_partitions
+
+# This many words are broadcast: the most frequent in one of every so many texts. The choice only saves work.
+BROADCAST_WORDS = 1 << 17
+COUNTED_ONE_IN = 8
+
+# Texts are scored in this many parts, one after the other, so that only one part's joined vectors are on disk at once.
+SCORING_PARTS = 6
 
-# Words are hashed to this many context vectors, so the table has the same size for any corpus.
-WORD_BUCKETS = 1 << 15
+# A rare word's sums are stored in the first of these types if they fit it.
+CELL_TYPES = (np.dtype(np.int8), np.dtype(np.int64))
 
 # The dimensions of either half of a word vector, and how many of them an index vector sets to plus or minus one.
 DIMENSIONS = 64
@@ -36,9 +51,47 @@ MOST_EXAMPLES = 40_000
 TRAIT_VALUES = 256
 
 
+@dataclass(frozen=True)
+class WordVectors:
+    """The sorted hashes and context vectors of the ``frequent`` words, and a row of sums for each ``rare`` one."""
+
+    frequent: Broadcast
+    rare: DataFrame
+
+    @classmethod
+    def train(cls, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> WordVectors:
+        """Sum the index vectors of the words before and after each word, over all ``docs`` of ``id`` and ``text``."""
+        spark, texts = docs.sparkSession, docs.select("text")
+        with releasing_shuffles(spark):
+            frequent = _frequent_words(docs, broadcast_words)
+            contexts, rare = _frequent_contexts(texts, frequent), stage(_rare_contexts(texts, frequent))
+        return cls(spark.sparkContext.broadcast((frequent, contexts)), rare)
+
+    def embed(self, docs: DataFrame, workspace: Workspace) -> DataFrame:
+        """Replace each ``text`` by its ``vector``: the mean of its word vectors, then the logarithm of their number."""
+        shared = self.frequent
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch, bounds in whole_groups(batches, ["row"]):
+                sums = np.add.reduceat(_at_length_one(_read_cells(batch["cells"])), bounds[:-1], dtype=float)
+                yield {"row": batch["row"].take(bounds[:-1]), "rest": _as_vectors(sums)}
+
+        schema = "vector array<float>, words bigint, rare array<bigint>"
+        pooled = with_computed(docs, ["text"], lambda column: _pool(column, *shared.value), schema).drop("text")
+        pooled = workspace.stage(pooled.withColumn("row", F.monotonically_increasing_id()))
+        # A word that was rare in training may still be in most of these texts.
+        sought = pooled.select("row", F.explode("rare").alias("word"))
+        sought, rare, keys = spread(sought, self.rare, HotKeys.find(sought, ["word"]))
+        found = sought.join(rare.hint("shuffle_hash"), keys).select("row", "cells")
+        rest = map_batches(_grouped(found, "row"), add_up, "row bigint, rest array<float>")
+        vector = F.expr("transform(vector, (mean, place) -> float(mean + coalesce(get(rest, place) / words, 0)))")
+        joined = pooled.join(rest.hint("shuffle_hash"), "row", "left")
+        return joined.withColumn("vector", vector).drop("row", "words", "rare", "rest")
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
-    contexts: np.ndarray
+    vectors: WordVectors
     network: Network
 
     @classmethod
@@ -57,13 +110,7 @@ class QualityClassifier:
         document, are ignored. An id with both labels is an example of each. With no examples every score is one half.
         """
         docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-        contexts = _context_vectors(docs.select("text"))
-        shared = docs.sparkSession.sparkContext.broadcast(contexts)
-
-        def embed(column: pa.Array) -> Columns:
-            vectors = _pool(column, shared.value)
-            return {"vector": as_lists(vectors.ravel(), np.arange(len(column) + 1) * vectors.shape[1])}
-
+        vectors = WordVectors.train(docs)
         known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
         known = stage(known.where("label IN (0, 1)").distinct().join(docs.select("id"), "id", "semi"))
         # A share of the hashes gives about the right number without a sort. The limits make the bound strict, for the
@@ -72,24 +119,34 @@ class QualityClassifier:
         picked = known.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
         order = [F.hash("id"), "id", "label"]
         sample = docs.join(F.broadcast(picked.orderBy(*order).limit(most_examples)), "id")
-        examples = with_computed(sample, ["text"], embed, "vector array<float>").drop("text")
-        table = examples.orderBy(*order, "vector").limit(most_examples).toArrow()
-        features = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * DIMENSIONS + 1)
-        return cls(contexts, Network.fit(features, table["label"].to_numpy()))
+        with Workspace(docs.sparkSession, "quality-examples") as workspace:
+            examples = workspace.stage(vectors.embed(sample, workspace))
+            table = examples.orderBy(*order, "vector").limit(most_examples).toArrow()
+        return cls(vectors, Network.fit(_features(table["vector"].combine_chunks()), table["label"].to_numpy()))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the calibrated probability of label 1, from the whole text and nothing else.
 
-        A null, empty or blank text has the zero vector and gets the score of that. Every row is scored by itself and
-        nothing is shuffled, so repeated rows stay repeated. A column named ``score`` is replaced, and an empty table
-        gives no rows.
+        A null, empty or blank text has the zero vector and gets the score of that. Every row is scored by itself, so
+        repeated rows stay repeated. A column named ``score`` is replaced, and an empty table gives no rows. ``docs``
+        are read several times, and must give the same texts each time.
         """
-        network, shared = self.network, docs.sparkSession.sparkContext.broadcast(self.contexts)
+        network, key, parts = self.network, f"_key_{unique_id()}", []
 
-        def score_batch(column: pa.Array) -> Columns:
-            return {"score": network.probabilities(_pool(column, shared.value))}
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                yield {key: batch[key], "score": network.probabilities(_features(batch["vector"]))}
 
-        return with_computed(docs, [text], score_batch, "score double")
+        digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+        for part in range(SCORING_PARTS):
+            some = docs.where(F.pmod(F.xxhash64(text), F.lit(SCORING_PARTS)) == part)
+            with Workspace(docs.sparkSession, "quality-scores") as workspace:
+                vectors = self.vectors.embed(some.select(digest.alias(key), F.col(text).alias("text")), workspace)
+                parts.append(workspace.keep(map_batches(vectors, predict, f"{key} binary, score double")))
+        scored = union_all(parts)
+        scores = scored.groupBy(key).agg(F.max("score").alias("score"))
+        joined = join_lookup(docs.withColumn(key, digest).drop("score"), scores, [key], sized_by=scored)
+        return joined.drop(key)
 
 
 def _index_entries(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,25 +156,104 @@ def _index_entries(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield bits % DIMENSIONS, np.where(bits < 128, 1.0, -1.0)
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 40).view(np.int64) & WORD_BUCKETS - 1
+def _frequent_words(docs: DataFrame, limit: int) -> np.ndarray:
+    """The sorted hashes of up to ``limit`` words that are worth broadcasting."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches, "text"):
+            hashes, counts = np.unique(Texts.of(batch["text"]).split().hashes(), return_counts=True)
+            yield {"word": hashes.view(np.int64), "count": counts}
+
+    counted = docs.where(F.xxhash64("id", "text") % COUNTED_ONE_IN == 0).select("text")
+    counts = map_batches(counted, tally, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    return np.sort(counts.orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _places(words: Words, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each word's place among the ``frequent`` hashes, or their number if it is rare."""
+    distinct = np.empty(len(words.vocabulary), np.uint64)
+    distinct[words.ids] = hashes
+    places = pc.index_in(pa.array(distinct), pa.array(frequent)).fill_null(len(frequent))
+    return places.to_numpy().astype(np.int64).take(words.ids)
+
 
+def _neighbours(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """The hash bits that give the index vectors of the words ``before`` and ``after`` each; -1 at a text's ends."""
+    bits, is_last = hashes.view(np.int64) & (1 << 8 * NONZEROS) - 1, words.left_in_text() == 1
+    return {"before": np.roll(np.where(is_last, -1, bits), 1), "after": np.where(is_last, -1, np.roll(bits, -1))}
 
-def _context_vectors(docs: DataFrame) -> np.ndarray:
-    """For each bucket of words, the sum of the index vectors of the words before and after them, at length one."""
+
+def _add_neighbours(cells: np.ndarray, rows: np.ndarray, before: np.ndarray, after: np.ndarray) -> None:
+    starts = rows * DIMENSIONS
+    for dimensions, signs in _index_entries(after):
+        np.add.at(cells, starts + dimensions, signs * (after >= 0))
+    # The word before counts with its vector mirrored, which keeps the two sides apart.
+    for dimensions, signs in _index_entries(before):
+        np.add.at(cells, starts + (DIMENSIONS - 1 - dimensions), signs * (before >= 0))
+
+
+def _frequent_contexts(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """The context vector of each ``frequent`` word, and then a row of zeros that stands in for the rare ones."""
 
     def add(cells: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in bounded(batches, "text"):
             words = Texts.of(batch["text"]).split()
-            hashes, has_next = words.hashes(), words.left_in_text()[:-1] > 1
-            rows = _buckets(hashes) * DIMENSIONS
-            for dimensions, signs in _index_entries(hashes):
-                np.add.at(cells, rows[:-1] + dimensions[1:], signs[1:] * has_next)
-                # The word before counts with its vector mirrored, which keeps the two sides apart.
-                np.add.at(cells, rows[1:] + (DIMENSIONS - 1 - dimensions[:-1]), signs[:-1] * has_next)
+            hashes = words.hashes()
+            _add_neighbours(cells, _places(words, hashes, frequent), **_neighbours(words, hashes))
+        cells[-DIMENSIONS:] = 0
+
+    return _at_length_one(summed_vector(docs, add, (len(frequent) + 1) * DIMENSIONS).reshape(-1, DIMENSIONS))
+
+
+def _rare_contexts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Each ``word`` that is not ``frequent``, with the sum of its neighbours' index vectors as ``cells``."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in bounded(batches, "text"):
+            words = Texts.of(batch["text"]).split()
+            hashes = words.hashes()
+            rare = np.flatnonzero(_places(words, hashes, frequent) == len(frequent))
+            columns = {"word": hashes.view(np.int64), **_neighbours(words, hashes)}
+            yield {name: values[rare] for name, values in columns.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch, bounds in whole_groups(batches, ["word"]):
+            hashes, before, after = map(np.asarray, batch.columns)
+            sums = np.zeros((len(bounds) - 1, DIMENSIONS))
+            _add_neighbours(sums.ravel(), row_numbers(bounds), before, after)
+            is_small = np.abs(sums).max(axis=1) <= np.iinfo(CELL_TYPES[0]).max
+            for kind, chosen in zip(CELL_TYPES, (is_small, ~is_small)):
+                if chosen.any():
+                    cells = sums[chosen].astype(kind).view(f"V{DIMENSIONS * kind.itemsize}")
+                    yield {"word": hashes[bounds[:-1]][chosen], "cells": cells.ravel().tolist()}
+
+    found = map_batches(docs, occurrences, "word bigint, before bigint, after bigint")
+    return map_batches(_grouped(found, "word"), add_up, "word bigint, cells binary")
+
+
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+
+
+def _read_cells(column: pa.Array) -> np.ndarray:
+    sums, lengths = np.empty((len(column), DIMENSIONS), np.float32), np.asarray(pc.binary_length(column))
+    for kind in CELL_TYPES:
+        chosen = lengths == DIMENSIONS * kind.itemsize
+        sums[chosen] = np.frombuffer(Texts.of(column.filter(chosen)).data, kind).reshape(-1, DIMENSIONS)
+    return sums
+
+
+def _at_length_one(sums: np.ndarray) -> np.ndarray:
+    sums = sums.astype(np.float32, copy=False)
+    return sums / np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1)[:, None]
+
+
+def _as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.astype(np.float32).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
 
-    sums = summed_vector(docs, add, WORD_BUCKETS * DIMENSIONS).reshape(WORD_BUCKETS, DIMENSIONS)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+def _features(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, 2 * DIMENSIONS + 1)
 
 
 def _traits(words: Words, owners: np.ndarray) -> Iterator[np.ndarray]:
@@ -132,8 +268,8 @@ def _traits(words: Words, owners: np.ndarray) -> Iterator[np.ndarray]:
     yield is_echo
 
 
-def _pool(column: pa.Array, contexts: np.ndarray) -> np.ndarray:
-    """For each text the mean of its word vectors, followed by the logarithm of their number."""
+def _pool(column: pa.Array, frequent: np.ndarray, contexts: np.ndarray) -> Columns:
+    """Each text's ``vector`` without the contexts of its ``rare`` words, and the ``words`` that divide its sums."""
     words = Texts.of(column).split()
     owners, counts = words.owners(), words.counts()[:, None]
     forms = np.zeros((len(column), DIMENSIONS))
@@ -143,5 +279,12 @@ def _pool(column: pa.Array, contexts: np.ndarray) -> np.ndarray:
             index_vectors[every_value, dimensions] += signs
         tallies = np.bincount(owners * TRAIT_VALUES + values, minlength=len(column) * TRAIT_VALUES)
         forms += tallies.reshape(-1, TRAIT_VALUES).astype(float) @ index_vectors
-    sums = np.hstack([sparse_product(owners, _buckets(words.hashes()), len(column), contexts), forms])
-    return np.hstack([sums / np.maximum(counts, 1), np.log1p(counts)]).astype(np.float32)
+    hashes, divisors = words.hashes(), np.maximum(counts, 1)
+    places = _places(words, hashes, frequent)
+    rare = np.flatnonzero(places == len(frequent))
+    sums = np.hstack([sparse_product(owners, places, len(column), contexts), forms])
+    return {
+        "vector": _as_vectors(np.hstack([sums / divisors, np.log1p(counts)])),
+        "words": divisors.ravel(),
+        "rare": as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, words.bounds)),
+    }

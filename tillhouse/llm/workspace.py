@@ -36,13 +36,13 @@ class Workspace:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the block ends."""
         path = f"{self._folder.uri}/{unique_id()}"
-        with _releasing_shuffles(self._spark):
+        with releasing_shuffles(self._spark):
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the application ends."""
-        with _releasing_shuffles(self._spark):
+        with releasing_shuffles(self._spark):
             return stage(rows)
 
 
@@ -64,7 +64,7 @@ def _key_parts(id_column: str, text: str) -> list[Column]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
