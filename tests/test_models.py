@@ -24,6 +24,8 @@ from tillhouse.models.next_quarter import predict_repurchase, predict_spend
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.return_risk import predict_returns
 from tillhouse.models.revenue_forecast import extend_curve, forecast_revenue
+from tillhouse.operators import spelling
+from tillhouse.operators.components import with_clusters
 from tillhouse.operators.keyed import union_all
 from tillhouse.plans.silver import clean_orders
 from tillhouse.queries import learning
@@ -252,6 +254,29 @@ def test_matching_links_the_same_accounts_as_scoring_all_pairs(spark, as_on_a_cl
     assert expected and groups(customer_matching._links(accounts, model)) == expected
 
 
+def test_the_users_of_a_placeholder_email_make_few_pairs_and_keep_their_links(spark):
+    chance = random.Random(3)
+    names = [f"{given} {''.join(chance.choices('bdfklmnprst', k=12))}" for given in ("Ann", "Bob") for _ in range(150)]
+    people = (dict(customer_id=name, customer_name=name, email="nobody@shop.example") for name in names)
+    model = LinearModel(-9.0, customer_matching.PRIOR_WEIGHTS | {"email_sharers": 0.2, "same_mailbox": 6.0})
+    profiles = customer_matching._profiles(raw(spark, CUSTOMERS, *people))
+    accounts = profiles.select("customer_id", F.struct(*customer_matching.COMPARED).alias("profile"))
+    distinct = accounts.selectExpr("profile", "customer_id AS first_id", "customer_id AS last_id")
+    assert customer_matching._candidates(distinct, model).count() <= 4 * len(names)
+    links = customer_matching._links(accounts, model)
+    clusters = with_clusters(accounts.select("customer_id"), "customer_id", links)
+    found = clusters.selectExpr("left(customer_id, 3)", "left(cluster_id, 3)", "cluster_size").distinct()
+    assert rows(found) == [("Ann", "Ann", 150), ("Bob", "Bob", 150)]
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_small_and_large_blocks_give_the_same_close_spellings(spark, monkeypatch, few):
+    monkeypatch.setattr(spelling, "FEW_SPELLINGS", few)
+    texts = [(1, "annabel lee"), (1, "anabel lea"), (1, "robert ito"), (2, "annabel le")]
+    found = spelling.close_spellings(small_frame(spark, texts, "block bigint, spelling string"))
+    assert rows(found) == [(1, "anabel lea", "annabel lee"), (1, "annabel lee", "anabel lea")]
+
+
 def test_reviews_teach_that_households_share_an_address(spark, warehouse):
     names = ("Mara", "Marc")
     homes = [f"{a}{b}{a}{b}{a}{b}" for a in ("ka", "lo", "mi", "su", "te") for b in ("bru", "dax", "fen", "gol")]

@@ -5,7 +5,8 @@ Accounts that agree in their plain id, or in name and address, are always one pe
 1. A pair is described by how its names and emails agree, by edit distance, and by how many accounts use that email.
 2. A logistic model scores the description. It starts from ``PRIOR_WEIGHTS`` and learns from clerks' reviews, if any.
 3. Profiles are joined on a key for each kind of agreement that the learned weights can accept. The masters are the same
-   as if all pairs had been scored.
+   as if all pairs had been scored. The users of a shared email meet by their names, and where one profile is sure to
+   match all the others of a key, only its pairs are made.
 """
 
 from __future__ import annotations
@@ -153,14 +154,8 @@ def _links(accounts: DataFrame, model: LinearModel) -> DataFrame:
 def _blocks(model: LinearModel) -> list[Column]:
     """A profile's ``block`` and ``spelling`` for each kind of agreement; null where no partner could score above 0.
 
-    ``seeks`` is set where only some of a block's profiles can match all the others.
+    ``seeks`` is set where only some of a block's profiles can match all the others, and ``hub`` where one is sure to.
     """
-
-    def entry(kind: str, equal: list[str], close: str, can_match: Column, seeks: str = "NULL") -> Column:
-        keys, spelling = [F.expr(text) for text in equal], F.expr(close).alias("spelling")
-        fields = F.xxhash64(F.lit(kind), *keys).alias("block"), spelling, F.expr(f"boolean({seeks}) AS seeks")
-        return F.when(can_match & F.concat(*keys, spelling).isNotNull(), F.struct(*fields))
-
     weights, entries = model.weights, []
     base, city = model.intercept + ROUNDING, max(weights["same_city"], 0)
     best_name = max(0, *(weights[kind] for kind in (*NAME_KEYS, "other_name")))
@@ -169,26 +164,60 @@ def _blocks(model: LinearModel) -> list[Column]:
         best = F.expr(_sharers(users)) * weights["email_sharers"] + (base + best_name + weights[kind] + city)
         # A close mailbox may have more users than this one, so they bound the score only if they count against it.
         is_unbounded = kind == "close_mailbox" and weights["email_sharers"] > 0
-        entries.append(entry(kind, [equal], close, F.lit(is_unbounded) | (best > 0)))
+        can_match = F.lit(is_unbounded) | (best > 0)
+        if kind in ("same_email", "same_mailbox"):
+            entries += _shared_email_blocks(model, kind, users)
+            can_match &= F.isnull(users)
+        entries.append(_entry(kind, [equal], close, can_match))
     # These are left with the pairs whose mailboxes are unlike, or of which one is missing.
     for kind, (equal, close) in NAME_KEYS.items():
         best = base + weights[kind] + max(weights["other_mailbox"], 0)
         seeks = "NULL" if base + weights[kind] + weights["other_mailbox"] + city > 0 else "mailbox IS NULL"
-        entries.append(entry(kind, [equal] if best > 0 else [equal, "city"], close, F.lit(best + city > 0), seeks))
+        entries.append(_entry(kind, [equal] if best > 0 else [equal, "city"], close, F.lit(best + city > 0), seeks))
+    return entries
+
+
+def _shared_email_blocks(model: LinearModel, kind: str, users: str) -> list[Column]:
+    """The blocks of an email that has several ``users``: one for each way in which their names can agree enough."""
+
+    def email_score(agreement: str, sharers: str) -> str:
+        return f"({model.intercept + weights[agreement]}D + {_sharers(sharers)} * {weights['email_sharers']}D)"
+
+    weights, entries = model.weights, []
+    score, city = email_score(kind, users), weights["same_city"]
+    # Two profiles may agree more closely than their block asks, and the weights need not reward that.
+    least_score, least_name = f"least({score}, {email_score('same_email', 'letters_users')})", weights["same_name"]
+    for names, (equal, close) in (NAME_KEYS | {"other_name": ("left(name, 0)", "''"), "no_name": ("''", "''")}).items():
+        least_name, seeks = (0, "name IS NULL") if names == "no_name" else (min(least_name, weights[names]), "NULL")
+        best = f"{score} + {weights.get(names, 0) + ROUNDING}D"
+        worst = f"{least_score} + {least_name - ROUNDING}D + IF({best} > 0, {min(city, 0)}D, {city}D)"
+        keys = [EMAIL_KEYS[kind][0], equal, f"IF({best} > 0, '', city)"]
+        can_match = F.expr(f"{users} IS NOT NULL AND {best} + {max(city, 0)}D > 0")
+        is_hub = "false" if names == "close_name" else f"{worst} > 0 AND coalesce({seeks}, true)"
+        entries.append(_entry(f"{kind} {names}", keys, close, can_match, seeks, is_hub))
     return entries
 
 
+def _entry(
+    kind: str, equal: list[str], close: str, can_match: Column, seeks: str = "NULL", is_hub: str = "false"
+) -> Column:
+    keys, hub = ", ".join(equal), f"IF({is_hub}, xxhash64(profile), NULL)"
+    fields = f"xxhash64('{kind}', {keys}) AS block, {close} AS spelling, boolean({seeks}) AS seeks, {hub} AS hub"
+    return F.when(can_match & F.expr(f"concat({keys}, {close}) IS NOT NULL"), F.expr(f"struct({fields})"))
+
+
 def _candidates(distinct: DataFrame, model: LinearModel) -> DataFrame:
-    """Pairs of ``distinct`` profiles ``a`` and ``b``, among them all by which the model would link two accounts."""
+    """Pairs of ``distinct`` profiles ``a`` and ``b``, enough to connect all accounts that the model would link."""
     owner = F.expr("IF(first_id = last_id, first_id, NULL) AS owner")
     entries = distinct.select("*", "profile.*").select("profile", "first_id", owner, F.inline(F.array(_blocks(model))))
     entries = stage(entries.where("block IS NOT NULL"))
-    sizes = entries.groupBy("block", "owner").count()
-    blocks = sizes.groupBy("block").agg(F.expr("max((count, owner)).owner AS busiest"), F.count("*").alias("owners"))
+    sizes = entries.groupBy("block", "owner").agg(F.count("*").alias("count"), F.min("hub").alias("hub"))
+    summary = "max((count, owner)).owner AS busiest", "count(*) AS owners", "min(hub) AS first_hub"
+    blocks = sizes.groupBy("block").agg(*map(F.expr, summary))
     shared = stage(blocks.where("owners > 1 OR busiest IS NULL").drop("owners"))
     entries = stage(join_lookup(entries, shared, ["block"], "inner"))
     # A block's busiest account is found by the others, so that a guest account's profiles never meet each other.
-    seekers = entries.where("coalesce(seeks, owner != busiest, true)")
+    seekers = entries.where("IF(first_hub IS NULL, coalesce(seeks, owner != busiest, true), hub = first_hub)")
     seekers = seekers.selectExpr("block", "spelling", "profile AS a", "first_id AS a_id")
     respelled = join_lookup(seekers, stage(close_spellings(entries)), ["block", "spelling"], "inner")
     sought = union_all([seekers.where("spelling = ''").withColumn("other", F.lit("")), respelled])

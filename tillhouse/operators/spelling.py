@@ -19,6 +19,9 @@ CHARACTERS_PER_EDIT = 5
 # Join keys come from this many leading characters. It trades keys against comparisons, and never changes the result.
 KEYED_CHARACTERS = 24
 
+# A text has hundreds of keys, so in a block of up to this many texts it is cheaper to compare it with all the others.
+FEW_SPELLINGS = 64
+
 
 def is_close(left: str, right: str) -> str:
     """SQL for whether two texts differ, but only as if by typos."""
@@ -33,9 +36,13 @@ def close_spellings(rows: DataFrame) -> DataFrame:
     key = "xxhash64(left(head, i) || substr(head, i + 2, j - i) || substr(head, j + 3))"
     keys = f"array_distinct(flatten(transform(sequence(0, length(head)), i -> transform({second}, j -> {key}))))"
     texts = rows.where(F.length("spelling") >= CHARACTERS_PER_EDIT).select("block", "spelling").distinct()
+    texts = stage(texts)
+    sizes = stage(texts.groupBy("block").agg(F.count("*").alias("size")).where("size > 1"))
+    texts = join_lookup(texts, sizes, ["block"], "inner")
     # A fixed partition count keeps Spark from merging the texts, which are small until they get their keys.
     texts = texts.repartition(shuffle_partitions(rows.sparkSession), "spelling")
     heads = texts.withColumn("head", F.substring("spelling", 1, KEYED_CHARACTERS))
-    keyed = stage(heads.selectExpr("block", f"explode({keys}) AS key", "spelling"))
+    every_key = f"explode(IF(size <= {FEW_SPELLINGS}, array(0L), {keys})) AS key"
+    keyed = stage(heads.selectExpr("block", every_key, "spelling"))
     pairs = join_lookup(keyed, keyed.withColumnRenamed("spelling", "other"), ["block", "key"], "inner")
     return pairs.where(f"spelling != other AND {is_close('spelling', 'other')}").drop("key").distinct()
