@@ -102,6 +102,25 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Run an action, and give the number of rows that each of its stages wrote to a shuffle."""
+
+    def stages() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        found = context.statusStore().stageList(None, False, False, no_quantiles, spark._jvm.java.util.ArrayList())
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(found.apply, range(found.size()))}
+
+    def measure(action) -> list[int]:
+        earlier = stages()
+        action()
+        return [count for number, count in stages().items() if number not in earlier]
+
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    return measure
+
+
 @pytest.fixture
 def as_on_a_cluster(configure):
     for key, value in CLUSTER_LIKE_SETTINGS.items():

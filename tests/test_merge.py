@@ -110,3 +110,10 @@ def test_a_batch_too_large_to_broadcast_finds_the_same_stored_rows(spark, as_on_
     assert rows(small) == rows(large) == rows(orders(spark, 100, step=40))
     plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (small, large)]
     assert "hashpartitioning" not in plans[0] and "Broadcast" not in plans[1]
+
+
+def test_a_large_batch_that_touches_few_keys_shuffles_no_stored_row(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_BROADCAST_KEYS", 5)
+    touched = touched_by(orders(spark, 100), orders(spark, 2_000, step=40), ["key"])
+    assert rows(touched) == rows(orders(spark, 100, step=40))
+    assert "hashpartitioning" not in touched._jdf.queryExecution().executedPlan().toString()

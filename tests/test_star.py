@@ -74,3 +74,18 @@ def test_the_facts_match_sql_and_keys_are_one_to_one(spark, any_data):
     for members in (products, versions):
         assert len(members) == len({key for key, _ in members}) == len({member for _, member in members})
         assert all(key >= 0 and (key == 0) == (member is None) for key, member in members)
+
+
+def test_a_load_shuffles_no_stored_fact_whose_version_still_holds(spark, warehouse, as_on_a_cluster, shuffled_rows):
+    def load(load_id, orders, *changes):
+        typed = silver.clean_orders(raw(spark, ORDERS, *orders))
+        star.SalesStar(warehouse).load(typed, change_events(raw(spark, CHANGES, *changes)), load_id)
+
+    march = {"order_date": "2025-03-01"}
+    unknown = [{"customer_id": "C2", "order_date": f"2025-0{month}-15"} for month in (2, 4, 6)]
+    load(0, [march] * 1_000 + unknown, {"cdc_timestamp": "2025-01-01"})
+    opened = {"customer_id": "C2", "cdc_timestamp": "2025-04-01"}
+    closed = {"customer_id": "C2", "cdc_timestamp": "2025-05-01", "operation": "DELETE"}
+    assert max(shuffled_rows(lambda: load(1, [march], {"cdc_timestamp": "2025-11-01"}, opened, closed))) < 100
+    facts = warehouse.read(star.FACTS_TABLE)
+    assert facts.count() == 1_004 and rows(facts.where("repointed_by = 1"), "order_date") == [(date(2025, 4, 15),)]

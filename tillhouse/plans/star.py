@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDERS
 from tillhouse.operators.history import START, History
 from tillhouse.operators.keyed import union_all
-from tillhouse.operators.merge import KeyedTable, touched_by
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.merge import IS_FIRST, KeyedTable, narrowed_to, touched_by
+from tillhouse.operators.skew import SALT, HotKeys, join_lookup
 from tillhouse.plans.customer_history import CUSTOMER_CHANGES, TIMELINE_SCHEMA, StoredHistory, customer_events, usable
 from tillhouse.plans.silver import clean_customers, clean_orders, valid_orders
 from tillhouse.scratch import stage
@@ -31,6 +31,9 @@ FACT_SCHEMA = """load_id bigint, row_no bigint, order_id string, customer_id str
     order_status string, quantity int, total_amount decimal(23,2), customer_key bigint, product_key bigint,
     repointed_by bigint"""
 
+# What a fact takes from its order.
+ORDER_FACTS = ("order_id", "customer_id", "product_id", "order_date", "order_status", "quantity", "total_amount")
+
 
 class SalesStar:
     """The facts ``gold.fact_orders`` and the dimensions ``gold.dim_product`` and ``gold.dim_customer_version``.
@@ -41,7 +44,8 @@ class SalesStar:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         comment = "Valid orders, each with the keys of its product and of its customer's version on the order date"
-        self._facts = KeyedTable.open(warehouse.table(FACT_LAYERS_TABLE), FACT_SCHEMA, comment, ["load_id", "row_no"])
+        layers = warehouse.table(FACT_LAYERS_TABLE)
+        self._facts = KeyedTable.open(layers, FACT_SCHEMA, comment, ["load_id", "row_no"], bucketed=False)
         self._facts.table.expose(FACTS_TABLE, "true", comment)
         schema, comment = f"{TIMELINE_SCHEMA}, customer_key bigint", "Every version of every customer"
         self._versions = KeyedTable.open(warehouse.table(CUSTOMER_LAYERS_TABLE), schema, comment, CUSTOMER_CHANGES.keys)
@@ -54,19 +58,26 @@ class SalesStar:
         """
         if self._facts.has_merged(load_id):
             return
-        numbered = {"load_id": F.lit(load_id), "row_no": F.monotonically_increasing_id()}
-        new = self._facts.table.conform(valid_orders(orders).withColumns(numbered)).select(self._facts.read().columns)
-        products, versions = run_together(
-            self.warehouse.spark, lambda: self._extend_products(new), lambda: self._extend_customers(events)
+        new = self._facts.table.conform(valid_orders(orders)).select(*ORDER_FACTS)
+        products, versions, hot = run_together(
+            self.warehouse.spark,
+            lambda: self._extend_products(new),
+            lambda: self._extend_customers(events),
+            lambda: HotKeys.find(new, ["product_id"]),
         )
-        new = join_lookup(new.drop("product_key"), products, ["product_id"]).fillna(UNKNOWN_KEY, "product_key")
-        at_risk = touched_by(self._facts.read(), usable(events), CUSTOMER_CHANGES.keys)
-        concerned = union_all(rows.select("customer_id") for rows in (new, events)).distinct()
-        history = History(touched_by(versions, concerned, CUSTOMER_CHANGES.keys), CUSTOMER_CHANGES.keys)
-        pointed = history.attach_to(union_all([new, at_risk]), "order_date", ["customer_key"])
-        key = F.coalesce("then.customer_key", F.lit(UNKNOWN_KEY))
-        moved = {"customer_key": key, "repointed_by": F.when(F.isnotnull("customer_key"), load_id)}
-        self._facts.put(pointed.where(~key.eqNullSafe(F.col("customer_key"))).withColumns(moved), load_id)
+        keys, at_risk = CUSTOMER_CHANGES.keys, self._outdated_facts(versions, usable(events))
+        buyers = union_all(rows.select(*keys) for rows in (new, at_risk))
+        new = join_lookup(new, products, ["product_id"], hot=hot).fillna(UNKNOWN_KEY, "product_key")
+        moved = _with_other_key(union_all([new, at_risk]), narrowed_to(versions, buyers, keys), buyers)
+        is_new = F.isnull("customer_key")
+        pointed = {
+            "load_id": F.coalesce("load_id", F.lit(load_id)),
+            "row_no": F.coalesce("row_no", F.monotonically_increasing_id()),
+            "customer_key": F.col("other_key"),
+            "repointed_by": F.when(~is_new, load_id),
+            IS_FIRST: is_new,
+        }
+        self._facts.put(moved.withColumns(pointed), load_id)
         self.check_keys()
 
     def follow(self, orders: Table, customers: Table, changes: Table) -> None:
@@ -88,23 +99,40 @@ class SalesStar:
         if orphan := union_all(orphans).first():
             raise RuntimeError(f"{FACTS_TABLE} points to a member that no dimension has: {orphan}")
 
+    def _outdated_facts(self, versions: DataFrame, events: DataFrame) -> DataFrame:
+        """The stored facts of customers with ``events`` whose key is now wrong, and those that share their key."""
+        facts, keys, pointer = self._facts.read(), CUSTOMER_CHANGES.keys, ["customer_id", "customer_key"]
+        if not self._facts.layers:
+            return facts
+        # A version that holds on its facts' first and last day holds in between. The lack of one need not.
+        day_without_version = F.when(F.col("customer_key") == UNKNOWN_KEY, F.col("order_date"))
+        ends = F.array_distinct(F.array(F.min("order_date"), F.max("order_date"))).alias("days")
+        spans = stage(narrowed_to(facts, events, keys).groupBy(*pointer, day_without_version.alias("day")).agg(ends))
+        days = touched_by(spans, events, keys).select(*pointer, F.explode("days").alias("order_date"))
+        outdated = _with_other_key(days, narrowed_to(versions, events, keys), spans).select(pointer).distinct()
+        return touched_by(facts, stage(outdated), pointer)
+
     def _extend_products(self, facts: DataFrame) -> DataFrame:
         table = self.warehouse.table(PRODUCTS_TABLE)
         table.ensure(f"product_id string, product_key bigint, {BATCH} bigint", "Every product ordered", [BATCH])
-        return _give_keys(table, facts.select("product_id").dropna().distinct(), "product_key")
+        return _give_keys(table, stage(facts.select("product_id").dropna().distinct()), "product_key")
 
     def _extend_customers(self, events: DataFrame) -> DataFrame:
         """Merge events into history and the dimension, and return all versions with their keys."""
         history = StoredHistory(self.warehouse)
+        layers = len(history.table.properties["layers"])
         history.merge(events)
         history.publish()
         if self._versions.table.properties.get("edition") == history.edition:
-            touched = touched_by(history.timeline(), usable(events), CUSTOMER_CHANGES.keys)
-            self._versions.put(self._with_version_keys(stage(touched)))
+            touched = history.last_merged()
+            # Unless history has gained a layer, its last one holds other customers as well.
+            if len(history.table.properties["layers"]) <= layers:
+                touched = stage(touched_by(touched, usable(events), CUSTOMER_CHANGES.keys))
+            self._versions.put(self._with_version_keys(touched), is_by_key=True)
         else:
             unknown = small_frame(self.warehouse.spark, [(UNKNOWN_KEY,)], "customer_key bigint")
             members = union_all([self._with_version_keys(history.timeline()), unknown])
-            self._versions.replace(members, edition=history.edition)
+            self._versions.replace(members, is_by_key=True, edition=history.edition)
             self._versions.table.release_replaced_rows()
         return self._versions.read().where(F.col("customer_key") != UNKNOWN_KEY)
 
@@ -113,9 +141,13 @@ class SalesStar:
         table, identity = self.warehouse.table(CUSTOMER_KEYS_TABLE), ["customer_id", START]
         schema = f"customer_id string, {START} timestamp_ntz, customer_key bigint, {BATCH} bigint"
         table.ensure(schema, "The key of every customer version that there ever was", [BATCH])
-        versions = timeline.where(CUSTOMER_CHANGES.is_upsert)
-        keys = _give_keys(table, versions.select(identity), "customer_key")
-        return union_all([versions.join(keys, identity), timeline.where(CUSTOMER_CHANGES.deletes)])
+        keys = _give_keys(table, timeline.where(CUSTOMER_CHANGES.is_upsert).select(identity), "customer_key")
+        # Unlike a join on the identity, this leaves a customer's rows together, as the dimension stores them.
+        hot = HotKeys.find(timeline, CUSTOMER_CHANGES.keys)
+        both = union_all([timeline, narrowed_to(keys, timeline, identity).withColumnRenamed("customer_key", "given")])
+        both = hot.gather(both, F.col(START))
+        key = F.when(F.expr(CUSTOMER_CHANGES.is_upsert), F.max("given").over(Window.partitionBy(*identity, SALT)))
+        return both.withColumn("customer_key", key).where("given IS NULL").drop("given", SALT)
 
 
 def update_sales_star(orders: Table, customers: Table, changes: Table) -> DataFrame:
@@ -124,10 +156,21 @@ def update_sales_star(orders: Table, customers: Table, changes: Table) -> DataFr
     return orders.warehouse.read(FACTS_TABLE)
 
 
+def _with_other_key(facts: DataFrame, versions: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """The facts that lack the key of their customer's version on the order date, with it as ``other_key``.
+
+    Busy customers are looked for in ``sized_by``, which is cheaper to read.
+    """
+    hot = HotKeys.find(sized_by, CUSTOMER_CHANGES.keys)
+    pointed = History(versions, hot.keys).attach_to(facts, "order_date", ["customer_key"], hot)
+    key = F.coalesce("then.customer_key", F.lit(UNKNOWN_KEY))
+    return pointed.withColumn("other_key", key).where("other_key IS DISTINCT FROM customer_key")
+
+
 def _give_keys(table: Table, members: DataFrame, key: str) -> DataFrame:
     """Add the distinct ``members`` that a table of keys lacks, above all its keys and with gaps, and return it."""
     greatest = table.read().agg(F.max(key)).first()[0]
-    new = members.join(touched_by(table.read(), members, members.columns), members.columns, "anti")
+    new = members.join(narrowed_to(table.read(), members, members.columns), members.columns, "anti")
     new = new.withColumn(key, (greatest or UNKNOWN_KEY) + 1 + F.monotonically_increasing_id())
     if greatest is None:
         new = union_all([new, small_frame(table.spark, [(UNKNOWN_KEY,)], f"{key} bigint")])
