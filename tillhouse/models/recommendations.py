@@ -4,9 +4,9 @@ Customers are sorted into taste groups by a mixture model: each group has its ow
 expectation-maximization learns them in a few passes over the purchases. A customer is offered the likeliest products
 of its group that it lacks.
 
-The model is a table with one row per product, and each half of a pass is a join and a sum. No customer is scored
-against every product, no pairs of products are made and no basket is held in a row, so the work grows only with the
-purchases.
+The model is a table with one row per product. Customers are dealt into blocks, and in a pass each block gets the rows
+of the products that it bought and returns its part of their new values. So a product's values travel once per block and
+not once per purchase. No customer is scored against every product and no pairs of products are made.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import purchases
 from tillhouse.models.evaluation import record_metrics
-from tillhouse.operators.keyed import top_per_key, union_all
+from tillhouse.operators.keyed import sum_per_key, top_per_key, union_all
 from tillhouse.operators.ranking import with_running_total
-from tillhouse.operators.skew import HotKeys, join_lookup
+from tillhouse.operators.skew import deal_out, join_lookup
 from tillhouse.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
@@ -39,13 +42,15 @@ PRIOR_PURCHASES = 200
 # Every purchase counts, but one customer's weigh no more than this many in all, lest a shared account define a taste.
 FULL_BASKET = 20
 
+# A task holds about this many purchases at most, plus the largest basket. Smaller blocks shuffle more.
+BLOCK_PURCHASES = 4_000_000
+
 
 def recommend_products(warehouse: Warehouse, orders: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
     """Publish new products for every customer who bought before ``cutoff``, and count the hits in later sales."""
     bought = stage(purchases(orders.where(F.col("order_date") < cutoff)))
-    hot = {key: HotKeys.find(bought, [key]) for key in bought.columns}
-    customers, products = _learn_tastes(bought, hot)
-    offers = stage(_first_unbought(bought, hot, customers, _rank_by_taste(products), places))
+    customers, products = _learn_tastes(bought)
+    offers = stage(_first_unbought(bought, customers, _rank_by_taste(products), places))
     by_taste = offers.where(F.col("taste") != POPULAR).drop("taste")
     published = warehouse.table(RECOMMENDATIONS_TABLE).replace(by_taste, "New products for every buyer").read()
     hits = offers.join(purchases(orders.where(F.col("order_date") >= cutoff)), bought.columns)
@@ -54,39 +59,74 @@ def recommend_products(warehouse: Warehouse, orders: DataFrame, cutoff: date, pl
     return published
 
 
-def _learn_tastes(bought: DataFrame, hot: dict[str, HotKeys]) -> tuple[DataFrame, DataFrame]:
-    """Each customer's chance of being in each of the ``GROUPS``, and each product's expected purchases in each."""
+def _learn_tastes(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``basket`` and likeliest ``taste``, and each product's expected purchases in all ``GROUPS``."""
     noise = [f"buyers * exp(xxhash64('{group}', product_id) / 5e18) AS {group}" for group in GROUPS]
     popular = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products, purchased = _stage_with_sums(popular.selectExpr("*", *noise), "buyers")
-    members = dict.fromkeys(GROUPS, 0.0)
+    products, sums = _stage_with_sums(popular.selectExpr("*", *noise))
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(sums["buyers"] / BLOCK_PURCHASES))
+    block = F.pmod(F.hash("customer_id"), F.lit(blocks)).alias("block")
+    wanted = bought.select(block, "product_id").distinct()
+    wanted = stage(wanted.groupBy("product_id").agg(F.collect_list("block").alias("blocks")))
+    prior = PRIOR_PURCHASES / (sums["buyers"] or 1)
     for _ in range(PASSES):
-        evidence = [
-            F.expr(f"{math.log(members[group] + 1)}D + avg({group}) * least(count(*), {FULL_BASKET}) AS {group}")
-            for group in GROUPS
-        ]
-        log_shares = products.selectExpr("product_id", *(f"ln({g} / {purchased[g] or 1}D) AS {g}" for g in GROUPS))
-        customers, members = _stage_with_sums(
-            join_lookup(bought, log_shares, ["product_id"], hot=hot["product_id"])
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("basket"), *evidence)
-            .withColumn("best", F.greatest(*GROUPS))
-            .withColumns({group: F.expr(f"exp({group} - best)") for group in GROUPS})
-            .withColumn("all", F.expr(" + ".join(GROUPS)))
-            .selectExpr("customer_id", "basket", *(f"{group} / all AS {group}" for group in GROUPS))
-        )
-        weight, prior = f"{FULL_BASKET} / greatest(basket, {FULL_BASKET})", PRIOR_PURCHASES / (purchased["buyers"] or 1)
-        expected = [F.expr(f"sum({group} * {weight}) + {prior}D * count(*) AS {group}") for group in GROUPS]
-        shares = join_lookup(bought, customers, ["customer_id"], hot=hot["customer_id"]).groupBy("product_id")
-        products, purchased = _stage_with_sums(shares.agg(F.count("*").alias("buyers"), *expected), "buyers")
-    return customers, products
-
-
-def _stage_with_sums(rows: DataFrame, *more: str) -> tuple[DataFrame, dict[str, float]]:
-    """Stage rows, and add up their ``GROUPS`` and any ``more`` columns on the way."""
+        log_shares = [f"ln({group} / {sums[group] or 1}D) AS {group}" for group in GROUPS]
+        model = products.join(wanted, "product_id").selectExpr("explode(blocks) AS block", "product_id", *log_shares)
+        log_sizes = [math.log(sums[f"{group}_members"] + 1) for group in GROUPS]
+        customers, parts = _weigh_blocks(bought.select(block, "*"), model, log_sizes)
+        totals = sum_per_key(parts.repartition("product_id"), ["product_id"], ["buyers", *GROUPS])
+        expected = [f"{group} + {prior}D * buyers AS {group}" for group in GROUPS]
+        products, sums = _stage_with_sums(totals.selectExpr("product_id", "buyers", *expected))
+    return stage(customers), products
+
+
+def _weigh_blocks(bought: DataFrame, model: DataFrame, log_sizes: list[float]) -> tuple[DataFrame, DataFrame]:
+    """The customers' tastes under a model, and what each ``block`` adds to the groups' purchases of each product.
+
+    A row without a product has what the block adds to the groups' members. The functions for the tasks are nested, so
+    that they travel with the job and executors need no installed package.
+    """
+
+    def weigh(pairs: pa.Table, shares: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids = pc.unique(pairs["customer_id"])
+        buyer = pc.index_in(pairs["customer_id"], ids).to_numpy().astype(np.intp)
+        product = pc.index_in(pairs["product_id"], shares["product_id"]).to_numpy().astype(np.intp)
+        basket = np.bincount(buyer)
+        chances = np.array([np.bincount(buyer, shares[group].to_numpy()[product]) for group in GROUPS])
+        chances *= np.minimum(basket, FULL_BASKET) / basket
+        chances += np.array(log_sizes)[:, None]
+        chances -= chances.max(axis=0)
+        np.exp(chances, out=chances)
+        chances /= chances.sum(axis=0)
+        return ids, buyer, product, basket, chances
+
+    def tastes(pairs: pa.Table, shares: pa.Table) -> pa.Table:
+        ids, _, _, basket, chances = weigh(pairs, shares)
+        return pa.table({"customer_id": ids, "basket": basket, "taste": chances.argmax(axis=0).astype(np.int32)})
+
+    def expected(pairs: pa.Table, shares: pa.Table) -> pa.Table:
+        _, buyer, product, basket, chances = weigh(pairs, shares)
+        weight, ids = FULL_BASKET / np.maximum(basket, FULL_BASKET), shares["product_id"]
+        parts = {"product_id": pa.chunked_array([*ids.chunks, pa.nulls(1, ids.type)])}
+        parts["buyers"] = np.append(np.bincount(product), 0)
+        for group, chance in zip(GROUPS, chances):
+            parts[group] = np.append(np.bincount(product, (chance * weight)[buyer]), chance.sum())
+        return pa.table(parts)
+
+    blocks = bought.groupBy("block").cogroup(model.groupBy("block"))
+    schema = ", ".join(["product_id string, buyers bigint", *(f"{group} double" for group in GROUPS)])
+    customers = blocks.applyInArrow(tastes, "customer_id string, basket bigint, taste int")
+    return customers, blocks.applyInArrow(expected, schema)
+
+
+def _stage_with_sums(rows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Stage products, and add up their buyers and ``GROUPS`` on the way. A row without a product gives the members."""
+    terms = {name: f"IF(product_id IS NULL, 0, {name})" for name in ("buyers", *GROUPS)}
+    terms |= {f"{group}_members": f"IF(product_id IS NULL, {group}, 0)" for group in GROUPS}
     sums = Observation()
-    staged = stage(rows.observe(sums, *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*GROUPS, *more))))
-    return staged, sums.get
+    staged = stage(rows.observe(sums, *(F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items())))
+    return staged.where("product_id IS NOT NULL"), sums.get
 
 
 def _rank_by_taste(products: DataFrame) -> DataFrame:
@@ -97,23 +137,24 @@ def _rank_by_taste(products: DataFrame) -> DataFrame:
     return stage(ranked.selectExpr("taste", "product_id", f"place - taste * (grand_total DIV {POPULAR + 1}) AS rank"))
 
 
-def _first_unbought(
-    bought: DataFrame, hot: dict[str, HotKeys], customers: DataFrame, ranks: DataFrame, places: int
-) -> DataFrame:
+def _first_unbought(bought: DataFrame, customers: DataFrame, ranks: DataFrame, places: int) -> DataFrame:
     """The first products that each customer lacks, once by the ``taste`` of its likeliest group and once by popularity.
 
     They lie just after rank 0 or just after a rank that the customer owns, so only those are tried.
     """
-    likeliest = F.array_position(F.array(*GROUPS), F.greatest(*GROUPS)).cast("int") - 1
-    tastes = customers.select("customer_id", "basket", F.explode(F.array(likeliest, F.lit(POPULAR))).alias("taste"))
-    owned = join_lookup(bought, tastes, ["customer_id"], hot=hot["customer_id"])
-    owned = join_lookup(owned, ranks, ["taste", "product_id"]).where(f"rank < basket + {places}")
+    both_tastes = F.explode(F.array("taste", F.lit(POPULAR)))
+    by_product = ranks.groupBy("product_id").agg(F.expr("sort_array(collect_list((taste, rank))).rank AS ranks"))
+    owned = join_lookup(join_lookup(bought, customers, ["customer_id"]), by_product, ["product_id"], sized_by=bought)
+    owned = owned.withColumn("taste", both_tastes).withColumn("rank", F.expr("ranks[taste]"))
+    starts = union_all([owned.where(f"rank < basket + {places}"), customers.withColumn("taste", both_tastes)])
     free = (
-        union_all([owned, tastes.withColumn("rank", F.lit(0))])
+        # The rows are shuffled before they multiply. A customer has at most one for each product and taste.
+        deal_out(starts.fillna(0, "rank"), ["customer_id", "taste"], bought.count() * places)
         .selectExpr("customer_id", "taste", f"posexplode(sequence(rank, rank + {places})) AS (step, rank)")
         .groupBy("customer_id", "taste", "rank")
         .agg(F.min("step").alias("step"))
         .where("step > 0")
     )
     picks = stage(top_per_key(free, ["customer_id", "taste"], [F.asc("rank")], places))
-    return join_lookup(picks, ranks, ["taste", "rank"], "inner").select("customer_id", "place", "product_id", "taste")
+    picked = stage(ranks.join(picks.select("taste", "rank").distinct(), ["taste", "rank"]))
+    return join_lookup(picks, picked, ["taste", "rank"], "inner").select("customer_id", "place", "product_id", "taste")
