@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.operators.keyed import greatest_per_key
 from tillhouse.operators.merge import KeyedTable, MonthlyTable, cluster_for_writing
+from tillhouse.operators.skew import HotKeys, deal_out
 from tillhouse.plans import gold, silver
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
@@ -52,9 +53,15 @@ def upsert_orders(warehouse: Warehouse, raw: DataFrame, load_id: int) -> DataFra
     latest.table.expose(LATEST_ORDERS_TABLE, "true", comment)
     set_aside = warehouse.table(ORDERS_WITHOUT_ID_TABLE)
     set_aside.ensure(f"{schema}, {BATCH} bigint", "Order rows that came without an order id", [BATCH])
+    with_id = orders.where("order_id IS NOT NULL")
+    hot = HotKeys.find(with_id, ["order_id"])
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return newest_per_order(deal_out(hot.shrink(rows, newest_per_order), hot.keys, hot.total))
+
     run_together(
         warehouse.spark,
-        lambda: latest.merge(orders.where("order_id IS NOT NULL"), newest_per_order, cache=False),
+        lambda: latest.merge(with_id, combine, cache=False),
         lambda: set_aside.append_batch(orders.where("order_id IS NULL"), load_id),
     )
     return latest.read()
