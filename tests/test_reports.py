@@ -143,3 +143,14 @@ def test_a_segment_includes_its_upper_bound(spark, warehouse, orders):
 def test_daily_revenue_comes_by_date_with_the_undated_first(spark, odd_data):
     days = [row.order_date for row in gold_daily_revenue(spark, odd_data).collect()]
     assert days[0] is None and days == sorted(days, key=lambda day: day or date.min)
+
+
+def test_a_rollup_does_not_shuffle_its_buyers_once_per_level(orders, as_on_a_cluster, shuffled_rows):
+    guest = [("guest", city) for city in "AB" * 250]
+    sold = orders("customer_id shipping_city", *((f"C{number}", "A") for number in range(1_000)), *guest)
+
+    def report():
+        totals = rows(revenue.revenue_rollup(sold).where("depth IN (0, 3)"), "depth", "order_count", "buyers")
+        assert totals == [(0, 1_500, 1_001), (3, 250, 1), (3, 1_250, 1_001)]
+
+    assert max(shuffled_rows(report)) < 1_200

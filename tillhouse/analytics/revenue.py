@@ -8,28 +8,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keyed import sum_per_key
+from tillhouse.operators.skew import HotKeys, deal_out
 from tillhouse.plans.silver import sales
 
 ROLLUP_LEVELS = ("order_year", "order_month", "shipping_city", "payment_method")
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:
-    """Revenue and exact distinct buyers with subtotals. ``depth`` is how many of the levels a row is grouped by."""
-    depth = F.lit(len(ROLLUP_LEVELS)) - F.bit_count(F.grouping_id())
-    # A rollup copies each row once per level, so the sales first shrink to one row per buyer and finest group.
-    sums = [F.sum(name).alias(name) for name in ("total_amount", "quantity")]
-    buyers = sales(orders).groupBy(*ROLLUP_LEVELS, "customer_id").agg(*sums, F.count("order_id").alias("orders"))
-    totals = (
-        buyers.rollup(*ROLLUP_LEVELS)
-        .agg(
-            depth.alias("depth"),
-            F.sum("total_amount").cast("double").alias("revenue"),
-            F.sum("orders").alias("order_count"),
-            F.sum("quantity").alias("items_sold"),
-            F.count_distinct("customer_id").alias("buyers"),
-        )
+    """Revenue and exact distinct buyers with subtotals. ``depth`` is how many of the levels a row is grouped by.
+
+    A buyer is counted at their first sale in each group. Such counts add up, so no task holds a set of buyers.
+    """
+    sums = ["total_amount", "quantity", "orders"]
+    sold = sales(orders).withColumn("orders", F.isnotnull("order_id").cast("int"))
+    sold = sold.select("customer_id", *ROLLUP_LEVELS, *sums)
+    hot = HotKeys.find(sold, ["customer_id"])
+    sold = hot.shrink(sold, lambda rows: sum_per_key(rows, ["customer_id", *ROLLUP_LEVELS], sums))
+    in_order = Window.partitionBy("customer_id").orderBy(*ROLLUP_LEVELS)
+    is_first = [F.lag("customer_id").over(in_order).isNull()]
+    for level in ROLLUP_LEVELS:
+        is_first.append(is_first[-1] | ~F.lag(level).over(in_order).eqNullSafe(F.col(level)))
+    firsts = {f"buyers_{n}": (first & F.isnotnull("customer_id")).cast("int") for n, first in enumerate(is_first)}
+    # A rollup copies each row once per level, so the sales first shrink to one row per finest group.
+    finest = sum_per_key(deal_out(sold, hot.keys, hot.total).withColumns(firsts), ROLLUP_LEVELS, [*sums, *firsts])
+    totals = finest.rollup(*ROLLUP_LEVELS).agg(
+        (F.lit(len(ROLLUP_LEVELS)) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.sum("total_amount").cast("double").alias("revenue"),
+        F.sum("orders").alias("order_count"),
+        F.sum("quantity").alias("items_sold"),
+        F.array(*map(F.sum, firsts)).alias("buyers"),
     )
-    return totals.select("depth", *ROLLUP_LEVELS, "revenue", "order_count", "items_sold", "buyers")
+    return totals.selectExpr("depth", *ROLLUP_LEVELS, "revenue", "order_count", "items_sold", "buyers[depth] AS buyers")
 
 
 def city_days(orders: DataFrame) -> DataFrame:
