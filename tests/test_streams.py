@@ -158,3 +158,12 @@ def test_orders_and_deletions_match_whichever_arrives_first(run_with_a_stop):
     deleted = [[delete("2025-06-02")], [delete("2025-06-01"), delete("2025-06-02 18:00:00")]]
     result = run_with_a_stop(customers.match_orders_after_delete, {ORDERS: ordered, CHANGES: deleted})
     assert rows(result) == [("C1", date(2025, 6, 1), 2, 20), ("C1", date(2025, 6, 2), 2, 20)]
+
+
+def test_orders_are_not_shuffled_again_for_their_buckets(spark, warehouse, configure, shuffled_rows):
+    configure("spark.sql.shuffle.partitions", 9)
+    numbered = raw(spark, ORDERS, {}).drop("order_id").selectExpr("explode(sequence(1, 100000)) AS order_id", "*")
+    (table,) = deliver_records(warehouse, ORDERS, [numbered.withColumn("order_id", numbered.order_id.cast("string"))])
+    assert sum(shuffled_rows(lambda: orders.drop_redeliveries(table))) < 1.5 * 100_000
+    kept = warehouse.read(orders.DISTINCT_ORDERS_TABLE)
+    assert kept.count() == 100_000 and len(kept.inputFiles()) == 9

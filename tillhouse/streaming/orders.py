@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LANDED_AT, ORDERS
 from tillhouse.operators.keyed import greatest_per_key, union_all
-from tillhouse.operators.merge import PART, MonthlyTable, bucket_part, cluster_for_writing, touched_by
+from tillhouse.operators.merge import PART, MonthlyTable, bucket_part, cluster_by_bucket, touched_by
 from tillhouse.operators.quality import rule_report
-from tillhouse.operators.skew import join_lookup
+from tillhouse.operators.skew import HotKeys, join_lookup
 from tillhouse.plans import silver
 from tillhouse.plans.customer_history import StoredHistory
 from tillhouse.session import shuffle_partitions
@@ -39,14 +39,19 @@ def drop_redeliveries(orders: Table) -> DataFrame:
         buckets=shuffle_partitions(orders.spark),
     )
 
+    def without_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*(name for name in rows.columns if name != BATCH)).agg(F.max(BATCH).alias(BATCH))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("order_id IS NOT NULL")
         if table.partitions():
             rows = union_all([touched_by(table.read().where(F.col(BATCH) < batch_id), rows, ["order_id"]), rows])
+        hot = HotKeys.find(rows, ["order_id"])
+        rows = hot.gather(hot.shrink(table.conform(rows), without_copies), F.xxhash64(*ORDERS.columns))
         # Only a stored row has a batch number, so a group without one is new.
-        fresh = table.conform(rows).groupBy(*batch.columns).agg(F.max(BATCH).alias(BATCH)).where(F.isnull(BATCH))
+        fresh = without_copies(rows).where(F.isnull(BATCH))
         kept = union_all([fresh, batch.where("order_id IS NULL")])
-        table.append_batch(cluster_for_writing(kept, [PART], table.properties["buckets"]), batch_id)
+        table.append_batch(cluster_by_bucket(kept, table, is_by_key=True), batch_id)
 
     flow = Flow(table, orders)
     flow.catch_up(flow.read(orders).select(*ORDERS.columns, bucket_part(table, "order_id").alias(PART)), store)
