@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tillhouse.feeds import ORDERS
-from tillhouse.plans import gold
+from tillhouse.plans import file_checks, gold
 from tillhouse.queries import history, inputs, reports
 from tillhouse.queries.inputs import typed_customers, typed_orders
+from tillhouse.session import small_frame
+from tillhouse.sources.csv_lines import HASHED_GROUPS_SETTING, SOURCE_FILE, CsvBatch
 
 
 @pytest.fixture
@@ -58,3 +60,14 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, recorded_data, plan):
 )
 def test_rankings_and_joins_use_no_single_task_no_pairs_and_no_python(spark, recorded_data, plan, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan(query(spark, recorded_data)))
+
+
+def test_inference_counts_values_in_the_step_that_splits_their_lines(spark, configure):
+    configure(HASHED_GROUPS_SETTING, 128)
+    schema = f"feed string, {SOURCE_FILE} string, written_at bigint, split_start bigint, line string"
+    lines = small_frame(spark, [("orders", "a.csv", 0, 0, line) for line in ("a,b", "1,", "2,FALSE")], schema)
+    batch = CsvBatch(lines)
+    kinds = file_checks._count_kinds(batch, batch.headers())
+    counted = {(row.column_name, row.kind): row.value_count for row in kinds.collect()}
+    assert counted == {("a", None): None, ("a", "bigint"): 2, ("b", None): None, ("b", "boolean"): 1}
+    assert re.search(r"Union.*partial_count\(value", kinds._jdf.queryExecution().executedPlan().toString(), re.DOTALL)
